@@ -1,0 +1,100 @@
+"""A Parquet table that takes each batch of changes exactly once.
+
+Late rows can touch any date, so rewriting the affected partitions would rewrite months of data per batch.
+Instead a batch adds one *segment* holding its own rows, and rows of one key are folded when they are read. A
+commit file, written last, lists the live segments. Segments are folded together as they pile up, so their
+number, and how often a row is rewritten, grow only with the logarithm of the number of batches.
+
+A table has one writer at a time. Segments are never changed or removed, so a reader's view stays valid.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.sources import files
+
+Transform = Callable[[DataFrame], DataFrame]
+
+SEGMENTS_PER_FOLD = 8
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class MergedTable:
+    """``fold`` reduces rows of the table's schema to one per key, giving the same result in any grouping.
+
+    Without a fold, the table simply accumulates rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Transform = _unchanged):
+        self._spark = spark
+        self._path = path
+        self._commits = f"{path}/commits"
+        self._schema = schema
+        self._fold = fold
+
+    def _commit(self, batch_id: int | str = "*") -> dict | None:
+        """The commit of one batch, or the latest of all."""
+        name = files.last_name(self._spark, self._commits, f"[0-9]*_{batch_id}.json")
+        return files.read_json(self._spark, f"{self._commits}/{name}") if name else None
+
+    def _latest(self) -> dict:
+        return self._commit() or {"revision": 0, "segments": []}
+
+    def _scan(self, segments: Sequence[dict]) -> DataFrame:
+        if not segments:
+            return self._spark.createDataFrame([], self._schema)
+        paths = (f"{self._path}/{segment['folder']}" for segment in segments)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, level: int) -> dict:
+        folder = files.unique_name("segment")
+        rows.write.parquet(f"{self._path}/{folder}")
+        return {"folder": folder, "level": level}
+
+    def merge(self, batch_id: int | str, changes: DataFrame) -> DataFrame:
+        """Add a batch's rows, already one per key, unless it was added before. Returns them as stored."""
+        if not re.fullmatch(r"[A-Za-z0-9-]+", str(batch_id)):
+            raise ValueError(f"A batch id may hold only letters, digits and hyphens, not {batch_id!r}")
+        commit = self._commit(batch_id)
+        if commit is None:
+            latest = self._latest()
+            added = self._write(changes, level=0)
+            segments = [*latest["segments"], added]
+            while len(segments) >= SEGMENTS_PER_FOLD and segments[-SEGMENTS_PER_FOLD]["level"] == segments[-1]["level"]:
+                pile = segments[-SEGMENTS_PER_FOLD:]
+                segments[-SEGMENTS_PER_FOLD:] = [self._write(self._fold(self._scan(pile)), pile[0]["level"] + 1)]
+            commit = {"revision": latest["revision"] + 1, "added": added, "segments": segments}
+            files.create_json(self._spark, f"{self._commits}/{commit['revision']:010d}_{batch_id}.json", commit)
+        return self._scan([commit["added"]])
+
+    def read(self, keys: Transform = _unchanged) -> DataFrame:
+        """The table as of its last commit. ``keys`` may pick out some keys' rows before they are folded."""
+        segments = self._latest()["segments"]
+        rows = keys(self._scan(segments))
+        return self._fold(rows) if len(segments) > 1 else rows
+
+
+class UpsertTable(MergedTable):
+    """A merged table in which the row from the later batch replaces the earlier one."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, _revision BIGINT", self._keep_latest)
+        self._key = key
+
+    def _keep_latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._key).agg(F.expr("max_by(struct(*), _revision) AS row")).select("row.*")
+
+    def merge(self, batch_id: int | str, changes: DataFrame) -> DataFrame:
+        revised = changes.selectExpr("*", f"{self._latest()['revision'] + 1}L AS _revision")
+        return super().merge(batch_id, revised).drop("_revision")
+
+    def read(self, keys: Transform = _unchanged) -> DataFrame:
+        return super().read(keys).drop("_revision")
