@@ -4,6 +4,8 @@ These expressions run on every raw row. Nearly all cells are tidy, so each one f
 proves there is nothing to trim, and only then falls back on the general rule.
 """
 
+import string
+
 # The code points with the Unicode White_Space property.
 _WHITE_SPACE_POINTS = (
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -20,9 +22,13 @@ def _trimmed(cell: str) -> str:
     return f"btrim({cell}, '{WHITE_SPACE}')"
 
 
+def _ends_in(cell: str, characters: str) -> str:
+    return f"contains('{characters}', substring({cell}, -1))"
+
+
 def label(cell: str) -> str:
     """The text without surrounding white space, null if nothing is left."""
-    visible_ends = f"{cell} >= '!' AND {cell} < '~' AND substring({cell}, -1) BETWEEN '!' AND '~'"
+    visible_ends = f"{cell} >= '!' AND {cell} < '~' AND {_ends_in(cell, string.digits + string.ascii_letters)}"
     return f"CASE WHEN {visible_ends} THEN {cell} ELSE nullif({_trimmed(cell)}, '') END"
 
 
@@ -44,6 +50,6 @@ def number(cell: str) -> str:
     # Between two digits, the only thing the cast accepts beyond the pattern is hexadecimal: '0x...'.
     digit_first = f"({cell} >= '1' AND {cell} < ':' OR {cell} >= '0' AND {cell} < '0:')"
     return f"""try_cast(CASE
-        WHEN {digit_first} AND substring({cell}, -1) BETWEEN '0' AND '9' THEN {cell}
+        WHEN {digit_first} AND {_ends_in(cell, string.digits)} THEN {cell}
         WHEN {_trimmed(cell)} RLIKE r'{_NUMBER_PATTERN}' THEN {_trimmed(cell)}
     END AS DOUBLE)"""

@@ -17,6 +17,7 @@ from shelfcast.errors import DataRuleError
 from shelfcast.functions import cells
 from shelfcast.functions.literals import any_of, exprs, first_match, identifier, string
 from shelfcast.functions.numbers import is_finite
+from shelfcast.operators.joins import side_by_side
 from shelfcast.settings import MAX_LEAD_TIME_DAYS
 from shelfcast.sources.specs import Field, Kind, TableSpec
 
@@ -116,13 +117,17 @@ def valid_rows(raw: DataFrame, spec: TableSpec, **carried: str) -> DataFrame:
     return parsed.where(f"NOT {_is_invalid(raw, spec)}").selectExpr(*typed, *carried)
 
 
-def rows_disagree(fields: Iterable[Field]) -> str:
-    """An aggregate that tells whether a group's rows differ in any of the fields; null equals null."""
+def rows_disagree(fields: Sequence[Field]) -> str:
+    """An aggregate that tells whether a group's rows differ in any of the fields; null equals null.
+
+    Text is compared by its 64-bit hash. With only fixed-width state, Spark can aggregate without sorting.
+    """
     conditions = []
     for field in fields:
         value = identifier(field.name)
-        conditions.append(f"NOT min({value}) <=> max({value})")
-        if not field.required:
+        compared = f"xxhash64({value})" if field.kind.sql_type == "STRING" else value
+        conditions.append(f"NOT min({compared}) <=> max({compared})")
+        if not field.required and compared == value:
             conditions.append(f"count({value}) NOT IN (0, count(*))")
     return any_of(conditions)
 
@@ -146,7 +151,7 @@ def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def checked_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw row parsed, with the ``reason`` why it is invalid, if any, and its cells as ``_raw_*``."""
+    """Every raw row parsed, with the ``_reason`` why it is invalid, if any, and its cells as ``_raw_*``."""
     originals = {f"_raw_{name}": f"string({identifier(name)})" for name in raw.columns}
     has_blank = any_of(
         f"{field.name} IS NULL AND {cells.label(f'_raw_{field.name}')} IS NULL" for field in spec.required
@@ -177,14 +182,17 @@ def invalid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return quarantine_layout(checked_rows(raw, spec).where(_is_invalid(raw, spec)), spec)
 
 
-def quarantined_rows(
+def set_aside_rows(
     raw: DataFrame, spec: TableSpec, refused_keys: DataFrame, key_reason: str = KEY_CONFLICT
 ) -> DataFrame:
-    """The invalid raw rows, and under ``key_reason`` the valid ones whose key is among ``refused_keys``."""
+    """The ``checked_rows`` that are invalid, and under ``key_reason`` the valid ones with a refused key."""
     refused = refused_keys.selectExpr(*spec.key, f"{string(key_reason)} AS _key_reason")
-    marked = checked_rows(raw, spec).join(refused, list(spec.key), "left")
-    set_aside = marked.where(f"_key_reason IS NOT NULL OR {_is_invalid(raw, spec)}")
-    return quarantine_layout(set_aside.withColumn("_reason", *exprs("coalesce(_reason, _key_reason)")), spec)
+    return (
+        checked_rows(raw, spec)
+        .join(refused, list(spec.key), "left")
+        .where(f"_key_reason IS NOT NULL OR {_is_invalid(raw, spec)}")
+        .selectExpr("* EXCEPT (_reason, _key_reason)", "coalesce(_reason, _key_reason) AS _reason")
+    )
 
 
 def refuse_quarantined(quarantine: DataFrame, spec: TableSpec) -> None:
@@ -195,19 +203,23 @@ def refuse_quarantined(quarantine: DataFrame, spec: TableSpec) -> None:
             raise DataRuleError(rule, f"{counts[rule]} rows of {spec.name}")
 
 
+def changed_cells(raw: DataFrame, spec: TableSpec) -> str:
+    """How many of a raw row's label and date cells normalising changes. Empty text becoming null is no change."""
+    types = dict(raw.dtypes)
+    texts = [field for field in spec.fields_for(types) if types.get(field.name) == "string"]
+    changes = (
+        f"int(coalesce({identifier(field.name)}, '') != coalesce({_normalized(field, identifier(field.name))}, ''))"
+        for field in texts
+        if not field.kind.is_numeric
+    )
+    return " + ".join(changes) or "0"
+
+
 def _tally_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key and validity: distinct versions, raw rows and the cells that normalising changed."""
-    types = dict(raw.dtypes)
-    fields = spec.fields_for(types)
-    changes = [
-        f"int(coalesce({cell}, '') != coalesce({_normalized(field, cell)}, ''))"
-        for field in fields
-        if types.get(field.name) == "string" and not field.kind.is_numeric
-        for cell in [identifier(field.name)]
-    ]
     versions = (
-        parse_cells(raw, spec, _changed=" + ".join(changes) or "0")
-        .groupBy(*(identifier(field.name) for field in fields))
+        parse_cells(raw, spec, _changed=changed_cells(raw, spec))
+        .groupBy(*(identifier(field.name) for field in spec.fields_for(raw.columns)))
         .agg(*exprs("count(*) AS _copies", "sum(_changed) AS _changed"))
     )
     return versions.groupBy(*exprs(*spec.key, f"NOT {_is_invalid(raw, spec)} AS is_valid")).agg(
@@ -245,3 +257,23 @@ def cleaning_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
         f"{string(spec.name)} AS source_table",
         *(f"coalesce(sum({count}), 0) AS {name}" for name, count in counts.items()),
     )
+
+
+def audit_after_cleaning(raw: DataFrame, spec: TableSpec, clean: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """``cleaning_audit`` for a job that already has the clean and the set-aside rows: it parses nothing again."""
+    version = ", ".join(identifier(field.name) for field in spec.fields_for(raw.columns))
+    conflicting = set_aside.where(f"_reason = {string(KEY_CONFLICT)}")
+    return side_by_side(
+        raw.selectExpr("count(*) AS input_rows", f"coalesce(sum({changed_cells(raw, spec)}), 0) AS changed"),
+        set_aside.selectExpr(f"count_if(_reason != {string(KEY_CONFLICT)}) AS rejected_rows"),
+        conflicting.selectExpr(f"count(DISTINCT struct({version})) AS conflicting_rows"),
+        clean.selectExpr("count(*) AS output_rows"),
+    ).selectExpr(
+        f"{string(spec.name)} AS source_table",
+        "input_rows",
+        "rejected_rows",
+        "input_rows - rejected_rows - conflicting_rows - output_rows AS exact_duplicates_removed",
+        "conflicting_rows",
+        "output_rows",
+        "changed AS labels_normalized",
+    )

@@ -36,20 +36,39 @@ def model_frame(panel: DataFrame) -> DataFrame:
 
     ``sku_code`` is here the SKU's mean demand on all earlier days. Trees cannot split well on millions of
     arbitrary codes, and this encoding looks only backwards, so one frame serves every forecast origin.
+
+    Spark aggregates a sliding frame anew for every row. So only one week is aggregated, and the four-week
+    mean and spread are pooled from four such weeks, which is as exact and a fifth of the work.
     """
-    return panel.selectExpr(
+    last_week = panel.selectExpr(
+        "sku", "sale_date", "promotion", "price", LABEL,
+        f"avg(units_sold) {_days_before('UNBOUNDED')} AS sku_code",
+        f"avg(units_sold) {_days_before(7)} AS mean_0",
+        f"var_pop(units_sold) {_days_before(7)} AS variance_0",
+    )
+    four_weeks = last_week.selectExpr(
+        "*",
+        *(f"lag(units_sold, {lag}) OVER ({_HISTORY}) AS lag_{lag}" for lag in LAGS),
+        *(
+            f"lag({statistic}_0, {7 * week}) OVER ({_HISTORY}) AS {statistic}_{week}"
+            for statistic in ("mean", "variance")
+            for week in (1, 2, 3)
+        ),
+    )
+    squares_per_day = " + ".join(f"variance_{week} + pow(mean_{week} - roll_mean_28, 2)" for week in range(4))
+    return four_weeks.where(f"lag_{max(LAGS)} IS NOT NULL").selectExpr(
         "sku",
         "sale_date",
-        f"avg(units_sold) {_days_before('UNBOUNDED')} AS sku_code",
+        "sku_code",
         *calendar_features("sale_date"),
         "promotion AS promo",
         "price",
-        *(f"lag(units_sold, {lag}) OVER ({_HISTORY}) AS lag_{lag}" for lag in LAGS),
-        f"avg(units_sold) {_days_before(7)} AS roll_mean_7",
-        f"avg(units_sold) {_days_before(28)} AS roll_mean_28",
-        f"stddev_samp(units_sold) {_days_before(28)} AS roll_std_28",
+        *(f"lag_{lag}" for lag in LAGS),
+        "mean_0 AS roll_mean_7",
+        "((mean_0 + mean_1) + (mean_2 + mean_3)) / 4 AS roll_mean_28",
+        f"sqrt(({squares_per_day}) * 7 / 27) AS roll_std_28",
         LABEL,
-    ).where(f"lag_{max(LAGS)} IS NOT NULL")
+    )
 
 
 def sku_codes(series: DataFrame, master: DataFrame) -> DataFrame:

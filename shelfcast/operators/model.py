@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SavedRunError
-from shelfcast.functions.literals import day, exprs, string, string_array
+from shelfcast.functions.literals import day, double, exprs, string, string_array
 from shelfcast.operators.features import FEATURES, LABEL, LAGS
 from shelfcast.operators.rollout import TreeEnsemble
 from shelfcast.operators.series import history_days
-from shelfcast.settings import MIN_TRAINING_ROWS, ModelSettings
+from shelfcast.settings import MIN_TRAINING_ROWS, BinWidths, ModelSettings
 from shelfcast.sources import files
 
 # Every tree level is a stage, so a training task should be large enough to outweigh its own scheduling.
-_MIN_ROWS_PER_TASK = 60_000
+_MIN_ROWS_PER_TASK = 30_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
 
@@ -37,35 +37,77 @@ def _training_tasks(spark: SparkSession, rows: int) -> int:
     return max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), usual), math.ceil(rows / _MAX_ROWS_PER_TASK), 2)
 
 
-def _step_size(settings: ModelSettings) -> float:
+def _step_size(learning_rate: float) -> float:
     """Spark fits each later tree to twice the residual, so its step size is half the usual learning rate."""
-    return settings.learning_rate / 2
+    return learning_rate / 2
 
 
-def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> GBTRegressionModel | None:
-    """Fit a squared-error ensemble on all rows of a feature frame. Too few rows give no model.
+def _log_bin(feature: str, width: float) -> tuple[str, str]:
+    """A feature's bin number, and the value that stands for the bin of that number."""
+    ratio = math.exp(width)
+    return (
+        f"floor(log1p({feature}) / {double(width)})",
+        f"{double(2 * ratio / (1 + ratio))} * exp({feature} * {double(width)}) - 1",
+    )
 
-    Spark samples rows by position. They are put in a fixed layout first, so that the model depends only on
-    the training rows, and not on what else was in the files that they came from.
+
+def training_cells(frame: DataFrame, widths: BinWidths) -> DataFrame:
+    """Merge the rows whose features all fall in the same bins into one cell, with their mean label and ``weight``.
+
+    Under squared error a tree picks the same splits for the cells as for the binned rows, and every row counts.
+    The number of cells levels off as the data grows, so only this one aggregation, and none of the passes of
+    boosting, has to read all rows. A bin's value is chosen so that halfway to the next one, where Spark puts a
+    threshold, is exactly their common edge. The fitted model therefore takes features as they are.
     """
-    rows = frame.count()
-    if rows < MIN_TRAINING_ROWS:
-        return None
-    tasks = _training_tasks(frame.sparkSession, rows)
-    laid_out = frame.repartition(tasks, "sku", "sale_date").sortWithinPartitions("sale_date", "sku")
-    regressor = GBTRegressor(
+    log_widths = {name: getattr(widths, name) for name in FEATURES if hasattr(widths, name)}
+    log_widths |= {f"lag_{lag}": widths.lags for lag in LAGS}
+    bins = {name: _log_bin(name, log_widths[name]) if name in log_widths else (name, name) for name in FEATURES}
+    bins["doy"] = (f"(doy - 1) DIV {widths.day_of_year}", f"(doy + 0.5D) * {widths.day_of_year} + 0.5D")
+    return (
+        frame.groupBy(*exprs(*(f"{number} AS {name}" for name, (number, _) in bins.items())))
+        .agg(*exprs(f"avg({LABEL}) AS {LABEL}", "count(*) AS weight"))
+        .selectExpr(*(f"{value} AS {name}" for name, (_, value) in bins.items()), LABEL, "weight")
+    )
+
+
+def _regressor(settings: ModelSettings, rows: int) -> GBTRegressor:
+    leaf_share = (settings.min_rows_per_leaf - 0.5) / rows
+    can_split = leaf_share < 0.5
+    return GBTRegressor(
         labelCol=LABEL,
+        weightCol="weight",
         lossType="squared",
-        maxIter=settings.trees,
-        stepSize=_step_size(settings),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
+        maxIter=settings.trees if can_split else 1,
+        stepSize=_step_size(settings.learning_rate),
+        maxDepth=settings.max_depth if can_split else 0,
+        minWeightFractionPerNode=leaf_share if can_split else 0.0,
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy=str(float(settings.feature_sampling)),
-        maxBins=settings.max_bins,
+        maxBins=settings.split_candidates,
         seed=settings.seed,
     )
-    return regressor.fit(_with_vectors(laid_out))
+
+
+def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> GBTRegressionModel | None:
+    """Fit a squared-error ensemble on all rows of a feature frame. Too few rows give no model.
+
+    Spark samples by position. The examples are put in a fixed layout first, so that the model depends only on
+    the training rows, and not on what else was in the files that they came from.
+    """
+    rows = frame.count()
+    if rows < MIN_TRAINING_ROWS:
+        return None
+    if settings.bins and rows > settings.unbinned_rows:
+        examples = training_cells(frame, settings.bins)
+    else:
+        examples = frame.groupBy(*FEATURES).agg(*exprs(f"avg({LABEL}) AS {LABEL}", "count(*) AS weight"))
+    examples.persist()
+    try:
+        tasks = _training_tasks(frame.sparkSession, examples.count())
+        laid_out = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+        return _regressor(settings, rows).fit(_with_vectors(laid_out))
+    finally:
+        examples.unpersist()
 
 
 def predict_one_day_ahead(frame: DataFrame, model: GBTRegressionModel | None) -> DataFrame:
@@ -121,10 +163,10 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     card = files.read_json(spark, f"{path}/model.json")
     if not card["fitted"]:
         return spark.range(0).selectExpr("string(NULL) AS feature", "double(NULL) AS importance")
-    step = _step_size(ModelSettings(**card["settings"]))
+    step = _step_size(card["settings"]["learning_rate"])
     splits = spark.read.parquet(f"{path}/trees/data").where("nodeData.leftChild >= 0").selectExpr(
         "nodeData.split.featureIndex AS feature",
-        f"nodeData.gain * nodeData.impurityStats[0] * IF(treeID = 0, 1, {step * (1 - step)}D) AS removed",
+        f"nodeData.gain * nodeData.impurityStats[0] * IF(treeID = 0, 1, {double(step * (1 - step))}) AS removed",
     )
     shares = ", ".join(
         f"coalesce(try_divide(100 * sum(IF(feature = {index}, removed, 0)), sum(removed)), 0)"

@@ -50,7 +50,8 @@ def _repeated_skus(sheet: DataFrame) -> DataFrame:
 
 def policy_input_violations(sheet: DataFrame) -> DataFrame:
     """Rows of a hand-kept sheet that are invalid, or share their SKU with any other row."""
-    return cleaning.quarantined_rows(sheet, POLICY_SHEET, _repeated_skus(sheet), DUPLICATE_SKU)
+    refused = cleaning.set_aside_rows(sheet, POLICY_SHEET, _repeated_skus(sheet), DUPLICATE_SKU)
+    return cleaning.quarantine_layout(refused, POLICY_SHEET)
 
 
 def usable_policy_rows(sheet: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from shelfcast.errors import DataRuleError
 from shelfcast.functions.literals import day, string
 from shelfcast.operators import evaluation, forecasting, model
 from shelfcast.plans.forecasters import Forecaster
+from shelfcast.plans.ingestion import Ingestion
 from shelfcast.settings import MIN_HISTORY_DAYS
 from shelfcast.sources.runs import SavedRun, publish, records
 from shelfcast.sources.workspace import stage
@@ -82,11 +84,23 @@ class Backtest:
         final = self.data.next_origins if with_final else []
         return model.fit_audit(self.data.series, dict.fromkeys(self.origins, "fold") | dict.fromkeys(final, "final"))
 
+    def description(self, with_final: bool = True) -> dict[str, Any]:
+        """What a manifest records about the fits and the choice of method."""
+        audits = sorted(records(self.fit_audit(with_final)), key=lambda audit: audit["origin"])
+        return {
+            "test_start": min(self.origins, default=None),
+            "test_end": self.data.end,
+            "selected_model": self.selected_method,
+            **self.forecaster.description(),
+            "fit_audits": audits,
+        }
+
 
 def run_backtest(forecaster: Forecaster, output_dir: str) -> SavedRun:
     """Publish the folds' daily and weekly predictions and their pooled and per-fold scores."""
     backtest = Backtest(forecaster)
     if forecaster.options.strict:
+        Ingestion(forecaster.data).enforce_rules()
         backtest.refuse_short_history()
     outputs = {
         "backtest_predictions": lambda: backtest.predictions,
@@ -94,9 +108,4 @@ def run_backtest(forecaster: Forecaster, output_dir: str) -> SavedRun:
         "model_metrics": lambda: backtest.metrics,
         "fold_metrics": lambda: backtest.fold_metrics,
     }
-
-    def details() -> dict:
-        audits = records(backtest.fit_audit(with_final=False).orderBy("origin"))
-        return {"fit_audits": audits, "selected_model": backtest.selected_method, **forecaster.description()}
-
-    return publish(backtest.data.spark, output_dir, outputs, details)
+    return publish(backtest.data.spark, output_dir, outputs, lambda: backtest.description(with_final=False))

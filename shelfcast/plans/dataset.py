@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,25 @@ from shelfcast.sources.specs import CALENDAR, EXTRACTS, MASTER, SALES, SNAPSHOTS
 from shelfcast.sources.workspace import stage
 
 
+class SalesUse(Enum):
+    """How much of the clean sales a job reads again, and so how much of them is worth writing down."""
+
+    WHOLE_ROWS = "every column"
+    FIGURES = "the required columns"
+    PROFILE = "only each SKU's series profile"
+
+
 class Dataset:
     """Clean tables and the dates that they imply. Each is computed on first use and then shared.
 
-    Parsing is the dearest step of most jobs, so every extract is parsed once into a working table. A job that
-    needs only each SKU's ``series`` profile passes ``reuse_sales=False``, and the sales are not written at all.
-    An absent extract behaves as a table without rows.
+    Parsing is the dearest step of most jobs, so every extract is parsed once into a working table. An absent
+    extract behaves as a table without rows.
     """
 
-    def __init__(self, extracts: Extracts, reuse_sales: bool = True):
+    def __init__(self, extracts: Extracts, sales_use: SalesUse = SalesUse.WHOLE_ROWS):
         self.extracts = extracts
         self.spark = extracts.spark
-        self._staged = [spec for spec in extracts.present if reuse_sales or spec is not SALES]
+        self._sales_use = sales_use
         self._resolved = {spec: Once(partial(self._resolve, spec)) for spec in EXTRACTS}
 
     @classmethod
@@ -36,16 +44,22 @@ class Dataset:
         folder: str,
         wanted: Sequence[TableSpec] = EXTRACTS,
         allow_partial: bool = False,
-        reuse_sales: bool = True,
+        sales_use: SalesUse = SalesUse.WHOLE_ROWS,
     ) -> Dataset:
         """Read the wanted extracts from a folder and clean them side by side."""
-        data = cls(load_extracts(spark, folder, wanted, allow_partial), reuse_sales)
+        data = cls(load_extracts(spark, folder, wanted, allow_partial), sales_use)
         together(spark, lambda: data.end, *(data._resolved[spec] for spec in wanted if spec is not SALES))
         return data
 
     def _resolve(self, spec: TableSpec) -> DataFrame:
         resolved = cleaning.resolve_keys(self.extracts.raw(spec), spec)
-        return stage(resolved, spec.name) if spec in self._staged else resolved
+        use = self._sales_use if spec is SALES else SalesUse.WHOLE_ROWS
+        if use is SalesUse.FIGURES:
+            resolved = resolved.selectExpr(*(field.name for field in spec.required), "in_conflict")
+        return stage(resolved, spec.name) if self.has(spec) and use is not SalesUse.PROFILE else resolved
+
+    def clean(self, spec: TableSpec) -> DataFrame:
+        return cleaning.without_conflicts(self._resolved[spec](), spec)
 
     def has(self, spec: TableSpec) -> bool:
         return spec in self.extracts.tables
@@ -55,19 +69,19 @@ class Dataset:
 
     @shared_property
     def sales(self) -> DataFrame:
-        return cleaning.without_conflicts(self._resolved[SALES](), SALES)
+        return self.clean(SALES)
 
     @shared_property
     def master(self) -> DataFrame:
-        return cleaning.without_conflicts(self._resolved[MASTER](), MASTER)
+        return self.clean(MASTER)
 
     @shared_property
     def calendar(self) -> DataFrame:
-        return cleaning.without_conflicts(self._resolved[CALENDAR](), CALENDAR)
+        return self.clean(CALENDAR)
 
     @shared_property
     def snapshots(self) -> DataFrame:
-        return cleaning.without_conflicts(self._resolved[SNAPSHOTS](), SNAPSHOTS)
+        return self.clean(SNAPSHOTS)
 
     @shared_property
     def _profile(self) -> DataFrame:

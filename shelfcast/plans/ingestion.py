@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.concurrency import in_parallel, shared_property, together
 from shelfcast.errors import DataRuleError
-from shelfcast.operators import cleaning, joins, lineage, quality, series
+from shelfcast.operators import cleaning, deliveries, joins, lineage, quality, series
 from shelfcast.plans.dataset import Dataset
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.runs import Outputs, SavedRun, publish, records
@@ -17,19 +17,20 @@ from shelfcast.sources.specs import CALENDAR, MASTER, SNAPSHOTS, TableSpec
 from shelfcast.sources.workspace import stage
 
 
-def quarantine_table(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
+def _set_aside(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
     """The raw rows that are not clean.
 
     The keys are staged so that Spark knows their size. When they are few it broadcasts them, and the raw table
     is not shuffled; otherwise it shuffles both sides and splits any skewed partition.
     """
-    return cleaning.quarantined_rows(raw, spec, stage(conflicting_keys, "conflicts"))
+    return cleaning.set_aside_rows(raw, spec, stage(conflicting_keys, "conflicts"))
 
 
 def clean_and_quarantine(raw: DataFrame, spec: TableSpec, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split any one table into its clean rows and its quarantine. Strict mode allows no quarantine."""
     resolved = stage(cleaning.resolve_keys(raw, spec), spec.name)
-    quarantine = quarantine_table(raw, spec, resolved.where("in_conflict").select(*spec.key))
+    set_aside = _set_aside(raw, spec, resolved.where("in_conflict").select(*spec.key))
+    quarantine = cleaning.quarantine_layout(set_aside, spec)
     if strict:
         cleaning.refuse_quarantined(quarantine, spec)
     return cleaning.without_conflicts(resolved, spec), quarantine
@@ -41,6 +42,16 @@ def run_cleaning(raw: DataFrame, spec: TableSpec, output_dir: str, strict: bool
     return publish(raw.sparkSession, output_dir, {"clean": clean, "quarantine": quarantine})
 
 
+def run_delivery_check(files: DataFrame, output_dir: str) -> SavedRun:
+    """Publish a verdict on each of many small deliveries, with the header check and fingerprint of every file."""
+    outputs = {
+        "acceptance": deliveries.delivery_acceptance(files),
+        "headers": deliveries.check_headers(files),
+        "lineage": lineage.file_fingerprints(files),
+    }
+    return publish(files.sparkSession, output_dir, outputs)
+
+
 def source_fingerprints(extracts: Extracts) -> DataFrame:
     return joins.stacked(lineage.table_fingerprint(extracts.raw(spec), spec.name) for spec in extracts.present)
 
@@ -57,14 +68,17 @@ class Ingestion:
     def __init__(self, data: Dataset):
         self.data = data
 
+    def _stage_set_aside(self, spec: TableSpec) -> DataFrame:
+        return stage(_set_aside(self.data.extracts.raw(spec), spec, self.data.conflicting_keys(spec)), "set-aside")
+
     @shared_property
+    def _set_aside(self) -> dict[TableSpec, DataFrame]:
+        present = self.data.extracts.present
+        return in_parallel(self.data.spark, {spec: partial(self._stage_set_aside, spec) for spec in present})
+
+    @property
     def quarantines(self) -> dict[TableSpec, DataFrame]:
-        data = self.data
-        builders = {
-            spec: partial(quarantine_table, data.extracts.raw(spec), spec, data.conflicting_keys(spec))
-            for spec in data.extracts.present
-        }
-        return in_parallel(data.spark, builders)
+        return {spec: cleaning.quarantine_layout(rows, spec) for spec, rows in self._set_aside.items()}
 
     @property
     def held_skus(self) -> DataFrame:
@@ -90,7 +104,10 @@ class Ingestion:
 
     def audit(self) -> dict[str, Any]:
         data, extracts = self.data, self.data.extracts
-        accounts = joins.stacked(cleaning.cleaning_audit(extracts.raw(spec), spec) for spec in extracts.present)
+        accounts = joins.stacked(
+            cleaning.audit_after_cleaning(extracts.raw(spec), spec, data.clean(spec), set_aside)
+            for spec, set_aside in self._set_aside.items()
+        )
         findings = joins.side_by_side(quality_report(data), data.series.selectExpr("count(*) AS observed_skus"))
         [audit], tables = together(data.spark, partial(records, findings), partial(records, accounts))
         if not data.has(SNAPSHOTS):

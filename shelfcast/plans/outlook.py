@@ -10,8 +10,9 @@ from shelfcast.functions.literals import string
 from shelfcast.operators import evaluation, forecasting
 from shelfcast.plans.backtest import Backtest
 from shelfcast.plans.forecasters import Forecaster
+from shelfcast.plans.ingestion import Ingestion
 from shelfcast.settings import BOOSTED_TREES
-from shelfcast.sources.runs import SavedRun, publish, records
+from shelfcast.sources.runs import SavedRun, publish
 from shelfcast.sources.workspace import stage
 
 
@@ -72,6 +73,7 @@ def run_outlook(forecaster: Forecaster, output_dir: str) -> SavedRun:
     """Publish the daily timeline and the weekly forecast, with the metrics that chose their method."""
     backtest = Backtest(forecaster)
     if forecaster.options.strict:
+        Ingestion(forecaster.data).enforce_rules()
         backtest.refuse_short_history()
         forecaster.refuse_unsupported_skus(forecaster.data.next_origins)
     outlook = Outlook(backtest)
@@ -80,9 +82,4 @@ def run_outlook(forecaster: Forecaster, output_dir: str) -> SavedRun:
         "weekly_forecasts": lambda: outlook.weekly,
         "model_metrics": lambda: backtest.metrics,
     }
-
-    def details() -> dict:
-        audits = records(backtest.fit_audit().orderBy("origin"))
-        return {"fit_audits": audits, "selected_model": backtest.selected_method, **forecaster.description()}
-
-    return publish(forecaster.data.spark, output_dir, outputs, details)
+    return publish(forecaster.data.spark, output_dir, outputs, backtest.description)

@@ -88,23 +88,19 @@ class Plan:
 
     def manifest(self) -> dict[str, Any]:
         end, options = self.data.end, self.forecaster.options
-        lineage, coverage, audits = together(
-            self.data.spark, self.ingestion.lineage, self._coverage, partial(records, self.backtest.fit_audit())
+        lineage, backtest, coverage = together(
+            self.data.spark, self.ingestion.lineage, self.backtest.description, self._coverage
         )
         return {
             **lineage,
+            "currency": options.currency,
             "forecast_start": end and end + timedelta(days=1),
             "forecast_end": end and end + timedelta(days=options.horizon_days),
             "horizon_days": options.horizon_days,
-            "test_start": min(self.backtest.origins, default=None),
-            "test_end": end,
-            "selected_model": self.backtest.selected_method,
             "interval": "Nominal 95% band from normal backtest errors; not calibrated",
-            "currency": options.currency,
+            **backtest,
             **self.review.description(),
             **coverage,
-            **self.forecaster.description(),
-            "fit_audits": sorted(audits, key=lambda audit: audit["origin"]),
         }
 
 

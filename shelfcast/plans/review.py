@@ -12,6 +12,7 @@ from shelfcast.concurrency import shared_property, together
 from shelfcast.functions.literals import count_by_day
 from shelfcast.operators import cleaning, forecasting, policy, proxies, stock
 from shelfcast.plans.forecasters import Forecaster, ModelForecaster
+from shelfcast.plans.ingestion import Ingestion
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, RunOptions
 from shelfcast.sources.runs import Outputs, SavedRun, publish
 from shelfcast.sources.specs import MASTER, POLICY_SHEET, SNAPSHOTS
@@ -127,6 +128,8 @@ class ProxyValidation:
 
 def run_stock_review(forecaster: Forecaster, output_dir: str, review_date: date | None = None) -> SavedRun:
     """Publish the ranked ``recommendations``, their inputs, and the reason why each other SKU has none."""
+    if forecaster.options.strict:
+        Ingestion(forecaster.data).enforce_rules()
     review = StockReview(forecaster, review_date)
     outputs = {**review.outputs(), "policy_inputs": lambda: review.inputs}
     return publish(review.data.spark, output_dir, outputs, lambda: review.description() | forecaster.description())
@@ -134,6 +137,8 @@ def run_stock_review(forecaster: Forecaster, output_dir: str, review_date: date
 
 def run_proxy_validation(forecaster: Forecaster, output_dir: str) -> SavedRun:
     """Publish each replayed flag with its outcome, and precision and recall per proxy."""
+    if forecaster.options.strict:
+        Ingestion(forecaster.data).enforce_rules()
     return publish(forecaster.data.spark, output_dir, ProxyValidation(forecaster).outputs(), forecaster.description)
 
 

@@ -13,7 +13,7 @@ from shelfcast.errors import DataRuleError, SavedRunError
 from shelfcast.functions.literals import day, double, string, string_array
 from shelfcast.operators import analytics, policy, reconcile, serving
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, check_service_level
-from shelfcast.sources.runs import CsvExport, SavedRun, open_run, publish
+from shelfcast.sources.runs import CsvExport, Outputs, SavedRun, open_run
 from shelfcast.sources.workspace import stage
 
 _SERVED_COLUMNS = {
@@ -108,8 +108,19 @@ class ServedPlan:
         members = stage(self._decisions(views).select("view_id", "sku"), "members")
         return analytics.segment_insights(sales, members, self._date("as_of"))
 
-
-def export_action_lists(actions: DataFrame, output_dir: str) -> SavedRun:
-    """Publish ``action_list`` as one CSV folder per view, whose part files follow in rank order."""
-    ordered = actions.orderBy("view_id", "action_rank")
-    return publish(actions.sparkSession, output_dir, {"action_list": CsvExport(ordered, split_by=("view_id",))})
+    def dashboard(self, views: DataFrame) -> Outputs:
+        """Everything that a dashboard shows for the views, ready to publish."""
+        outputs = {
+            "planning_view": lambda: self.planning_view(views),
+            "planning_kpis": lambda: self.planning_kpis(views),
+            "stock_positions": lambda: self.stock_positions(views),
+            "action_list": lambda: action_list_export(self.action_list(views)),
+        }
+        if "analysis_ready" in self.run.manifest["outputs"]:
+            outputs["segment_insights"] = lambda: self.segment_insights(views)
+        return outputs
+
+
+def action_list_export(actions: DataFrame) -> CsvExport:
+    """``action_list`` as one CSV folder per view, whose part files follow in rank order."""
+    return CsvExport(actions.orderBy("view_id", "action_rank"), split_by=("view_id",))

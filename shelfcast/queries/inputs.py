@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning
-from shelfcast.plans.dataset import Dataset
+from shelfcast.plans.dataset import Dataset, SalesUse
 from shelfcast.plans.forecasters import ModelForecaster, NaiveForecaster
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.runs import publish
@@ -25,12 +25,12 @@ def clean_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
 
 
 def dataset(spark: SparkSession, data_dir: str, *others: TableSpec) -> Dataset:
-    return Dataset.load(spark, data_dir, [SALES, *others])
+    return Dataset.load(spark, data_dir, [SALES, *others], sales_use=SalesUse.FIGURES)
 
 
 def series_dataset(spark: SparkSession, data_dir: str, *others: TableSpec) -> Dataset:
     """For queries that need one summary row per SKU but no single sale."""
-    return Dataset.load(spark, data_dir, [SALES, *others], reuse_sales=False)
+    return Dataset.load(spark, data_dir, [SALES, *others], sales_use=SalesUse.PROFILE)
 
 
 def naive_forecaster(spark: SparkSession, data_dir: str, *others: TableSpec) -> NaiveForecaster:

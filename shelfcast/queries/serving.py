@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import history, serving
 from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.planning import run_baseline_planning
-from shelfcast.plans.serving import ServedPlan, export_action_lists
+from shelfcast.plans.serving import ServedPlan, action_list_export
 from shelfcast.queries.inputs import dataset, output_dir, series_dataset, stored_table
 from shelfcast.sources.runs import publish
 from shelfcast.sources.specs import MASTER, SNAPSHOTS
@@ -69,7 +69,7 @@ def view_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's reorder and clearance actions, most urgent first, also exported as one CSV per view."""
     actions = _served_plan(spark, data_dir).action_list(_views(spark, data_dir))
-    export_action_lists(actions, output_dir(spark))
+    publish(spark, output_dir(spark), {"action_list": action_list_export(actions)})
     return actions
 
 

@@ -19,6 +19,8 @@ from shelfcast.sources.specs import EXTRACTS, SALES, TableSpec
 # task, so a large extract should arrive as a folder of files or as Parquet.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
 
+_SPREAD_FROM_BYTES = 2 << 20
+
 
 def column_names(header: Sequence[str], spec: TableSpec) -> list[str]:
     """The library's name for each header cell. Known names must match exactly; others are kept as extras."""
@@ -70,9 +72,18 @@ def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str | Non
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
+def _spread_if_narrow(raw: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a few large CSV files, so that one task does not also have to parse all their cells."""
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.size_bytes(spark, path) < _SPREAD_FROM_BYTES or 2 * raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores)
+
+
 def _read_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv_extract(spark, path, spec)
+        return _spread_if_narrow(read_csv_extract(spark, path, spec), path)
     return conform_columns(spark.read.parquet(path), spec)
 
 
@@ -84,6 +95,23 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return _read_path(spark, path, spec)
 
 
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The small CSV files in the subfolders of ``root``, one per row, each subfolder being a delivery.
+
+    Spark does not list files of zero bytes, so such a file counts as absent.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .load(f"{root}/*/*.csv")
+        .selectExpr(
+            "path AS file_id",
+            "split_part(path, '/', -2) AS delivery_id",
+            "split_part(path, '/', -1) AS file_name",
+            "string(content) AS csv_text",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The raw extracts of one job. Sales are always there; the others may be absent."""
