@@ -6,7 +6,7 @@ WITH raw AS (
     UNION ALL SELECT 'inventory_snapshots', [sku], [snapshot_date] FROM inventory_snapshots),
 changed AS (
     SELECT source_table FROM (SELECT source_table, unnest(codes) AS cell FROM raw)
-    WHERE cell != coalesce(upper($label(cell)), '')
+    WHERE cell != coalesce($code(cell), '')
     UNION ALL
     SELECT source_table FROM (SELECT source_table, unnest(labels) AS cell FROM raw)
     WHERE cell != coalesce($label(cell), ''))

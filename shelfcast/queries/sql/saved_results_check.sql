@@ -1,6 +1,6 @@
-WITH stored AS (SELECT * REPLACE (upper($label(sku)) AS sku) FROM planner_forecasts),
+WITH stored AS (SELECT * REPLACE ($code(sku) AS sku) FROM planner_forecasts),
 complete AS (SELECT * FROM stored WHERE origin IS NOT NULL AND sku IS NOT NULL AND forecast_date IS NOT NULL),
-listed AS (SELECT upper($label(sku)) AS code, count(*) AS times FROM policy_inputs WHERE code IS NOT NULL GROUP BY 1)
+listed AS (SELECT $code(sku) AS code, count(*) AS times FROM policy_inputs WHERE code IS NOT NULL GROUP BY 1)
 SELECT *, violations = 0 AS passed FROM (
     SELECT 'empty_table' AS check_name,
            (NOT EXISTS (FROM planner_forecasts))::BIGINT + (NOT EXISTS (FROM policy_inputs))::BIGINT AS violations

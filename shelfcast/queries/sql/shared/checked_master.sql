@@ -1,6 +1,6 @@
 -- Every raw product row, parsed, with the first rule that it breaks.
 WITH parsed AS (
-    SELECT upper($label(sku)) AS sku, $label(product_name) AS product_name, $label(category) AS category,
+    SELECT $code(sku) AS sku, $label(product_name) AS product_name, $label(category) AS category,
            $label(subcategory) AS subcategory, $date(launch_date) AS launch_date,
            $number(cost_price) AS cost_price, $number(selling_price) AS selling_price,
            $number(gross_margin_per_unit) AS gross_margin_per_unit, $label(launch_date) AS date_text,

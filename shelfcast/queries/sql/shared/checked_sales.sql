@@ -1,8 +1,8 @@
 -- Every raw sales row, parsed, with the first rule that it breaks.
 WITH parsed AS (
-    SELECT upper($label(sku)) AS sku, $date(sale_date) AS sale_date, $number(units_sold) AS units_sold,
+    SELECT $code(sku) AS sku, $date(sale_date) AS sale_date, $number(units_sold) AS units_sold,
            $number(revenue) AS revenue, $number(price) AS price, $number(promotion) AS promotion,
-           upper($label(currency)) AS currency, received_at, $label(sale_date) AS date_text,
+           $code(currency) AS currency, received_at, $label(sale_date) AS date_text,
            $label(sku) || $label(sale_date) || $label(units_sold) || $label(revenue) || $label(price)
                || $label(promotion) IS NULL AS has_blank
     FROM sales_daily)

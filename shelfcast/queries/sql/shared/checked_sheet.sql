@@ -1,6 +1,6 @@
 -- Every row of the stock sheet, with the reason to refuse it.
 WITH measured AS (
-    SELECT * REPLACE (upper($label(sku)) AS sku),
+    SELECT * REPLACE ($code(sku) AS sku),
            [current_stock, on_order, lead_time_days, unit_cost, price, demand_std, lead_time_demand, review_demand,
             demand_60d, avg_daily_demand] AS measures
     FROM policy_inputs)

@@ -1,6 +1,6 @@
 -- Every raw stock reading, parsed, with the first rule that it breaks.
 WITH parsed AS (
-    SELECT upper($label(sku)) AS sku, $date(snapshot_date) AS snapshot_date, $number(current_stock) AS on_hand,
+    SELECT $code(sku) AS sku, $date(snapshot_date) AS snapshot_date, $number(current_stock) AS on_hand,
            $number(on_order) AS on_order, $number(lead_time_days) AS lead_time_days,
            $number(inventory_value) AS inventory_value, $number(provider_safety_stock) AS provider_safety_stock,
            $number(provider_reorder_point) AS provider_reorder_point, received_at,

@@ -1,3 +1,3 @@
 -- The clean promotion plan.
-SELECT * FROM (SELECT DISTINCT upper($label(sku)) AS sku, plan_date, promo FROM promotion_plan WHERE promo IN (0, 1))
+SELECT * FROM (SELECT DISTINCT $code(sku) AS sku, plan_date, promo FROM promotion_plan WHERE promo IN (0, 1))
 QUALIFY count(*) OVER (PARTITION BY sku, plan_date) = 1

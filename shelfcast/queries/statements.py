@@ -6,7 +6,7 @@ several of them use. In a file,
 
 - ``-- uses: a, b`` makes other statements available as tables;
 - ``-- include: a`` is replaced by the text of another file;
-- ``$label(x)``, ``$date(x)`` and ``$number(x)`` read a text cell.
+- ``$label(x)``, ``$code(x)``, ``$date(x)`` and ``$number(x)`` read a text cell.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ _FOLDER = files(__package__) / "sql"
 _LABEL = r"nullif(regexp_replace(CELL, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'), '')"
 _CELL_READERS = {
     "label": _LABEL,
+    # DuckDB maps one letter to one letter, whereas Unicode spells a capital sharp s as two.
+    "code": f"upper(replace({_LABEL}, 'ß', 'SS'))",
     "date": rf"""CASE WHEN regexp_full_match({_LABEL}, '\d\d\d\d-\d\d?-\d\d?') AND {_LABEL} NOT LIKE '0000%'
         THEN try_strptime({_LABEL}, '%Y-%m-%d')::DATE END""",
     "number": rf"""CASE WHEN regexp_full_match({_LABEL}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
@@ -34,7 +36,7 @@ def stated_queries() -> list[str]:
 def _text(name: str) -> str:
     own, shared = _FOLDER / f"{name}.sql", _FOLDER / "shared" / f"{name}.sql"
     text = (own if own.is_file() else shared).read_text(encoding="utf-8")
-    text = re.sub(r"\$(label|date|number)\((\w+)\)", lambda call: _CELL_READERS[call[1]].replace("CELL", call[2]), text)
+    text = re.sub(r"\$(\w+)\((\w+)\)", lambda call: _CELL_READERS[call[1]].replace("CELL", call[2]), text)
     return re.sub(r"-- include: (\w+)", lambda line: _text(line[1]), text)
 
 
