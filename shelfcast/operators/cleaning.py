@@ -150,11 +150,15 @@ def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return without_conflicts(resolve_keys(raw, spec), spec)
 
 
+def _raw_text(name: str) -> str:
+    return cells.label(f"string(_raw_{name})")
+
+
 def checked_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Every raw row parsed, with the ``_reason`` why it is invalid, if any, and its cells as ``_raw_*``."""
-    originals = {f"_raw_{name}": f"string({identifier(name)})" for name in raw.columns}
+    originals = {f"_raw_{name}": identifier(name) for name in raw.columns}
     has_blank = any_of(
-        f"{field.name} IS NULL AND {cells.label(f'_raw_{field.name}')} IS NULL" for field in spec.required
+        f"{field.name} IS NULL AND {_raw_text(field.name)} IS NULL" for field in spec.required
     )
     reason = rejection_reason(_checked_fields(raw, spec), has_blank)
     return parse_cells(raw, spec, **originals).selectExpr("*", f"{reason} AS _reason")
@@ -164,14 +168,14 @@ def quarantine_layout(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of ``checked_rows`` in the layout that all tables share, with their raw cells for repair."""
     dates = [field.name for field in spec.fields if field.kind is Kind.DATE]
     raw_cells = ", ".join(
-        f"{string(name.removeprefix('_raw_'))}, {identifier(name)}"
+        f"{string(name.removeprefix('_raw_'))}, string({identifier(name)})"
         for name in checked.columns
         if name.startswith("_raw_")
     )
     return checked.selectExpr(
         f"{string(spec.name)} AS source_table",
         "sku" if "sku" in spec.key else "string(NULL) AS sku",
-        f"{cells.label(f'_raw_{dates[-1]}') if dates else 'string(NULL)'} AS date_text",
+        f"{_raw_text(dates[-1]) if dates else 'string(NULL)'} AS date_text",
         "_reason AS reason",
         f"map({raw_cells}) AS cells",
     )

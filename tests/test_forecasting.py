@@ -85,16 +85,20 @@ def test_a_review_date_without_snapshots_scores_nothing(forecaster):
     assert (review.run_blocker, review.inputs.count()) == ("no_snapshot_on_review_date", 0)
 
 
-def test_a_plan_changes_only_its_own_sku_from_its_first_day(spark, forecaster, tmp_path):
+def test_a_plan_changes_only_its_own_sku_from_its_first_day(spark, forecaster, tmp_path, monkeypatch):
+    def ten_more_if_promoted(features):
+        return features[:, FEATURES.index("lag_7")] + 10 * features[:, FEATURES.index("promo")]
+
+    monkeypatch.setattr(model, "tree_ensemble", lambda trees: ten_more_if_promoted)
     entries = [("s3", 5, 1), ("S3", 99, 1), ("S2", 5, 1), ("S2", 5, 0), ("S1", 5, 2), ("YOUNG", 5, 1), ("S0", -1, 1)]
     rows = [{"sku": sku, "plan_date": shop.day(DAYS + step), "promo": promo} for sku, step, promo in entries]
     run = run_promotion_plan(forecaster, shop.frame(spark, "promotion_plan", rows), str(tmp_path))
     days = run.table("promotion_plan_forecast").toPandas()
     assert sorted(days[days.promo == 1].sku) == ["S3", "YOUNG"]
     changed = days[days.plan_forecast != days.base_forecast].sort_values("forecast_date")
-    assert set(changed.sku) == {"S3"}
-    assert changed.forecast_date.iloc[0] == shop.day(DAYS + 5)
-    assert changed.plan_forecast.iloc[0] > changed.base_forecast.iloc[0]
+    assert list(zip(changed.sku, changed.forecast_date, changed.plan_forecast - changed.base_forecast)) == [
+        ("S3", shop.day(DAYS + 5), 10), ("S3", shop.day(DAYS + 12), 10),
+    ]
     assert sorted(row.reason for row in run.table("quarantine").collect()) == ["key_conflict"] * 2 + ["out_of_domain"]
 
     strict = ModelForecaster(forecaster.data, RunOptions(strict=True))
