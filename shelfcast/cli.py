@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -68,7 +69,7 @@ _OPTIONS["job"] = {"required": True, "choices": _STREAMS}
 
 def _run_options(args: Arguments) -> settings.RunOptions:
     given = vars(args)
-    chosen = {name: given[name] for name in ("strict", "currency", "service_level", "horizon_days", "folds") if name in given}
+    chosen = {field.name: given[field.name] for field in fields(settings.RunOptions) if field.name in given}
     model = settings.FULL_SIZE_MODEL if given.get("full_size_model") else settings.ModelSettings()
     return settings.RunOptions(model=model, **chosen)
 
@@ -98,7 +99,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> SavedRun:
 
 
 def _check_deliveries(spark: SparkSession, args: Arguments) -> SavedRun:
-    """Judge each subfolder of CSV files by the rules of strict ingestion."""
+    """Check each subfolder of CSV files against the rules of strict ingestion."""
     return ingestion.run_delivery_check(read_deliveries(spark, args.source), args.output)
 
 

@@ -39,6 +39,11 @@ def day_array(values: Iterable[date]) -> str:
     return f"CAST(array({', '.join(map(day, values))}) AS ARRAY<DATE>)"
 
 
+def is_among(when: str, dates: Iterable[date]) -> str:
+    listed = ", ".join(map(day, dates))
+    return f"{when} IN ({listed})" if listed else "false"
+
+
 def count_by_day(key: str, counts: Mapping[date, int]) -> str:
     """The whole number that ``counts`` holds for the date ``key``, null for any other date."""
     entries = ", ".join(f"{day(when)}, {count}" for when, count in counts.items())

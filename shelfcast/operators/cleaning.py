@@ -69,13 +69,18 @@ def rejection_reason(fields: Sequence[Field], has_blank: str) -> str:
     return first_match({rule: any_of(conditions) for rule, conditions in broken.items()})
 
 
-def _checked_fields(raw: DataFrame, spec: TableSpec) -> list[Field]:
+def _checked_fields(raw_columns: Sequence[str], spec: TableSpec) -> list[Field]:
     """An optional column that the table lacks altogether is not held against its rows."""
-    return [field for field in spec.fields if field.required or field.name in raw.columns]
+    return [field for field in spec.fields if field.required or field.name in raw_columns]
 
 
-def _is_invalid(raw: DataFrame, spec: TableSpec) -> str:
-    return any_of(rule for field in _checked_fields(raw, spec) for rule in _broken_rules(field).values())
+def _breaks_a_rule(fields: Iterable[Field]) -> str:
+    return any_of(rule for field in fields for rule in _broken_rules(field).values())
+
+
+def is_valid(raw: DataFrame, spec: TableSpec) -> str:
+    """A condition on the rows that ``parse_cells`` makes of this raw table."""
+    return f"(NOT {_breaks_a_rule(_checked_fields(raw.columns, spec))})"
 
 
 def computed_once(frame: DataFrame, values: Mapping[str, str], carried: Mapping[str, str]) -> DataFrame:
@@ -114,7 +119,7 @@ def valid_rows(raw: DataFrame, spec: TableSpec, **carried: str) -> DataFrame:
         for field in spec.fields_for(raw.columns)
     )
     parsed = parse_cells(raw, spec, **carried)
-    return parsed.where(f"NOT {_is_invalid(raw, spec)}").selectExpr(*typed, *carried)
+    return parsed.where(is_valid(raw, spec)).selectExpr(*typed, *carried)
 
 
 def rows_disagree(fields: Sequence[Field]) -> str:
@@ -154,25 +159,29 @@ def _raw_text(name: str) -> str:
     return cells.label(f"string(_raw_{name})")
 
 
-def checked_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw row parsed, with the ``_reason`` why it is invalid, if any, and its cells as ``_raw_*``."""
-    originals = {f"_raw_{name}": identifier(name) for name in raw.columns}
-    has_blank = any_of(
-        f"{field.name} IS NULL AND {_raw_text(field.name)} IS NULL" for field in spec.required
+def with_raw_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every raw row parsed, with its cells as they came in columns named ``_raw_*``."""
+    return parse_cells(raw, spec, **{f"_raw_{name}": identifier(name) for name in raw.columns})
+
+
+def refused_rows(parsed: DataFrame, spec: TableSpec, key_reason: str = "string(NULL)") -> DataFrame:
+    """The rows of ``with_raw_cells`` that are invalid or have a ``key_reason``, with the ``_reason`` why."""
+    fields = _checked_fields([name.removeprefix("_raw_") for name in parsed.columns if name.startswith("_raw_")], spec)
+    has_blank = any_of(f"{_raw_text(field.name)} IS NULL" for field in spec.required)
+    return parsed.where(f"{key_reason} IS NOT NULL OR {_breaks_a_rule(fields)}").selectExpr(
+        "*", f"coalesce({rejection_reason(fields, has_blank)}, {key_reason}) AS _reason"
     )
-    reason = rejection_reason(_checked_fields(raw, spec), has_blank)
-    return parse_cells(raw, spec, **originals).selectExpr("*", f"{reason} AS _reason")
 
 
-def quarantine_layout(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows of ``checked_rows`` in the layout that all tables share, with their raw cells for repair."""
+def quarantine_layout(refused: DataFrame, spec: TableSpec) -> DataFrame:
+    """``refused_rows`` in the layout that all tables share, with their raw cells for repair."""
     dates = [field.name for field in spec.fields if field.kind is Kind.DATE]
     raw_cells = ", ".join(
         f"{string(name.removeprefix('_raw_'))}, string({identifier(name)})"
-        for name in checked.columns
+        for name in refused.columns
         if name.startswith("_raw_")
     )
-    return checked.selectExpr(
+    return refused.selectExpr(
         f"{string(spec.name)} AS source_table",
         "sku" if "sku" in spec.key else "string(NULL) AS sku",
         f"{_raw_text(dates[-1]) if dates else 'string(NULL)'} AS date_text",
@@ -183,20 +192,13 @@ def quarantine_layout(checked: DataFrame, spec: TableSpec) -> DataFrame:
 
 def invalid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Each invalid raw row, as often as it occurs, with the first rule that it breaks."""
-    return quarantine_layout(checked_rows(raw, spec).where(_is_invalid(raw, spec)), spec)
+    return quarantine_layout(refused_rows(with_raw_cells(raw, spec), spec), spec)
 
 
-def set_aside_rows(
-    raw: DataFrame, spec: TableSpec, refused_keys: DataFrame, key_reason: str = KEY_CONFLICT
-) -> DataFrame:
-    """The ``checked_rows`` that are invalid, and under ``key_reason`` the valid ones with a refused key."""
-    refused = refused_keys.selectExpr(*spec.key, f"{string(key_reason)} AS _key_reason")
-    return (
-        checked_rows(raw, spec)
-        .join(refused, list(spec.key), "left")
-        .where(f"_key_reason IS NOT NULL OR {_is_invalid(raw, spec)}")
-        .selectExpr("* EXCEPT (_reason, _key_reason)", "coalesce(_reason, _key_reason) AS _reason")
-    )
+def set_aside_rows(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
+    """The ``refused_rows`` of an extract: all that are not clean, nor copies of a clean row."""
+    conflicts = conflicting_keys.selectExpr(*spec.key, f"{string(KEY_CONFLICT)} AS _conflict")
+    return refused_rows(with_raw_cells(raw, spec).join(conflicts, list(spec.key), "left"), spec, "_conflict")
 
 
 def refuse_quarantined(quarantine: DataFrame, spec: TableSpec) -> None:
@@ -226,7 +228,7 @@ def _tally_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
         .groupBy(*(identifier(field.name) for field in spec.fields_for(raw.columns)))
         .agg(*exprs("count(*) AS _copies", "sum(_changed) AS _changed"))
     )
-    return versions.groupBy(*exprs(*spec.key, f"NOT {_is_invalid(raw, spec)} AS is_valid")).agg(
+    return versions.groupBy(*exprs(*spec.key, f"{is_valid(raw, spec)} AS is_valid")).agg(
         *exprs("count(*) AS versions", "sum(_copies) AS raw_rows", "sum(_changed) AS changed_cells")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.dates import in_days_ending
 from shelfcast.functions.literals import any_of, day, day_array, exprs, first_match, string
-from shelfcast.operators.joins import sales_in_windows, stacked
+from shelfcast.operators.joins import join_group_totals, sales_in_windows, stacked
 from shelfcast.operators.series import history_days
 from shelfcast.settings import (
     CATEGORY_FALLBACK,
@@ -63,7 +63,7 @@ def forecast_skus(series: DataFrame, master: DataFrame, origins: Sequence[date])
     candidates = _candidates(series, master, origins)
     selling = candidates.where("history_days > 0").selectExpr("origin", "category", "true AS has_peers")
     return (
-        candidates.join(selling.distinct(), ["origin", "category"], "left")
+        join_group_totals(candidates, selling.distinct(), ["origin", "category"])
         .where("history_days > 0 OR has_peers")
         .drop("has_peers")
     )
@@ -86,14 +86,11 @@ def sku_histories(
         categories = selling.groupBy("origin", "category").agg(
             *exprs("count(*) AS members", "sum(trailing_mean) AS member_total")
         )
-        with_peers = (
-            stacked([selling, candidates.where("history_days = 0")])
-            .join(categories, ["origin", "category"], "left")
-            .selectExpr(
-                "* EXCEPT (members, member_total)",
-                "coalesce(members - int(history_days > 0), 0) AS peer_count",
-                "greatest(member_total - coalesce(trailing_mean, 0), 0) AS peer_total",
-            )
+        everyone = stacked([selling, candidates.where("history_days = 0")])
+        with_peers = join_group_totals(everyone, categories, ["origin", "category"]).selectExpr(
+            "* EXCEPT (members, member_total)",
+            "coalesce(members - int(history_days > 0), 0) AS peer_count",
+            "greatest(member_total - coalesce(trailing_mean, 0), 0) AS peer_total",
         )
     methods = {CATEGORY_FALLBACK: "peer_count > 0", OWN_HISTORY_FALLBACK: "history_days > 0"}
     return with_peers.selectExpr(

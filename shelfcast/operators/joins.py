@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from shelfcast.settings import NO_CATEGORY
 from shelfcast.sources.specs import CALENDAR, MASTER
 
 _BLOCK_DAYS = 64
+_SALTS = 16
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +26,17 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))
 
 
+def join_group_totals(rows: DataFrame, totals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Left-join rows to the totals of their group, when one group may hold a large share of them.
+
+    Spark cannot split a skewed join whose other side comes straight out of an aggregate on the same key. Here
+    the totals are repeated under several salts, which spreads a hot group and lets Spark split it further.
+    """
+    salted_rows = rows.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+    salted_totals = totals.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    return salted_rows.join(salted_totals, [*group, "_salt"], "left").drop("_salt")
+
+
 def sales_in_windows(windows: DataFrame, sales: DataFrame, first: str, last: str) -> DataFrame:
     """Join each window row to its SKU's sales from the date ``first`` to the date ``last``.
 

@@ -23,7 +23,7 @@ from shelfcast.settings import MIN_TRAINING_ROWS, BinWidths, ModelSettings
 from shelfcast.sources import files
 
 # Every tree level is a stage, so a training task should be large enough to outweigh its own scheduling.
-_MIN_ROWS_PER_TASK = 30_000
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
 

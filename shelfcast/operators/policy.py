@@ -10,10 +10,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import double, exprs, first_match, string, string_array
+from shelfcast.functions.literals import double, exprs, first_match, identifier, string, string_array
 from shelfcast.functions.numbers import positive_part, round_down, round_up
 from shelfcast.operators import cleaning
-from shelfcast.operators.joins import stacked
+from shelfcast.operators.joins import join_group_totals, stacked
 from shelfcast.operators.ranking import with_position
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, SERVICE_LEVEL_Z, check_service_level
 from shelfcast.sources.specs import POLICY_SHEET
@@ -43,20 +43,20 @@ EXPOSURES = (
 DUPLICATE_SKU = "duplicate_sku"
 
 
-def _repeated_skus(sheet: DataFrame) -> DataFrame:
-    counts = cleaning.parse_cells(sheet, POLICY_SHEET).groupBy("sku").count()
-    return counts.where("count > 1 AND sku IS NOT NULL")
-
-
 def policy_input_violations(sheet: DataFrame) -> DataFrame:
     """Rows of a hand-kept sheet that are invalid, or share their SKU with any other row."""
-    refused = cleaning.set_aside_rows(sheet, POLICY_SHEET, _repeated_skus(sheet), DUPLICATE_SKU)
+    parsed = cleaning.with_raw_cells(sheet, POLICY_SHEET)
+    repeated = parsed.groupBy("sku").count().where("count > 1").selectExpr("sku", f"{string(DUPLICATE_SKU)} AS _repeat")
+    refused = cleaning.refused_rows(join_group_totals(parsed, repeated, ["sku"]), POLICY_SHEET, "_repeat")
     return cleaning.quarantine_layout(refused, POLICY_SHEET)
 
 
 def usable_policy_rows(sheet: DataFrame) -> DataFrame:
     """The rows of a hand-kept sheet that ``policy_input_violations`` does not list."""
-    return cleaning.valid_rows(sheet, POLICY_SHEET).join(_repeated_skus(sheet), "sku", "left_anti")
+    parsed = cleaning.parse_cells(sheet, POLICY_SHEET)
+    only_value = (f"min({identifier(name)}) AS {identifier(name)}" for name in parsed.columns if name != "sku")
+    per_sku = parsed.groupBy("sku").agg(*exprs(*only_value, "count(*) AS _rows"))
+    return per_sku.where(f"_rows = 1 AND {cleaning.is_valid(sheet, POLICY_SHEET)}").drop("_rows")
 
 
 def is_supported_level(level: str) -> str:

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.functions.literals import exprs
+from shelfcast.operators.joins import join_group_totals
 from shelfcast.sources.workspace import stage
 
 # ``monotonically_increasing_id`` keeps the row's number within its partition in the lower 33 bits.
@@ -54,7 +55,7 @@ def with_position(frame: DataFrame, order: Order, name: str, within: Sequence[st
     if not within:
         return ranked
     starts = ranked.groupBy(*within).agg(*exprs(f"min({name}) AS _start"))
-    return ranked.join(starts, list(within)).selectExpr(
+    return join_group_totals(ranked, starts, within).selectExpr(
         f"* EXCEPT ({name}, _start)", f"{name} - _start + 1 AS {name}"
     )
 

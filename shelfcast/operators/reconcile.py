@@ -132,10 +132,11 @@ def check_decision_inputs(decisions: DataFrame, sales: DataFrame, master: DataFr
         "sku", "snapshot_date", "on_hand AS source_current_stock", "on_order AS source_on_order",
         "lead_time_days AS source_lead_time_days",
     )
+    prices = master.selectExpr("sku", "cost_price AS source_unit_cost", "selling_price AS source_price")
     rows = (
         decisions.join(stock, ["sku", "snapshot_date"], "left")
         .join(spread, ["sku", "snapshot_date"], "left")
-        .join(master.selectExpr("sku", "cost_price AS source_unit_cost", "selling_price AS source_price"), "sku", "left")
+        .join(prices, "sku", "left")
     )
     compared = ("current_stock", "on_order", "lead_time_days", "unit_cost", "price", "demand_std")
     return _verdict("decision_inputs", rows, *(_differs(name, f"source_{name}") for name in compared))

@@ -56,16 +56,18 @@ def check_requests(requested: DataFrame, known_skus: DataFrame) -> DataFrame:
 
 
 def score_skus(requested: DataFrame, sku_inputs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Each requested SKU's future days, with its stock risk recomputed at the request's service level."""
+    """Each requested SKU's future days, with its stock risk recomputed at the request's service level.
+
+    An answer is worked out once per SKU and level. Only the last join meets all the requests for a popular
+    SKU, and Spark can split that one.
+    """
+    question = ["sku", "service_level"]
     inputs = sku_inputs.selectExpr(*policy.POLICY_INPUTS, "inventory_available AS risk_available")
     future = forecasts.where("row_type = 'future'").select("sku", "forecast_date", "forecast", "lower", "upper")
-    return (
-        policy.apply_policy(requested.join(inputs, "sku"))
-        .join(future, "sku")
-        .selectExpr(
-            "request_id", *future.columns, "service_level", "risk_available",
-            "safety_stock", "flag", "priority", "recommended_order_qty",
-        )
+    answers = policy.apply_policy(requested.select(*question).distinct().join(inputs, "sku")).join(future, "sku")
+    return requested.join(answers, question).selectExpr(
+        "request_id", *future.columns, "service_level", "risk_available",
+        "safety_stock", "flag", "priority", "recommended_order_qty",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean, array_std, array_total, last_values, repeated_to
 from shelfcast.functions.dates import in_days_ending
-from shelfcast.functions.literals import day, day_array, exprs, first_match
+from shelfcast.functions.literals import day, day_array, exprs, first_match, is_among
 from shelfcast.operators import policy
 from shelfcast.operators.history import days_before, trailing_history
 from shelfcast.operators.series import history_days, panel_rows
@@ -97,7 +97,7 @@ def scored_readings(eligible: DataFrame, sales: DataFrame, dates: Sequence[date]
     """Eligible readings, of the given dates or of all, that have enough history, with their ``demand_std``."""
     readings = eligible.where(f"history_days >= {MIN_SCORING_DAYS}").selectExpr("*", "snapshot_date AS origin")
     if dates is not None:
-        readings = readings.where(F.col("snapshot_date").isin(list(dates)))
+        readings = readings.where(is_among("snapshot_date", dates))
         sales = days_before(sales, dates, ERROR_HISTORY_DAYS)
     return with_demand_sigma(readings, sales)
 

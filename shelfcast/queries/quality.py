@@ -20,7 +20,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock readings whose book value is not the units on hand at the master's cost."""
-    return quality.inventory_value_mismatch(clean_table(spark, data_dir, SNAPSHOTS), clean_table(spark, data_dir, MASTER))
+    snapshots, master = (clean_table(spark, data_dir, spec) for spec in (SNAPSHOTS, MASTER))
+    return quality.inventory_value_mismatch(snapshots, master)
 
 
 def negative_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfcast.streaming.restatements import DemandState, ForecastMonitor, Resta
 from shelfcast.streaming.stock import LatestStock, StockAlerts
 
 
-def _caught_up(job: IncrementalJob | StockAlerts, data_dir: str) -> DataFrame:
+def _caught_up(job: IncrementalJob, data_dir: str) -> DataFrame:
     job.follow(f"{data_dir}/{job.spec.name}.parquet").awaitTermination()
     return job.result()
 

@@ -11,12 +11,13 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.concurrency import together
+from shelfcast.functions.literals import is_among
 from shelfcast.operators import cleaning
 from shelfcast.sources import files
-from shelfcast.sources.merged_table import MergedTable
+from shelfcast.sources.merged_table import MergedTable, Transform
 from shelfcast.sources.specs import ARRIVAL_COLUMN, TableSpec
 
 
@@ -42,13 +43,10 @@ def read_arrivals(spark: SparkSession, path: str, spec: TableSpec, pace: Pace) -
     return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
 
 
-def start_stream(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """The checkpoint lives beside the tables, because its batch numbers are the ones that they record."""
-    if pace.every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+def on_dates_of(batch: DataFrame, column: str) -> Transform:
+    """A filter for the dates that occur in a batch. They are listed, one value per day, so that it reaches a scan."""
+    dates = [when for (when,) in batch.select(column).distinct().collect()]
+    return lambda stored: stored.where(is_among(column, dates))
 
 
 class IncrementalJob(ABC):
@@ -83,6 +81,14 @@ class IncrementalJob(ABC):
         )
 
     def follow(self, landing_path: str, pace: Pace = Pace()) -> StreamingQuery:
-        """Start on the files in a landing folder, or resume where the last stream on ``folder`` stopped."""
-        arrivals = read_arrivals(self.spark, landing_path, self.spec, pace)
-        return start_stream(arrivals.writeStream.foreachBatch(self.apply), self.folder, pace)
+        """Start on the files in a landing folder, or resume where the last stream on ``folder`` stopped.
+
+        The checkpoint lives beside the tables, because its batch numbers are the ones that they record.
+        """
+        timing = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
+        return (
+            read_arrivals(self.spark, landing_path, self.spec, pace)
+            .writeStream.foreachBatch(self.apply)
+            .trigger(**timing)
+            .start(checkpointLocation=f"{self.folder}/checkpoint")
+        )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import exprs
 from shelfcast.operators import cleaning, joins
 from shelfcast.sources.merged_table import MergedTable, UpsertTable
 from shelfcast.sources.specs import SALES
 from shelfcast.sources.workspace import stage
-from shelfcast.streaming.base import IncrementalJob
+from shelfcast.streaming.base import IncrementalJob, on_dates_of
 
 _VALUES = [field for field in SALES.fields if field.name not in SALES.key]
 _LEDGER_SCHEMA = ", ".join(
@@ -73,8 +72,7 @@ class CategoryDemand(SalesLedger):
         self.totals = UpsertTable(spark, f"{folder}/totals", schema, key=("category", "sale_date"))
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        days = [when for (when,) in self._record(valid, batch_id).select("sale_date").distinct().collect()]
-        touched = self.ledger.read(lambda entries: entries.where(F.col("sale_date").isin(days)))
+        touched = self.ledger.read(on_dates_of(self._record(valid, batch_id), "sale_date"))
         totals = (
             joins.with_category(touched, self._categories)
             .groupBy("category", "sale_date")

@@ -19,7 +19,9 @@ _RESTATED_SCHEMA = """
 
 
 def _versions(valid: DataFrame) -> DataFrame:
-    return valid.selectExpr(*SALES.key, *_FIGURES, "received_at AS first_received_at", "received_at AS last_received_at")
+    return valid.selectExpr(
+        *SALES.key, *_FIGURES, "received_at AS first_received_at", "received_at AS last_received_at"
+    )
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
@@ -28,7 +30,8 @@ def _latest_version(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy("sale_date", "sku")
         .agg(*exprs(winner, "min(first_received_at) AS first_received_at"))
-        .selectExpr(*SALES.key, *(f"winner.{name}" for name in _FIGURES), "first_received_at", "winner.last_received_at")
+        .selectExpr("*", "winner.*")
+        .selectExpr(*SALES.key, *_FIGURES, "first_received_at", "last_received_at")
     )
 
 

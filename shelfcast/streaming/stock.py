@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.literals import string
-from shelfcast.operators import cleaning, policy
+from shelfcast.operators import policy
 from shelfcast.sources.merged_table import MergedTable
 from shelfcast.sources.specs import SNAPSHOTS
 from shelfcast.sources.workspace import stage
-from shelfcast.streaming.base import IncrementalJob, Pace, read_arrivals, start_stream
+from shelfcast.streaming.base import IncrementalJob, on_dates_of
 
 _READING_SCHEMA = """
     sku STRING, snapshot_date DATE, received_at TIMESTAMP_NTZ,
     current_stock DOUBLE, on_order DOUBLE, lead_time_days INT"""
+_ALERT_KEY = ("sku", "snapshot_date", "on_hand", "on_order")
 _ALERT_SCHEMA = """
     sku STRING, snapshot_date DATE, on_hand DOUBLE, on_order DOUBLE,
     reorder_point DOUBLE, stockout_gap DOUBLE, excess_units DOUBLE, flag STRING"""
@@ -45,34 +45,30 @@ class LatestStock(IncrementalJob):
         )
 
 
-class StockAlerts:
-    """Appends an alert for each distinct reading that is short or overstocked by a planner's stock sheet.
+class StockAlerts(IncrementalJob):
+    """Appends one alert for each distinct reading that is short or overstocked by a planner's stock sheet.
 
-    Alerts are never withdrawn, so Spark's own deduplication and file sink make them exactly-once. Healthy
-    readings are dropped first, which leaves one small key per alert as the only state.
+    Conflicting readings are each judged, and no alert is withdrawn.
     """
 
     spec = SNAPSHOTS
 
     def __init__(self, spark: SparkSession, folder: str, sheet: DataFrame):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         limits = policy.decide(policy.usable_policy_rows(sheet)).select("sku", "reorder_point", "demand_60d")
         self._limits = stage(limits, "limits")
+        self.alerts = MergedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
-    def follow(self, landing_path: str, pace: Pace = Pace()) -> StreamingQuery:
-        readings = cleaning.valid_rows(read_arrivals(self.spark, landing_path, self.spec, pace), self.spec)
-        alerts = (
+    def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
+        readings = valid.select("sku", "snapshot_date", "current_stock", "on_order").distinct()
+        breaches = (
             policy.with_risk_flag(readings.join(self._limits, "sku"))
             .where(f"flag != {string(policy.HEALTHY)}")
-            .selectExpr(
-                "sku", "snapshot_date", "current_stock + 0D AS on_hand", "on_order + 0D AS on_order",
-                "reorder_point", "stockout_gap", "excess_units", "flag",
-            )
-            .dropDuplicates(["sku", "snapshot_date", "on_hand", "on_order"])
+            .withColumnRenamed("current_stock", "on_hand")
+            .selectExpr(*_ALERT_KEY, "reorder_point", "stockout_gap", "excess_units", "flag")
         )
-        writer = alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
-        return start_stream(writer, self.folder, pace)
+        raised = self.alerts.read(on_dates_of(valid, "snapshot_date"))
+        self.alerts.merge(batch_id, breaches.join(raised, list(_ALERT_KEY), "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERT_SCHEMA).parquet(f"{self.folder}/alerts")
+        return self.alerts.read()

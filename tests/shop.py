@@ -66,7 +66,8 @@ def weekly_pattern(days: int) -> list[int]:
 
 
 def product(sku: str, category: str | None = "Tools", **cells: str | None) -> dict:
-    return {"sku": sku, "category": category, "launch_date": "2023-01-01", "cost_price": "2", "selling_price": "5"} | cells
+    usual = {"launch_date": "2023-01-01", "cost_price": "2", "selling_price": "5"}
+    return {"sku": sku, "category": category} | usual | cells
 
 
 def calendar(days: int) -> list[dict]:
@@ -81,7 +82,9 @@ def calendar(days: int) -> list[dict]:
     ]
 
 
-def reading(sku: str, number: int, stock: float, ordered: float = 0, lead: float = 3, late_by: int = 0, **cells) -> dict:
+def reading(
+    sku: str, number: int, stock: float, ordered: float = 0, lead: float = 3, late_by: int = 0, **cells: str
+) -> dict:
     row = {"sku": sku, "snapshot_date": str(day(number)), "current_stock": str(stock), "on_order": str(ordered)}
     return row | {"lead_time_days": str(lead), "received_at": _morning(number + late_by)} | cells
 
@@ -130,7 +133,8 @@ def seasonal_sales(skus: int, days: int, seed: int = 1) -> list[dict]:
         for number in range(days):
             promoted = chance.random() < 0.12
             mean = 6 * (index + 1) * (1.5 if day(number).weekday() >= 5 else 1) * (2 if promoted else 1)
-            rows.append(sale(f"S{index}", number, max(round(chance.gauss(mean, mean**0.5)), 0), promotion=f"{promoted:d}"))
+            units = max(round(chance.gauss(mean, mean**0.5)), 0)
+            rows.append(sale(f"S{index}", number, units, promotion=f"{promoted:d}"))
     return rows
 
 
@@ -214,7 +218,8 @@ def odd_shop() -> dict[str, list[dict]]:
 
     sheet = [sheet_row(f"H{n}", n * 1.5, on_order=n % 3 * 10, demand_std=n % 5 * 11.3) for n in lengths]
     sheet += [sheet_row("twice", 1), sheet_row("TWICE ", -1), sheet_row(None, 1), sheet_row("NAN", float("nan"))]
-    sheet += [sheet_row("BLANK", None), sheet_row("LATE", 1, lead_time_days=360), sheet_row("ZERO", 5, avg_daily_demand=0)]
+    sheet += [sheet_row("BLANK", None), sheet_row("LATE", 1, lead_time_days=360)]
+    sheet += [sheet_row("ZERO", 5, avg_daily_demand=0)]
 
     lists = [["h200", " H200", "bag"], ["NEW-WITH-PEERS"], ["H56", "GAPPY"], [], None, ["H7", None], [" "], ["H1"]]
     requests = [

@@ -31,15 +31,18 @@ def test_white_space_is_the_unicode_property():
 def test_every_short_text_reads_as_by_the_rules(spark):
     texts = ["".join(parts) for size in range(5) for parts in itertools.product("01.e-+dx \xa0\x01", repeat=size)]
     texts += ["0x1p3", "0X1P3", "1f", "NaN", "Infinity", "１２", "1_000", "5\n", "1e999", "straße", "~é~", "9" * 400]
-    for text, label, code, number in evaluate(spark, texts, cells.label("cell"), cells.code("cell"), cells.number("cell")):
+    readers = cells.label("cell"), cells.code("cell"), cells.number("cell")
+    for text, label, code, number in evaluate(spark, texts, *readers):
         bare = trimmed(text)
         is_number = bare and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", bare)
         assert (label, code, number) == (bare, bare and bare.upper(), float(bare) if is_number else None), repr(text)
 
 
 def test_dates_are_real_days_in_one_spelling(spark):
-    good = {"2024-02-29": date(2024, 2, 29), "2024-3-5": date(2024, 3, 5), f"{SPACES}1999-12-1{SPACES}": date(1999, 12, 1)}
-    bad = ["2023-02-29", "2024-13-01", "24-3-5", "20240305", "2024-03", "2024-03-05T00", "+2024-03-05", "0000-01-01", ""]
+    good = {"2024-02-29": date(2024, 2, 29), "2024-3-5": date(2024, 3, 5)}
+    good[f"{SPACES}1999-12-1{SPACES}"] = date(1999, 12, 1)
+    bad = ["2023-02-29", "2024-13-01", "24-3-5", "20240305", "2024-03", "2024-03-05T00"]
+    bad += ["+2024-03-05", "0000-01-01", ""]
     assert dict(evaluate(spark, [*good, *bad], cells.calendar_date("cell"))) == good | dict.fromkeys(bad)
 
 

@@ -1,4 +1,4 @@
-"""Delivered CSV text against Python's own reader and a file-by-file judge. All files are made up for the tests."""
+"""Delivered CSV text against Python's own reader and a file-by-file check. All files are made up for the tests."""
 
 import csv
 import io
@@ -28,7 +28,9 @@ LAYOUTS = {
     ),
 }
 GOOD = {
-    "sales_daily.csv": "Date,SKU,Units_Sold,Revenue,Price,Promotion,Currency\n2024-01-01,A,0,0,5,0,xts\n2024-01-02,A,1,5,5,1\n",
+    "sales_daily.csv": (
+        "Date,SKU,Units_Sold,Revenue,Price,Promotion,Currency\n2024-01-01,A,0,0,5,0,xts\n2024-01-02,A,1,5,5,1\n"
+    ),
     "sku_master.csv": 'SKU,Category,Cost_Price,Selling_Price,Launch_Date,Note\r\nA,NA,1,2,2023-1-1,"a ""b"",\r\nc"',
     "calendar.csv": chr(0xFEFF) + '\n"date",is_holiday\n2024-01-01,1\n\n\r\n2024-01-02,0,surplus\n',
     "inventory_snapshots.csv": "Snapshot_Date,SKU,Current_Stock,On_Order,Lead_Time_Days,SKU\n2024-01-01,Z,1,0,7.0,\n",
@@ -112,7 +114,7 @@ def parse(column, text, required):
     return value, None if value in allowed else "out_of_domain"
 
 
-def judge(delivery):
+def first_failure(delivery):
     keys = {}
     for name, (key, required, aliases) in LAYOUTS.items():
         if name not in delivery:
@@ -160,14 +162,15 @@ def test_header_checks_match_set_arithmetic(spark, files):
     assert {row.file_id: row[3:] for row in checks} == expected
 
 
-def test_verdicts_match_a_file_by_file_judge(spark, files):
+def test_verdicts_match_a_file_by_file_check(spark, files):
     grouped = defaultdict(dict)
     for file in files:
         grouped[file["delivery_id"]][file["file_name"]] = file
-    verdicts = {row[0]: row[1:] for row in deliveries.delivery_acceptance(shop.frame(spark, "extract_files", files)).collect()}
+    acceptance = deliveries.delivery_acceptance(shop.frame(spark, "extract_files", files))
+    verdicts = {row[0]: row[1:] for row in acceptance.collect()}
     assert verdicts.keys() == grouped.keys()
     for number, delivery in grouped.items():
-        partial = judge(delivery) if "sales_daily.csv" in delivery else "missing_extract"
+        partial = first_failure(delivery) if "sales_daily.csv" in delivery else "missing_extract"
         assert verdicts[number] == (partial if set(LAYOUTS) <= set(delivery) else "missing_extract", partial), number
     assert [verdicts[-number - 1][0] for number in range(len(CASES))] == [verdict for verdict, _ in CASES]
 

@@ -53,7 +53,8 @@ def test_the_forecast_is_the_model_applied_day_by_day(spark, forecaster, tables,
     for step in range(14):
         when = shop.day(DAYS + step)
         calendar = [when.weekday(), when.month, when.timetuple().tm_yday, when.weekday() > 4]
-        demand = [units[-7], units[-14], units[-28], np.mean(units[-7:]), np.mean(units[-28:]), np.std(units[-28:], ddof=1)]
+        month = np.array(units[-28:])
+        demand = [month[-7], month[-14], month[0], month[-7:].mean(), month.mean(), month.std(ddof=1)]
         units.append(max(predict(np.array([[np.mean(history["S1"][:-1]), *calendar, 0, 5, *demand]]))[0], 0))
     np.testing.assert_allclose(forecasts.get_group("S1").forecast, units[DAYS:])
 
@@ -128,7 +129,9 @@ def test_a_winning_baseline_is_published_for_every_sku(spark):
     assert days[days.sku == "B"].lower.isna().all()
     assert {row.method for row in outlook.sku_forecasts.collect()} == {"Seasonal naive"}
     weeks = outlook.weekly.where("sku = 'B'").orderBy("week").collect()
-    assert [(week.days, week.week_end, week.forecast) for week in weeks] == [(7, shop.day(56), 35), (3, shop.day(63), 15)]
+    assert [(week.days, week.week_end, week.forecast) for week in weeks] == [
+        (7, shop.day(56), 35), (3, shop.day(63), 15),
+    ]
 
 
 def test_ties_and_unknown_scores_go_by_name(spark):

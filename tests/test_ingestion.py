@@ -169,7 +169,8 @@ def test_a_table_fingerprint_ignores_order_and_nothing_else(spark):
         "shifted": [(None, "x"), ("y", "z")],
         "repeated": [("x", None), ("y", "z"), ("y", "z")],
     }
-    tables = (lineage.table_fingerprint(spark.createDataFrame(rows, "a STRING, b STRING"), n) for n, rows in variants.items())
+    frames = {name: spark.createDataFrame(rows, "a STRING, b STRING") for name, rows in variants.items()}
+    tables = (lineage.table_fingerprint(frame, name) for name, frame in frames.items())
     prints = {row.source_table: row.row_hash_sum for row in joins.stacked(tables).collect()}
     assert prints["original"] == prints["reordered"]
     assert len(set(prints.values())) == 3

@@ -76,7 +76,7 @@ def test_a_tree_fitted_on_cells_splits_the_raw_rows_the_same_way(fitted, scored)
 def test_a_saved_model_reloads_and_explains_itself(spark, features, fitted, scored, tmp_path):
     model.save_model(spark, fitted, BINNED, str(tmp_path))
     reloaded = model.load_model(spark, str(tmp_path))
-    np.testing.assert_array_equal(model.tree_ensemble(reloaded)(matrix(scored)), model.tree_ensemble(fitted)(matrix(scored)))
+    np.testing.assert_array_equal(*(model.tree_ensemble(trees)(matrix(scored)) for trees in (reloaded, fitted)))
     assert files.read_json(spark, f"{tmp_path}/model.json")["settings"]["trees"] == BINNED.trees
 
     shares = dict(model.feature_importance(spark, str(tmp_path)).collect())
@@ -97,7 +97,8 @@ def test_thirty_rows_are_the_least_for_a_model(spark, features, tmp_path):
 
     assert model.fit_demand_model(first_rows(29), BINNED) is None
     stump = model.fit_demand_model(first_rows(30), BINNED)
-    assert model.tree_ensemble(stump)(np.zeros((1, len(FEATURES)))) == pytest.approx(first_rows(30).toPandas()[LABEL].mean())
+    mean_units = first_rows(30).toPandas()[LABEL].mean()
+    assert model.tree_ensemble(stump)(np.zeros((1, len(FEATURES)))) == pytest.approx(mean_units)
     for name, trees, shares in (("none", None, []), ("stump", stump, [0] * len(FEATURES))):
         model.save_model(spark, trees, BINNED, f"{tmp_path}/{name}")
         assert [row.importance for row in model.feature_importance(spark, f"{tmp_path}/{name}").collect()] == shares

@@ -147,7 +147,8 @@ def test_bad_lookups_are_refused(spark, run, tmp_path):
 
 def test_the_dashboard_exports_each_view_in_rank_order(spark, run, tmp_path):
     shop.write_tables(tmp_path, dashboard_views=[{"view_id": 1}, {"view_id": 2, "risk_flag": "Healthy"}])
-    assert command(spark, f"dashboard --run {run.root} --views {tmp_path}/dashboard_views.parquet --output {tmp_path}") == 0
+    views = tmp_path / "dashboard_views.parquet"
+    assert command(spark, f"dashboard --run {run.root} --views {views} --output {tmp_path}") == 0
     parts = sorted(tmp_path.glob("runs/*/action_list/view_id=1/part-*.csv"))
     lines = [line.split(",")[:2] for part in parts for line in part.read_text().splitlines()]
     assert lines == [["sku", "action_rank"], ["S3", "1"], ["S0", "2"], ["S1", "3"], ["S2", "4"]]

@@ -40,7 +40,7 @@ def test_documents_and_csv_tables_round_trip(spark, tmp_path):
     rows = [(1, ' a "b",\nc\\ ', 0.1), (2, None, None), (2, "NA", 1e-9)]
     export = CsvExport(spark.createDataFrame(rows, "view BIGINT, text STRING, amount DOUBLE"), split_by=("view",))
     run = publish(spark, str(tmp_path), {"table": export, "audit": {"scores": [float("nan"), 1.5]}})
-    assert sorted(run.table("table").collect(), key=str) == sorted(spark.createDataFrame(rows, export.frame.schema).collect(), key=str)
+    assert sorted(map(tuple, run.table("table").collect()), key=str) == sorted(rows, key=str)
     assert run.document("audit") == {"scores": [None, 1.5]}
     with pytest.raises(SavedRunError, match="no table"):
         run.table("other")

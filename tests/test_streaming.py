@@ -85,7 +85,8 @@ def test_a_late_conflict_is_withdrawn_even_if_its_batch_stops_between_two_tables
 
 
 def test_a_repeated_backfill_adds_nothing(spark, tmp_path):
-    raw = shop.frame(spark, SALES.name, [*shop.sales("A", [1, 2, 3]), shop.sale("A", 0, 9, late_by=5), shop.sale("A", 1, -1)])
+    rows = [*shop.sales("A", [1, 2, 3]), shop.sale("A", 0, 9, late_by=5), shop.sale("A", 1, -1)]
+    raw = shop.frame(spark, SALES.name, rows)
     job = RestatedSales(spark, str(tmp_path))
     assert job.result().count() == 0
     job.backfill(raw)
