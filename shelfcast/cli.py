@@ -21,17 +21,31 @@ from shelfcast.plans.serving import ServedPlan
 from shelfcast.session import build_session
 from shelfcast.sources import specs
 from shelfcast.sources.extracts import read_deliveries, read_table
-from shelfcast.sources.runs import SavedRun, publish
-from shelfcast.sources.workspace import discard_scratch
+from shelfcast.sources.runs import SavedRun, export_csv, open_run, publish
 from shelfcast.streaming import ledger, restatements, stock
 from shelfcast.streaming.base import Pace
 
 Arguments = argparse.Namespace
 
+# How to build each incremental job from its folder and a function that reads a raw static table.
+_STREAMS = {
+    "sales": lambda spark, folder, read: ledger.SalesLedger(spark, folder),
+    "restated-sales": lambda spark, folder, read: restatements.RestatedSales(spark, folder),
+    "demand-state": lambda spark, folder, read: restatements.DemandState(spark, folder),
+    "latest-stock": lambda spark, folder, read: stock.LatestStock(spark, folder),
+    "stock-alerts": lambda spark, folder, read: stock.StockAlerts(spark, folder, read(specs.POLICY_SHEET)),
+    "category-demand": lambda spark, folder, read: ledger.CategoryDemand(
+        spark, folder, clean_rows(read(specs.MASTER), specs.MASTER)
+    ),
+    "forecast-monitor": lambda spark, folder, read: restatements.ForecastMonitor(
+        spark, folder, clean_rows(read(specs.PLANNER_FORECASTS), specs.PLANNER_FORECASTS)
+    ),
+}
+
 _OPTIONS = {
     "source": {"required": True, "help": "folder of input tables, as CSV or Parquet"},
     "output": {"required": True, "help": "folder in which runs are published"},
-    "run": {"required": True, "help": "folder in which a planning run was published"},
+    "run": {"required": True, "help": "folder in which a run was published"},
     "reports": {"help": "folder to which the run's reports are exported as CSV"},
     "strict": {"action": "store_true", "help": "fail on data that would otherwise be set aside"},
     "allow-partial": {"action": "store_true", "help": "go on without absent extracts other than sales"},
@@ -45,27 +59,12 @@ _OPTIONS = {
     "sku": {"required": True, "nargs": "+", "help": "product codes"},
     "requests": {"required": True, "help": "Parquet table of request_id, skus and service_level"},
     "views": {"required": True, "help": "Parquet table of saved dashboard filters"},
+    "job": {"required": True, "choices": _STREAMS},
     "landing": {"required": True, "help": "folder in which Parquet deliveries land"},
     "every-seconds": {"type": int, "help": "keep running at this interval instead of stopping when caught up"},
     "files-per-batch": {"type": int, "help": "most files to take in per batch"},
 }
 
-# How to build each incremental job from its folder and a function that reads a raw static table.
-_STREAMS = {
-    "sales": lambda spark, folder, read: ledger.SalesLedger(spark, folder),
-    "restated-sales": lambda spark, folder, read: restatements.RestatedSales(spark, folder),
-    "demand-state": lambda spark, folder, read: restatements.DemandState(spark, folder),
-    "latest-stock": lambda spark, folder, read: stock.LatestStock(spark, folder),
-    "stock-alerts": lambda spark, folder, read: stock.StockAlerts(spark, folder, read(specs.POLICY_SHEET)),
-    "category-demand": lambda spark, folder, read: ledger.CategoryDemand(
-        spark, folder, clean_rows(read(specs.MASTER), specs.MASTER)
-    ),
-    "forecast-monitor": lambda spark, folder, read: restatements.ForecastMonitor(
-        spark, folder, clean_rows(read(specs.PLANNER_FORECASTS), specs.PLANNER_FORECASTS)
-    ),
-}
-_OPTIONS["job"] = {"required": True, "choices": _STREAMS}
-
 
 def _run_options(args: Arguments) -> settings.RunOptions:
     given = vars(args)
@@ -148,6 +147,11 @@ def _dashboard(spark: SparkSession, args: Arguments) -> SavedRun:
     return publish(spark, args.output, outputs)
 
 
+def _export(spark: SparkSession, args: Arguments) -> SavedRun:
+    """Copy the latest run of any job with all its tables as CSV."""
+    return export_csv(open_run(spark, args.run), args.output)
+
+
 def _verify(spark: SparkSession, args: Arguments) -> None:
     """Reconcile a full planning run with its sources, and fail on any mismatch."""
     checks = verification.reconcile_run(spark, args.run, args.source)
@@ -174,6 +178,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], SavedRun | None],
     "score": (_score, "run sku service-level"),
     "answer": (_answer, "run requests output"),
     "dashboard": (_dashboard, "run views output"),
+    "export": (_export, "run output"),
     "verify": (_verify, "run source"),
     "stream": (_stream, "job landing source output every-seconds files-per-batch"),
 }
@@ -209,5 +214,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return execute(spark, args)
     finally:
-        discard_scratch(spark)
         spark.stop()

@@ -141,8 +141,10 @@ def resolve_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key that has a valid row, in a single shuffle. Its values hold unless ``in_conflict``."""
     values = [field for field in spec.fields_for(raw.columns) if field.name not in spec.key]
     lowest = (f"min({identifier(field.name)}) AS {identifier(field.name)}" for field in values)
-    by_key = valid_rows(raw, spec).groupBy(*spec.key)
-    return by_key.agg(*exprs(*lowest, f"{rows_disagree(values)} AS in_conflict"))
+    # Where Spark has to sort, date first is nearly the order of arrival, and lets later scans skip by date.
+    by_key = valid_rows(raw, spec).groupBy(*reversed(spec.key))
+    resolved = by_key.agg(*exprs(f"{rows_disagree(values)} AS in_conflict", *lowest))
+    return resolved.selectExpr(*spec.key, f"* EXCEPT ({', '.join(spec.key)})")
 
 
 def without_conflicts(resolved: DataFrame, spec: TableSpec) -> DataFrame:

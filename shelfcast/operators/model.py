@@ -21,6 +21,7 @@ from shelfcast.operators.rollout import TreeEnsemble
 from shelfcast.operators.series import history_days
 from shelfcast.settings import MIN_TRAINING_ROWS, BinWidths, ModelSettings
 from shelfcast.sources import files
+from shelfcast.sources.workspace import ensure_checkpoint_dir
 
 # Every tree level is a stage, so a training task should be large enough to outweigh its own scheduling.
 _MIN_ROWS_PER_TASK = 20_000
@@ -101,6 +102,7 @@ def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> GBTRegression
         examples = training_cells(frame, settings.bins)
     else:
         examples = frame.groupBy(*FEATURES).agg(*exprs(f"avg({LABEL}) AS {LABEL}", "count(*) AS weight"))
+    ensure_checkpoint_dir(frame.sparkSession)
     examples.persist()
     try:
         tasks = _training_tasks(frame.sparkSession, examples.count())

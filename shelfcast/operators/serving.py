@@ -87,6 +87,11 @@ def sku_drilldown(skus: DataFrame, forecasts: DataFrame, weekly_forecasts: DataF
     )
 
 
+def filter_choices(sku_inputs: DataFrame) -> DataFrame:
+    """The categories that a view can filter on, with the number of products in each."""
+    return sku_inputs.where("category IS NOT NULL").groupBy("category").agg(*exprs("count(*) AS products"))
+
+
 def usable_views(views: DataFrame) -> DataFrame:
     """Saved views with a supported level. ``filters`` holds their normalised values, null meaning any."""
     filters = f"array({', '.join(_VIEW_FILTERS.values())}) AS filters"

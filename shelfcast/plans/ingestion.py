@@ -11,7 +11,7 @@ from shelfcast.concurrency import in_parallel, shared_property, together
 from shelfcast.errors import DataRuleError
 from shelfcast.operators import cleaning, deliveries, joins, lineage, quality, series
 from shelfcast.plans.dataset import Dataset
-from shelfcast.sources.extracts import Extracts
+from shelfcast.sources.extracts import Extracts, aliases_used
 from shelfcast.sources.runs import Outputs, SavedRun, publish, records
 from shelfcast.sources.specs import CALENDAR, MASTER, SNAPSHOTS, TableSpec
 from shelfcast.sources.workspace import stage
@@ -112,7 +112,8 @@ class Ingestion:
         [audit], tables = together(data.spark, partial(records, findings), partial(records, accounts))
         if not data.has(SNAPSHOTS):
             audit["snapshot_unmatched_rows"] = None
-        return {**audit, "missing_extracts": extracts.missing_files, "tables": tables}
+        aliases = {spec.name: aliases_used(extracts.raw(spec)) for spec in extracts.present}
+        return {**audit, "missing_extracts": extracts.missing_files, "column_mapping": aliases, "tables": tables}
 
     def outputs(self) -> Outputs:
         data = self.data

@@ -111,6 +111,7 @@ class ServedPlan:
     def dashboard(self, views: DataFrame) -> Outputs:
         """Everything that a dashboard shows for the views, ready to publish."""
         outputs = {
+            "filter_choices": serving.filter_choices(self.sku_inputs),
             "planning_view": lambda: self.planning_view(views),
             "planning_kpis": lambda: self.planning_kpis(views),
             "stock_positions": lambda: self.stock_positions(views),

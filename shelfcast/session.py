@@ -13,6 +13,7 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One planning run generates several hundred classes; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -24,6 +25,8 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "1m",
+            # Every broadcast and every small aggregate takes at least one memory page, by default of 64 MB.
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("shelfcast").config(map=conf | dict(settings or {})).getOrCreate()

@@ -49,9 +49,23 @@ def column_names(header: Sequence[str], spec: TableSpec) -> list[str]:
     return names
 
 
+def _renamed(frame: DataFrame, header: Sequence[str], spec: TableSpec) -> DataFrame:
+    """A column that came under a provider's alias remembers it in its metadata, for the audit."""
+    frame = frame.toDF(*column_names(header, spec))
+    for field in spec.fields:
+        if field.alias in header:
+            frame = frame.withMetadata(field.name, {"alias": field.alias})
+    return frame
+
+
+def aliases_used(raw: DataFrame) -> dict[str, str]:
+    """The provider aliases that were resolved when a table was read, with the column that each became."""
+    return {field.metadata["alias"]: field.name for field in raw.schema if "alias" in field.metadata}
+
+
 def conform_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
     """Give a table the library's column names, failing if a required one is absent or ambiguous."""
-    return frame.toDF(*column_names(frame.columns, spec))
+    return _renamed(frame, frame.columns, spec)
 
 
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -63,7 +77,7 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     distinct = len({cell.lower() for cell in header}) == len(header) and all(header)
     declared = StructType([StructField(name, StringType()) for name in (header if distinct else names)])
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=not distinct, columnPruning=False)
-    return reader.csv(path, schema=declared).toDF(*names)
+    return _renamed(reader.csv(path, schema=declared), header, spec)
 
 
 def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:

@@ -78,3 +78,6 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)

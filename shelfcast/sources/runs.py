@@ -15,6 +15,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.concurrency import together
@@ -178,3 +179,19 @@ def publish(
         writers = (partial(draft.write, name, content) for name, content in outputs.items())
         manifest_details, *_ = together(spark, details, *writers)
         return draft.commit(manifest_details)
+
+
+def export_csv(run: SavedRun, root: str) -> SavedRun:
+    """Publish a copy of a run under another root with every table as CSV. Nested cells become JSON text."""
+
+    def as_csv(name: str) -> CsvExport:
+        table = run.table(name)
+        nested = [column for column, kind in table.dtypes if kind.startswith(("array", "map", "struct"))]
+        return CsvExport(table.withColumns({column: F.to_json(column) for column in nested}))
+
+    outputs = {
+        name: partial(run.document if entry["format"] == "json" else as_csv, name)
+        for name, entry in run.manifest["outputs"].items()
+    }
+    details = {name: value for name, value in run.manifest.items() if name != "run_no"}
+    return publish(run.spark, root, outputs, lambda: details)

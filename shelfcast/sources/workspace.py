@@ -31,15 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own working folder."""
+    """An unused path inside this application's own working folder, which lasts until the application ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _folders_lock:
         if key not in _folders:
             _folders[key] = files.OwnFolder(spark, parent, "shelfcast")
+            _folders[key].remove_on_exit()
         return f"{_folders[key].path}/{files.unique_name(label)}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Spark ML cuts the lineage of a long ensemble only if the context has a folder for checkpoints."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame now and return it as read from a working table."""
     spark = frame.sparkSession
@@ -49,8 +56,8 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the working folder that this application made. Frames that read from it stop working."""
-    application = spark.sparkContext.applicationId
+    """Remove this application's working folder early, between jobs. Frames that read from it stop working."""
     with _folders_lock:
-        for key in [key for key in _folders if key[0] == application]:
-            _folders.pop(key).remove()
+        folder = _folders.pop((spark.sparkContext.applicationId, shared_folder(spark)), None)
+    if folder:
+        folder.remove()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.session import build_session
-from shelfcast.sources.workspace import SHARED_FOLDER_SETTING, discard_scratch
+from shelfcast.sources.workspace import SHARED_FOLDER_SETTING
 from tests import shop
 
 # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
@@ -26,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
-    discard_scratch(session)
     session.stop()
 
 

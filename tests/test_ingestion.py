@@ -100,6 +100,7 @@ def test_the_wide_table_takes_stock_from_one_earlier_snapshot(spark, tmp_path):
     assert (last.note, last.note_master, last.note_calendar, last.note_inventory, last.promotion_event) == (
         SALES.name, MASTER.name, CALENDAR.name, SNAPSHOTS.name, "None",
     )
+    assert run.document("data_quality")["column_mapping"][CALENDAR.name] == {"date": "cal_date"}
 
 
 BREAKAGES = {

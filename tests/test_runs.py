@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from shelfcast.concurrency import shared_property, together
@@ -61,6 +63,21 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in workspace.stage(spark.range(3), "test").inputFiles())
 
 
+def test_discarding_scratch_spares_everything_else_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: str(tmp_path))
+    (tmp_path / "other-job").mkdir()
+    workspace.stage(spark.range(3), "test")
+    assert len(list(tmp_path.iterdir())) == 2
+    workspace.discard_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["other-job"]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(cluster)
+
+
 def test_a_shared_property_is_computed_once_across_threads(spark):
     class Job:
         calls = 0
