@@ -6,12 +6,13 @@ These operators take any table keyed by ``origin``, ``sku`` and ``forecast_date`
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_number, week_start
-from shelfcast.functions.literals import double, exprs, string
+from shelfcast.functions.literals import day, double, exprs, string
 from shelfcast.functions.numbers import percent, positive_part
 from shelfcast.operators.forecasting import METHOD_COLUMNS
 from shelfcast.operators.joins import stacked, with_category
@@ -26,9 +27,22 @@ QUANTILE_ACCURACY = 1000
 def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Add the units sold on each forecast day; a day without a sales row is unknown, not zero."""
     actuals = sales.selectExpr("sku", "sale_date AS forecast_date", "units_sold AS actual")
-    joined = forecasts.join(actuals, ["sku", "forecast_date"], "left")
-    keys = ("origin", "sku", "forecast_date", "actual")
-    return joined.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
+    return forecasts.join(actuals, ["sku", "forecast_date"], "left")
+
+
+def with_actual_paths(paths: DataFrame, sales: DataFrame, first_origin: date | None, days: int) -> DataFrame:
+    """Add the ``actual_path`` to the paths of panel SKUs, whose origins follow each other ``days`` apart.
+
+    Joining whole paths shuffles one row per SKU and fold instead of one per day, and keeps a path's days side
+    by side, so that later totals per week or SKU shrink before their own shuffles.
+    """
+    start = day(first_origin)
+    actuals = (
+        sales.where(f"sale_date >= {start}")
+        .groupBy(*exprs("sku", f"date_sub(sale_date, datediff(sale_date, {start}) % {days}) AS origin"))
+        .agg(F.expr("sort_array(collect_list(struct(sale_date, units_sold))).units_sold AS actual_path"))
+    )
+    return paths.join(actuals, ["sku", "origin"])
 
 
 def weekly_blocks(daily: DataFrame, measures: Sequence[str]) -> DataFrame:

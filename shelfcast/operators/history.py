@@ -29,17 +29,17 @@ def days_before(sales: DataFrame, origins: Sequence[date], days: int) -> DataFra
     return sales.where(any_of(in_days_ending("sale_date", f"date_sub({day(o)}, 1)", days) for o in origins))
 
 
-def trailing_history(anchors: DataFrame, sales: DataFrame, days: int) -> DataFrame:
+def _trailing_history(anchors: DataFrame, sales: DataFrame, days: int) -> DataFrame:
     """Add to each distinct ``(sku, origin)`` row its sales of at most ``days`` days before the origin.
 
     ``trailing_units`` lists them oldest first. Anchors without any such sale are left out.
     """
-    rows = sales_in_windows(anchors, sales, f"date_sub(origin, {days})", "date_sub(origin, 1)")
+    rows = sales_in_windows(anchors, sales, f"date_sub(origin, {days})", "date_sub(origin, 1)", "price")
     return rows.groupBy(*anchors.columns).agg(
         *exprs(
             "sort_array(collect_list(struct(sale_date, units_sold))).units_sold AS trailing_units",
             "avg(units_sold) AS trailing_mean",
-            "max_by(sale_price, sale_date) AS last_price",
+            "max_by(price, sale_date) AS last_price",
         )
     )
 
@@ -79,7 +79,7 @@ def sku_histories(
     """
     candidates = _candidates(series, master, origins).drop("total_revenue")
     recent_sales = days_before(sales, origins, RECENT_DAYS)
-    selling = trailing_history(candidates.where("history_days > 0"), recent_sales, RECENT_DAYS)
+    selling = _trailing_history(candidates.where("history_days > 0"), recent_sales, RECENT_DAYS)
     if master is None:
         with_peers = selling.selectExpr("*", "0L AS peer_count", "0D AS peer_total")
     else:

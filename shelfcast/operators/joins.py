@@ -37,8 +37,8 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, group: Sequence[str])
     return salted_rows.join(salted_totals, [*group, "_salt"], "left").drop("_salt")
 
 
-def sales_in_windows(windows: DataFrame, sales: DataFrame, first: str, last: str) -> DataFrame:
-    """Join each window row to its SKU's sales from the date ``first`` to the date ``last``.
+def sales_in_windows(windows: DataFrame, sales: DataFrame, first: str, last: str, *carried: str) -> DataFrame:
+    """Join each window row to its SKU's units, and any ``carried`` sales columns, from ``first`` to ``last``.
 
     Days are grouped into fixed blocks that join by equality. A sale is thus compared only with the windows
     near it, and the work stays linear even with a window for every day of a long history.
@@ -48,9 +48,9 @@ def sales_in_windows(windows: DataFrame, sales: DataFrame, first: str, last: str
         return f"floor(unix_date({when}) / {_BLOCK_DAYS})"
 
     window_blocks = windows.selectExpr("*", f"explode(sequence({block(first)}, {block(last)})) AS _block")
-    sale_blocks = sales.selectExpr("sku", "sale_date", "units_sold", "price AS sale_price")
+    sale_blocks = sales.selectExpr("sku", "sale_date", "units_sold", *carried, f"{block('sale_date')} AS _block")
     return (
-        window_blocks.join(sale_blocks.selectExpr("*", f"{block('sale_date')} AS _block"), ["sku", "_block"])
+        window_blocks.join(sale_blocks, ["sku", "_block"])
         .where(f"sale_date BETWEEN {first} AND {last}")
         .drop("_block")
     )
@@ -104,29 +104,20 @@ def analysis_ready(
     return wide.selectExpr(*map(identifier, ordered))
 
 
-def orphan_keys(sales: DataFrame, master: DataFrame | None, calendar: DataFrame | None) -> DataFrame:
-    """Sales SKUs that the master lacks and sales dates that the calendar lacks; None skips a dimension."""
-    totals = (
-        sales.groupingSets([["sku"], ["sale_date"]], "sku", "sale_date")
-        .agg(*exprs("count(*) AS sales_rows", "sum(units_sold) AS units"))
-        .selectExpr(
-            f"IF(sku IS NULL, {string(CALENDAR.name)}, {string(MASTER.name)}) AS missing_from",
-            "coalesce(sku, string(sale_date)) AS key_value",
-            "sales_rows",
-            "units",
-        )
+def _orphans(totals: DataFrame, dimension: DataFrame, spec: TableSpec) -> DataFrame:
+    [key] = spec.key
+    return totals.join(dimension.select(key), key, "left_anti").selectExpr(
+        f"{string(spec.name)} AS missing_from", f"string({key}) AS key_value", "sales_rows", "units"
     )
-    known = {
-        spec.name: frame.selectExpr(
-            f"{string(spec.name)} AS missing_from", f"string({spec.key[0]}) AS key_value"
-        )
-        for spec, frame in ((MASTER, master), (CALENDAR, calendar))
-        if frame is not None
-    }
-    checked = totals.where(totals["missing_from"].isin(list(known)))
-    if not known:
-        return checked
-    return checked.join(stacked(known.values()), ["missing_from", "key_value"], "left_anti")
+
+
+def orphan_keys(sales: DataFrame, series: DataFrame, master: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales SKUs that the master lacks and sales dates that the calendar lacks, with their rows and units."""
+    skus = series.selectExpr("sku", "observed_days AS sales_rows", "total_units AS units")
+    dates = sales.groupBy(*exprs("sale_date AS cal_date")).agg(
+        *exprs("count(*) AS sales_rows", "sum(units_sold) AS units")
+    )
+    return stacked([_orphans(skus, master, MASTER), _orphans(dates, calendar, CALENDAR)])
 
 
 def unmatched_inventory(snapshots: DataFrame, master: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ def table_fingerprint(table: DataFrame, name: str) -> DataFrame:
     Unlike a file digest it is computed in parallel and ignores row order and file layout. It detects
     accidental change and is no defence against forgery.
     """
+    hashable = (f"string({identifier(n)})" if "map<" in kind else identifier(n) for n, kind in sorted(table.dtypes))
     # The hash skips nulls, so without the markers a value could move to a neighbouring column unnoticed.
-    cells = ", ".join(f"{cell} IS NULL, string({cell})" for cell in map(identifier, sorted(table.columns)))
+    cells = ", ".join(f"{cell} IS NULL, {cell}" for cell in hashable)
     return table.selectExpr(
         f"{string(name)} AS source_table",
         "count(*) AS row_count",

@@ -7,13 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.literals import day, double, exprs
-from shelfcast.operators.joins import side_by_side
+from shelfcast.operators.joins import side_by_side, stacked
 
 # Amounts that differ by no more than this are taken to agree.
 MONEY_TOLERANCE = 0.02
 
-_REVENUE_DIFFERENCE = "revenue - units_sold * price"
-
 
 def _beyond_tolerance(difference: str) -> str:
     return f"abs({difference}) > {double(MONEY_TOLERANCE)}"
@@ -22,7 +20,7 @@ def _beyond_tolerance(difference: str) -> str:
 def revenue_mismatch(sales: DataFrame) -> DataFrame:
     """Sales rows whose revenue is not units times price."""
     return sales.selectExpr(
-        "sku", "sale_date", "units_sold", "price", "revenue", f"{_REVENUE_DIFFERENCE} AS difference"
+        "sku", "sale_date", "units_sold", "price", "revenue", "revenue - units_sold * price AS difference"
     ).where(_beyond_tolerance("difference"))
 
 
@@ -76,18 +74,31 @@ def snapshot_freshness(snapshots: DataFrame, end: date | None) -> DataFrame:
     )
 
 
-def join_coverage(sales: DataFrame, master: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """All counts over sales rows in one pass. A row has stock iff its SKU's first reading precedes it."""
+def join_coverage(series: DataFrame, held_sales: DataFrame, master: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Count the sales rows, those before their SKU's first stock reading and those before its launch.
+
+    A panel SKU is one unbroken span of days, whose counts follow from its dates. Only held SKUs are counted
+    row by row, so the bulk of the sales is neither read nor shuffled.
+    """
+    spans = stacked(
+        [
+            series.where("in_panel").select("sku", "first_date", "observed_days"),
+            held_sales.selectExpr("sku", "sale_date AS first_date", "1L AS observed_days"),
+        ]
+    )
+
+    def rows_before(when: str, if_unknown: str) -> str:
+        days = f"least(greatest(datediff({when}, first_date), 0), observed_days)"
+        return f"coalesce(sum(IF({when} IS NULL, {if_unknown}, {days})), 0)"
+
     first_readings = snapshots.groupBy("sku").agg(*exprs("min(snapshot_date) AS first_reading"))
     return (
-        sales.select("sku", "sale_date", "units_sold", "price", "revenue")
-        .join(master.select("sku", "launch_date"), "sku", "left")
+        spans.join(master.select("sku", "launch_date"), "sku", "left")
         .join(first_readings, "sku", "left")
         .selectExpr(
-            "count(*) AS join_rows",
-            "count_if(first_reading IS NULL OR sale_date < first_reading) AS snapshot_unmatched_rows",
-            f"count_if({_beyond_tolerance(_REVENUE_DIFFERENCE)}) AS revenue_mismatch_rows",
-            "count_if(sale_date < launch_date) AS sales_before_launch_rows",
+            "coalesce(sum(observed_days), 0) AS join_rows",
+            f"{rows_before('first_reading', 'observed_days')} AS snapshot_unmatched_rows",
+            f"{rows_before('launch_date', '0')} AS sales_before_launch_rows",
         )
     )
 
@@ -95,6 +106,7 @@ def join_coverage(sales: DataFrame, master: DataFrame, snapshots: DataFrame) ->
 def data_quality_report(
     sales: DataFrame,
     series: DataFrame,
+    held_sales: DataFrame,
     master: DataFrame,
     snapshots: DataFrame,
     unmatched: DataFrame,
@@ -102,7 +114,8 @@ def data_quality_report(
 ) -> DataFrame:
     """One audit record of snapshot freshness, join coverage and the size of every finding."""
     return side_by_side(
-        join_coverage(sales, master, snapshots),
+        join_coverage(series, held_sales, master, snapshots),
+        revenue_mismatch(sales).selectExpr("count(*) AS revenue_mismatch_rows"),
         snapshot_freshness(snapshots, end),
         unmatched.selectExpr(
             "count(*) AS inventory_unmatched_rows", "count(DISTINCT sku) AS inventory_unmatched_skus"

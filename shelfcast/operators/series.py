@@ -18,12 +18,13 @@ def latest_date(frame: DataFrame, column: str = "sale_date") -> date | None:
 
 
 def series_profile(sales: DataFrame) -> DataFrame:
-    """One row per SKU of the clean sales: its span, its number of days and its total revenue."""
+    """One row per SKU of the clean sales: its span, its number of days and its totals."""
     return sales.groupBy("sku").agg(
         *exprs(
             "min(sale_date) AS first_date",
             "max(sale_date) AS last_date",
             "count(*) AS observed_days",
+            "sum(units_sold) AS total_units",
             "sum(revenue) AS total_revenue",
         )
     )

@@ -12,16 +12,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_mean, array_std, array_total, last_values, repeated_to
+from shelfcast.functions.arrays import array_mean, array_total, repeated_to
 from shelfcast.functions.dates import in_days_ending
 from shelfcast.functions.literals import day, day_array, exprs, first_match, is_among
 from shelfcast.operators import policy
-from shelfcast.operators.history import days_before, trailing_history
+from shelfcast.operators.history import days_before
+from shelfcast.operators.joins import sales_in_windows
 from shelfcast.operators.series import history_days, panel_rows
 from shelfcast.settings import OVERSTOCK_COVER_DAYS, RECENT_DAYS, REVIEW_PERIOD_DAYS, WEEK_DAYS
 
 # Uncertainty is measured on eight weeks of week-over-week changes. Two of them give a standard deviation.
-ERROR_HISTORY_DAYS = 56 + WEEK_DAYS
+RESIDUAL_DAYS = 56
+ERROR_HISTORY_DAYS = RESIDUAL_DAYS + WEEK_DAYS
 MIN_SCORING_DAYS = WEEK_DAYS + 2
 
 # How many forecast days each demand window covers.
@@ -74,14 +76,23 @@ def with_demand_sigma(anchors: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each ``(sku, origin)`` of the panel the std of its recent week-over-week changes in demand.
 
     These are the errors of the seasonal-naive forecast, which were known on the day. Backtest errors were not.
+    The same pass picks up the units of the ``last_week``, which are that forecast's next week.
     """
-    changes = f"""zip_with(
-        slice(trailing_units, {WEEK_DAYS + 1}, residual_days), slice(trailing_units, 1, residual_days),
-        (later, earlier) -> later - earlier)"""
+    change = f"units_sold - lag(units_sold, {WEEK_DAYS}) OVER (PARTITION BY sku ORDER BY sale_date) AS change"
+    last_week = ", ".join(
+        f"max(IF(datediff(origin, sale_date) = {age}, units_sold, NULL))" for age in range(WEEK_DAYS, 0, -1)
+    )
+    first, last = f"date_sub(origin, {RESIDUAL_DAYS})", "date_sub(origin, 1)"
     return (
-        trailing_history(anchors, sales, ERROR_HISTORY_DAYS)
-        .selectExpr("*", f"greatest(size(trailing_units) - {WEEK_DAYS}, 0) AS residual_days")
-        .selectExpr("*", f"{array_std(changes)} AS demand_std")
+        sales_in_windows(anchors, sales.selectExpr("*", change), first, last, "change")
+        .groupBy(*anchors.columns)
+        .agg(
+            *exprs(
+                "count(change) AS residual_days",
+                "stddev_samp(change) AS demand_std",
+                f"array({last_week}) AS last_week",
+            )
+        )
     )
 
 
@@ -89,7 +100,7 @@ def demand_sigma(sales: DataFrame, series: DataFrame, origins: Sequence[date]) -
     """Demand uncertainty of every SKU that has history at the origins, with or without stock."""
     anchors = series.where("in_panel").selectExpr("sku", f"explode({day_array(origins)}) AS origin")
     return with_demand_sigma(anchors, days_before(sales, origins, ERROR_HISTORY_DAYS)).selectExpr(
-        "sku", "origin AS review_date", "bigint(residual_days) AS residual_days", "demand_std"
+        "sku", "origin AS review_date", "residual_days", "demand_std"
     )
 
 
@@ -104,7 +115,7 @@ def scored_readings(eligible: DataFrame, sales: DataFrame, dates: Sequence[date]
 
 def with_naive_path(readings: DataFrame, horizon: str) -> DataFrame:
     """Give scored readings the seasonal-naive forecast, from the history that they already carry."""
-    return readings.selectExpr("*", f"{repeated_to(last_values('trailing_units', WEEK_DAYS), horizon)} AS path")
+    return readings.selectExpr("*", f"{repeated_to('last_week', horizon)} AS path")
 
 
 def policy_inputs(readings: DataFrame) -> DataFrame:

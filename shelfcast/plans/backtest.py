@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.concurrency import shared_property
 from shelfcast.errors import DataRuleError
-from shelfcast.functions.literals import day, string
+from shelfcast.functions.literals import string
 from shelfcast.operators import evaluation, forecasting, model
 from shelfcast.plans.forecasters import Forecaster
 from shelfcast.plans.ingestion import Ingestion
@@ -47,9 +47,10 @@ class Backtest:
 
     def forecast_folds(self) -> DataFrame:
         """Daily forecasts with actuals. The master is left out: it describes today, not the folds' time."""
-        paths = self.forecaster.paths(dict.fromkeys(self.origins, self.options.horizon_days), use_master=False)
-        fold_sales = self.data.sales.where(f"sale_date >= {day(min(self.origins, default=None))}")
-        return evaluation.with_actuals(forecasting.daily_forecasts(paths), fold_sales)
+        days = self.options.horizon_days
+        paths = self.forecaster.paths(dict.fromkeys(self.origins, days), use_master=False)
+        paths = evaluation.with_actual_paths(paths, self.data.sales, min(self.origins, default=None), days)
+        return forecasting.daily_forecasts(paths, actual="actual_path[step]")
 
     @shared_property
     def predictions(self) -> DataFrame:

@@ -106,6 +106,15 @@ class Dataset:
     def panel(self) -> DataFrame:
         return series.panel_rows(self.sales, self.series)
 
+    @shared_property
+    def held_skus(self) -> DataFrame:
+        """Staged, so that Spark sees how few they are and can pick out their sales without a shuffle."""
+        return stage(self.series.where("NOT in_panel").drop("in_panel"), "held")
+
+    @property
+    def held_sales(self) -> DataFrame:
+        return self.sales.join(self.held_skus.select("sku"), "sku", "left_semi")
+
     @shared_property
     def panel_start(self) -> date | None:
         return self.series.where("in_panel").selectExpr("min(first_date)").first()[0]

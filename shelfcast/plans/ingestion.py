@@ -58,7 +58,7 @@ def source_fingerprints(extracts: Extracts) -> DataFrame:
 
 def quality_report(data: Dataset) -> DataFrame:
     return quality.data_quality_report(
-        data.sales, data.series, data.master, data.snapshots, data.unmatched_inventory, data.end
+        data.sales, data.series, data.held_sales, data.master, data.snapshots, data.unmatched_inventory, data.end
     )
 
 
@@ -80,21 +80,18 @@ class Ingestion:
     def quarantines(self) -> dict[TableSpec, DataFrame]:
         return {spec: cleaning.quarantine_layout(rows, spec) for spec, rows in self._set_aside.items()}
 
-    @property
-    def held_skus(self) -> DataFrame:
-        return self.data.series.where("NOT in_panel").select("sku", "first_date", "last_date", "observed_days")
-
     @property
     def orphan_keys(self) -> DataFrame:
+        """Keys that a dimension lacks, for the dimensions that were delivered at all."""
         data = self.data
-        master = data.master if data.has(MASTER) else None
-        return joins.orphan_keys(data.sales, master, data.calendar if data.has(CALENDAR) else None)
+        orphans = joins.orphan_keys(data.sales, data.series, data.master, data.calendar)
+        return orphans.where(orphans["missing_from"].isin([spec.name for spec in data.extracts.present]))
 
     def enforce_rules(self) -> None:
         """Strict mode: fail on the first rule that the extracts break, table by table and then across them."""
         for spec, quarantine in self.quarantines.items():
             cleaning.refuse_quarantined(quarantine, spec)
-        held = self.held_skus.first()
+        held = self.data.held_skus.first()
         if held:
             raise DataRuleError("broken_series", f"days are missing from the sales of {held['sku']}")
         orphans = dict(self.orphan_keys.groupBy("missing_from").agg({"key_value": "min"}).collect())
@@ -120,8 +117,8 @@ class Ingestion:
         return {
             "analysis_ready": lambda: joins.analysis_ready(data.sales, data.master, data.calendar, data.snapshots),
             "quarantine": lambda: joins.stacked(self.quarantines.values()),
-            "held_skus": lambda: self.held_skus,
-            "series_gaps": lambda: series.series_gaps(data.sales.join(self.held_skus, "sku", "left_semi")),
+            "held_skus": lambda: data.held_skus,
+            "series_gaps": lambda: series.series_gaps(data.held_sales),
             "stale_series": lambda: series.stale_series(data.series, data.end),
             "orphan_keys": lambda: self.orphan_keys,
             "inventory_unmatched": lambda: data.unmatched_inventory,

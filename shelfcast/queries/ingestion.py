@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import cleaning, joins, series
 from shelfcast.plans import ingestion
 from shelfcast.plans.dataset import Dataset
-from shelfcast.queries.inputs import clean_table, output_dir, published, series_dataset
+from shelfcast.queries.inputs import clean_table, dataset, output_dir, published, series_dataset
 from shelfcast.sources.extracts import load_extracts, read_table
 from shelfcast.sources.runs import records
 from shelfcast.sources.specs import CALENDAR, EXTRACTS, MASTER, SALES, SNAPSHOTS, TableSpec
@@ -78,7 +78,7 @@ def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales SKUs that the master lacks and sales dates that the calendar lacks."""
-    return joins.orphan_keys(*(clean_table(spark, data_dir, spec) for spec in (SALES, MASTER, CALENDAR)))
+    return ingestion.Ingestion(dataset(spark, data_dir, MASTER, CALENDAR)).orphan_keys
 
 
 def unmatched_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ class BinWidths:
     day_of_year: int = 28
     sku_code: float = 0.25
     roll_mean_28: float = 0.125
-    roll_mean_7: float = 0.5
+    roll_mean_7: float = 0.25
     roll_std_28: float = 3.0
     lags: float = 3.5
     price: float = 4.5
