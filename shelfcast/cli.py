@@ -61,6 +61,7 @@ _OPTIONS = {
     "views": {"required": True, "help": "Parquet table of saved dashboard filters"},
     "job": {"required": True, "choices": _STREAMS},
     "landing": {"required": True, "help": "folder in which Parquet deliveries land"},
+    "static": {"default": ".", "help": "folder with the master, stock sheet or issued forecasts that a job needs"},
     "every-seconds": {"type": int, "help": "keep running at this interval instead of stopping when caught up"},
     "files-per-batch": {"type": int, "help": "most files to take in per batch"},
 }
@@ -160,8 +161,8 @@ def _verify(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table current from a landing folder. Static tables are read from the source folder."""
-    job = _STREAMS[args.job](spark, args.output, lambda spec: read_table(spark, args.source, spec))
+    """Keep a table current from a landing folder."""
+    job = _STREAMS[args.job](spark, args.output, lambda spec: read_table(spark, args.static, spec))
     job.follow(args.landing, Pace(args.every_seconds, args.files_per_batch)).awaitTermination()
 
 
@@ -180,7 +181,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], SavedRun | None],
     "dashboard": (_dashboard, "run views output"),
     "export": (_export, "run output"),
     "verify": (_verify, "run source"),
-    "stream": (_stream, "job landing source output every-seconds files-per-batch"),
+    "stream": (_stream, "job landing output static every-seconds files-per-batch"),
 }
 
 

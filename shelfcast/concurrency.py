@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import functools
 import threading
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
 from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,25 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return list(in_parallel(spark, dict(enumerate(actions))).values())
 
 
+def all_or_nothing(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """``together``, but once an action fails, the Spark jobs of the others are cancelled instead of awaited."""
+    context, tag = spark.sparkContext, f"shelfcast-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return action()
+
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        try:
+            for finished in as_completed(running):
+                finished.result()
+        finally:
+            while wait(running, timeout=0.2).not_done:
+                context.cancelJobsWithTag(tag)
+    return [future.result() for future in running]
+
+
 class Once(Generic[Value]):
     """A call that runs a single time; every caller, on any thread, gets its result or its error."""
 

@@ -1,4 +1,4 @@
-"""From raw rows to one typed row per key, with an account of everything that is set aside.
+"""From raw rows to one typed row per key.
 
 A row is *valid* if it breaks none of the ``ROW_RULES``. Valid rows that agree in every column but the time of
 arrival are copies and count once. A key whose valid rows disagree is a *conflict*: nobody can tell which is
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 
 from shelfcast.errors import DataRuleError
 from shelfcast.functions import cells
-from shelfcast.functions.literals import any_of, exprs, first_match, identifier, string
+from shelfcast.functions.literals import any_of, exprs, first_match, identifier
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.joins import side_by_side
 from shelfcast.settings import MAX_LEAD_TIME_DAYS
 from shelfcast.sources.specs import Field, Kind, TableSpec
 
@@ -25,10 +24,8 @@ from shelfcast.sources.specs import Field, Kind, TableSpec
 ROW_RULES = ("missing_required", "invalid_date", "invalid_number", "out_of_domain")
 KEY_CONFLICT = "key_conflict"
 
-QUARANTINE_SCHEMA = "source_table STRING, sku STRING, date_text STRING, reason STRING, cells MAP<STRING, STRING>"
 
-
-def _normalized(field: Field, cell: str) -> str:
+def normalized(field: Field, cell: str) -> str:
     return cells.code(cell) if field.kind is Kind.CODE else cells.label(cell)
 
 
@@ -37,7 +34,7 @@ def parsed_value(field: Field, cell: str, source_type: str = "string") -> str:
     if field.kind is Kind.DATE:
         return cells.calendar_date(cell) if source_type == "string" else f"try_cast({cell} AS DATE)"
     if not field.kind.is_numeric:
-        return _normalized(field, f"string({cell})")
+        return normalized(field, f"string({cell})")
     value = cells.number(cell) if source_type == "string" else f"try_cast({cell} AS DOUBLE)"
     if field.kind is Kind.FLAG and source_type == "string":
         return f"CASE {cell} WHEN '0' THEN 0D WHEN '1' THEN 1D ELSE {value} END"
@@ -69,18 +66,18 @@ def rejection_reason(fields: Sequence[Field], has_blank: str) -> str:
     return first_match({rule: any_of(conditions) for rule, conditions in broken.items()})
 
 
-def _checked_fields(raw_columns: Sequence[str], spec: TableSpec) -> list[Field]:
+def checked_fields(raw_columns: Sequence[str], spec: TableSpec) -> list[Field]:
     """An optional column that the table lacks altogether is not held against its rows."""
     return [field for field in spec.fields if field.required or field.name in raw_columns]
 
 
-def _breaks_a_rule(fields: Iterable[Field]) -> str:
+def breaks_a_rule(fields: Iterable[Field]) -> str:
     return any_of(rule for field in fields for rule in _broken_rules(field).values())
 
 
 def is_valid(raw: DataFrame, spec: TableSpec) -> str:
     """A condition on the rows that ``parse_cells`` makes of this raw table."""
-    return f"(NOT {_breaks_a_rule(_checked_fields(raw.columns, spec))})"
+    return f"(NOT {breaks_a_rule(checked_fields(raw.columns, spec))})"
 
 
 def computed_once(frame: DataFrame, values: Mapping[str, str], carried: Mapping[str, str]) -> DataFrame:
@@ -155,133 +152,3 @@ def without_conflicts(resolved: DataFrame, spec: TableSpec) -> DataFrame:
 def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One typed row per key, leaving out invalid rows and conflicting keys."""
     return without_conflicts(resolve_keys(raw, spec), spec)
-
-
-def _raw_text(name: str) -> str:
-    return cells.label(f"string(_raw_{name})")
-
-
-def with_raw_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw row parsed, with its cells as they came in columns named ``_raw_*``."""
-    return parse_cells(raw, spec, **{f"_raw_{name}": identifier(name) for name in raw.columns})
-
-
-def refused_rows(parsed: DataFrame, spec: TableSpec, key_reason: str = "string(NULL)") -> DataFrame:
-    """The rows of ``with_raw_cells`` that are invalid or have a ``key_reason``, with the ``_reason`` why."""
-    fields = _checked_fields([name.removeprefix("_raw_") for name in parsed.columns if name.startswith("_raw_")], spec)
-    has_blank = any_of(f"{_raw_text(field.name)} IS NULL" for field in spec.required)
-    return parsed.where(f"{key_reason} IS NOT NULL OR {_breaks_a_rule(fields)}").selectExpr(
-        "*", f"coalesce({rejection_reason(fields, has_blank)}, {key_reason}) AS _reason"
-    )
-
-
-def quarantine_layout(refused: DataFrame, spec: TableSpec) -> DataFrame:
-    """``refused_rows`` in the layout that all tables share, with their raw cells for repair."""
-    dates = [field.name for field in spec.fields if field.kind is Kind.DATE]
-    raw_cells = ", ".join(
-        f"{string(name.removeprefix('_raw_'))}, string({identifier(name)})"
-        for name in refused.columns
-        if name.startswith("_raw_")
-    )
-    return refused.selectExpr(
-        f"{string(spec.name)} AS source_table",
-        "sku" if "sku" in spec.key else "string(NULL) AS sku",
-        f"{_raw_text(dates[-1]) if dates else 'string(NULL)'} AS date_text",
-        "_reason AS reason",
-        f"map({raw_cells}) AS cells",
-    )
-
-
-def invalid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each invalid raw row, as often as it occurs, with the first rule that it breaks."""
-    return quarantine_layout(refused_rows(with_raw_cells(raw, spec), spec), spec)
-
-
-def set_aside_rows(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
-    """The ``refused_rows`` of an extract: all that are not clean, nor copies of a clean row."""
-    conflicts = conflicting_keys.selectExpr(*spec.key, f"{string(KEY_CONFLICT)} AS _conflict")
-    return refused_rows(with_raw_cells(raw, spec).join(conflicts, list(spec.key), "left"), spec, "_conflict")
-
-
-def refuse_quarantined(quarantine: DataFrame, spec: TableSpec) -> None:
-    """Strict mode: fail on the earliest-listed rule that any quarantined row breaks."""
-    counts = dict(quarantine.groupBy("reason").count().collect())
-    for rule in (*ROW_RULES, *counts):
-        if rule in counts:
-            raise DataRuleError(rule, f"{counts[rule]} rows of {spec.name}")
-
-
-def changed_cells(raw: DataFrame, spec: TableSpec) -> str:
-    """How many of a raw row's label and date cells normalising changes. Empty text becoming null is no change."""
-    types = dict(raw.dtypes)
-    texts = [field for field in spec.fields_for(types) if types.get(field.name) == "string"]
-    changes = (
-        f"int(coalesce({identifier(field.name)}, '') != coalesce({_normalized(field, identifier(field.name))}, ''))"
-        for field in texts
-        if not field.kind.is_numeric
-    )
-    return " + ".join(changes) or "0"
-
-
-def _tally_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key and validity: distinct versions, raw rows and the cells that normalising changed."""
-    versions = (
-        parse_cells(raw, spec, _changed=changed_cells(raw, spec))
-        .groupBy(*(identifier(field.name) for field in spec.fields_for(raw.columns)))
-        .agg(*exprs("count(*) AS _copies", "sum(_changed) AS _changed"))
-    )
-    return versions.groupBy(*exprs(*spec.key, f"{is_valid(raw, spec)} AS is_valid")).agg(
-        *exprs("count(*) AS versions", "sum(_copies) AS raw_rows", "sum(_changed) AS changed_cells")
-    )
-
-
-def key_conflicts(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keys whose valid rows disagree, with the number of distinct versions and of raw rows."""
-    dates = [name for name in spec.key if name != "sku"]
-    return (
-        _tally_keys(raw, spec)
-        .where("is_valid AND versions > 1")
-        .selectExpr(
-            f"{string(spec.name)} AS source_table",
-            "sku" if "sku" in spec.key else "string(NULL) AS sku",
-            f"{dates[-1] if dates else 'date(NULL)'} AS key_date",
-            "versions",
-            "raw_rows",
-        )
-    )
-
-
-def cleaning_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row that accounts for every raw row as rejected, repeated, conflicting or kept."""
-    counts = {
-        "input_rows": "raw_rows",
-        "rejected_rows": "IF(is_valid, 0, raw_rows)",
-        "exact_duplicates_removed": "IF(is_valid, raw_rows - versions, 0)",
-        "conflicting_rows": "IF(is_valid AND versions > 1, versions, 0)",
-        "output_rows": "int(is_valid AND versions = 1)",
-        "labels_normalized": "changed_cells",
-    }
-    return _tally_keys(raw, spec).selectExpr(
-        f"{string(spec.name)} AS source_table",
-        *(f"coalesce(sum({count}), 0) AS {name}" for name, count in counts.items()),
-    )
-
-
-def audit_after_cleaning(raw: DataFrame, spec: TableSpec, clean: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """``cleaning_audit`` for a job that already has the clean and the set-aside rows: it parses nothing again."""
-    version = ", ".join(identifier(field.name) for field in spec.fields_for(raw.columns))
-    conflicting = set_aside.where(f"_reason = {string(KEY_CONFLICT)}")
-    return side_by_side(
-        raw.selectExpr("count(*) AS input_rows", f"coalesce(sum({changed_cells(raw, spec)}), 0) AS changed"),
-        set_aside.selectExpr(f"count_if(_reason != {string(KEY_CONFLICT)}) AS rejected_rows"),
-        conflicting.selectExpr(f"count(DISTINCT struct({version})) AS conflicting_rows"),
-        clean.selectExpr("count(*) AS output_rows"),
-    ).selectExpr(
-        f"{string(spec.name)} AS source_table",
-        "input_rows",
-        "rejected_rows",
-        "input_rows - rejected_rows - conflicting_rows - output_rows AS exact_duplicates_removed",
-        "conflicting_rows",
-        "output_rows",
-        "changed AS labels_normalized",
-    )

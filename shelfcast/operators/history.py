@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.dates import in_days_ending
-from shelfcast.functions.literals import any_of, day, day_array, exprs, first_match, string
+from shelfcast.functions.literals import any_of, day, day_array, exprs, first_match
 from shelfcast.operators.joins import join_group_totals, sales_in_windows, stacked
 from shelfcast.operators.series import history_days
 from shelfcast.settings import (
@@ -58,17 +58,24 @@ def _candidates(series: DataFrame, master: DataFrame | None, origins: Sequence[d
     )
 
 
-def forecast_skus(series: DataFrame, master: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """SKUs that can be forecast: those with history, and new ones whose category has some."""
-    candidates = _candidates(series, master, origins)
+def _with_support(candidates: DataFrame) -> DataFrame:
     selling = candidates.where("history_days > 0").selectExpr("origin", "category", "true AS has_peers")
-    return (
-        join_group_totals(candidates, selling.distinct(), ["origin", "category"])
-        .where("history_days > 0 OR has_peers")
-        .drop("has_peers")
+    return join_group_totals(candidates, selling.distinct(), ["origin", "category"]).selectExpr(
+        "* EXCEPT (has_peers)", "history_days > 0 OR has_peers IS TRUE AS supported"
     )
 
 
+def forecast_skus(series: DataFrame, master: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """SKUs that can be forecast: those with history, and new ones whose category has some."""
+    return _with_support(_candidates(series, master, origins)).where("supported").drop("supported")
+
+
+def unsupported_skus(series: DataFrame, master: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """Products with neither history nor peers, which get no forecast."""
+    unsupported = _with_support(_candidates(series, master, origins)).where("NOT supported")
+    return unsupported.select("origin", "sku", "category")
+
+
 def sku_histories(
     sales: DataFrame, series: DataFrame, master: DataFrame | None, origins: Sequence[date]
 ) -> DataFrame:
@@ -107,11 +114,6 @@ def sparse_fallback(histories: DataFrame) -> DataFrame:
     )
 
 
-def unsupported_skus(histories: DataFrame) -> DataFrame:
-    """Products with neither history nor peers, which get no forecast."""
-    return histories.where(f"fallback_method = {string(UNSUPPORTED)}").select("origin", "sku", "category")
-
-
 def origin_state(histories: DataFrame) -> DataFrame:
     """All that a forecast needs: four weeks of units, padded in front with the fallback, and the baselines."""
 

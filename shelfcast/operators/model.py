@@ -21,7 +21,7 @@ from shelfcast.operators.rollout import TreeEnsemble
 from shelfcast.operators.series import history_days
 from shelfcast.settings import MIN_TRAINING_ROWS, BinWidths, ModelSettings
 from shelfcast.sources import files
-from shelfcast.sources.workspace import ensure_checkpoint_dir
+from shelfcast.sources.workspace import ensure_checkpoint_dir, stage
 
 # Every tree level is a stage, so a training task should be large enough to outweigh its own scheduling.
 _MIN_ROWS_PER_TASK = 20_000
@@ -103,13 +103,10 @@ def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> GBTRegression
     else:
         examples = frame.groupBy(*FEATURES).agg(*exprs(f"avg({LABEL}) AS {LABEL}", "count(*) AS weight"))
     ensure_checkpoint_dir(frame.sparkSession)
-    examples.persist()
-    try:
-        tasks = _training_tasks(frame.sparkSession, examples.count())
-        laid_out = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-        return _regressor(settings, rows).fit(_with_vectors(laid_out))
-    finally:
-        examples.unpersist()
+    examples = stage(examples, "examples")
+    tasks = _training_tasks(frame.sparkSession, examples.count())
+    laid_out = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+    return _regressor(settings, rows).fit(_with_vectors(laid_out))
 
 
 def predict_one_day_ahead(frame: DataFrame, model: GBTRegressionModel | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import double, exprs, first_match, identifier, string, string_array
 from shelfcast.functions.numbers import positive_part, round_down, round_up
-from shelfcast.operators import cleaning
+from shelfcast.operators import cleaning, quarantine
 from shelfcast.operators.joins import join_group_totals, stacked
 from shelfcast.operators.ranking import with_position
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, SERVICE_LEVEL_Z, check_service_level
@@ -45,10 +45,10 @@ DUPLICATE_SKU = "duplicate_sku"
 
 def policy_input_violations(sheet: DataFrame) -> DataFrame:
     """Rows of a hand-kept sheet that are invalid, or share their SKU with any other row."""
-    parsed = cleaning.with_raw_cells(sheet, POLICY_SHEET)
+    parsed = quarantine.with_raw_cells(sheet, POLICY_SHEET)
     repeated = parsed.groupBy("sku").count().where("count > 1").selectExpr("sku", f"{string(DUPLICATE_SKU)} AS _repeat")
-    refused = cleaning.refused_rows(join_group_totals(parsed, repeated, ["sku"]), POLICY_SHEET, "_repeat")
-    return cleaning.quarantine_layout(refused, POLICY_SHEET)
+    refused = quarantine.refused_rows(join_group_totals(parsed, repeated, ["sku"]), POLICY_SHEET, "_repeat")
+    return quarantine.quarantine_layout(refused, POLICY_SHEET)
 
 
 def usable_policy_rows(sheet: DataFrame) -> DataFrame:

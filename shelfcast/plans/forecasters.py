@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import Once, in_parallel, shared_property
+from shelfcast.concurrency import Once, shared_property, together
 from shelfcast.errors import DataRuleError
 from shelfcast.functions.literals import day
 from shelfcast.operators import features, forecasting, history, model
@@ -37,9 +37,12 @@ class Forecaster(ABC):
             raise DataRuleError("unknown_history", f"sales do not reach the day before {max(origins)}")
         return history.sku_histories(data.sales, data.series, data.master if use_master else None, origins)
 
+    def unsupported_skus(self, origins: Sequence[date]) -> DataFrame:
+        return history.unsupported_skus(self.data.series, self.data.master, origins)
+
     def refuse_unsupported_skus(self, origins: Sequence[date]) -> None:
         """Strict mode: every product must get a forecast."""
-        example = history.unsupported_skus(self.histories(origins)).first()
+        example = self.unsupported_skus(origins).first()
         if example:
             raise DataRuleError("unsupported_sku", f"{example['sku']} has neither history nor category peers")
 
@@ -91,19 +94,23 @@ class ModelForecaster(Forecaster):
         """The model that knows only the sales before the origin."""
         return self._fits.setdefault(origin, Once(partial(self._fit, origin)))()
 
+    def _stage_with_codes(self, state: DataFrame, origins: Sequence[date]) -> DataFrame:
+        last_codes = history.days_before(self.features, origins, 1).selectExpr(
+            "sku", "date_add(sale_date, 1) AS origin", "sku_code"
+        )
+        return stage(state.join(last_codes, ["sku", "origin"], "left"), "state")
+
     def paths(
         self, horizons: Mapping[date, int], use_master: bool = True, plan: DataFrame | None = None, **scenarios: str
     ) -> DataFrame:
         """As ``Forecaster.paths``, with one more path per named scenario, which may draw on a clean ``plan``."""
-        origins = list(horizons)
-        last_codes = history.days_before(self.features, origins, 1).selectExpr(
-            "sku", "date_add(sale_date, 1) AS origin", "sku_code"
-        )
-        state = self.state(horizons, use_master).join(last_codes, ["sku", "origin"], "left")
+        state = self.state(horizons, use_master)
         if plan is not None:
             state = forecasting.with_planned_promotions(state, plan, horizons)
-        fitted = in_parallel(self.data.spark, {origin: partial(self.model_at, origin) for origin in origins})
-        predictors = {origin: model.tree_ensemble(trees) for origin, trees in fitted.items() if trees is not None}
+        # Boosting is a chain of short stages that leaves room on the cluster, so the state is built meanwhile.
+        fits = (partial(self.model_at, origin) for origin in horizons)
+        state, *fitted = together(self.data.spark, partial(self._stage_with_codes, state, list(horizons)), *fits)
+        predictors = {origin: model.tree_ensemble(trees) for origin, trees in zip(horizons, fitted) if trees}
         return forecasting.recursive_paths(state, predictors, BOOSTED_TREES, **scenarios)
 
     def description(self) -> dict[str, Any]:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from shelfcast.concurrency import in_parallel, shared_property, together
 from shelfcast.errors import DataRuleError
 from shelfcast.operators import cleaning, deliveries, joins, lineage, quality, series
+from shelfcast.operators.audit import audit_after_cleaning
+from shelfcast.operators.quarantine import quarantine_layout, refuse_quarantined, set_aside_rows
 from shelfcast.plans.dataset import Dataset
 from shelfcast.sources.extracts import Extracts, aliases_used
 from shelfcast.sources.runs import Outputs, SavedRun, publish, records
@@ -17,22 +19,22 @@ from shelfcast.sources.specs import CALENDAR, MASTER, SNAPSHOTS, TableSpec
 from shelfcast.sources.workspace import stage
 
 
-def _set_aside(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
+def _unclean_rows(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
     """The raw rows that are not clean.
 
     The keys are staged so that Spark knows their size. When they are few it broadcasts them, and the raw table
     is not shuffled; otherwise it shuffles both sides and splits any skewed partition.
     """
-    return cleaning.set_aside_rows(raw, spec, stage(conflicting_keys, "conflicts"))
+    return set_aside_rows(raw, spec, stage(conflicting_keys, "conflicts"))
 
 
 def clean_and_quarantine(raw: DataFrame, spec: TableSpec, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split any one table into its clean rows and its quarantine. Strict mode allows no quarantine."""
     resolved = stage(cleaning.resolve_keys(raw, spec), spec.name)
-    set_aside = _set_aside(raw, spec, resolved.where("in_conflict").select(*spec.key))
-    quarantine = cleaning.quarantine_layout(set_aside, spec)
+    set_aside = _unclean_rows(raw, spec, resolved.where("in_conflict").select(*spec.key))
+    quarantine = quarantine_layout(set_aside, spec)
     if strict:
-        cleaning.refuse_quarantined(quarantine, spec)
+        refuse_quarantined(quarantine, spec)
     return cleaning.without_conflicts(resolved, spec), quarantine
 
 
@@ -69,7 +71,7 @@ class Ingestion:
         self.data = data
 
     def _stage_set_aside(self, spec: TableSpec) -> DataFrame:
-        return stage(_set_aside(self.data.extracts.raw(spec), spec, self.data.conflicting_keys(spec)), "set-aside")
+        return stage(_unclean_rows(self.data.extracts.raw(spec), spec, self.data.conflicting_keys(spec)), "set-aside")
 
     @shared_property
     def _set_aside(self) -> dict[TableSpec, DataFrame]:
@@ -78,7 +80,7 @@ class Ingestion:
 
     @property
     def quarantines(self) -> dict[TableSpec, DataFrame]:
-        return {spec: cleaning.quarantine_layout(rows, spec) for spec, rows in self._set_aside.items()}
+        return {spec: quarantine_layout(rows, spec) for spec, rows in self._set_aside.items()}
 
     @property
     def orphan_keys(self) -> DataFrame:
@@ -90,7 +92,7 @@ class Ingestion:
     def enforce_rules(self) -> None:
         """Strict mode: fail on the first rule that the extracts break, table by table and then across them."""
         for spec, quarantine in self.quarantines.items():
-            cleaning.refuse_quarantined(quarantine, spec)
+            refuse_quarantined(quarantine, spec)
         held = self.data.held_skus.first()
         if held:
             raise DataRuleError("broken_series", f"days are missing from the sales of {held['sku']}")
@@ -102,7 +104,7 @@ class Ingestion:
     def audit(self) -> dict[str, Any]:
         data, extracts = self.data, self.data.extracts
         accounts = joins.stacked(
-            cleaning.audit_after_cleaning(extracts.raw(spec), spec, data.clean(spec), set_aside)
+            audit_after_cleaning(extracts.raw(spec), spec, data.clean(spec), set_aside)
             for spec, set_aside in self._set_aside.items()
         )
         findings = joins.side_by_side(quality_report(data), data.series.selectExpr("count(*) AS observed_skus"))

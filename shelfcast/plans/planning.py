@@ -127,7 +127,7 @@ def run_model_planning(data: Dataset, output_dir: str, options: RunOptions = Run
         "fold_metrics": lambda: plan.backtest.fold_metrics,
         "promotion_scenario": lambda: forecasting.promotion_sensitivity(plan.outlook.paths, options.horizon_days),
         "feature_importance": partial(final_feature_importance, forecaster),
-        "unsupported_skus": lambda: history.unsupported_skus(forecaster.histories(data.next_origins)),
+        "unsupported_skus": lambda: forecaster.unsupported_skus(data.next_origins),
     }
 
     def manifest() -> dict[str, Any]:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from shelfcast.concurrency import shared_property, together
 from shelfcast.functions.literals import count_by_day
-from shelfcast.operators import cleaning, forecasting, policy, proxies, stock
+from shelfcast.operators import forecasting, policy, proxies, stock
+from shelfcast.operators.quarantine import refuse_quarantined
 from shelfcast.plans.forecasters import Forecaster, ModelForecaster
 from shelfcast.plans.ingestion import Ingestion
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, RunOptions
@@ -147,7 +148,7 @@ def run_sheet_review(sheet: DataFrame, output_dir: str, options: RunOptions = Ru
     """Publish ranked ``recommendations`` for a planner's own stock sheet, and the rows that were refused."""
     violations = policy.policy_input_violations(sheet)
     if options.strict:
-        cleaning.refuse_quarantined(violations, POLICY_SHEET)
+        refuse_quarantined(violations, POLICY_SHEET)
     decisions = policy.decide(policy.usable_policy_rows(sheet), options.service_level)
     outputs = {"recommendations": lambda: policy.with_action_rank(decisions), "quarantine": violations}
     return publish(sheet.sparkSession, output_dir, outputs, lambda: {"service_level": options.service_level})

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import cleaning, joins, series
+from shelfcast.operators import audit, joins, quarantine, series
 from shelfcast.plans import ingestion
 from shelfcast.plans.dataset import Dataset
 from shelfcast.queries.inputs import clean_table, dataset, output_dir, published, series_dataset
@@ -47,17 +47,17 @@ def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that breaks a rule, with the first rule that it breaks, for repair at the source."""
-    return published("quarantine", _over_extracts(spark, data_dir, cleaning.invalid_rows)).drop("cells")
+    return published("quarantine", _over_extracts(spark, data_dir, quarantine.invalid_rows)).drop("cells")
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that still have differing rows after normalising and removing exact repeats."""
-    return _over_extracts(spark, data_dir, cleaning.key_conflicts)
+    return _over_extracts(spark, data_dir, audit.key_conflicts)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, how many raw rows were rejected, repeated, conflicting or kept."""
-    return _over_extracts(spark, data_dir, cleaning.cleaning_audit)
+    return _over_extracts(spark, data_dir, audit.cleaning_audit)
 
 
 def extract_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,9 @@ from shelfcast.errors import DataRuleError
 from shelfcast.sources import files
 from shelfcast.sources.specs import EXTRACTS, SALES, TableSpec
 
-# Standard CSV: a doubled quote is a quote, and quoted cells may span lines. Spark reads such a file in one
-# task, so a large extract should arrive as a folder of files or as Parquet.
+# Standard CSV: a doubled quote is a quote, and quoted cells may span lines.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
 
-_SPREAD_FROM_BYTES = 2 << 20
-
 
 def column_names(header: Sequence[str], spec: TableSpec) -> list[str]:
     """The library's name for each header cell. Known names must match exactly; others are kept as extras."""
@@ -69,15 +66,21 @@ def conform_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, keeping every cell as text."""
+    """Read a CSV file, or a folder of files with one header, keeping every cell as text.
+
+    Spark can split a file among tasks only if every record is one line. A parallel scan finds out whether
+    that is so: a quoted cell that runs on leaves its line with an odd number of quotes.
+    """
+    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
     # Spark's own header handling ignores case and renames repeats, which would hide an ambiguous header.
     first_record = spark.read.options(**CSV_DIALECT).csv(path, header=False).head() or ()
     header = [cell or "" for cell in first_record]
     names = column_names(header, spec)
     distinct = len({cell.lower() for cell in header}) == len(header) and all(header)
     declared = StructType([StructField(name, StringType()) for name in (header if distinct else names)])
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=not distinct, columnPruning=False)
-    return _renamed(reader.csv(path, schema=declared), header, spec)
+    records = spark.read.options(**CSV_DIALECT).csv(path, declared, multiLine=spans_lines, enforceSchema=not distinct)
+    return _renamed(records, header, spec)
 
 
 def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:
@@ -86,18 +89,9 @@ def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str | Non
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
-def _spread_if_narrow(raw: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a few large CSV files, so that one task does not also have to parse all their cells."""
-    spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.size_bytes(spark, path) < _SPREAD_FROM_BYTES or 2 * raw.rdd.getNumPartitions() >= cores:
-        return raw
-    return raw.repartition(cores)
-
-
 def _read_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     if path.endswith(".csv"):
-        return _spread_if_narrow(read_csv_extract(spark, path, spec), path)
+        return read_csv_extract(spark, path, spec)
     return conform_columns(spark.read.parquet(path), spec)
 
 

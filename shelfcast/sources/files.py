@@ -31,11 +31,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name in the folder that sorts last among those matching a glob pattern."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")

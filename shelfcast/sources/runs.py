@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.concurrency import together
+from shelfcast.concurrency import all_or_nothing
 from shelfcast.errors import SavedRunError
 from shelfcast.sources import files
 from shelfcast.sources.extracts import CSV_DIALECT
@@ -177,7 +177,7 @@ def publish(
         return open_run(spark, root, run_no)
     with RunDraft(spark, root, run_no) as draft:
         writers = (partial(draft.write, name, content) for name, content in outputs.items())
-        manifest_details, *_ = together(spark, details, *writers)
+        manifest_details, *_ = all_or_nothing(spark, details, *writers)
         return draft.commit(manifest_details)
 
 

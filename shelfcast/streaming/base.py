@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.concurrency import together
 from shelfcast.functions.literals import is_among
 from shelfcast.operators import cleaning
+from shelfcast.operators.quarantine import QUARANTINE_SCHEMA, invalid_rows
 from shelfcast.sources import files
 from shelfcast.sources.merged_table import MergedTable, Transform
 from shelfcast.sources.specs import ARRIVAL_COLUMN, TableSpec
@@ -61,7 +62,7 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.quarantine = MergedTable(spark, f"{folder}/quarantine", cleaning.QUARANTINE_SCHEMA)
+        self.quarantine = MergedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     @abstractmethod
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
@@ -77,7 +78,7 @@ class IncrementalJob(ABC):
         together(
             batch.sparkSession,
             lambda: self.merge_valid(valid, batch_id),
-            lambda: self.quarantine.merge(batch_id, cleaning.invalid_rows(batch, self.spec)),
+            lambda: self.quarantine.merge(batch_id, invalid_rows(batch, self.spec)),
         )
 
     def follow(self, landing_path: str, pace: Pace = Pace()) -> StreamingQuery:

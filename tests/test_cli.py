@@ -73,6 +73,6 @@ def test_a_run_exported_as_csv_reads_back_the_same(spark, runs, tmp_path):
 def test_a_stream_stops_when_it_has_caught_up(spark, source, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(shop.table("sales_daily", shop.sales("S0", [1, 2])), tmp_path / "landing" / "1.parquet")
-    places = f"--landing {tmp_path}/landing --source {source} --output {tmp_path}/job"
+    places = f"--landing {tmp_path}/landing --static {source} --output {tmp_path}/job"
     assert execute(spark, f"stream --job category-demand {places}") == 0
     assert SalesLedger(spark, f"{tmp_path}/job").result().count() == 2

@@ -45,6 +45,16 @@ def test_csv_cells_survive_quoting_and_stay_text(spark, tmp_path):
     assert (row.sku, row.category, row.product_name, row.subcategory) == ("A", "NA", '5" nail,\nzinc\\', None)
 
 
+def test_a_csv_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = ['"Date",holiday_name', *(f'{shop.day(number)},"a ""b"", c"' for number in range(200))]
+    (tmp_path / CALENDAR.file_name).write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    days = read_table(session, str(tmp_path), CALENDAR)
+    assert days.rdd.getNumPartitions() > 3
+    assert sorted(days.collect()) == [(str(shop.day(number)), 'a "b", c') for number in range(200)]
+
+
 def test_parts_of_one_extract_must_share_their_header(spark, tmp_path):
     parts = tmp_path / CALENDAR.file_name
     parts.mkdir()

@@ -30,6 +30,12 @@ def test_a_failed_run_removes_only_its_own_folder(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "runs").iterdir()] == [first.manifest["folder"]]
 
 
+def test_one_failed_output_cancels_the_work_on_the_others(spark, tmp_path):
+    endless = spark.range(10**15, numPartitions=1).selectExpr("max(hash(id))")
+    with pytest.raises(ZeroDivisionError):
+        publish(spark, str(tmp_path), {"slow": endless, "broken": lambda: 1 / 0})
+
+
 def test_two_drafts_cannot_commit_the_same_number(spark, tmp_path):
     one, other = RunDraft(spark, str(tmp_path)), RunDraft(spark, str(tmp_path))
     one.commit({"by": "one"})
