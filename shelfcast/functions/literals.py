@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimiser knows to be empty. ``createDataFrame([])`` would start Python tasks to find out."""
+    return spark.range(1).where("false").selectExpr(f"CAST(NULL AS STRUCT<{schema}>) AS row").select("row.*")
+
+
 def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

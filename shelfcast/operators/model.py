@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SavedRunError
-from shelfcast.functions.literals import day, double, exprs, string, string_array
+from shelfcast.functions.literals import day, double, empty_table, exprs, string, string_array
 from shelfcast.operators.features import FEATURES, LABEL, LAGS
 from shelfcast.operators.rollout import TreeEnsemble
 from shelfcast.operators.series import history_days
@@ -161,7 +161,7 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     """
     card = files.read_json(spark, f"{path}/model.json")
     if not card["fitted"]:
-        return spark.range(0).selectExpr("string(NULL) AS feature", "double(NULL) AS importance")
+        return empty_table(spark, "feature STRING, importance DOUBLE")
     step = _step_size(card["settings"]["learning_rate"])
     splits = spark.read.parquet(f"{path}/trees/data").where("nodeData.leftChild >= 0").selectExpr(
         "nodeData.split.featureIndex AS feature",

@@ -57,8 +57,8 @@ class ServedPlan:
         text = self.run.manifest[field]
         return text and date.fromisoformat(text)
 
-    def _scores(self, requested: DataFrame) -> DataFrame:
-        return serving.score_skus(requested, self.sku_inputs, self.forecasts).selectExpr(
+    def _scores(self, requested: DataFrame, forecasts: DataFrame) -> DataFrame:
+        return serving.score_skus(requested, self.sku_inputs, forecasts).selectExpr(
             "*", f"{day(self._date('as_of'))} AS as_of", f"{day(self._date('inventory_as_of'))} AS risk_as_of"
         )
 
@@ -74,14 +74,16 @@ class ServedPlan:
         check = serving.check_requests(requested, self.sku_inputs).first()
         if check["verdict"] != serving.ACCEPTED:
             raise DataRuleError(check["verdict"], f"cannot score {list(skus)}")
-        return self._scores(requested).drop("request_id")
+        # The caller's own list, normalised. As a filter it lets the scan skip nearly all of the forecast table.
+        codes = [row["sku"] for row in requested.collect()]
+        return self._scores(requested, self.forecasts.where(self.forecasts["sku"].isin(codes))).drop("request_id")
 
     def score_requests(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The answers to a table of requests, and the refused requests with their reasons."""
         requested = serving.requested_skus(requests)
         verdicts = stage(serving.check_requests(requested, self.sku_inputs), "verdicts")
         refused = verdicts.where(f"verdict != {string(serving.ACCEPTED)}")
-        return self._scores(requested.join(refused, "request_id", "left_anti")), refused
+        return self._scores(requested.join(refused, "request_id", "left_anti"), self.forecasts), refused
 
     def drilldown(self, requests: DataFrame) -> DataFrame:
         """The timeline of every known SKU that any request names, accepted or not."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.concurrency import in_parallel
 from shelfcast.errors import DataRuleError
+from shelfcast.functions.literals import empty_table
 from shelfcast.sources import files
 from shelfcast.sources.specs import EXTRACTS, SALES, TableSpec
 
@@ -144,10 +145,7 @@ class Extracts:
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """The extract as read, or a table without rows if it is absent."""
-        if spec in self.tables:
-            return self.tables[spec]
-        no_rows = self.spark.range(1).where("false")
-        return no_rows.selectExpr(*(f"string(NULL) AS {field.name}" for field in spec.fields))
+        return self.tables[spec] if spec in self.tables else empty_table(self.spark, spec.text_schema)
 
 
 def load_extracts(

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import empty_table
 from shelfcast.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -50,7 +51,7 @@ class MergedTable:
 
     def _scan(self, segments: Sequence[dict]) -> DataFrame:
         if not segments:
-            return self._spark.createDataFrame([], self._schema)
+            return empty_table(self._spark, self._schema)
         paths = (f"{self._path}/{segment['folder']}" for segment in segments)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
