@@ -31,6 +31,11 @@ def _lift(condition: str) -> str:
     return percent_change(_mean_units(condition), _mean_units(f"NOT ({condition})"))
 
 
+def _rankable(amount: str) -> str:
+    """An amount without its summation noise, which depends on row order and would otherwise break exact ties."""
+    return f"round({amount}, 9)"
+
+
 def _latest_period(end: date | None) -> str:
     return in_days_ending("sale_date", day(end), RECENT_DAYS)
 
@@ -67,9 +72,9 @@ def top_movers(sales: DataFrame, end: date | None) -> DataFrame:
         .groupBy("sku")
         .agg(
             *exprs(
-                f"sum(IF({latest}, units_sold, NULL)) AS units_28d",
+                f"{_rankable(f'sum(IF({latest}, units_sold, NULL))')} AS units_28d",
                 f"sum(IF({latest}, revenue, NULL)) AS revenue_28d",
-                f"sum(IF({previous}, units_sold, NULL)) AS previous_28d_units",
+                f"{_rankable(f'sum(IF({previous}, units_sold, NULL))')} AS previous_28d_units",
             )
         )
         .where("units_28d IS NOT NULL")
@@ -93,7 +98,7 @@ def seasonal_profiles(days: DataFrame) -> DataFrame:
     names = f"IF(profile = 'weekday', {string_array(WEEKDAY_NAMES)}, {string_array(MONTH_NAMES)})"
 
     def comes_first(direction: str) -> str:
-        order = f"PARTITION BY profile ORDER BY mean_units {direction} NULLS LAST, period_no"
+        order = f"PARTITION BY profile ORDER BY {_rankable('mean_units')} {direction} NULLS LAST, period_no"
         return f"mean_units IS NOT NULL AND row_number() OVER ({order}) = 1"
 
     return (
@@ -172,7 +177,7 @@ def segment_insights(sales: DataFrame, members: DataFrame, end: date | None) ->
     movers = (
         sales.where(_latest_period(end))
         .groupBy("sku")
-        .agg(F.expr("sum(units_sold) AS amount"))
+        .agg(F.expr(f"{_rankable('sum(units_sold)')} AS amount"))
         .join(members, "sku")
         .selectExpr("view_id", "'top_mover' AS measure", "sku AS label", "amount", f"{place} AS place")
         .where(f"place <= {SEGMENT_TOP_MOVERS}")

@@ -5,7 +5,7 @@ UNION ALL SELECT view_id, 'weekday_mean', dayname(sale_date), avg(units_sold) FR
 UNION ALL SELECT view_id, 'month_mean', month(sale_date)::VARCHAR, avg(units_sold) FROM sold GROUP BY ALL
 UNION ALL (
     SELECT view_id, 'top_mover', sku, sum(units_sold) AS amount FROM sold WHERE sale_date > (FROM sales_end) - 28
-    GROUP BY view_id, sku QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY amount DESC, sku) <= 15)
+    GROUP BY view_id, sku QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY round(amount, 9) DESC, sku) <= 15)
 UNION ALL
 SELECT view_id, 'promotion_lift_pct', 'all',
        100 * (avg(units_sold) FILTER (promotion = 1) / avg(units_sold) FILTER (promotion = 0) - 1)

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.abc import abc_classes
+from shelfcast.operators.analytics import top_movers
 from shelfcast.operators.ranking import with_position, with_running_total
+from tests import shop
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +35,11 @@ def test_running_totals_continue_across_partitions(spread_spark, rows):
     ]
 
 
+def test_equal_totals_tie_by_sku_whatever_their_summation_noise(spark):
+    sales = shop.dataset(spark, sales_daily=shop.sales("A", [0.3, 0]) + shop.sales("B", [0.1, 0.2])).sales
+    assert [row.sku for row in top_movers(sales, shop.day(1)).orderBy("mover_rank").collect()] == ["A", "B"]
+
+
 @pytest.mark.parametrize(
     ("revenues", "classes"),
     [([0.7, 0.1, 0.1, 0.05, 0.05], "AABBC"), ([80.0, 15.0, 5.0, None], "ABCC"), ([0.0, None], "CC")],
