@@ -55,7 +55,7 @@ _OPTIONS = {
     "folds": {"type": int, "default": settings.BACKTEST_FOLDS, "help": "number of backtest folds"},
     "date": {"type": date.fromisoformat, "help": "first forecast day or review date; by default the latest"},
     "naive": {"action": "store_true", "help": "use the seasonal-naive forecast instead of the model"},
-    "full-size-model": {"action": "store_true", "help": "600 trees on unbinned rows: finer and far slower"},
+    "full-size-model": {"action": "store_true", "help": "600 trees instead of 30, at 20 times the passes"},
     "sku": {"required": True, "nargs": "+", "help": "product codes"},
     "requests": {"required": True, "help": "Parquet table of request_id, skus and service_level"},
     "views": {"required": True, "help": "Parquet table of saved dashboard filters"},

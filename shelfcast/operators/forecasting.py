@@ -10,12 +10,14 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import repeated_to
 from shelfcast.functions.literals import count_by_day, day_array, exprs, string
 from shelfcast.operators.rollout import Predictor, recursive_path
 from shelfcast.settings import (
     BOOSTED_TREES,
+    HORIZON_DAYS,
     MIN_HISTORY_DAYS,
     MOVING_AVERAGE,
     SEASONAL_NAIVE,
@@ -71,25 +73,31 @@ def naive_paths(state: DataFrame) -> DataFrame:
 
 
 def recursive_paths(
-    state: DataFrame, predictors: Mapping[date, Predictor], method: str, **scenarios: str
+    state: DataFrame,
+    predictors: Mapping[date, Predictor],
+    method: str,
+    scenario_days: int = HORIZON_DAYS,
+    **scenarios: str,
 ) -> DataFrame:
-    """Roll each origin's predictor forward into ``path``, and into one more path per promotion scenario.
+    """Roll each origin's predictor forward into ``path``, and for ``scenario_days`` into one path per scenario.
 
     Price and ``sku_code`` stay at their last known values. A SKU with a short history, or whose origin has
     no predictor, is ``low_confidence`` and gets its flat fallback in every scenario.
     """
-    scenarios = {"path": NO_PROMOTIONS, **scenarios}
+    paths = {"path": ("horizon", NO_PROMOTIONS)}
+    paths |= {name: (f"least(horizon, {scenario_days})", promoted) for name, promoted in scenarios.items()}
     marked = state.selectExpr(
         "*",
         f"{_SHORT_HISTORY} OR NOT array_contains({day_array(predictors)}, origin) AS low_confidence",
         f"IF(low_confidence, fallback_method, {string(method)}) AS method",
     )
-    days = "IF(low_confidence, 0, horizon)"
-    rolled = marked.withColumns({name: recursive_path(predictors, days, s) for name, s in scenarios.items()})
-    return rolled.selectExpr(
-        f"* EXCEPT (recent_units, {', '.join(scenarios)})",
-        *(f"IF(low_confidence, array_repeat(fallback_units, horizon), {name}) AS {name}" for name in scenarios),
-    )
+    rolled = {
+        name: F.when(F.col("low_confidence"), F.expr(f"array_repeat(fallback_units, {days})")).otherwise(
+            recursive_path(predictors, f"IF(low_confidence, 0, {days})", promoted)
+        )
+        for name, (days, promoted) in paths.items()
+    }
+    return marked.withColumns(rolled).drop("recent_units")
 
 
 def daily_forecasts(paths: DataFrame, days: int | None = None, **extra: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -19,15 +20,26 @@ from shelfcast.functions.literals import day, double, empty_table, exprs, string
 from shelfcast.operators.features import FEATURES, LABEL, LAGS
 from shelfcast.operators.rollout import TreeEnsemble
 from shelfcast.operators.series import history_days
-from shelfcast.settings import MIN_TRAINING_ROWS, BinWidths, ModelSettings
+from shelfcast.settings import MIN_TRAINING_ROWS, ModelSettings
 from shelfcast.sources import files
-from shelfcast.sources.workspace import ensure_checkpoint_dir, stage
+from shelfcast.sources.workspace import ensure_checkpoint_dir
 
 # Every tree level is a stage, so a training task should be large enough to outweigh its own scheduling.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
 
+class Fit(NamedTuple):
+    """The fitted trees, if any, with the number and the latest date of the rows that the fit was really given."""
+
+    trees: GBTRegressionModel | None = None
+    rows: int = 0
+    last_date: date | None = None
+
+    def audit(self) -> dict[str, int | date | None]:
+        return {"fitted_rows": self.rows, "fitted_max_date": self.last_date}
+
+
 def _with_vectors(frame: DataFrame) -> DataFrame:
     values = F.expr(f"CAST(array({', '.join(FEATURES)}) AS ARRAY<DOUBLE>)")
     return frame.withColumn("features", array_to_vector(values))
@@ -43,45 +55,14 @@ def _step_size(learning_rate: float) -> float:
     return learning_rate / 2
 
 
-def _log_bin(feature: str, width: float) -> tuple[str, str]:
-    """A feature's bin number, and the value that stands for the bin of that number."""
-    ratio = math.exp(width)
-    return (
-        f"floor(log1p({feature}) / {double(width)})",
-        f"{double(2 * ratio / (1 + ratio))} * exp({feature} * {double(width)}) - 1",
-    )
-
-
-def training_cells(frame: DataFrame, widths: BinWidths) -> DataFrame:
-    """Merge the rows whose features all fall in the same bins into one cell, with their mean label and ``weight``.
-
-    Under squared error a tree picks the same splits for the cells as for the binned rows, and every row counts.
-    The number of cells levels off as the data grows, so only this one aggregation, and none of the passes of
-    boosting, has to read all rows. A bin's value is chosen so that halfway to the next one, where Spark puts a
-    threshold, is exactly their common edge. The fitted model therefore takes features as they are.
-    """
-    log_widths = {name: getattr(widths, name) for name in FEATURES if hasattr(widths, name)}
-    log_widths |= {f"lag_{lag}": widths.lags for lag in LAGS}
-    bins = {name: _log_bin(name, log_widths[name]) if name in log_widths else (name, name) for name in FEATURES}
-    bins["doy"] = (f"(doy - 1) DIV {widths.day_of_year}", f"(doy + 0.5D) * {widths.day_of_year} + 0.5D")
-    return (
-        frame.groupBy(*exprs(*(f"{number} AS {name}" for name, (number, _) in bins.items())))
-        .agg(*exprs(f"avg({LABEL}) AS {LABEL}", "count(*) AS weight"))
-        .selectExpr(*(f"{value} AS {name}" for name, (_, value) in bins.items()), LABEL, "weight")
-    )
-
-
-def _regressor(settings: ModelSettings, rows: int) -> GBTRegressor:
-    leaf_share = (settings.min_rows_per_leaf - 0.5) / rows
-    can_split = leaf_share < 0.5
+def _regressor(settings: ModelSettings) -> GBTRegressor:
     return GBTRegressor(
         labelCol=LABEL,
-        weightCol="weight",
         lossType="squared",
-        maxIter=settings.trees if can_split else 1,
+        maxIter=settings.trees,
         stepSize=_step_size(settings.learning_rate),
-        maxDepth=settings.max_depth if can_split else 0,
-        minWeightFractionPerNode=leaf_share if can_split else 0.0,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_rows_per_leaf,
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy=str(float(settings.feature_sampling)),
         maxBins=settings.split_candidates,
@@ -89,24 +70,19 @@ def _regressor(settings: ModelSettings, rows: int) -> GBTRegressor:
     )
 
 
-def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> GBTRegressionModel | None:
-    """Fit a squared-error ensemble on all rows of a feature frame. Too few rows give no model.
+def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> Fit:
+    """Fit a squared-error ensemble on all rows of a feature frame. Too few rows give no trees.
 
-    Spark samples by position. The examples are put in a fixed layout first, so that the model depends only on
-    the training rows, and not on what else was in the files that they came from.
+    Spark samples by position. The rows are put in a fixed layout first, so that the model depends only on
+    them, and not on what else was in the files that they came from.
     """
-    rows = frame.count()
+    rows, last_date = frame.selectExpr("count(*)", "max(sale_date)").first()
     if rows < MIN_TRAINING_ROWS:
-        return None
-    if settings.bins and rows > settings.unbinned_rows:
-        examples = training_cells(frame, settings.bins)
-    else:
-        examples = frame.groupBy(*FEATURES).agg(*exprs(f"avg({LABEL}) AS {LABEL}", "count(*) AS weight"))
+        return Fit(None, rows, last_date)
     ensure_checkpoint_dir(frame.sparkSession)
-    examples = stage(examples, "examples")
-    tasks = _training_tasks(frame.sparkSession, examples.count())
-    laid_out = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-    return _regressor(settings, rows).fit(_with_vectors(laid_out))
+    key = "sku", "sale_date"
+    laid_out = frame.repartition(_training_tasks(frame.sparkSession, rows), *key).sortWithinPartitions(*key)
+    return Fit(_regressor(settings).fit(_with_vectors(laid_out)), rows, last_date)
 
 
 def predict_one_day_ahead(frame: DataFrame, model: GBTRegressionModel | None) -> DataFrame:
@@ -138,12 +114,12 @@ def tree_ensemble(model: GBTRegressionModel) -> TreeEnsemble:
     return TreeEnsemble(np.array(roots), *map(np.array, zip(*nodes)), depth=model.getMaxDepth())
 
 
-def save_model(spark: SparkSession, model: GBTRegressionModel | None, settings: ModelSettings, path: str) -> None:
-    """Save the trees, if there are any, with the settings and features that they were trained with."""
-    if model is not None:
-        model.write().session(spark).save(f"{path}/trees")
-    card = {"fitted": model is not None, "label": LABEL, "features": FEATURES, "settings": asdict(settings)}
-    files.create_json(spark, f"{path}/model.json", card)
+def save_model(spark: SparkSession, fit: Fit, settings: ModelSettings, path: str) -> None:
+    """Save the trees, if there are any, with the settings, features and rows that they were trained with."""
+    if fit.trees is not None:
+        fit.trees.write().session(spark).save(f"{path}/trees")
+    card = {"fitted": fit.trees is not None, "label": LABEL, "features": FEATURES, "settings": asdict(settings)}
+    files.create_json(spark, f"{path}/model.json", card | fit.audit())
 
 
 def load_model(spark: SparkSession, path: str) -> GBTRegressionModel | None:

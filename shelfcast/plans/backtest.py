@@ -81,19 +81,21 @@ class Backtest:
     def error_profile(self) -> DataFrame:
         return stage(evaluation.sku_error_profile(self.selected_predictions), "errors")
 
-    def fit_audit(self, with_final: bool = True) -> DataFrame:
+    def _fit_kinds(self, with_final: bool = True) -> dict[date, str]:
         final = self.data.next_origins if with_final else []
-        return model.fit_audit(self.data.series, dict.fromkeys(self.origins, "fold") | dict.fromkeys(final, "final"))
+        return dict.fromkeys(self.origins, "fold") | dict.fromkeys(final, "final")
+
+    def fit_audit(self) -> DataFrame:
+        return model.fit_audit(self.data.series, self._fit_kinds())
 
     def description(self, with_final: bool = True) -> dict[str, Any]:
         """What a manifest records about the fits and the choice of method."""
-        audits = sorted(records(self.fit_audit(with_final)), key=lambda audit: audit["origin"])
         return {
             "test_start": min(self.origins, default=None),
             "test_end": self.data.end,
             "selected_model": self.selected_method,
             **self.forecaster.description(),
-            "fit_audits": audits,
+            "fit_audits": self.forecaster.fit_audits(self._fit_kinds(with_final)),
         }
 
 

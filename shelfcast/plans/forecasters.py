@@ -10,15 +10,15 @@ from datetime import date, timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import Once, shared_property, together
+from shelfcast.concurrency import Once, in_parallel, shared_property, together
 from shelfcast.errors import DataRuleError
 from shelfcast.functions.literals import day
 from shelfcast.operators import features, forecasting, history, model
 from shelfcast.plans.dataset import Dataset
 from shelfcast.settings import BOOSTED_TREES, MOVING_AVERAGE, SEASONAL_NAIVE, RunOptions
+from shelfcast.sources.runs import records
 from shelfcast.sources.workspace import stage
 
 
@@ -50,6 +50,10 @@ class Forecaster(ABC):
         state = history.origin_state(self.histories(list(horizons), use_master))
         return forecasting.with_horizons(state, horizons)
 
+    def fit_audits(self, fit_kinds: Mapping[date, str]) -> list[dict[str, Any]]:
+        """For a manifest, the history that lies before each origin."""
+        return sorted(records(model.fit_audit(self.data.series, fit_kinds)), key=lambda audit: audit["origin"])
+
     @abstractmethod
     def paths(self, horizons: Mapping[date, int], use_master: bool = True) -> DataFrame:
         """One forecast path per origin and SKU, of the length that ``horizons`` gives for the origin."""
@@ -78,20 +82,20 @@ class ModelForecaster(Forecaster):
 
     def __init__(self, data: Dataset, options: RunOptions = RunOptions()):
         super().__init__(data, options)
-        self._fits: dict[date, Once[GBTRegressionModel | None]] = {}
+        self._fits: dict[date, Once[model.Fit]] = {}
         self._fit_slots = threading.Semaphore(options.parallel_fits)
 
     @shared_property
     def features(self) -> DataFrame:
         return stage(features.model_frame(self.data.panel), "features")
 
-    def _fit(self, origin: date) -> GBTRegressionModel | None:
+    def _fit(self, origin: date) -> model.Fit:
         earlier = self.features.where(f"sale_date < {day(origin)}")
         with self._fit_slots:
             return model.fit_demand_model(earlier, self.options.model)
 
-    def model_at(self, origin: date) -> GBTRegressionModel | None:
-        """The model that knows only the sales before the origin."""
+    def fit_at(self, origin: date) -> model.Fit:
+        """The fit that knows only the sales before the origin."""
         return self._fits.setdefault(origin, Once(partial(self._fit, origin)))()
 
     def _stage_with_codes(self, state: DataFrame, origins: Sequence[date]) -> DataFrame:
@@ -108,10 +112,15 @@ class ModelForecaster(Forecaster):
         if plan is not None:
             state = forecasting.with_planned_promotions(state, plan, horizons)
         # Boosting is a chain of short stages that leaves room on the cluster, so the state is built meanwhile.
-        fits = (partial(self.model_at, origin) for origin in horizons)
+        fits = (partial(self.fit_at, origin) for origin in horizons)
         state, *fitted = together(self.data.spark, partial(self._stage_with_codes, state, list(horizons)), *fits)
-        predictors = {origin: model.tree_ensemble(trees) for origin, trees in zip(horizons, fitted) if trees}
-        return forecasting.recursive_paths(state, predictors, BOOSTED_TREES, **scenarios)
+        predictors = {origin: model.tree_ensemble(fit.trees) for origin, fit in zip(horizons, fitted) if fit.trees}
+        return forecasting.recursive_paths(state, predictors, BOOSTED_TREES, self.options.horizon_days, **scenarios)
+
+    def fit_audits(self, fit_kinds: Mapping[date, str]) -> list[dict[str, Any]]:
+        """Beside what each fit may use, what it was really given."""
+        fits = in_parallel(self.data.spark, {origin: partial(self.fit_at, origin) for origin in fit_kinds})
+        return [audit | fits[audit["origin"]].audit() for audit in super().fit_audits(fit_kinds)]
 
     def description(self) -> dict[str, Any]:
         return {

@@ -42,47 +42,25 @@ def check_service_level(level: float) -> None:
         raise ValueError(f"Service level {level} is not supported; use one of {sorted(SERVICE_LEVEL_Z)}")
 
 
-@dataclass(frozen=True)
-class BinWidths:
-    """How finely the model sees each feature: in days for the day of the year, else in units of ``log(1 + x)``.
-
-    The demand level decides most of a forecast and is kept to about 13%. Single days are mostly noise, and
-    every bin that they get multiplies the number of training cells, so they keep only their magnitude.
-    """
-
-    day_of_year: int = 28
-    sku_code: float = 0.25
-    roll_mean_28: float = 0.125
-    roll_mean_7: float = 0.25
-    roll_std_28: float = 3.0
-    lags: float = 3.5
-    price: float = 4.5
-
-
 @dataclass(frozen=True)
 class ModelSettings:
-    """Size and resolution of the boosted-tree demand model.
+    """Size of the boosted-tree demand model, which at every size trains on all rows with their exact features.
 
-    Spark makes one pass over the training data per tree level, so the default is a short ensemble with a high
-    learning rate. Above ``unbinned_rows``, rows that fall in the same ``bins`` train as one weighted cell.
-    ``FULL_SIZE_MODEL`` gives up both savings for a finer fit.
+    Spark makes one pass over the training data per tree level, so the default is a shorter ensemble with a higher
+    learning rate than ``FULL_SIZE_MODEL``.
     """
 
-    trees: int = 12
-    learning_rate: float = 0.6
+    trees: int = 30
+    learning_rate: float = 0.3
     max_depth: int = 5
     min_rows_per_leaf: int = 30
     row_sampling: float = 1.0
     feature_sampling: float = 1.0
-    split_candidates: int = 64
-    bins: BinWidths | None = BinWidths()
-    unbinned_rows: int = 50_000
+    split_candidates: int = 128
     seed: int = 42
 
 
-FULL_SIZE_MODEL = ModelSettings(
-    trees=600, learning_rate=0.03, row_sampling=0.8, feature_sampling=0.8, split_candidates=255, bins=None
-)
+FULL_SIZE_MODEL = ModelSettings(trees=600, learning_rate=0.03, row_sampling=0.8, feature_sampling=0.8)
 
 
 @dataclass(frozen=True)
@@ -100,7 +78,7 @@ class RunOptions:
     horizon_days: int = HORIZON_DAYS
     folds: int = BACKTEST_FOLDS
     model: ModelSettings = ModelSettings()
-    parallel_fits: int = 8
+    parallel_fits: int = 4
 
     def __post_init__(self) -> None:
         check_service_level(self.service_level)

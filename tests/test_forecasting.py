@@ -46,7 +46,7 @@ def test_predictions_are_raised_to_zero_before_they_are_fed_back():
 def test_the_forecast_is_the_model_applied_day_by_day(spark, forecaster, tables, tmp_path):
     run = run_forecast(forecaster, str(tmp_path))
     forecasts = run.table("forecasts").orderBy("forecast_date").toPandas().groupby("sku")
-    predict = model.tree_ensemble(forecaster.model_at(shop.day(DAYS)))
+    predict = model.tree_ensemble(forecaster.fit_at(shop.day(DAYS)).trees)
     history = {sku: [float(r["units_sold"]) for r in tables["sales_daily"] if r["sku"] == sku] for sku in ("S0", "S1")}
 
     units = list(history["S1"])
@@ -109,7 +109,7 @@ def test_a_plan_changes_only_its_own_sku_from_its_first_day(spark, forecaster, t
 
 def test_each_fold_is_fitted_once_and_without_the_master(forecaster, monkeypatch):
     fitted_rows = []
-    monkeypatch.setattr(model, "fit_demand_model", lambda frame, settings: fitted_rows.append(frame.count()))
+    monkeypatch.setattr(model, "fit_demand_model", lambda frame, _: fitted_rows.append(frame.count()) or model.Fit())
     backtest = Backtest(ModelForecaster(forecaster.data, forecaster.options))
     assert backtest.origins == [shop.day(DAYS - 42), shop.day(DAYS - 28), shop.day(DAYS - 14)]
     backtest.forecast_folds()

@@ -8,11 +8,11 @@ from shelfcast.functions.literals import day
 from shelfcast.operators import model, rollout
 from shelfcast.operators.features import FEATURES, LABEL, model_frame
 from shelfcast.plans.forecasters import ModelForecaster
-from shelfcast.settings import FULL_SIZE_MODEL, BinWidths, ModelSettings
+from shelfcast.settings import FULL_SIZE_MODEL, ModelSettings
 from shelfcast.sources import files
 from tests import shop
 
-BINNED = ModelSettings(trees=4, unbinned_rows=0, split_candidates=256)
+SMALL = ModelSettings(trees=4, split_candidates=256)
 
 
 @pytest.fixture(scope="module")
@@ -21,13 +21,13 @@ def features(spark):
 
 
 @pytest.fixture(scope="module")
-def fitted(features):
-    return model.fit_demand_model(features, BINNED)
+def fit(features):
+    return model.fit_demand_model(features, SMALL)
 
 
 @pytest.fixture(scope="module")
-def scored(features, fitted):
-    return model.predict_one_day_ahead(features, fitted).orderBy("sku", "sale_date").toPandas()
+def scored(features, fit):
+    return model.predict_one_day_ahead(features, fit.trees).orderBy("sku", "sale_date").toPandas()
 
 
 def matrix(rows):
@@ -53,31 +53,37 @@ def test_features_ignore_their_own_day_and_later_ones(spark):
     assert flat.roll_std_28 == 0
 
 
-def test_exported_trees_predict_as_spark_does(fitted, scored):
-    exported = np.maximum(model.tree_ensemble(fitted)(matrix(scored)), 0)
+def test_exported_trees_predict_as_spark_does(fit, scored):
+    exported = np.maximum(model.tree_ensemble(fit.trees)(matrix(scored)), 0)
     np.testing.assert_allclose(exported, scored.prediction, rtol=1e-12, atol=1e-12)
 
 
-def test_cells_account_for_every_row(features, scored):
-    cells = model.training_cells(features, BinWidths()).toPandas()
-    assert len(cells) < len(scored) == cells.weight.sum()
-    assert (cells.weight * cells[LABEL]).sum() == pytest.approx(scored[LABEL].sum())
-
-
-def test_a_tree_fitted_on_cells_splits_the_raw_rows_the_same_way(fitted, scored):
-    trees = model.tree_ensemble(fitted)
+def test_the_first_tree_holds_the_mean_of_every_row_in_its_leaves(fit, scored):
+    trees = model.tree_ensemble(fit.trees)
     first_tree = trees._replace(roots=trees.roots[:1])
     leaves = scored[LABEL].groupby(first_tree(matrix(scored)))
     assert len(leaves) > 8
-    assert leaves.size().min() >= BINNED.min_rows_per_leaf
+    assert leaves.size().min() >= SMALL.min_rows_per_leaf
     np.testing.assert_allclose(leaves.mean(), leaves.mean().index)
+    assert (fit.rows, fit.last_date) == (len(scored), scored.sale_date.max())
+
+
+@pytest.mark.parametrize("rows", [1_000, 120_000])
+def test_a_price_effect_is_learnt_at_any_size(spark, rows):
+    noise = (f"pmod(xxhash64(id, '{name}'), 50) AS {name}" for name in FEATURES if name != "price")
+    frame = spark.range(rows).selectExpr(
+        "string(id) AS sku", f"{day(shop.day(0))} AS sale_date", *noise, "IF(id % 2 = 0, 10D, 20D) AS price",
+        f"600 / price AS {LABEL}",
+    )
+    scored = model.predict_one_day_ahead(frame, model.fit_demand_model(frame, SMALL).trees)
+    assert dict(scored.groupBy("price").avg("prediction").collect()) == pytest.approx({10: 60, 20: 30})
 
 
-def test_a_saved_model_reloads_and_explains_itself(spark, features, fitted, scored, tmp_path):
-    model.save_model(spark, fitted, BINNED, str(tmp_path))
+def test_a_saved_model_reloads_and_explains_itself(spark, features, fit, scored, tmp_path):
+    model.save_model(spark, fit, SMALL, str(tmp_path))
     reloaded = model.load_model(spark, str(tmp_path))
-    np.testing.assert_array_equal(*(model.tree_ensemble(trees)(matrix(scored)) for trees in (reloaded, fitted)))
-    assert files.read_json(spark, f"{tmp_path}/model.json")["settings"]["trees"] == BINNED.trees
+    np.testing.assert_array_equal(*(model.tree_ensemble(trees)(matrix(scored)) for trees in (reloaded, fit.trees)))
+    assert files.read_json(spark, f"{tmp_path}/model.json")["settings"]["trees"] == SMALL.trees
 
     shares = dict(model.feature_importance(spark, str(tmp_path)).collect())
     assert tuple(shares) == FEATURES
@@ -95,16 +101,16 @@ def test_thirty_rows_are_the_least_for_a_model(spark, features, tmp_path):
     def first_rows(count):
         return features.where(f"sku = 'S0' AND sale_date < {day(shop.day(28 + count))}")
 
-    assert model.fit_demand_model(first_rows(29), BINNED) is None
-    stump = model.fit_demand_model(first_rows(30), BINNED)
+    assert model.fit_demand_model(first_rows(29), SMALL).trees is None
+    stump = model.fit_demand_model(first_rows(30), SMALL)
     mean_units = first_rows(30).toPandas()[LABEL].mean()
-    assert model.tree_ensemble(stump)(np.zeros((1, len(FEATURES)))) == pytest.approx(mean_units)
-    for name, trees, shares in (("none", None, []), ("stump", stump, [0] * len(FEATURES))):
-        model.save_model(spark, trees, BINNED, f"{tmp_path}/{name}")
+    assert model.tree_ensemble(stump.trees)(np.zeros((1, len(FEATURES)))) == pytest.approx(mean_units)
+    for name, fit, shares in (("none", model.Fit(), []), ("stump", stump, [0] * len(FEATURES))):
+        model.save_model(spark, fit, SMALL, f"{tmp_path}/{name}")
         assert [row.importance for row in model.feature_importance(spark, f"{tmp_path}/{name}").collect()] == shares
 
 
 def test_a_sampling_fit_does_not_depend_on_the_layout_of_its_rows(features, scored):
     settings = replace(FULL_SIZE_MODEL, trees=2, max_depth=3)
-    one, other = (model.fit_demand_model(frame, settings) for frame in (features, features.repartition(5)))
+    one, other = (model.fit_demand_model(frame, settings).trees for frame in (features, features.repartition(5)))
     np.testing.assert_allclose(model.tree_ensemble(one)(matrix(scored)), model.tree_ensemble(other)(matrix(scored)))
