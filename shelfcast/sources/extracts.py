@@ -6,14 +6,18 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.concurrency import in_parallel
 from shelfcast.errors import DataRuleError
 from shelfcast.functions.literals import empty_table
 from shelfcast.sources import files
+from shelfcast.sources.quoting import FILE_PATH, multi_line_files
 from shelfcast.sources.specs import EXTRACTS, SALES, TableSpec
 
 # Standard CSV: a doubled quote is a quote, and quoted cells may span lines.
@@ -69,18 +73,19 @@ def conform_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, keeping every cell as text.
 
-    Spark can split a file among tasks only if every record is one line. A parallel scan finds out whether
-    that is so: a quoted cell that runs on leaves its line with an odd number of quotes.
+    Only a file whose quoted cells hold line breaks is read by a single task; see ``multi_line_files``.
     """
-    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
     # Spark's own header handling ignores case and renames repeats, which would hide an ambiguous header.
     first_record = spark.read.options(**CSV_DIALECT).csv(path, header=False).head() or ()
     header = [cell or "" for cell in first_record]
     names = column_names(header, spec)
     distinct = len({cell.lower() for cell in header}) == len(header) and all(header)
     declared = StructType([StructField(name, StringType()) for name in (header if distinct else names)])
-    records = spark.read.options(**CSV_DIALECT).csv(path, declared, multiLine=spans_lines, enforceSchema=not distinct)
+    read = partial(spark.read.options(**CSV_DIALECT).csv, path, declared, enforceSchema=not distinct)
+    records = read(multiLine=False)
+    if whole_files := multi_line_files(spark, path):
+        is_whole = F.col(FILE_PATH).isin(whole_files)
+        records = records.where(~is_whole).union(read(multiLine=True).where(is_whole))
     return _renamed(records, header, spec)
 
 
@@ -107,17 +112,16 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """The small CSV files in the subfolders of ``root``, one per row, each subfolder being a delivery.
 
-    Spark does not list files of zero bytes, so such a file counts as absent.
+    Spark lists a file of zero bytes but gives it no row, so such files are added from the listing, with empty text.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(f"{root}/*/*.csv")
-        .selectExpr(
-            "path AS file_id",
-            "split_part(path, '/', -2) AS delivery_id",
-            "split_part(path, '/', -1) AS file_name",
-            "string(content) AS csv_text",
-        )
+    found = spark.read.format("binaryFile").load(f"{root}/*/*.csv")
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"path": paths})).join(found, "path", "left_anti")
+    return found.select("path", "content").union(empty.selectExpr("path", "X''")).selectExpr(
+        "path AS file_id",
+        "split_part(path, '/', -2) AS delivery_id",
+        "split_part(path, '/', -1) AS file_name",
+        "string(content) AS csv_text",
     )
 
 

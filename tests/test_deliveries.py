@@ -185,9 +185,12 @@ def test_broken_quoting_does_not_stop_the_job(spark):
 def test_deliveries_are_read_from_folders(spark, tmp_path):
     shop.write_csv_extracts(tmp_path / "in" / "north", **shop.tidy_shop(days=80))
     shop.write_csv_extracts(tmp_path / "in" / "south", sales_daily=shop.sales("A", [1, 2]))
+    shop.write_csv_extracts(tmp_path / "in" / "west end", sales_daily=shop.sales("A", [1, 2]))
+    (tmp_path / "in" / "west end" / "sku_master.csv").touch()
     run = run_delivery_check(read_deliveries(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     assert sorted(run.table("acceptance").collect()) == [
         ("north", "accepted", "accepted"), ("south", "missing_extract", "accepted"),
+        ("west end", "missing_extract", "missing_columns"),
     ]
     sizes = {path.stat().st_size for path in (tmp_path / "in").glob("*/*.csv")}
     assert {row.size_bytes for row in run.table("lineage").collect()} == sizes

@@ -55,6 +55,41 @@ def test_a_csv_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
     assert sorted(days.collect()) == [(str(shop.day(number)), 'a "b", c') for number in range(200)]
 
 
+def holiday_file(path, first_day, names):
+    """A calendar of 200 days with the given raw cells as the names of some of them."""
+    lines = (f"{shop.day(first_day + number)},{names.get(number, 'none')},0" for number in range(200))
+    path.write_text("\n".join(["Date,holiday_name,is_holiday", *lines]))
+
+
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    return session
+
+
+@pytest.mark.parametrize("others", [{}, {90: '"quoted"'}, {90: '"also open'}, {90: 'pipe 12" long'}])
+def test_an_unclosed_quote_costs_only_its_own_record(small_splits, tmp_path, others):
+    holiday_file(tmp_path / CALENDAR.file_name, 0, names := {10: '"left open', **others})
+    run = run_cleaning(read_table(small_splits, str(tmp_path), CALENDAR), CALENDAR, str(tmp_path / "out"))
+    broken = {str(shop.day(number)) for number, name in names.items() if name.endswith("open")}
+    assert {row.date_text for row in run.table("quarantine").collect()} == broken
+    assert run.table("clean").count() == 200 - len(broken)
+
+
+def test_only_the_file_with_line_breaks_in_its_cells_is_read_whole(small_splits, tmp_path):
+    parts = tmp_path / CALENDAR.file_name
+    parts.mkdir()
+    holiday_file(parts / "inch.csv", 0, {5: 'pipe 12"'})
+    holiday_file(parts / "line breaks.csv", 200, {5: '"one\n""two""\nthree\n"', 150: '"a,\nb"'})
+    rows = read_table(small_splits, str(tmp_path), CALENDAR).selectExpr("*", "spark_partition_id() AS task")
+    rows = sorted(rows.collect())
+    assert [row.holiday_name for row in rows if row.holiday_name != "none"] == [
+        'pipe 12"', 'one\n"two"\nthree\n', "a,\nb",
+    ]
+    assert len(rows) == 400 and len({row.task for row in rows[:200]}) > 2
+
+
 def test_parts_of_one_extract_must_share_their_header(spark, tmp_path):
     parts = tmp_path / CALENDAR.file_name
     parts.mkdir()
