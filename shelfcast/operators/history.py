@@ -76,12 +76,33 @@ def unsupported_skus(series: DataFrame, master: DataFrame, origins: Sequence[dat
     return unsupported.select("origin", "sku", "category")
 
 
+def _with_peers(selling: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the number of each SKU's peers and the total of their recent means.
+
+    A category is totalled by magnitude, and a SKU is taken out of the total of its own magnitude only. Subtracting
+    a very large mean from one grand total would round away all the small ones.
+    """
+    category, magnitude = ["origin", "category"], "floor(log(256, trailing_mean))"
+    categories = (
+        selling.groupBy(*exprs(*category, f"{magnitude} AS magnitude"))
+        .agg(*exprs("count(*) AS members", "sum(trailing_mean) AS total"))
+        .groupBy(*category)
+        .agg(*exprs("sum(members) AS members", "sort_array(collect_list(struct(magnitude, total))) AS totals"))
+    )
+    others = f"part.total - IF(part.magnitude = {magnitude}, trailing_mean, 0)"
+    return join_group_totals(stacked([selling, new]), categories, category).selectExpr(
+        "* EXCEPT (members, totals)",
+        "coalesce(members - int(history_days > 0), 0) AS peer_count",
+        f"aggregate(totals, 0D, (so_far, part) -> so_far + ({others})) AS peer_total",
+    )
+
+
 def sku_histories(
     sales: DataFrame, series: DataFrame, master: DataFrame | None, origins: Sequence[date]
 ) -> DataFrame:
     """Per origin and candidate SKU, its recent sales and the flat demand to assume if they are too few.
 
-    The fallback is the mean of the category's *other* SKUs. It is taken from one total per category, less the
+    The fallback is the mean of the category's *other* SKUs. It is taken from the totals of the category, less the
     SKU's own share, so a large category costs no more than a small one. Without a master there are no peers.
     """
     candidates = _candidates(series, master, origins).drop("total_revenue")
@@ -90,15 +111,7 @@ def sku_histories(
     if master is None:
         with_peers = selling.selectExpr("*", "0L AS peer_count", "0D AS peer_total")
     else:
-        categories = selling.groupBy("origin", "category").agg(
-            *exprs("count(*) AS members", "sum(trailing_mean) AS member_total")
-        )
-        everyone = stacked([selling, candidates.where("history_days = 0")])
-        with_peers = join_group_totals(everyone, categories, ["origin", "category"]).selectExpr(
-            "* EXCEPT (members, member_total)",
-            "coalesce(members - int(history_days > 0), 0) AS peer_count",
-            "greatest(member_total - coalesce(trailing_mean, 0), 0) AS peer_total",
-        )
+        with_peers = _with_peers(selling, candidates.where("history_days = 0"))
     methods = {CATEGORY_FALLBACK: "peer_count > 0", OWN_HISTORY_FALLBACK: "history_days > 0"}
     return with_peers.selectExpr(
         "* EXCEPT (peer_total)",

@@ -81,6 +81,15 @@ def test_nothing_from_the_origin_on_reaches_a_forecast_or_a_decision(spark, fore
     assert dict(reviews[1].blockers.drop("review_date").collect())["S1"] == "missing_snapshot"
 
 
+def test_own_sales_of_any_size_do_not_reach_a_category_fallback(spark):
+    own = {"A": 0, "B": 0.4, "C": 1e9, "D": 1e17}
+    rows = [shop.sale(sku + suffix, 0, units) for sku in own for suffix, units in (("", own[sku]), ("-PEER", 0.3))]
+    master = [shop.product(row["sku"], category=row["sku"][0]) for row in rows]
+    histories = NaiveForecaster(shop.dataset(spark, sales_daily=rows, sku_master=master)).histories([shop.day(1)])
+    expected = dict.fromkeys(own, 0.3) | {f"{sku}-PEER": units for sku, units in own.items()}
+    assert dict(histories.select("sku", "fallback_units").collect()) == pytest.approx(expected, rel=1e-15)
+
+
 def test_a_review_date_without_snapshots_scores_nothing(forecaster):
     review = StockReview(NaiveForecaster(forecaster.data), shop.day(95))
     assert (review.run_blocker, review.inputs.count()) == ("no_snapshot_on_review_date", 0)
