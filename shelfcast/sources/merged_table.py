@@ -5,12 +5,14 @@ Instead a batch adds one *segment* holding its own rows, and rows of one key are
 commit file, written last, lists the live segments. Segments are folded together as they pile up, so their
 number, and how often a row is rewritten, grow only with the logarithm of the number of batches.
 
-A table has one writer at a time. Segments are never changed or removed, so a reader's view stays valid.
+A table has one writer at a time. Segments are never changed, and a writer removes those of its own that were
+folded away only after ``RETAINED_COMMITS`` more commits, so a reader's view stays valid for that long.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import empty_table
 from shelfcast.sources import files
+from shelfcast.sources.workspace import SMALL_PAGES
 
 Transform = Callable[[DataFrame], DataFrame]
 
 SEGMENTS_PER_FOLD = 8
+RETAINED_COMMITS = 256
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -31,23 +35,49 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 class MergedTable:
     """``fold`` reduces rows of the table's schema to one per key, giving the same result in any grouping.
 
-    Without a fold, the table simply accumulates rows.
+    Without a fold, the table simply accumulates rows. Segments are sorted by the columns in ``order``, so that
+    a filter on the first of them skips most of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Transform = _unchanged):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Transform = _unchanged, order: Sequence[str] = ()
+    ):
         self._spark = spark
         self._path = path
-        self._commits = f"{path}/commits"
         self._schema = schema
         self._fold = fold
+        self._order = order
+        self._own_segments: dict[str, files.OwnFolder] = {}
+        self._folded_at: dict[int, list[dict]] = {}
 
-    def _commit(self, batch_id: int | str = "*") -> dict | None:
-        """The commit of one batch, or the latest of all."""
-        name = files.last_name(self._spark, self._commits, f"[0-9]*_{batch_id}.json")
-        return files.read_json(self._spark, f"{self._commits}/{name}") if name else None
+    def _commit_path(self, revision: int) -> str:
+        return f"{self._path}/commits/{revision:010d}.json"
+
+    def _batch_path(self, batch_id: int | str) -> str:
+        return f"{self._path}/batches/{batch_id}.json"
+
+    def _commit(self, revision: int) -> dict:
+        if revision == 0:
+            return {"revision": 0, "batch": None, "segments": []}
+        return files.read_json(self._spark, self._commit_path(revision))
 
     def _latest(self) -> dict:
-        return self._commit() or {"revision": 0, "segments": []}
+        """Revisions count up without gaps, so the last is found by doubling and halving, without a listing."""
+
+        def is_unused(revision: int) -> bool:
+            return not files.exists(self._spark, self._commit_path(revision))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return self._commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1)
+
+    def _commit_of(self, batch_id: int | str, latest: dict) -> dict | None:
+        """Every batch but the latest has a file that names its revision, written before the next commit."""
+        if latest["batch"] == str(batch_id):
+            return latest
+        path = self._batch_path(batch_id)
+        return self._commit(files.read_json(self._spark, path)) if files.exists(self._spark, path) else None
 
     def _scan(self, segments: Sequence[dict]) -> DataFrame:
         if not segments:
@@ -56,31 +86,56 @@ class MergedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, level: int) -> dict:
-        folder = files.unique_name("segment")
-        rows.write.parquet(f"{self._path}/{folder}")
-        return {"folder": folder, "level": level}
+        if self._order:
+            rows = (rows.repartitionByRange(*self._order) if level else rows).sortWithinPartitions(*self._order)
+        folder = files.OwnFolder(self._spark, self._path, "segment")
+        rows.write.options(**(SMALL_PAGES if self._order else {})).parquet(folder.path, mode="append")
+        self._own_segments[folder.name] = folder
+        return {"folder": folder.name, "level": level}
+
+    def _append(self, batch_id: int | str, changes: DataFrame, latest: dict) -> dict:
+        if latest["batch"] and not files.exists(self._spark, self._batch_path(latest["batch"])):
+            files.create_json(self._spark, self._batch_path(latest["batch"]), latest["revision"])
+        revision, added = latest["revision"] + 1, self._write(changes, level=0)
+        segments, folded = [*latest["segments"], added], []
+        while len(segments) >= SEGMENTS_PER_FOLD and segments[-SEGMENTS_PER_FOLD]["level"] == segments[-1]["level"]:
+            folded += (pile := segments[-SEGMENTS_PER_FOLD:])
+            segments[-SEGMENTS_PER_FOLD:] = [self._write(self._fold(self._scan(pile)), pile[0]["level"] + 1)]
+        commit = {"revision": revision, "batch": str(batch_id), "added": added, "segments": segments}
+        files.create_json(self._spark, self._commit_path(revision), commit)
+
+        self._folded_at[revision] = folded
+        for expired in self._folded_at.pop(revision - RETAINED_COMMITS, []):
+            if folder := self._own_segments.pop(expired["folder"], None):
+                folder.remove()
+        return commit
+
+    def has(self, batch_id: int | str) -> bool:
+        return self._commit_of(batch_id, self._latest()) is not None
 
     def merge(self, batch_id: int | str, changes: DataFrame) -> DataFrame:
-        """Add a batch's rows, already one per key, unless it was added before. Returns them as stored."""
+        """Add a batch's rows, already one per key, unless it was added before.
+
+        Returns them as stored, or no rows if that was so long ago that their segment has expired.
+        """
         if not re.fullmatch(r"[A-Za-z0-9-]+", str(batch_id)):
             raise ValueError(f"A batch id may hold only letters, digits and hyphens, not {batch_id!r}")
-        commit = self._commit(batch_id)
-        if commit is None:
-            latest = self._latest()
-            added = self._write(changes, level=0)
-            segments = [*latest["segments"], added]
-            while len(segments) >= SEGMENTS_PER_FOLD and segments[-SEGMENTS_PER_FOLD]["level"] == segments[-1]["level"]:
-                pile = segments[-SEGMENTS_PER_FOLD:]
-                segments[-SEGMENTS_PER_FOLD:] = [self._write(self._fold(self._scan(pile)), pile[0]["level"] + 1)]
-            commit = {"revision": latest["revision"] + 1, "added": added, "segments": segments}
-            files.create_json(self._spark, f"{self._commits}/{commit['revision']:010d}_{batch_id}.json", commit)
-        return self._scan([commit["added"]])
+        latest = self._latest()
+        added = (self._commit_of(batch_id, latest) or self._append(batch_id, changes, latest))["added"]
+        return self._scan([added] if files.exists(self._spark, f"{self._path}/{added['folder']}") else [])
+
+    def _rows(self, commit: dict, keys: Transform) -> DataFrame:
+        segments = commit["segments"]
+        rows = keys(self._scan(segments)) if segments else self._scan(segments)
+        return self._fold(rows) if len(segments) > 1 else rows
 
     def read(self, keys: Transform = _unchanged) -> DataFrame:
         """The table as of its last commit. ``keys`` may pick out some keys' rows before they are folded."""
-        segments = self._latest()["segments"]
-        rows = keys(self._scan(segments))
-        return self._fold(rows) if len(segments) > 1 else rows
+        return self._rows(self._latest(), keys)
+
+    def read_before(self, batch_id: int | str, keys: Transform = _unchanged) -> DataFrame:
+        """As ``read``, but of the table as it was just before a batch was merged."""
+        return self._rows(self._commit(self._commit_of(batch_id, self._latest())["revision"] - 1), keys)
 
 
 class UpsertTable(MergedTable):
@@ -97,5 +152,5 @@ class UpsertTable(MergedTable):
         revised = changes.selectExpr("*", f"{self._latest()['revision'] + 1}L AS _revision")
         return super().merge(batch_id, revised).drop("_revision")
 
-    def read(self, keys: Transform = _unchanged) -> DataFrame:
-        return super().read(keys).drop("_revision")
+    def _rows(self, commit: dict, keys: Transform) -> DataFrame:
+        return super()._rows(commit, keys).drop("_revision")

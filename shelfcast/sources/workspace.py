@@ -16,6 +16,9 @@ from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for a sorted table in which single keys are looked up, since a lookup reads whole pages.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 _folders: dict[tuple[str, str], files.OwnFolder] = {}
 _folders_lock = threading.Lock()
 
@@ -47,11 +50,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, **writer_options: str) -> DataFrame:
     """Compute a frame now and return it as read from a working table."""
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.options(**writer_options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.literals import exprs
 from shelfcast.operators import cleaning, joins
-from shelfcast.sources.merged_table import MergedTable, UpsertTable
+from shelfcast.sources.merged_table import MergedTable
 from shelfcast.sources.specs import SALES
 from shelfcast.sources.workspace import stage
-from shelfcast.streaming.base import IncrementalJob, on_dates_of
+from shelfcast.streaming.base import IncrementalJob
+from shelfcast.streaming.lookups import SKU_DAY_SLOT, near_slots_of
 
 _VALUES = [field for field in SALES.fields if field.name not in SALES.key]
 _LEDGER_SCHEMA = ", ".join(
     [
         *(f"{field.name} {field.kind.sql_type}" for field in SALES.fields),
-        "in_conflict BOOLEAN, copies BIGINT, first_received_at TIMESTAMP_NTZ",
+        "in_conflict BOOLEAN, copies BIGINT, first_received_at TIMESTAMP_NTZ, slot INT",
     ]
 )
 
+# An amount is a decimal times a power of 10^12, its scale, so that any finite double can be added and taken back.
+_AMOUNTS = {"units": "units_sold", "revenue": "revenue"}
+_TOTALS_SCHEMA = """
+    category STRING, sale_date DATE, units_scale INT, revenue_scale INT,
+    skus BIGINT, units DECIMAL(38, 13), revenue DECIMAL(38, 13)"""
+
 
 def _fold_entries(entries: DataFrame) -> DataFrame:
     """A key stays in conflict once it is, and until then its stored values are the only ones seen."""
@@ -28,10 +35,26 @@ def _fold_entries(entries: DataFrame) -> DataFrame:
             f"bool_or(in_conflict) OR {cleaning.rows_disagree(_VALUES)} AS in_conflict",
             "sum(copies) AS copies",
             "min(first_received_at) AS first_received_at",
+            SKU_DAY_SLOT,
         )
     )
 
 
+def _contributions(entries: DataFrame, sign: str) -> DataFrame:
+    """What the clean entries add to their day's totals or, with a minus sign, take from them."""
+    scales = (f"int(log10(greatest({column}, 1)) / 12) AS {name}_scale" for name, column in _AMOUNTS.items())
+    amounts = (
+        f"{sign}CAST({column} / pow(1e12, {name}_scale) AS DECIMAL(28, 13)) AS {name}"
+        for name, column in _AMOUNTS.items()
+    )
+    return entries.where("NOT in_conflict").selectExpr(*SALES.key, f"{sign}1L AS skus", *scales, *amounts)
+
+
+def _fold_totals(totals: DataFrame) -> DataFrame:
+    by_scale = totals.groupBy("category", "sale_date", *(f"{name}_scale" for name in _AMOUNTS))
+    return by_scale.agg(*exprs(*(f"sum({name}) AS {name}" for name in ("skus", *_AMOUNTS))))
+
+
 class SalesLedger(IncrementalJob):
     """One row per SKU and day: repeats are absorbed, and a differing row marks a conflict however late."""
 
@@ -39,7 +62,7 @@ class SalesLedger(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, _fold_entries)
+        self.ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, _fold_entries, order=["slot"])
 
     def _record(self, valid: DataFrame, batch_id: int | str) -> DataFrame:
         entries = valid.selectExpr("*", "false AS in_conflict", "1L AS copies", "received_at AS first_received_at")
@@ -61,30 +84,27 @@ class SalesLedger(IncrementalJob):
 class CategoryDemand(SalesLedger):
     """Daily units and revenue per category of a clean master that is fixed for the life of the folder.
 
-    The days that a batch touches are totalled afresh from the ledger. A new conflict thus withdraws its key
-    exactly, with none of the rounding residue that adding and subtracting would leave.
+    A batch looks up only its own keys in the ledger, and changes the totals by what those keys contribute now less
+    what they did before. Totals are decimals, so a new conflict withdraws its key without any rounding residue.
     """
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame):
         super().__init__(spark, folder)
         self._categories = stage(master.select("sku", "category"), "categories")
-        schema = "category STRING, sale_date DATE, skus BIGINT, units DOUBLE, revenue DOUBLE"
-        self.totals = UpsertTable(spark, f"{folder}/totals", schema, key=("category", "sale_date"))
+        self.totals = MergedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _fold_totals)
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        touched = self.ledger.read(on_dates_of(self._record(valid, batch_id), "sale_date"))
-        totals = (
-            joins.with_category(touched, self._categories)
-            .groupBy("category", "sale_date")
-            .agg(
-                *exprs(
-                    "count_if(NOT in_conflict) AS skus",
-                    "sum(IF(in_conflict, NULL, units_sold)) AS units",
-                    "sum(IF(in_conflict, NULL, revenue)) AS revenue",
-                )
-            )
-        )
-        self.totals.merge(batch_id, totals)
+        if self.totals.has(batch_id):
+            return
+        added, key = self._record(valid, batch_id), list(SALES.key)
+        known = self.ledger.read_before(batch_id, lambda rows: near_slots_of(added)(rows).join(added, key, "left_semi"))
+        # Most keys of a batch are new, and only the others need folding.
+        revised = _fold_entries(known.unionByName(added.join(known, key, "left_semi")))
+        current = revised.unionByName(added.join(known, key, "left_anti"))
+        changes = _contributions(current, "+").union(_contributions(known, "-"))
+        self.totals.merge(batch_id, _fold_totals(joins.with_category(changes, self._categories)))
 
     def result(self) -> DataFrame:
-        return self.totals.read().where("skus > 0")
+        amounts = (f"sum(double({name}) * pow(1e12, {name}_scale)) AS {name}" for name in _AMOUNTS)
+        by_day = self.totals.read().where("skus > 0").groupBy("category", "sale_date")
+        return by_day.agg(*exprs("sum(skus) AS skus", *amounts))

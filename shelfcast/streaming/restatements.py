@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.literals import exprs
+from shelfcast.functions.literals import day, exprs, is_among
 from shelfcast.functions.numbers import percent
 from shelfcast.settings import RECENT_DAYS, WEEK_DAYS
 from shelfcast.sources.merged_table import MergedTable, UpsertTable
 from shelfcast.sources.specs import SALES
-from shelfcast.sources.workspace import stage
+from shelfcast.sources.workspace import SMALL_PAGES, stage
 from shelfcast.streaming.base import IncrementalJob
+from shelfcast.streaming.lookups import SKU_SLOT, near_slots_of, on_dates_of
 
 _FIGURES = ("units_sold", "revenue", "price", "promotion")
 _RESTATED_SCHEMA = """
@@ -35,6 +36,10 @@ def _latest_version(versions: DataFrame) -> DataFrame:
     )
 
 
+def _slotted(versions: DataFrame) -> DataFrame:
+    return _latest_version(versions).selectExpr("*", SKU_SLOT)
+
+
 def _recent_days(versions: DataFrame) -> DataFrame:
     """Each SKU's last four weeks. Its last date never moves back, so an older day can never matter again."""
     newest_first = "OVER (PARTITION BY sku ORDER BY sale_date DESC ROWS UNBOUNDED PRECEDING)"
@@ -111,28 +116,35 @@ class DemandState(IncrementalJob):
 class ForecastMonitor(IncrementalJob):
     """Error and bias per origin and SKU of clean issued forecasts, which are fixed for the life of the folder.
 
-    Only the sales of forecast days are kept, and only the SKUs that a batch touches are scored again.
+    Only the sales of forecast days are kept. Both they and the forecasts are sorted by SKU slot, and a batch reads
+    and scores again only the SKUs and origins that it touches.
     """
 
     spec = SALES
 
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame):
         super().__init__(spark, folder)
-        issued = forecasts.where("forecast_date >= origin").withColumnRenamed("forecast_date", "sale_date")
-        self._forecasts = stage(issued.select("origin", *SALES.key, "planned_units"), "issued")
-        self.actuals = MergedTable(spark, f"{folder}/actuals", _RESTATED_SCHEMA, _latest_version)
+        issued = forecasts.where("forecast_date >= origin").selectExpr(
+            "origin", "sku", "forecast_date AS sale_date", "planned_units", SKU_SLOT
+        )
+        self._forecasts = stage(issued.orderBy("origin", "slot"), "issued", **SMALL_PAGES)
+        self.actuals = MergedTable(spark, f"{folder}/actuals", f"{_RESTATED_SCHEMA}, slot INT", _slotted, ["slot"])
         schema = """
             origin DATE, sku STRING, days_scored BIGINT,
             actual_units DOUBLE, forecast_units DOUBLE, absolute_error DOUBLE"""
         self.scores = UpsertTable(spark, f"{folder}/scores", schema, key=("origin", "sku"))
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        key = list(SALES.key)
-        wanted = _latest_version(_versions(valid)).join(self._forecasts, key, "left_semi")
-        touched = self.actuals.merge(batch_id, wanted).select("sku").distinct()
+        key, of_its_skus = list(SALES.key), near_slots_of(valid.selectExpr(SKU_SLOT))
+        issued = of_its_skus(self._forecasts)
+        for_its_days = on_dates_of(valid, "sale_date")(issued)
+        added = self.actuals.merge(batch_id, _slotted(_versions(valid)).join(for_its_days, key, "left_semi"))
+        touched = for_its_days.join(added, key, "left_semi").select("origin", "sku").distinct()
+        origins = [origin for (origin,) in touched.select("origin").distinct().collect()]
+        forecasts = issued.where(is_among("origin", origins)).join(touched, ["origin", "sku"], "left_semi")
         scores = (
-            self.actuals.read(lambda actuals: actuals.join(touched, "sku", "left_semi"))
-            .join(self._forecasts, key)
+            self.actuals.read(lambda rows: of_its_skus(rows).where(f"sale_date >= {day(min(origins, default=None))}"))
+            .join(forecasts, key)
             .groupBy("origin", "sku")
             .agg(
                 *exprs(

@@ -10,7 +10,8 @@ from shelfcast.operators import policy
 from shelfcast.sources.merged_table import MergedTable
 from shelfcast.sources.specs import SNAPSHOTS
 from shelfcast.sources.workspace import stage
-from shelfcast.streaming.base import IncrementalJob, on_dates_of
+from shelfcast.streaming.base import IncrementalJob
+from shelfcast.streaming.lookups import on_dates_of
 
 _READING_SCHEMA = """
     sku STRING, snapshot_date DATE, received_at TIMESTAMP_NTZ,

@@ -18,6 +18,7 @@ from shelfcast.streaming.stock import LatestStock, StockAlerts
 from tests import shop
 from tests.background import started
 from tests.comparison import assert_same_table, run_sql
+from tests.metrics import measured
 
 # The statement of each job's result, its class and its static table.
 JOBS = {
@@ -84,6 +85,38 @@ def test_a_late_conflict_is_withdrawn_even_if_its_batch_stops_between_two_tables
     assert [row.copies for row in job.ledger.read().collect()] == [2, 2]
 
 
+def test_a_withdrawn_amount_of_any_size_leaves_no_residue(spark, tmp_path):
+    job = CategoryDemand(spark, str(tmp_path), clean_rows(shop.frame(spark, MASTER.name, []), MASTER))
+    amounts = {"A": 0.1, "B": 123456789012.7, "C": 1e300}
+    job.apply(shop.frame(spark, SALES.name, [shop.sale(sku, 0, units) for sku, units in amounts.items()]), 1)
+    assert job.result().first().units == pytest.approx(1e300)
+    job.apply(shop.frame(spark, SALES.name, [shop.sale("B", 0, 1), shop.sale("C", 0, 1)]), 2)
+    assert job.result().first()[2:] == (1, 0.1, 0.5)
+
+
+@pytest.mark.parametrize("job_class", [CategoryDemand, ForecastMonitor])
+def test_a_small_late_batch_reads_only_its_own_part_of_the_store(spark, tmp_path, job_class):
+    stored = 600_000
+    days = spark.range(stored).selectExpr("'S' || (id DIV 120) AS sku", "int(id % 120) AS number")
+    history = days.selectExpr(
+        "sku", "string(date_add('2024-01-01', number)) AS sale_date", "'1' AS units_sold", "'5' AS revenue",
+        "'5' AS price", "'0' AS promotion", "TIMESTAMP_NTZ'2024-05-01' AS received_at",
+    )
+    static = days.selectExpr("sku", "'Tools' AS category").distinct() if job_class is CategoryDemand else (
+        days.selectExpr(
+            "date_add('2024-01-01', number - number % 30) AS origin", "sku",
+            "date_add('2024-01-01', number) AS forecast_date", "1D AS planned_units",
+        )
+    )
+    job = job_class(spark, str(tmp_path), static)
+    job.apply(history, "history")
+    with measured(spark) as work:
+        job.apply(shop.frame(spark, SALES.name, [shop.sale("S7", 3, 9, late_by=200)]), "late")
+    assert 0 < work.rows_read < stored / 10
+    changed = "skus = 4999" if job_class is CategoryDemand else "absolute_error = 8 AND days_scored = 30"
+    assert job.result().where(changed).count() == 1
+
+
 def test_a_repeated_backfill_adds_nothing(spark, tmp_path):
     rows = [*shop.sales("A", [1, 2, 3]), shop.sale("A", 0, 9, late_by=5), shop.sale("A", 1, -1)]
     raw = shop.frame(spark, SALES.name, rows)
@@ -102,3 +135,16 @@ def test_segments_are_folded_as_they_pile_up(spark, tmp_path, monkeypatch):
         table.merge(batch, spark.range(batch, batch + 2, numPartitions=1).selectExpr("id", f"{batch} AS batch"))
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+
+
+def test_old_batches_stay_recognised_while_folded_segments_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "SEGMENTS_PER_FOLD", 2)
+    monkeypatch.setattr(merged_table, "RETAINED_COMMITS", 1)
+    monkeypatch.delattr(merged_table.files, "last_name")
+    earlier, table = (merged_table.MergedTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+    earlier.merge(0, spark.range(1, numPartitions=1))
+    for batch in (1, 2, 3, 4, 0, 2, 4):
+        table.merge(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert table.read_before(4).count() == 4
+    assert len(list(tmp_path.glob("segment-*"))) == len(["of the earlier writer", "batches 0 to 3", "batch 4"])
