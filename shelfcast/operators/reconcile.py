@@ -5,15 +5,18 @@ The reconciliations deliberately share no formulas with the operators that produ
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import cells
-from shelfcast.functions.literals import any_of, double, exprs, string
-from shelfcast.functions.numbers import is_finite
+from shelfcast.functions.literals import any_of, double, exprs, first_match, string
+from shelfcast.functions.numbers import is_finite, round_down, round_up
+from shelfcast.operators import policy
 from shelfcast.operators.joins import stacked
 from shelfcast.operators.proxies import CONFUSION_CELLS, SHORTAGE_PROXY
-from shelfcast.settings import BOOSTED_TREES, MOVING_AVERAGE, SEASONAL_NAIVE
+from shelfcast.settings import BAND_Z, BOOSTED_TREES, MOVING_AVERAGE, SEASONAL_NAIVE, SERVICE_LEVEL_Z
 
 # Two figures agree if they differ by no more than this, absolutely or relatively.
 TOLERANCE = 1e-6
@@ -79,43 +82,86 @@ def check_sources(stored: DataFrame, current: DataFrame) -> DataFrame:
     return _verdict("sources", both, "NOT row_count <=> rows_now", "NOT row_hash_sum <=> hash_now")
 
 
+def _any_differs(expected: Mapping[str, str]) -> str:
+    return any_of(_differs(stored, value) for stored, value in expected.items())
+
+
 def check_wape(metrics: DataFrame, backtest: DataFrame) -> DataFrame:
+    """Each stored WAPE, and with it the other measures of its row."""
     columns = {BOOSTED_TREES: "model_forecast", SEASONAL_NAIVE: "baseline", MOVING_AVERAGE: "moving_average"}
-    errors = ", ".join(f"{string(method)}, actual - {column}" for method, column in columns.items())
+    errors = ", ".join(f"{string(method)}, {column} - actual" for method, column in columns.items())
+    daily = backtest.selectExpr("origin", "sku", _WEEK, "actual", f"stack({len(columns)}, {errors}) AS (model, error)")
+    weekly = daily.groupBy("model", "origin", "sku", "week").agg(*exprs("sum(actual) AS actual", "sum(error) AS error"))
+    measures = {
+        "n": "count(error)",
+        "mae": "avg(abs(error))",
+        "rmse": "sqrt(avg(pow(error, 2)))",
+        "wape_pct": "100 * try_divide(sum(abs(error)), sum(actual))",
+        "bias_pct": "100 * try_divide(sum(error), sum(actual))",
+        "mape_pct": "100 * avg(abs(error) / nullif(actual, 0))",
+    }
     expected = (
-        backtest.selectExpr("origin", "sku", _WEEK, "actual", f"stack({len(columns)}, {errors}) AS (model, error)")
-        .groupBy("model", "origin", "sku", "week")
-        .agg(*exprs("sum(actual) AS units", "sum(abs(error)) AS daily", "abs(sum(error)) AS weekly"))
-        .unpivot(["model", "units"], ["daily", "weekly"], "scale", "error")
+        stacked([daily.selectExpr("*", "'daily' AS scale"), weekly.selectExpr("*", "'weekly' AS scale")])
         .groupBy("model", "scale")
-        .agg(F.expr("100 * try_divide(sum(error), sum(units)) AS expected"))
+        .agg(*exprs(*(f"{measure} AS expected_{name}" for name, measure in measures.items())))
     )
-    return _verdict("wape", metrics.join(expected, ["model", "scale"], "full"), _differs("wape_pct", "expected"))
+    rows = metrics.join(expected, ["model", "scale"], "full").fillna(0, ["expected_n"])
+    return _verdict("wape", rows, _any_differs({name: f"expected_{name}" for name in measures}))
 
 
 def check_fold_cutoff(fit_audits: DataFrame) -> DataFrame:
-    return _verdict("fold_cutoff", fit_audits.where("fit_kind = 'fold'"), "train_max_date >= origin")
+    """The history of a fold, and the rows that its fit was really given, end before its origin and agree."""
+    return _verdict(
+        "fold_cutoff",
+        fit_audits.where("fit_kind = 'fold'"),
+        "IF(train_rows = 0, train_max_date IS NULL, train_max_date < origin) IS NOT TRUE",
+        "NOT fitted_max_date <=> IF(feature_rows = 0, NULL, train_max_date)",
+        "(fitted_rows = feature_rows) IS NOT TRUE",
+    )
+
+
+def _with_spread(rows: DataFrame, errors: DataFrame) -> DataFrame:
+    return rows.join(errors.groupBy("sku").agg(F.expr("stddev_samp(error) AS spread")), "sku", "left")
 
 
-def check_weekly_totals(forecasts: DataFrame, weekly: DataFrame, skus: DataFrame, horizon_days: int) -> DataFrame:
+def _has_wrong_band() -> str:
+    reach = f"{double(BAND_Z)} * spread"
+    lower = f"IF(spread IS NULL, NULL, greatest(forecast - {reach}, 0))"
+    return _any_differs({"lower": lower, "upper": f"forecast + {reach}"})
+
+
+def check_weekly_totals(
+    forecasts: DataFrame, weekly: DataFrame, skus: DataFrame, backtest: DataFrame, horizon_days: int
+) -> DataFrame:
+    """Each SKU's weeks total its days, have the bands of its weekly errors, and add up to its summary."""
     days = (
         forecasts.where("row_type = 'future'")
         .groupBy(*exprs("sku", _WEEK))
         .agg(*exprs("sum(forecast) AS daily_total", "count(*) AS daily_rows"))
     )
-    wrong_week = f"{_differs('forecast', 'daily_total')} OR NOT days <=> daily_rows"
+    errors = backtest.groupBy(*exprs("sku", "origin", _WEEK)).agg(F.expr("sum(actual - forecast) AS error"))
+    wrong_week = f"{_differs('forecast', 'daily_total')} OR NOT days <=> daily_rows OR {_has_wrong_band()}"
     per_sku = (
-        weekly.join(days, ["sku", "week"], "full")
+        _with_spread(weekly.join(days, ["sku", "week"], "full"), errors)
         .groupBy("sku")
-        .agg(*exprs(f"bool_or({wrong_week}) AS has_wrong_week", "sum(days) AS days"))
-        .join(skus.select("sku"), "sku", "full")
+        .agg(*exprs(f"bool_or({wrong_week}) AS has_wrong_week", "sum(days) AS days", "sum(forecast) AS total"))
+        .join(skus.select("sku", "forecast_56d_units"), "sku", "full")
     )
-    return _verdict("weekly_totals", per_sku, "has_wrong_week", f"NOT days <=> {horizon_days}")
+    wrong_total = _any_differs({"days": str(horizon_days), "forecast_56d_units": "total"})
+    return _verdict("weekly_totals", per_sku, "has_wrong_week", wrong_total)
 
 
-def check_band_order(forecasts: DataFrame) -> DataFrame:
-    banded = forecasts.where("lower IS NOT NULL OR upper IS NOT NULL")
-    return _verdict("band_order", banded, "(lower <= forecast AND forecast <= upper) IS NOT TRUE")
+def check_band_order(forecasts: DataFrame, backtest: DataFrame) -> DataFrame:
+    """Each band holds its forecast and is as wide as the SKU's errors make it. A missing one counts too."""
+    has_band = "lower IS NOT NULL OR upper IS NOT NULL"
+    errors = backtest.selectExpr("sku", "actual - forecast AS error")
+    banded = _with_spread(forecasts.where(f"{has_band} OR row_type = 'future'"), errors)
+    return _verdict(
+        "band_order",
+        banded.where(f"{has_band} OR spread IS NOT NULL"),
+        "(lower <= forecast AND forecast <= upper) IS NOT TRUE",
+        _has_wrong_band(),
+    )
 
 
 def check_decision_inputs(decisions: DataFrame, sales: DataFrame, master: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -142,7 +188,13 @@ def check_decision_inputs(decisions: DataFrame, sales: DataFrame, master: DataFr
     return _verdict("decision_inputs", rows, *(_differs(name, f"source_{name}") for name in compared))
 
 
-def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame) -> DataFrame:
+def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame, service_level: float) -> DataFrame:
+    """The chain from the stock forecast to the spend.
+
+    Each figure is worked out from stored ones that are checked before it, so no set of altered figures can agree
+    with itself, and summation noise cannot tip a rounding.
+    """
+
     def first_days(days: str) -> str:
         return f"sum(IF(datediff(forecast_date, snapshot_date) < {days}, forecast, 0))"
 
@@ -158,10 +210,22 @@ def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame) -> D
             )
         )
     )
+    short, over = "reorder_point > current_stock + on_order", "current_stock > demand_60d"
+    flags = {policy.WATCH: f"{short} AND {over}", policy.REORDER: short, policy.MARKDOWN: over}
+    urgency = f"{short} AND current_stock < lead_time_demand", short, over, "true"
     expected = {
+        "service_level": double(service_level),
         "lead_time_demand": "lead_total",
         "review_demand": "review_total",
         "demand_60d": "cover_total",
+        "safety_stock": round_up(f"{double(SERVICE_LEVEL_Z[service_level])} * demand_std * sqrt(lead_time_days)"),
+        "reorder_point": round_up("lead_time_demand + safety_stock"),
+        "inventory_position": "current_stock + on_order",
+        "stockout_gap": "greatest(reorder_point - inventory_position, 0)",
+        "excess_units": "greatest(current_stock - demand_60d, 0)",
+        "target_replenishment_qty": round_up("greatest(review_demand + safety_stock - inventory_position, 0)"),
+        "recommended_order_qty": f"IF({short} AND NOT {over}, target_replenishment_qty, 0)",
+        "clearance_review_units": f"IF({short}, 0, {round_down('excess_units')})",
         "order_value": "recommended_order_qty * unit_cost",
         "excess_inventory_value": "greatest(current_stock - demand_60d, 0) * unit_cost",
         "lead_time_revenue_exposure": "greatest(lead_time_demand - current_stock - on_order, 0) * price",
@@ -169,7 +233,13 @@ def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame) -> D
         "revenue_at_stake": "lead_time_revenue_exposure + greatest(current_stock - demand_60d, 0) * price",
     }
     rows = decisions.join(windows, ["sku", "snapshot_date"], "left")
-    return _verdict("decision_values", rows, *(_differs(name, value) for name, value in expected.items()))
+    return _verdict(
+        "decision_values",
+        rows,
+        _any_differs(expected),
+        f"NOT flag <=> {first_match(flags, policy.HEALTHY)}",
+        f"NOT priority <=> {first_match(dict(zip(policy.PRIORITIES, urgency)))}",
+    )
 
 
 def check_proxy_outcomes(outcomes: DataFrame, sales: DataFrame) -> DataFrame:
@@ -191,4 +261,9 @@ def check_proxy_counts(metrics: DataFrame, outcomes: DataFrame) -> DataFrame:
         *exprs(*(f"count_if({condition}) AS counted_{name}" for name, condition in conditions.items()))
     )
     rows = metrics.join(counted, "proxy", "full")
-    return _verdict("proxy_counts", rows, *(f"NOT {name} <=> counted_{name}" for name in conditions))
+    ratios = {
+        f"proxy_{name}": f"true_positive / nullif(true_positive + {mistakes}, 0)"
+        for name, mistakes in (("precision", "false_positive"), ("recall", "false_negative"))
+    }
+    wrong_counts = (f"NOT {name} <=> counted_{name}" for name in conditions)
+    return _verdict("proxy_counts", rows, *wrong_counts, _any_differs(ratios))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import cli
 from shelfcast.errors import DataRuleError, SavedRunError
+from shelfcast.operators import reconcile
 from shelfcast.plans.planning import run_planning
 from shelfcast.plans.serving import ServedPlan
 from shelfcast.plans.verification import reconcile_run, require_reconciled
@@ -109,6 +110,46 @@ def test_every_check_notices_an_altered_figure(spark, run, folder, tmp_path):
         require_reconciled(checks)
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"flag": "'Healthy'"},
+        {"priority": "'Low'"},
+        {"safety_stock": "9999D"},
+        {"reorder_point": "0D"},
+        {"clearance_review_units": "777D"},
+        {"recommended_order_qty": "recommended_order_qty + 1", "order_value": "order_value + unit_cost"},
+        {"service_level": "0.99D"},
+    ],
+    ids=" ".join,
+)
+def test_no_figure_of_a_decision_can_be_altered(run, changes):
+    decision = run.table("recommendations").where("sku = 'S0'")
+    altered = decision.withColumns({name: F.expr(value) for name, value in changes.items()})
+    assert reconcile.check_decision_values(altered, run.table("inventory_forecasts"), 0.95).first().mismatches == 1
+
+
+def test_ratios_bands_and_fit_records_cannot_be_altered(spark, run, folder, tmp_path):
+    def setting(column, value, where="true"):
+        return lambda table: table.withColumn(column, F.expr(f"IF({where}, {value}, {column})"))
+
+    first, second, third, final = run.manifest["fit_audits"]
+    audits = [first | {"train_max_date": None}, second | {"fitted_max_date": second["origin"]}]
+    copy = republished(
+        run,
+        tmp_path,
+        manifest={"fit_audits": [*audits, third | {"fitted_rows": final["fitted_rows"]}]},
+        model_metrics=setting("bias_pct", "0", "scale = 'daily'"),
+        weekly_forecasts=setting("lower", "1e9"),
+        forecasts=setting("upper", "upper + 1", "sku = 'S0'"),
+        risk_proxy_metrics=setting("proxy_precision", "0"),
+    )
+    checks = reconcile_run(spark, copy.root, f"{folder}/in").where("mismatches > 0")
+    assert dict(checks.select("check_name", "mismatches").collect()) == {
+        "fold_cutoff": 3, "wape": 3, "weekly_totals": 5, "band_order": 56, "proxy_counts": 2,
+    }
+
+
 @pytest.mark.parametrize(
     ("name", "damage", "message"),
     [
