@@ -22,6 +22,7 @@ from shelfcast.session import build_session
 from shelfcast.sources import specs
 from shelfcast.sources.extracts import read_deliveries, read_table
 from shelfcast.sources.runs import SavedRun, export_csv, open_run, publish
+from shelfcast.sources.workspace import working_tables
 from shelfcast.streaming import ledger, restatements, stock
 from shelfcast.streaming.base import Pace
 
@@ -200,7 +201,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
 def execute(spark: SparkSession, args: Arguments) -> int:
     """Run one parsed command in a session and return its exit code."""
     try:
-        run = args.handler(spark, args)
+        with working_tables(spark):
+            run = args.handler(spark, args)
     except ValueError as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1 if isinstance(error, SavedRunError) else 2

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.literals import exprs, identifier, string
 from shelfcast.operators.cleaning import KEY_CONFLICT, is_valid, normalized, parse_cells
 from shelfcast.operators.joins import side_by_side
+from shelfcast.operators.quarantine import set_aside_rows
 from shelfcast.sources.specs import TableSpec
 
 
-def _changed_cells(raw: DataFrame, spec: TableSpec) -> str:
+def changed_cells(raw: DataFrame, spec: TableSpec) -> str:
     """How many of a raw row's label and date cells normalising changes. Empty text becoming null is no change."""
     types = dict(raw.dtypes)
     texts = [field for field in spec.fields_for(types) if types.get(field.name) == "string"]
@@ -25,7 +26,7 @@ def _changed_cells(raw: DataFrame, spec: TableSpec) -> str:
 def _tally_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key and validity: distinct versions, raw rows and the cells that normalising changed."""
     versions = (
-        parse_cells(raw, spec, _changed=_changed_cells(raw, spec))
+        parse_cells(raw, spec, _changed=changed_cells(raw, spec))
         .groupBy(*(identifier(field.name) for field in spec.fields_for(raw.columns)))
         .agg(*exprs("count(*) AS _copies", "sum(_changed) AS _changed"))
     )
@@ -66,13 +67,17 @@ def cleaning_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def audit_after_cleaning(raw: DataFrame, spec: TableSpec, clean: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """``cleaning_audit`` for a job that already has the clean and the set-aside rows: it parses nothing again."""
+def audit_after_cleaning(raw: DataFrame, spec: TableSpec, clean: DataFrame, screened: DataFrame) -> DataFrame:
+    """``cleaning_audit`` from the clean rows and a screening that summed ``_changed``, without reading ``raw``."""
     version = ", ".join(identifier(field.name) for field in spec.fields_for(raw.columns))
-    conflicting = set_aside.where(f"_reason = {string(KEY_CONFLICT)}")
+    conflicting = set_aside_rows(screened).where(f"_reason = {string(KEY_CONFLICT)}")
+    counts = {
+        "input_rows": "rows",
+        "changed": "_changed",
+        "rejected_rows": f"IF(refused._reason != {string(KEY_CONFLICT)}, rows, 0)",
+    }
     return side_by_side(
-        raw.selectExpr("count(*) AS input_rows", f"coalesce(sum({_changed_cells(raw, spec)}), 0) AS changed"),
-        set_aside.selectExpr(f"count_if(_reason != {string(KEY_CONFLICT)}) AS rejected_rows"),
+        screened.selectExpr(*(f"coalesce(sum({count}), 0) AS {name}" for name, count in counts.items())),
         conflicting.selectExpr(f"count(DISTINCT struct({version})) AS conflicting_rows"),
         clean.selectExpr("count(*) AS output_rows"),
     ).selectExpr(

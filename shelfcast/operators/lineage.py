@@ -18,17 +18,27 @@ def file_fingerprints(files: DataFrame) -> DataFrame:
     )
 
 
+def row_hash(table: DataFrame) -> str:
+    """A hash of all cells of a row, as a number that can be summed over any table without overflow."""
+    hashable = (f"string({identifier(n)})" if "map<" in kind else identifier(n) for n, kind in sorted(table.dtypes))
+    # The hash skips nulls, so without the markers a value could move to a neighbouring column unnoticed.
+    cells = ", ".join(f"{cell} IS NULL, {cell}" for cell in hashable)
+    return f"CAST(xxhash64({cells}) AS DECIMAL(28, 0))"
+
+
+def summed_fingerprint(parts: DataFrame, name: str, rows: str, hashes: str) -> DataFrame:
+    """A table's fingerprint from the row counts and the summed ``row_hash`` of any parts of it."""
+    return parts.selectExpr(
+        f"{string(name)} AS source_table",
+        f"coalesce(sum({rows}), 0) AS row_count",
+        f"string(coalesce(sum({hashes}), 0)) AS row_hash_sum",
+    )
+
+
 def table_fingerprint(table: DataFrame, name: str) -> DataFrame:
     """The row count and the exact sum of the row hashes of a table of any size.
 
     Unlike a file digest it is computed in parallel and ignores row order and file layout. It detects
     accidental change and is no defence against forgery.
     """
-    hashable = (f"string({identifier(n)})" if "map<" in kind else identifier(n) for n, kind in sorted(table.dtypes))
-    # The hash skips nulls, so without the markers a value could move to a neighbouring column unnoticed.
-    cells = ", ".join(f"{cell} IS NULL, {cell}" for cell in hashable)
-    return table.selectExpr(
-        f"{string(name)} AS source_table",
-        "count(*) AS row_count",
-        f"string(coalesce(sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0))), 0)) AS row_hash_sum",
-    )
+    return summed_fingerprint(table, name, "1", row_hash(table))

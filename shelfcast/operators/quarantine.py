@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.errors import DataRuleError
 from shelfcast.functions import cells
-from shelfcast.functions.literals import any_of, identifier, string
+from shelfcast.functions.literals import any_of, exprs, identifier, string
 from shelfcast.operators.cleaning import (
     KEY_CONFLICT,
     ROW_RULES,
@@ -19,23 +19,30 @@ from shelfcast.sources.specs import Kind, TableSpec
 
 QUARANTINE_SCHEMA = "source_table STRING, sku STRING, date_text STRING, reason STRING, cells MAP<STRING, STRING>"
 
+_COPIES_AT_ONCE = 10_000
+
 
 def _raw_text(name: str) -> str:
     return cells.label(f"string(_raw_{name})")
 
 
-def with_raw_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw row parsed, with its cells as they came in columns named ``_raw_*``."""
-    return parse_cells(raw, spec, **{f"_raw_{name}": identifier(name) for name in raw.columns})
+def with_raw_cells(raw: DataFrame, spec: TableSpec, **carried: str) -> DataFrame:
+    """Every raw row parsed, with the text of its cells as they came in columns named ``_raw_*``."""
+    return parse_cells(raw, spec, **{f"_raw_{name}": f"string({identifier(name)})" for name in raw.columns}, **carried)
 
 
-def refused_rows(parsed: DataFrame, spec: TableSpec, key_reason: str = "string(NULL)") -> DataFrame:
-    """The rows of ``with_raw_cells`` that are invalid or have a ``key_reason``, with the ``_reason`` why."""
+def _refusal(parsed: DataFrame, spec: TableSpec, key_reason: str) -> tuple[str, str]:
+    """Whether a row of ``with_raw_cells`` is refused, and if so why."""
     fields = checked_fields([name.removeprefix("_raw_") for name in parsed.columns if name.startswith("_raw_")], spec)
     has_blank = any_of(f"{_raw_text(field.name)} IS NULL" for field in spec.required)
-    return parsed.where(f"{key_reason} IS NOT NULL OR {breaks_a_rule(fields)}").selectExpr(
-        "*", f"coalesce({rejection_reason(fields, has_blank)}, {key_reason}) AS _reason"
-    )
+    reason = f"coalesce({rejection_reason(fields, has_blank)}, {key_reason}) AS _reason"
+    return f"{key_reason} IS NOT NULL OR {breaks_a_rule(fields)}", reason
+
+
+def refused_rows(parsed: DataFrame, spec: TableSpec, key_reason: str = "string(NULL)") -> DataFrame:
+    """The rows of ``with_raw_cells`` that are invalid or have a ``key_reason``, with the ``_reason`` why."""
+    is_refused, reason = _refusal(parsed, spec, key_reason)
+    return parsed.where(is_refused).selectExpr("*", reason)
 
 
 def quarantine_layout(refused: DataFrame, spec: TableSpec) -> DataFrame:
@@ -60,10 +67,32 @@ def invalid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return quarantine_layout(refused_rows(with_raw_cells(raw, spec), spec), spec)
 
 
-def set_aside_rows(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
-    """The ``refused_rows`` of an extract: all that are not clean, nor copies of a clean row."""
+def screen_rows(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame, **summed: str) -> DataFrame:
+    """Find the rows to set aside and, in the same pass, total some expressions over the raw cells of all rows.
+
+    Each result row stands for a number of raw ``rows``: copies of one ``refused`` row or, where that is null, all
+    the rows of one task that are clean or copies of a clean row.
+    """
     conflicts = conflicting_keys.selectExpr(*spec.key, f"{string(KEY_CONFLICT)} AS _conflict")
-    return refused_rows(with_raw_cells(raw, spec).join(conflicts, list(spec.key), "left"), spec, "_conflict")
+    parsed = with_raw_cells(raw, spec, **summed)
+    is_refused, reason = _refusal(parsed, spec, "_conflict")
+    row = ", ".join(identifier(name) for name in parsed.columns if name not in summed)
+    refused = f"IF({is_refused}, struct({row}, {reason}), NULL) AS refused"
+    return (
+        parsed.join(conflicts, list(spec.key), "left")
+        .selectExpr(refused, "spark_partition_id() AS task", *summed)
+        .groupBy("refused", "task")
+        .agg(*exprs("count(*) AS rows", *(f"sum({name}) AS {name}" for name in summed)))
+    )
+
+
+def set_aside_rows(screened: DataFrame) -> DataFrame:
+    """The ``refused_rows`` that ``screen_rows`` found, each as often as it occurs."""
+    some_copies = screened.where("refused IS NOT NULL").selectExpr(
+        "refused", f"explode(sequence(rows, 1, -{_COPIES_AT_ONCE})) AS rows"
+    )
+    copies = some_copies.selectExpr("refused", f"explode(sequence(1, least(rows, {_COPIES_AT_ONCE})))")
+    return copies.select("refused.*")
 
 
 def refuse_quarantined(quarantine: DataFrame, spec: TableSpec) -> None:

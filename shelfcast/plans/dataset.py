@@ -46,10 +46,14 @@ class Dataset:
         allow_partial: bool = False,
         sales_use: SalesUse = SalesUse.WHOLE_ROWS,
     ) -> Dataset:
-        """Read the wanted extracts from a folder and clean them side by side."""
-        data = cls(load_extracts(spark, folder, wanted, allow_partial), sales_use)
-        together(spark, lambda: data.end, *(data._resolved[spec] for spec in wanted if spec is not SALES))
-        return data
+        """Read the wanted extracts from a folder and clean them."""
+        return cls(load_extracts(spark, folder, wanted, allow_partial), sales_use).cleaned()
+
+    def cleaned(self) -> Dataset:
+        """Clean all extracts now, side by side."""
+        others = (self._resolved[spec] for spec in self.extracts.present if spec is not SALES)
+        together(self.spark, lambda: self.end, *others)
+        return self
 
     def _resolve(self, spec: TableSpec) -> DataFrame:
         resolved = cleaning.resolve_keys(self.extracts.raw(spec), spec)

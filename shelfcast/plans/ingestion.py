@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from shelfcast.concurrency import in_parallel, shared_property, together
 from shelfcast.errors import DataRuleError
 from shelfcast.operators import cleaning, deliveries, joins, lineage, quality, series
-from shelfcast.operators.audit import audit_after_cleaning
-from shelfcast.operators.quarantine import quarantine_layout, refuse_quarantined, set_aside_rows
+from shelfcast.operators.audit import audit_after_cleaning, changed_cells
+from shelfcast.operators.quarantine import quarantine_layout, refuse_quarantined, screen_rows, set_aside_rows
 from shelfcast.plans.dataset import Dataset
 from shelfcast.sources.extracts import Extracts, aliases_used
 from shelfcast.sources.runs import Outputs, SavedRun, publish, records
@@ -19,20 +19,20 @@ from shelfcast.sources.specs import CALENDAR, MASTER, SNAPSHOTS, TableSpec
 from shelfcast.sources.workspace import stage
 
 
-def _unclean_rows(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame) -> DataFrame:
-    """The raw rows that are not clean.
+def _screened(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame, **summed: str) -> DataFrame:
+    """The second and last pass over a raw table; see ``screen_rows``.
 
     The keys are staged so that Spark knows their size. When they are few it broadcasts them, and the raw table
     is not shuffled; otherwise it shuffles both sides and splits any skewed partition.
     """
-    return set_aside_rows(raw, spec, stage(conflicting_keys, "conflicts"))
+    return screen_rows(raw, spec, stage(conflicting_keys, "conflicts"), **summed)
 
 
 def clean_and_quarantine(raw: DataFrame, spec: TableSpec, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split any one table into its clean rows and its quarantine. Strict mode allows no quarantine."""
     resolved = stage(cleaning.resolve_keys(raw, spec), spec.name)
-    set_aside = _unclean_rows(raw, spec, resolved.where("in_conflict").select(*spec.key))
-    quarantine = quarantine_layout(set_aside, spec)
+    screened = _screened(raw, spec, resolved.where("in_conflict").select(*spec.key))
+    quarantine = quarantine_layout(set_aside_rows(screened), spec)
     if strict:
         refuse_quarantined(quarantine, spec)
     return cleaning.without_conflicts(resolved, spec), quarantine
@@ -65,22 +65,34 @@ def quality_report(data: Dataset) -> DataFrame:
 
 
 class Ingestion:
-    """Everything that is published about the input of a job."""
+    """Everything that is published about the input of a job.
 
-    def __init__(self, data: Dataset):
+    A job that is ``audited`` screens the raw tables anyway, and takes their fingerprints from that pass.
+    """
+
+    def __init__(self, data: Dataset, audited: bool = True):
         self.data = data
+        self._audited = audited
 
-    def _stage_set_aside(self, spec: TableSpec) -> DataFrame:
-        return stage(_unclean_rows(self.data.extracts.raw(spec), spec, self.data.conflicting_keys(spec)), "set-aside")
+    def _screen(self, spec: TableSpec) -> DataFrame:
+        raw = self.data.extracts.raw(spec)
+        summed = {"_changed": changed_cells(raw, spec), "_hash": lineage.row_hash(raw)}
+        return stage(_screened(raw, spec, self.data.conflicting_keys(spec), **summed), "screened")
 
     @shared_property
-    def _set_aside(self) -> dict[TableSpec, DataFrame]:
-        present = self.data.extracts.present
-        return in_parallel(self.data.spark, {spec: partial(self._stage_set_aside, spec) for spec in present})
+    def _screenings(self) -> dict[TableSpec, DataFrame]:
+        return in_parallel(self.data.spark, {spec: partial(self._screen, spec) for spec in self.data.extracts.present})
 
     @property
     def quarantines(self) -> dict[TableSpec, DataFrame]:
-        return {spec: quarantine_layout(rows, spec) for spec, rows in self._set_aside.items()}
+        return {spec: quarantine_layout(set_aside_rows(rows), spec) for spec, rows in self._screenings.items()}
+
+    def _fingerprints(self) -> DataFrame:
+        if not self._audited:
+            return source_fingerprints(self.data.extracts)
+        return joins.stacked(
+            lineage.summed_fingerprint(parts, spec.name, "rows", "_hash") for spec, parts in self._screenings.items()
+        )
 
     @property
     def orphan_keys(self) -> DataFrame:
@@ -104,8 +116,8 @@ class Ingestion:
     def audit(self) -> dict[str, Any]:
         data, extracts = self.data, self.data.extracts
         accounts = joins.stacked(
-            audit_after_cleaning(extracts.raw(spec), spec, data.clean(spec), set_aside)
-            for spec, set_aside in self._set_aside.items()
+            audit_after_cleaning(extracts.raw(spec), spec, data.clean(spec), screened)
+            for spec, screened in self._screenings.items()
         )
         findings = joins.side_by_side(quality_report(data), data.series.selectExpr("count(*) AS observed_skus"))
         [audit], tables = together(data.spark, partial(records, findings), partial(records, accounts))
@@ -132,7 +144,7 @@ class Ingestion:
         return {
             "as_of": self.data.end,
             "missing_extracts": self.data.extracts.missing_files,
-            "source_fingerprints": records(source_fingerprints(self.data.extracts)),
+            "source_fingerprints": records(self._fingerprints()),
         }
 
 

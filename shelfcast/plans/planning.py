@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 from functools import partial
 from typing import Any
@@ -19,17 +20,19 @@ from shelfcast.plans.outlook import Outlook
 from shelfcast.plans.reports import SalesReports, publish_reports
 from shelfcast.plans.review import ProxyValidation, StockReview
 from shelfcast.settings import NO_CATEGORY, SEASONAL_NAIVE, RunOptions
+from shelfcast.sources.extracts import load_extracts
 from shelfcast.sources.runs import Outputs, SavedRun, publish, records
-from shelfcast.sources.specs import MASTER
+from shelfcast.sources.specs import MASTER, TableSpec
+from shelfcast.sources.workspace import working_tables
 
 
 class Plan:
     """The tables and manifest that every planning run has, whichever forecaster is behind it."""
 
-    def __init__(self, forecaster: Forecaster, fixed_method: str | None = None, **scenarios: str):
+    def __init__(self, forecaster: Forecaster, ingestion: Ingestion, fixed_method: str | None = None, **scenarios: str):
         self.forecaster = forecaster
         self.data = forecaster.data
-        self.ingestion = Ingestion(self.data)
+        self.ingestion = ingestion
         self.backtest = Backtest(forecaster, fixed_method)
         self.review = StockReview(forecaster)
         self._scenarios = scenarios
@@ -106,7 +109,7 @@ class Plan:
 
 def run_baseline_planning(data: Dataset, output_dir: str, options: RunOptions = RunOptions()) -> SavedRun:
     """Publish a quick run on the seasonal-naive forecast. Lookups and dashboards serve it like any other."""
-    plan = Plan(NaiveForecaster(data, options), fixed_method=SEASONAL_NAIVE)
+    plan = Plan(NaiveForecaster(data, options), Ingestion(data, audited=options.strict), fixed_method=SEASONAL_NAIVE)
     if options.strict:
         plan.enforce_rules()
     return publish(data.spark, output_dir, plan.outputs(), plan.manifest)
@@ -115,7 +118,7 @@ def run_baseline_planning(data: Dataset, output_dir: str, options: RunOptions =
 def run_model_planning(data: Dataset, output_dir: str, options: RunOptions = RunOptions()) -> SavedRun:
     """Publish the full run: ingestion, the model with its diagnostics, stock decisions and report tables."""
     forecaster = ModelForecaster(data, options)
-    plan = Plan(forecaster, promoted_path=forecasting.EVERY_DAY_PROMOTED)
+    plan = Plan(forecaster, Ingestion(data), promoted_path=forecasting.EVERY_DAY_PROMOTED)
     if options.strict:
         plan.enforce_rules()
     validation = ProxyValidation(forecaster)
@@ -143,12 +146,16 @@ def run_planning(
     report_dir: str | None = None,
     allow_partial: bool = False,
     options: RunOptions = RunOptions(),
+    ignored: Collection[TableSpec] = (),
 ) -> SavedRun:
     """Plan from a folder of extracts and, given a ``report_dir``, export the run's reports as CSV.
 
     With ``allow_partial`` only sales are required. Stock tables then keep their columns but have no rows.
+    ``ignored`` extracts count as absent even if the folder has them. No working table outlasts the job.
     """
-    run = run_model_planning(Dataset.load(spark, source_dir, allow_partial=allow_partial), output_dir, options)
+    with working_tables(spark):
+        extracts = load_extracts(spark, source_dir, allow_partial=allow_partial, ignored=ignored)
+        run = run_model_planning(Dataset(extracts).cleaned(), output_dir, options)
     if report_dir:
         publish_reports(run, report_dir)
     return run

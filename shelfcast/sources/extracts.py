@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -153,10 +153,14 @@ class Extracts:
 
 
 def load_extracts(
-    spark: SparkSession, folder: str, wanted: Sequence[TableSpec] = EXTRACTS, allow_partial: bool = False
+    spark: SparkSession,
+    folder: str,
+    wanted: Sequence[TableSpec] = EXTRACTS,
+    allow_partial: bool = False,
+    ignored: Collection[TableSpec] = (),
 ) -> Extracts:
     """Read the wanted extracts. Partial mode excuses absent files other than sales, never malformed ones."""
-    paths = {spec: locate_table(spark, folder, spec) for spec in wanted}
+    paths = {spec: None if spec in ignored else locate_table(spark, folder, spec) for spec in wanted}
     absent = [spec for spec, path in paths.items() if path is None]
     if SALES in absent or (absent and not allow_partial):
         raise DataRuleError("missing_extract", f"{folder} lacks {', '.join(s.file_name for s in absent)}")

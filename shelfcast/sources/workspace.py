@@ -9,12 +9,15 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_JOB_FOLDER_PROPERTY = "shelfcast.job.folder"
 
 # Writer options for a sorted table in which single keys are looked up, since a lookup reads whole pages.
 SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
@@ -33,21 +36,39 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own working folder, which lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _folders_lock:
         if key not in _folders:
             _folders[key] = files.OwnFolder(spark, parent, "shelfcast")
             _folders[key].remove_on_exit()
-        return f"{_folders[key].path}/{files.unique_name(label)}"
+        return _folders[key].path
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the end of the enclosing ``working_tables``, or else of the application."""
+    folder = spark.sparkContext.getLocalProperty(_JOB_FOLDER_PROPERTY) or _application_folder(spark)
+    return f"{folder}/{files.unique_name(label)}"
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end all that this thread, and the threads that it starts, stage within the block."""
+    context, folder = spark.sparkContext, files.OwnFolder(spark, _application_folder(spark), "job")
+    enclosing = context.getLocalProperty(_JOB_FOLDER_PROPERTY)
+    context.setLocalProperty(_JOB_FOLDER_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_JOB_FOLDER_PROPERTY, enclosing)
+        folder.remove()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Spark ML cuts the lineage of a long ensemble only if the context has a folder for checkpoints."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
 
 
 def stage(frame: DataFrame, label: str, **writer_options: str) -> DataFrame:

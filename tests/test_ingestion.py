@@ -8,7 +8,7 @@ from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.ingestion import Ingestion, run_cleaning, run_ingestion
 from shelfcast.queries.ingestion import extract_fingerprints
 from shelfcast.queries.statements import statement
-from shelfcast.sources.extracts import column_names, load_extracts, read_table
+from shelfcast.sources.extracts import Extracts, column_names, load_extracts, read_table
 from shelfcast.sources.runs import open_run
 from shelfcast.sources.specs import CALENDAR, MASTER, SALES, SNAPSHOTS
 from tests import shop
@@ -200,6 +200,21 @@ def test_the_ingestion_job_publishes_the_same_findings_as_the_queries(spark, odd
     assert_same_table(invalid, run_sql(odd_shop_dir, statement("invalid_rows")))
 
 
+def test_an_audited_job_reads_the_raw_sales_twice(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = shop.frame(spark, SALES.name, [*shop.sales("A", [1, 2, 3]), shop.sale("A", 0, 9), shop.sale(None, 0, 1)] * 2)
+    run = run_ingestion(Dataset(Extracts({SALES: raw.mapInArrow(counted, raw.schema)})), str(tmp_path))
+    assert rows_read.value == 2 * 10
+    assert run.table("quarantine").count() == 6
+    assert run.manifest["source_fingerprints"] == [lineage.table_fingerprint(raw, SALES.name).first().asDict()]
+
+
 def test_window_join_finds_every_day_across_block_edges(spark):
     sales = shop.dataset(spark, sales_daily=shop.sales("A", range(300)) + shop.sales("B", [1] * 300)).sales
     spans = [(first, first + length) for first in range(0, 140, 3) for length in (0, 63, 64, 150)]

@@ -31,11 +31,15 @@ def data(spread_spark, odd_shop_dir):
 
 
 def test_copies_are_folded_before_the_only_shuffle_of_cleaning(data, plan):
-    text = plan(cleaning.clean_rows(data.extracts.raw(SALES), SALES).drop("currency"))
-    assert re.findall(r"Exchange|\w+Aggregate", text) == ["HashAggregate", "Exchange", "HashAggregate"]
+    text = plan(cleaning.clean_rows(data.extracts.raw(SALES), SALES))
+    assert re.findall("Exchange|Aggregate", text) == ["Aggregate", "Exchange", "Aggregate"]
     assert "received_at" not in text
 
 
+def test_cleaning_sorts_nothing_for_jobs_that_need_only_the_figures(data, plan):
+    assert "Sort" not in plan(cleaning.clean_rows(data.extracts.raw(SALES), SALES).drop("currency"))
+
+
 @pytest.mark.parametrize("spec", EXTRACTS, ids=lambda spec: spec.name)
 def test_parsing_stays_small_enough_to_be_compiled(spark, odd_shop_dir, plan, spec):
     session = spark.newSession()

@@ -78,6 +78,17 @@ def test_discarding_scratch_spares_everything_else_in_the_shared_folder(spark, t
     assert [path.name for path in tmp_path.iterdir()] == ["other-job"]
 
 
+def test_a_job_frees_the_working_tables_of_all_its_threads_and_no_others(spark):
+    def staged_file():
+        return workspace.stage(spark.range(1), "test").inputFiles()[0]
+
+    before = staged_file()
+    with workspace.working_tables(spark):
+        inside = together(spark, staged_file, staged_file)
+        assert all(files.exists(spark, path) for path in inside)
+    assert [files.exists(spark, path) for path in (before, *inside, staged_file())] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
