@@ -131,13 +131,17 @@ def with_bands(forecasts: DataFrame, profile: DataFrame, spread: str) -> DataFra
 
 
 def forecast_timeline(backtest: DataFrame, future: DataFrame, profile: DataFrame) -> DataFrame:
-    """Each SKU's backtest days, which have no band, followed by its banded future days."""
-    return stacked(
+    """Each SKU's backtest days, which have no band, followed by its banded future days.
+
+    Each partition is sorted by SKU, so that once stored, a lookup skips all pages but those of its own SKUs.
+    """
+    days = stacked(
         [
             backtest.selectExpr("*", "'backtest' AS row_type"),
             with_bands(future, profile, "daily_error_std").selectExpr("*", "'future' AS row_type"),
         ]
-    ).selectExpr(
+    )
+    return days.sortWithinPartitions("row_type", "sku").selectExpr(
         "sku", "forecast_date", "row_type", "origin", "actual", "baseline", "moving_average",
         "low_confidence", "model_forecast", "forecast", "lower", "upper",
     )

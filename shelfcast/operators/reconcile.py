@@ -24,24 +24,27 @@ TOLERANCE = 1e-6
 _WEEK = "int(datediff(forecast_date, origin) DIV 7) + 1 AS week"
 
 
-def stored_table_checks(forecasts: DataFrame, skus: DataFrame) -> DataFrame:
-    """Count every kind of defect that forbids serving a forecast table and its SKU table. Repeats count."""
-    sku = f"{cells.code('sku')} AS sku"
+def table_defects(forecasts: DataFrame, skus: DataFrame) -> dict[str, int]:
+    """Count every kind of defect that forbids serving a forecast table and its SKU table. Repeats count.
+
+    The days of a SKU's forecast are folded into a bit mask before the shuffle. Only if a mask has fewer bits than
+    rows are the days themselves grouped, to count the repeated ones.
+    """
+    sku, step = f"{cells.code('sku')} AS sku", "datediff(forecast_date, origin)"
     complete = "origin IS NOT NULL AND sku IS NOT NULL AND forecast_date IS NOT NULL"
     unusable = f"forecast IS NULL OR forecast < 0 OR NOT {is_finite('forecast')}"
-    per_key = (
-        forecasts.selectExpr("origin", sku, "forecast_date", "forecast")
-        .groupBy("origin", "sku", "forecast_date")
-        .agg(*exprs("count(*) AS forecast_rows", f"count_if({unusable}) AS invalid"))
-        .selectExpr(
-            "*",
-            f"IF({complete}, 0, forecast_rows) AS keyless",
-            f"int({complete} AND forecast_rows > 1) AS repeated",
+    days = forecasts.selectExpr("origin", sku, "forecast_date", "forecast")
+    per_path = days.groupBy(*exprs("origin", "sku", f"shiftright({step}, 6) AS stretch")).agg(
+        *exprs(
+            "count(*) AS forecast_rows",
+            f"count_if({unusable}) AS invalid",
+            f"count_if(NOT ({complete})) AS keyless",
+            f"count_if({complete}) - bit_count(bit_or(IF({complete}, shiftleft(1L, {step} & 63), 0))) AS surplus",
         )
     )
-    totals = exprs(*(f"sum({n}) AS {n}" for n in ("forecast_rows", "invalid", "keyless", "repeated", "sku_rows")))
+    totals = exprs(*(f"sum({n}) AS {n}" for n in ("forecast_rows", "invalid", "keyless", "surplus", "sku_rows")))
     per_sku = (
-        stacked([per_key, skus.selectExpr(sku, "1 AS sku_rows")])
+        stacked([per_path, skus.selectExpr(sku, "1 AS sku_rows")])
         .groupBy("sku")
         .agg(*totals, F.expr("max(origin) AS last_origin"))
     )
@@ -51,15 +54,25 @@ def stored_table_checks(forecasts: DataFrame, skus: DataFrame) -> DataFrame:
     violations = {
         "empty_table": "int(sum(forecast_rows) IS NULL) + int(sum(sku_rows) IS NULL)",
         "missing_forecast_key": "sum(keyless)",
-        "duplicate_forecast_key": "sum(repeated)",
+        "duplicate_forecast_key": "sum(surplus)",
         "invalid_forecast": "sum(invalid)",
         "duplicate_sku": "sum(twice)",
         "sku_without_forecast": "sum(listed) - coalesce(max_by(listed, last_origin), 0)",
     }
-    checks = ", ".join(f"{string(name)}, bigint(coalesce({count}, 0))" for name, count in violations.items())
+    counts = (f"coalesce({count}, 0) AS {name}" for name, count in violations.items())
+    defects = per_origin.selectExpr(*counts).first().asDict()
+    if defects["duplicate_forecast_key"]:
+        per_key = days.where(complete).groupBy("origin", "sku", "forecast_date").count()
+        defects["duplicate_forecast_key"] = per_key.where("count > 1").count()
+    return defects
+
+
+def stored_table_checks(forecasts: DataFrame, skus: DataFrame) -> DataFrame:
+    """``table_defects`` as a report with one row per check."""
+    checks = ", ".join(f"{string(name)}, {count}L" for name, count in table_defects(forecasts, skus).items())
     return (
-        per_origin.selectExpr(f"map({checks}) AS checks")
-        .selectExpr("explode(checks) AS (check_name, violations)")
+        forecasts.sparkSession.range(1, numPartitions=1)
+        .selectExpr(f"explode(map({checks})) AS (check_name, violations)")
         .selectExpr("*", "violations = 0 AS passed")
     )
 

@@ -8,11 +8,13 @@ from shelfcast.functions import cells
 from shelfcast.functions.dates import week_number
 from shelfcast.functions.literals import double, exprs, first_match, string
 from shelfcast.operators import policy
-from shelfcast.operators.joins import stacked
+from shelfcast.operators.joins import join_group_totals, stacked
+from shelfcast.operators.ranking import with_position
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL
 
 ACCEPTED = "accepted"
 UNAVAILABLE = "Unavailable"
+ALL_CATEGORIES = "All categories"
 
 ACTION_COLUMNS = (
     "priority", "flag", "recommended_order_qty", "clearance_review_units", *policy.EXPOSURES, "action",
@@ -87,9 +89,27 @@ def sku_drilldown(skus: DataFrame, forecasts: DataFrame, weekly_forecasts: DataF
     )
 
 
+def risk_coverage(requested: DataFrame, sku_inputs: DataFrame) -> DataFrame:
+    """Per request, how many of its SKUs have a stock risk, and the others from the highest revenue down."""
+    unscored = "IF(inventory_available, NULL, struct(-hist_revenue AS place, sku))"
+    return requested.join(sku_inputs, "sku").groupBy("request_id").agg(
+        *exprs(
+            "count_if(inventory_available) AS scored_skus",
+            f"sort_array(collect_list({unscored})).sku AS unavailable_risk_skus",
+        )
+    )
+
+
 def filter_choices(sku_inputs: DataFrame) -> DataFrame:
-    """The categories that a view can filter on, with the number of products in each."""
-    return sku_inputs.where("category IS NOT NULL").groupBy("category").agg(*exprs("count(*) AS products"))
+    """The categories that a view can filter on, after choice 0 for all of them, and the SKUs that each offers."""
+    skus = sku_inputs.select("sku", "category")
+    numbers = with_position(skus.select("category").dropna().distinct(), ["category"], "category_no")
+    offers = [
+        skus.selectExpr("sku", f"{string(ALL_CATEGORIES)} AS category", "0L AS category_no"),
+        join_group_totals(skus.dropna(), numbers, ["category"]),
+    ]
+    numbered = with_position(stacked(offers), ["sku"], "sku_no", within=["category_no"])
+    return numbered.select("category_no", "category", "sku_no", "sku")
 
 
 def usable_views(views: DataFrame) -> DataFrame:

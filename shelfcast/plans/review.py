@@ -93,7 +93,7 @@ class StockReview:
     def description(self) -> dict[str, Any]:
         return {
             "inventory_as_of": self.review_date,
-            "inventory_scope": "Replay at a past snapshot, not current stock",
+            "inventory_scope": "Historical snapshot review; not current stock",
             "demand_std_basis": "Week-over-week changes in the 56 days before the snapshot",
             "inventory_blocker": self.run_blocker,
             "service_level": self.forecaster.options.service_level,

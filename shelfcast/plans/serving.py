@@ -19,7 +19,9 @@ from shelfcast.sources.workspace import stage
 _SERVED_COLUMNS = {
     "forecasts": ("origin", "sku", "forecast_date", "row_type", "actual", "forecast", "baseline", "lower", "upper"),
     "weekly_forecasts": ("origin", "sku", "week", "forecast", "lower", "upper"),
-    "sku_inputs": (*policy.POLICY_INPUTS, "category", "abc_class", "forecast_56d_units", "inventory_available"),
+    "sku_inputs": (
+        *policy.POLICY_INPUTS, "category", "abc_class", "hist_revenue", "forecast_56d_units", "inventory_available",
+    ),
     "model_metrics": ("model", "scale", "wape_pct"),
 }
 
@@ -44,8 +46,7 @@ class ServedPlan:
         if dict(self.sku_inputs.dtypes)["inventory_available"] != "boolean":
             raise SavedRunError("inventory_available is not a boolean column")
 
-        checks = reconcile.stored_table_checks(self.forecasts, self.sku_inputs).collect()
-        failed = {check["check_name"] for check in checks if not check["passed"]}
+        failed = {name for name, count in reconcile.table_defects(self.forecasts, self.sku_inputs).items() if count}
         if failed - ({"empty_table"} if allow_empty else set()):
             raise SavedRunError(f"The run in {run.root} fails {', '.join(sorted(failed))}")
 
@@ -57,13 +58,24 @@ class ServedPlan:
         text = self.run.manifest[field]
         return text and date.fromisoformat(text)
 
-    def _scores(self, requested: DataFrame, forecasts: DataFrame) -> DataFrame:
-        return serving.score_skus(requested, self.sku_inputs, forecasts).selectExpr(
-            "*", f"{day(self._date('as_of'))} AS as_of", f"{day(self._date('inventory_as_of'))} AS risk_as_of"
+    def _cutoffs(self) -> list[str]:
+        return [f"{day(self._date('as_of'))} AS as_of", f"{day(self._date('inventory_as_of'))} AS risk_as_of"]
+
+    def _disclosures(self, requested: DataFrame, sku_inputs: DataFrame) -> DataFrame:
+        currency = self.run.manifest["currency"]
+        return serving.risk_coverage(requested, sku_inputs).selectExpr(
+            "request_id",
+            f"string({string(currency) if currency else 'NULL'}) AS currency",
+            *self._cutoffs(),
+            f"{string(self.run.manifest['inventory_scope'])} AS risk_scope",
+            "* EXCEPT (request_id)",
         )
 
     def score(self, skus: Sequence[str], service_level: float = DEFAULT_SERVICE_LEVEL) -> DataFrame:
-        """Forecast and stock risk for one list of SKUs. A bad list or an unknown SKU is an error."""
+        """Forecast and stock risk for one list of SKUs, with its ``disclosures`` on every row.
+
+        A bad list or an unknown SKU is an error.
+        """
         if not isinstance(skus, (list, tuple)) or not all(isinstance(sku, str) for sku in skus):
             raise DataRuleError("bad_list", "expected a list of SKUs")
         check_service_level(service_level)
@@ -71,24 +83,37 @@ class ServedPlan:
             "id AS request_id", f"{string_array(skus)} AS skus", f"{double(service_level)} AS service_level"
         )
         requested = serving.requested_skus(request)
-        check = serving.check_requests(requested, self.sku_inputs).first()
+        # The caller's own list, normalised. As a filter it lets the scans skip nearly all of both tables.
+        codes = [row["sku"] for row in requested.collect()]
+        inputs, forecasts = (table.where(table["sku"].isin(codes)) for table in (self.sku_inputs, self.forecasts))
+        check = serving.check_requests(requested, inputs).first()
         if check["verdict"] != serving.ACCEPTED:
             raise DataRuleError(check["verdict"], f"cannot score {list(skus)}")
-        # The caller's own list, normalised. As a filter it lets the scan skip nearly all of the forecast table.
-        codes = [row["sku"] for row in requested.collect()]
-        return self._scores(requested, self.forecasts.where(self.forecasts["sku"].isin(codes))).drop("request_id")
+        scores = serving.score_skus(requested, inputs, forecasts)
+        return scores.join(self._disclosures(requested, inputs), "request_id").drop("request_id")
 
-    def score_requests(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The answers to a table of requests, and the refused requests with their reasons."""
+    def _accepted_and_refused(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         requested = serving.requested_skus(requests)
         verdicts = stage(serving.check_requests(requested, self.sku_inputs), "verdicts")
         refused = verdicts.where(f"verdict != {string(serving.ACCEPTED)}")
-        return self._scores(requested.join(refused, "request_id", "left_anti"), self.forecasts), refused
+        return requested.join(refused, "request_id", "left_anti"), refused
+
+    def score_requests(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The answers to a table of requests, and the refused requests with their reasons."""
+        accepted, refused = self._accepted_and_refused(requests)
+        return serving.score_skus(accepted, self.sku_inputs, self.forecasts).selectExpr("*", *self._cutoffs()), refused
+
+    def disclosures(self, requests: DataFrame) -> DataFrame:
+        """What each accepted request's answer rests on: currency, cutoffs, risk scope and the SKUs without a risk."""
+        return self._disclosures(self._accepted_and_refused(requests)[0], self.sku_inputs)
 
     def drilldown(self, requests: DataFrame) -> DataFrame:
         """The timeline of every known SKU that any request names, accepted or not."""
         return serving.sku_drilldown(serving.requested_skus(requests), self.forecasts, self.weekly_forecasts)
 
+    def filter_choices(self) -> DataFrame:
+        return serving.filter_choices(self.sku_inputs)
+
     def _decisions(self, views: DataFrame) -> DataFrame:
         return serving.view_decisions(serving.usable_views(views), self.sku_inputs)
 
@@ -113,7 +138,7 @@ class ServedPlan:
     def dashboard(self, views: DataFrame) -> Outputs:
         """Everything that a dashboard shows for the views, ready to publish."""
         outputs = {
-            "filter_choices": serving.filter_choices(self.sku_inputs),
+            "filter_choices": self.filter_choices,
             "planning_view": lambda: self.planning_view(views),
             "planning_kpis": lambda: self.planning_kpis(views),
             "stock_positions": lambda: self.stock_positions(views),

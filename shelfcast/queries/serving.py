@@ -12,12 +12,16 @@ from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.planning import run_baseline_planning
 from shelfcast.plans.serving import ServedPlan, action_list_export
 from shelfcast.queries.inputs import dataset, output_dir, series_dataset, stored_table
+from shelfcast.settings import RunOptions
 from shelfcast.sources.runs import publish
 from shelfcast.sources.specs import MASTER, SNAPSHOTS
 
+# The ISO 4217 code that stands for no real currency.
+_EXAMPLE_CURRENCY = "XTS"
 
-def _serve(data: Dataset) -> ServedPlan:
-    return ServedPlan(run_baseline_planning(data, output_dir(data.spark)), allow_empty=True)
+
+def _serve(data: Dataset, options: RunOptions = RunOptions()) -> ServedPlan:
+    return ServedPlan(run_baseline_planning(data, output_dir(data.spark), options), allow_empty=True)
 
 
 def _served_plan(spark: SparkSession, data_dir: str) -> ServedPlan:
@@ -46,6 +50,17 @@ def score_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def score_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted lookup rests on: the declared currency, both cutoffs, and which SKUs have no stock risk."""
+    plan = _serve(dataset(spark, data_dir, MASTER, SNAPSHOTS), RunOptions(currency=_EXAMPLE_CURRENCY))
+    return plan.disclosures(_requests(spark, data_dir))
+
+
+def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's category choices and the SKUs under each, in display order."""
+    return _served_plan(spark, data_dir).filter_choices()
+
+
 def sku_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest and forecast series, with daily and weekly bands, of every SKU that users looked up."""
     return _served_plan(spark, data_dir).drilldown(_requests(spark, data_dir))

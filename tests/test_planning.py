@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfcast import cli
 from shelfcast.errors import DataRuleError, SavedRunError
-from shelfcast.operators import reconcile
+from shelfcast.operators import evaluation, reconcile
 from shelfcast.plans.planning import run_planning
 from shelfcast.plans.serving import ServedPlan
-from shelfcast.plans.verification import reconcile_run, require_reconciled
+from shelfcast.plans.verification import evaluation, reconcile_run, require_reconciled
 from shelfcast.sources.runs import open_run, publish
 from tests import shop
+from tests.metrics import measured
 
 DAYS = 240
 
@@ -175,6 +176,30 @@ def test_lookups_recompute_risk_but_never_the_forecast(spark, run, capsys):
     assert [row["forecast"] for row in cautious] == [row.forecast for row in usual]
     assert cautious[-1]["safety_stock"] > usual[-1].safety_stock
     assert (usual[0].risk_available, usual[0].flag) == (False, None)
+    assert {(row["currency"], row["scored_skus"], *row["unavailable_risk_skus"]) for row in cautious} == {
+        ("XTS", 1, "NEW")
+    }
+    assert "not current stock" in cautious[0]["risk_scope"]
+
+
+def test_loading_shuffles_no_forecast_days_and_a_lookup_reads_few_of_them(spark, run, tmp_path):
+    def many(table):
+        copies = table.selectExpr("*", "explode(sequence(1, 2000)) AS copy")
+        return copies.withColumn("sku", F.expr("sku || '-' || copy")).drop("copy").repartition(2)
+
+    days, skus = run.table("forecasts").drop("lower", "upper"), many(run.table("sku_inputs"))
+    past, future = (days.where(days.row_type == kind).drop("row_type") for kind in ("backtest", "future"))
+    tables = {name: run.table(name) for name in ("weekly_forecasts", "model_metrics")} | {
+        "forecasts": evaluation.forecast_timeline(past, many(future), skus.selectExpr("sku", "1D AS daily_error_std")),
+        "sku_inputs": skus,
+    }
+    large, future_rows = publish(spark, str(tmp_path), tables, lambda: run.manifest), 5 * 56 * 2000
+    with measured(spark) as loading:
+        plan = ServedPlan(large)
+    with measured(spark) as lookup:
+        assert len(plan.score(["s1-77"]).collect()) == 56
+    assert loading.rows_read > future_rows > 8 * loading.rows_shuffled
+    assert lookup.rows_read < future_rows / 5
 
 
 def test_bad_lookups_are_refused(spark, run, tmp_path):
