@@ -17,6 +17,8 @@ from shelfcast.plans import ingestion, modelling, planning, review, verification
 from shelfcast.plans.backtest import run_backtest
 from shelfcast.plans.dataset import Dataset, SalesUse
 from shelfcast.plans.forecasters import Forecaster, ModelForecaster, NaiveForecaster
+from shelfcast.plans.outlook import run_band_calibration
+from shelfcast.plans.refresh import run_change_report
 from shelfcast.plans.serving import ServedPlan
 from shelfcast.session import build_session
 from shelfcast.sources import specs
@@ -47,6 +49,7 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder of input tables, as CSV or Parquet"},
     "output": {"required": True, "help": "folder in which runs are published"},
     "run": {"required": True, "help": "folder in which a run was published"},
+    "since": {"required": True, "type": int, "help": "number of the earlier run"},
     "reports": {"help": "folder to which the run's reports are exported as CSV"},
     "strict": {"action": "store_true", "help": "fail on data that would otherwise be set aside"},
     "allow-partial": {"action": "store_true", "help": "go on without absent extracts other than sales"},
@@ -109,6 +112,11 @@ def _backtest(spark: SparkSession, args: Arguments) -> SavedRun:
     return run_backtest(_forecaster(spark, args), args.output)
 
 
+def _calibrate(spark: SparkSession, args: Arguments) -> SavedRun:
+    """Learn band widths from backtest errors, test them, and publish the forecast with those bands."""
+    return run_band_calibration(_forecaster(spark, args, specs.MASTER, optional=True), args.output)
+
+
 def _forecast(spark: SparkSession, args: Arguments) -> SavedRun:
     """Forecast daily demand with the model and both baselines."""
     return modelling.run_forecast(_forecaster(spark, args, specs.MASTER, optional=True), args.output, args.date)
@@ -149,6 +157,11 @@ def _dashboard(spark: SparkSession, args: Arguments) -> SavedRun:
     return publish(spark, args.output, outputs)
 
 
+def _changes(spark: SparkSession, args: Arguments) -> SavedRun:
+    """Report what changed for each SKU between the latest planning run and an earlier one."""
+    return run_change_report(open_run(spark, args.run, args.since), open_run(spark, args.run), args.output)
+
+
 def _export(spark: SparkSession, args: Arguments) -> SavedRun:
     """Copy the latest run of any job with all its tables as CSV."""
     return export_csv(open_run(spark, args.run), args.output)
@@ -173,6 +186,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], SavedRun | None],
     "ingest": (_ingest, "source output strict allow-partial"),
     "check-deliveries": (_check_deliveries, "source output"),
     "backtest": (_backtest, "source output strict horizon-days folds naive full-size-model"),
+    "calibrate": (_calibrate, "source output naive full-size-model"),
     "forecast": (_forecast, "source output strict date horizon-days full-size-model"),
     "promotions": (_promotions, "source output strict horizon-days full-size-model"),
     "review": (_review, "source output strict date service-level naive full-size-model"),
@@ -180,6 +194,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], SavedRun | None],
     "score": (_score, "run sku service-level"),
     "answer": (_answer, "run requests output"),
     "dashboard": (_dashboard, "run views output"),
+    "changes": (_changes, "run since output"),
     "export": (_export, "run output"),
     "verify": (_verify, "run source"),
     "stream": (_stream, "job landing output static every-seconds files-per-batch"),

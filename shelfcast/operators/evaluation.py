@@ -120,13 +120,12 @@ def sku_error_profile(backtest: DataFrame) -> DataFrame:
     )
 
 
-def with_bands(forecasts: DataFrame, profile: DataFrame, spread: str) -> DataFrame:
-    """Add a nominal 95% band sized by one column of the error profile; null for a SKU never backtested."""
-    half_widths = profile.selectExpr("sku", f"{double(BAND_Z)} * {spread} AS half_width")
-    return forecasts.join(half_widths, "sku", "left").selectExpr(
+def with_bands(forecasts: DataFrame, profile: DataFrame, spread: str, multiplier: str = double(BAND_Z)) -> DataFrame:
+    """Add a band, by default a nominal 95% one, sized by a column of the error profile; null without a backtest."""
+    return forecasts.join(profile.selectExpr("sku", f"{spread} AS _spread"), "sku", "left").selectExpr(
         *forecasts.columns,
-        f"{positive_part('forecast - half_width')} AS lower",
-        "forecast + half_width AS upper",
+        f"{positive_part(f'forecast - {multiplier} * _spread')} AS lower",
+        f"forecast + {multiplier} * _spread AS upper",
     )
 
 

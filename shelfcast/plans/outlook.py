@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import shared_property, together
+from shelfcast.concurrency import Once, shared_property, together
 from shelfcast.functions.arrays import array_mean, array_total
 from shelfcast.functions.literals import string
-from shelfcast.operators import evaluation, forecasting
+from shelfcast.operators import calibration, evaluation, forecasting
 from shelfcast.plans.backtest import Backtest
 from shelfcast.plans.forecasters import Forecaster
 from shelfcast.plans.ingestion import Ingestion
@@ -35,19 +37,19 @@ class Outlook:
         return stage(self.backtest.forecaster.paths(horizons, **self._scenarios), "paths")
 
     @shared_property
-    def _daily(self) -> DataFrame:
+    def daily(self) -> DataFrame:
         paths, _ = together(self.backtest.data.spark, lambda: self.paths, lambda: self.backtest.error_profile)
         daily = forecasting.daily_forecasts(paths, self.published_days)
         return evaluation.with_selected_method(daily, self.backtest.selected_method)
 
     @property
     def timeline(self) -> DataFrame:
-        future = self._daily
+        future = self.daily
         return evaluation.forecast_timeline(self.backtest.selected_predictions, future, self.backtest.error_profile)
 
     @property
     def weekly(self) -> DataFrame:
-        return evaluation.weekly_forecasts(self._daily, self.backtest.error_profile)
+        return evaluation.weekly_forecasts(self.daily, self.backtest.error_profile)
 
     @property
     def sku_forecasts(self) -> DataFrame:
@@ -83,3 +85,22 @@ def run_outlook(forecaster: Forecaster, output_dir: str) -> SavedRun:
         "model_metrics": lambda: backtest.metrics,
     }
     return publish(forecaster.data.spark, output_dir, outputs, backtest.description)
+
+
+def run_band_calibration(forecaster: Forecaster, output_dir: str, fixed_method: str | None = None) -> SavedRun:
+    """Publish ``band_multipliers`` learnt from the backtest, and the daily and weekly forecast with their bands."""
+    if forecaster.options.folds < 3:
+        raise ValueError("Calibration needs three folds: one for the spread, one to learn from and one to test on")
+    backtest = Backtest(forecaster, fixed_method)
+    outlook = Outlook(backtest)
+
+    @Once
+    def multipliers() -> DataFrame:
+        scores = stage(calibration.error_scores(backtest.selected_predictions), "error-scores")
+        return stage(calibration.band_multipliers(scores, backtest.origins), "multipliers")
+
+    def banded(scale: str) -> DataFrame:
+        return calibration.calibrated_forecasts(outlook.daily, backtest.error_profile, multipliers(), scale)
+
+    outputs = {f"{scale}_forecasts": partial(banded, scale) for scale in ("daily", "weekly")}
+    return publish(forecaster.data.spark, output_dir, outputs | {"band_multipliers": multipliers}, backtest.description)

@@ -12,6 +12,7 @@ RECENT_DAYS = 28
 MIN_HISTORY_DAYS = 56
 MIN_TRAINING_ROWS = 30
 BACKTEST_FOLDS = 3
+BAND_COVERAGE_PCT = 95
 BAND_Z = 1.96
 
 # Stock policy. Z is the standard normal quantile of each supported service level.

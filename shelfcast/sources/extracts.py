@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
@@ -15,10 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.concurrency import in_parallel
 from shelfcast.errors import DataRuleError
-from shelfcast.functions.literals import empty_table
+from shelfcast.functions.literals import day, empty_table
 from shelfcast.sources import files
 from shelfcast.sources.quoting import FILE_PATH, multi_line_files
-from shelfcast.sources.specs import EXTRACTS, SALES, TableSpec
+from shelfcast.sources.specs import ARRIVAL_COLUMN, EXTRACTS, SALES, TableSpec
 
 # Standard CSV: a doubled quote is a quote, and quoted cells may span lines.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
@@ -151,6 +152,12 @@ class Extracts:
         """The extract as read, or a table without rows if it is absent."""
         return self.tables[spec] if spec in self.tables else empty_table(self.spark, spec.text_schema)
 
+    def received_by(self, last_day: date | None) -> Extracts:
+        """The extracts as they stood at the end of a day. A table without times of arrival is taken whole."""
+        had_arrived = f"date({ARRIVAL_COLUMN}) <= {day(last_day)}"
+        dated = {spec: raw.where(had_arrived) for spec, raw in self.tables.items() if ARRIVAL_COLUMN in raw.columns}
+        return Extracts({**self.tables, **dated})
+
 
 def load_extracts(
     spark: SparkSession,

@@ -19,6 +19,7 @@ COMMANDS = {
     "backtest --naive --folds 2 --horizon-days 7": ("backtest_predictions", 4 * 2 * 7),
     f"forecast --date {shop.day(30)} --horizon-days 3": ("forecasts", 5 * 3),
     f"review --naive --date {shop.day(DAYS - 70)} --service-level 0.9": ("recommendations", 4),
+    "calibrate --naive": ("weekly_forecasts", 5 * 8),
     "recommend": ("recommendations", 1),
 }
 
@@ -62,6 +63,13 @@ def test_requests_are_answered_from_a_quick_plan(spark, runs, source, tmp_path):
     assert answers.table("refused_requests").collect() == [(2, "bad_list", 0, 0)]
 
 
+def test_a_run_has_no_changes_since_itself(spark, runs, tmp_path):
+    root = runs["quick-plan --currency XTS"].result().root
+    assert execute(spark, f"changes --run {root} --since 1 --output {tmp_path}") == 0
+    changes = open_run(spark, str(tmp_path)).table("plan_changes")
+    assert changes.select("status", "shared_days", "revision_pct").collect() == [("kept", 56, 0)] * 5
+
+
 def test_a_run_exported_as_csv_reads_back_the_same(spark, runs, tmp_path):
     run = runs["ingest --strict"].result()
     assert execute(spark, f"export --run {run.root} --output {tmp_path}") == 0
