@@ -93,7 +93,7 @@ def recursive_paths(
     )
     rolled = {
         name: F.when(F.col("low_confidence"), F.expr(f"array_repeat(fallback_units, {days})")).otherwise(
-            recursive_path(predictors, f"IF(low_confidence, 0, {days})", promoted)
+            recursive_path(predictors, f"IF(low_confidence, 0, {days})", f"filter({promoted}, day -> day < {days})")
         )
         for name, (days, promoted) in paths.items()
     }

@@ -99,7 +99,7 @@ def test_delivered_files(result):
     assert [row[1:] for row in result("read_extract_files") if row.file_id > 1] == [
         (1, 1, "Date", "2024-01-01"), (1, 2, "note", "x, y"),
     ]
-    assert [row.missing_columns for row in result("extract_header_check")] == [None, None, "Cost_Price,Selling_Price"]
+    assert [row.missing_columns for row in result("extract_header_check")] == ["", "", "Cost_Price,Selling_Price"]
     assert result("delivery_acceptance") == [(1, "missing_extract", "accepted"), (2, *["missing_extract"] * 2)]
 
 
