@@ -105,7 +105,7 @@ def test_every_check_notices_an_altered_figure(spark, run, folder, tmp_path):
     checks = reconcile_run(spark, copy.root, str(sources))
     assert {row.check_name: row[1:] for row in checks.collect()} == {
         "sources": (4, 1), "wape": (6, 1), "fold_cutoff": (3, 1), "weekly_totals": (5, 1), "band_order": (224, 1),
-        "decision_inputs": (4, 1), "decision_values": (4, 1), "proxy_outcomes": (12, 1), "proxy_counts": (2, 1),
+        "decision_inputs": (4, 1), "decision_values": (4, 2), "proxy_outcomes": (12, 1), "proxy_counts": (2, 1),
     }
     with pytest.raises(SavedRunError, match="band_order"):
         require_reconciled(checks)
