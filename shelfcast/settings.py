@@ -52,12 +52,12 @@ class ModelSettings:
     """
 
     trees: int = 30
-    learning_rate: float = 0.3
+    learning_rate: float = 0.2
     max_depth: int = 5
     min_rows_per_leaf: int = 30
     row_sampling: float = 1.0
     feature_sampling: float = 1.0
-    split_candidates: int = 128
+    split_candidates: int = 255
     seed: int = 42
 
 

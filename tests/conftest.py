@@ -35,6 +35,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Sample tables that are large enough to judge a model on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_shop_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shop.write_tables(tmp_path_factory.mktemp("odd-shop"), **shop.odd_shop())
