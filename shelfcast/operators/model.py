@@ -10,6 +10,7 @@ from datetime import date
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,23 @@ def tree_ensemble(model: GBTRegressionModel) -> TreeEnsemble:
     return TreeEnsemble(np.array(roots), *map(np.array, zip(*nodes)), depth=model.getMaxDepth())
 
 
+def predict_by_tree_count(frame: DataFrame, model: GBTRegressionModel, step: int) -> DataFrame:
+    """Each feature row once per ``tree_count`` in steps of ``step``, with the ``prediction`` of so many trees."""
+    ensemble = tree_ensemble(model)
+    parts = [ensemble._replace(roots=roots) for roots in np.split(ensemble.roots, range(step, model.getNumTrees, step))]
+
+    def running_predictions(batch: pd.DataFrame) -> pd.Series:
+        totals = np.cumsum([part(batch.to_numpy(float)) for part in parts], axis=0)
+        return pd.Series(list(np.maximum(totals, 0).T))
+
+    predictions = F.pandas_udf(running_predictions, "array<double>")(F.struct(*FEATURES))
+    return (
+        frame.withColumn("predictions", predictions)
+        .selectExpr(*frame.columns, "posexplode(predictions) AS (part, prediction)")
+        .selectExpr("* EXCEPT (part)", f"least((part + 1) * {step}, {model.getNumTrees}) AS tree_count")
+    )
+
+
 def save_model(spark: SparkSession, fit: Fit, settings: ModelSettings, path: str) -> None:
     """Save the trees, if there are any, with the settings, features and rows that they were trained with."""
     if fit.trees is not None:

@@ -8,7 +8,8 @@ from shelfcast.functions.literals import day
 from shelfcast.operators import model, rollout
 from shelfcast.operators.features import FEATURES, LABEL, model_frame
 from shelfcast.plans.forecasters import ModelForecaster
-from shelfcast.settings import FULL_SIZE_MODEL, ModelSettings
+from shelfcast.plans.modelling import train_and_score, train_and_trace
+from shelfcast.settings import FULL_SIZE_MODEL, ModelSettings, RunOptions
 from shelfcast.sources import files
 from tests import shop
 
@@ -91,6 +92,28 @@ def test_a_saved_model_reloads_and_explains_itself(spark, features, fit, scored,
     assert shares["price"] == 0 < shares["promo"]
 
 
+def test_the_learning_curve_ends_at_the_error_of_the_whole_model(spark, tmp_path):
+    data = shop.dataset(spark, sales_daily=shop.seasonal_sales(6, 200))
+    forecaster = ModelForecaster(data, RunOptions(model=replace(FULL_SIZE_MODEL, trees=11, max_depth=3)))
+    curve = train_and_trace(forecaster, f"{tmp_path}/traced", step=4).toPandas().sort_values("tree_count")
+    train, holdout = (curve[curve.row_set == name] for name in ("train", "holdout"))
+    assert (train.tree_count.tolist(), set(train.n), set(holdout.n)) == ([4, 8, 11], {6 * 116}, {6 * 56})
+    assert (np.diff(train.rmse) < 0).all()
+
+    rows = train_and_score(forecaster, f"{tmp_path}/scored").toPandas()
+    error, naive_error = rows.prediction - rows.actual, rows.lag_7 - rows.actual
+    percents = [100 * total / rows.actual.sum() for total in (error.abs().sum(), error.sum())]
+    expected = [(error**2).mean() ** 0.5, *percents, (naive_error**2).mean() ** 0.5]
+    assert holdout.iloc[-1, 3:].tolist() == pytest.approx(expected)
+    card = files.read_json(spark, f"{tmp_path}/traced/model.json")
+    assert (card["fitted_rows"], card["fitted_max_date"]) == (6 * 116, str(shop.day(143)))
+
+
+def test_there_is_no_learning_curve_without_a_model(spark, tmp_path):
+    forecaster = ModelForecaster(shop.dataset(spark, sales_daily=shop.sales("A", [1] * 100)))
+    assert train_and_trace(forecaster, str(tmp_path)).collect() == []
+
+
 def test_a_model_with_other_features_is_refused(spark, tmp_path):
     files.create_json(spark, f"{tmp_path}/model.json", {"fitted": True, "features": ["price"]})
     with pytest.raises(SavedRunError):
