@@ -17,7 +17,7 @@ from shelfcast.llm.language import fit_language_model, with_language
 from shelfcast.llm.lexicon import vocabulary_file
 from shelfcast.llm.queries import BYTE_PAIR_RANKS, read_table
 from shelfcast.llm.substring_dedup import remove_repeated_passages
-from shelfcast.sources.workspace import stage
+from shelfcast.sources.workspace import scratch_path, working_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -92,5 +92,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to shared storage as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with working_tables(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
