@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import shutil
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,6 @@ from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, rows_by_id, table
 
 
-@pytest.fixture(scope="module")
-def larger_dir(sample_dir):
-    return str(Path(sample_dir).with_name("sf0.01"))
-
-
 def two_regions(seed: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Random features, good unless the first is high or the other two are both low."""
     matrix = np.random.default_rng(seed).random((rows, 3))
