@@ -1,7 +1,7 @@
 """The queries about whole runs and deliveries, on a shop so regular that every figure can be worked out by hand.
 
 A sells 1 to 7 units from Monday to Sunday, B ten units a day and C nothing, all at a price of 5. Every week repeats
-the last, so no SKU needs safety stock. Both baselines get weekly totals right, and the tie goes to the moving average.
+the last, so no SKU needs safety stock. All three methods get weekly totals right, and the tie goes to the model.
 """
 
 import pytest
@@ -9,7 +9,7 @@ import pytest
 from shelfcast.operators import model
 from shelfcast.plans.forecasters import NaiveForecaster
 from shelfcast.plans.outlook import run_band_calibration
-from shelfcast.settings import MOVING_AVERAGE
+from shelfcast.settings import ModelSettings
 from tests import shop
 from tests.background import query, started
 
@@ -43,9 +43,9 @@ def result(spark, tmp_path_factory):
         extract_files=[dict(zip(shop.SCHEMAS["extract_files"].names, file)) for file in files],
     )
     with pytest.MonkeyPatch.context() as patch:
-        # A few trees learn all there is to this shop.
-        fit = model.fit_demand_model
-        patch.setattr(model, "fit_demand_model", lambda rows, _: fit(rows, shop.QUICK.model))
+        # One tree with small leaves learns all there is to this shop.
+        fit, exact = model.fit_demand_model, ModelSettings(trees=1, max_depth=8, min_rows_per_leaf=1)
+        patch.setattr(model, "fit_demand_model", lambda rows, _: fit(rows, exact))
         with started(lambda name: query(name)(spark, folder).collect(), NAMES) as results:
             yield lambda name: sorted(results[name].result())
 
@@ -58,20 +58,18 @@ def test_executive_summary(result):
             "as_of": shop.day(DAYS - 1), "stock_date": shop.day(REVIEW), "sales_rows": 4 * DAYS - 29,
             "observed_skus": 4, "trend_pct": 100 * (392 / (392 + 27) - 1), "top_skus": "B,A,C",
             "negative_margin_skus": 1, "sales_before_launch_rows": 3, "dead_stock_skus": 1,
-            "best_model": MOVING_AVERAGE, "naive_wape_pct": 0,
-            "model_wape_pct": summary.model_wape_pct, "model_bias_pct": summary.model_bias_pct,
+            "best_model": "GBT", "naive_wape_pct": 0, "model_wape_pct": 0, "model_bias_pct": 0,
             "scored_skus": 2, "order_value": 86 * 2, "excess_inventory_value": 7 * 6,
             "lead_time_revenue_exposure": 15.5 * 5, "receipt_delay_revenue_exposure": 25.5 * 5,
         },
     )
-    assert abs(summary.model_bias_pct) <= summary.model_wape_pct < 5
 
 
 def test_run_manifest(result):
     end = DAYS - 1
     dates = [shop.day(number) for number in (end, end + 1, end + 56, end - 167, end, REVIEW)]
     assert result("run_manifest") == [
-        (2, *dates[:3], 56, *dates[3:5], MOVING_AVERAGE, None, dates[5], 2, 1, 1, 3 * DAYS)
+        (2, *dates[:3], 56, *dates[3:5], "GBT", None, dates[5], 2, 2, 1, 3 * DAYS)
     ]
 
 
@@ -86,8 +84,8 @@ def test_verify_saved_run(result):
 def test_planning_run_sales_only(result):
     missing = "sku_master.csv,calendar.csv,inventory_snapshots.csv"
     assert result("planning_run_sales_only") == [
-        (sku, "Category unavailable", False, 5 * mean * DAYS, abc, 5, False, MOVING_AVERAGE, 56 * mean, mean, missing)
-        for sku, mean, abc in (("A", 4, "A"), ("B", 10, "A"), ("C", 0, "C"))
+        (sku, "Category unavailable", False, 5 * mean * DAYS, abc, 5, False, "GBT", 56 * mean, of_60_days, missing)
+        for sku, mean, of_60_days, abc in (("A", 4, 3.9, "A"), ("B", 10, 10, "A"), ("C", 0, 0, "C"))
     ]
 
 
