@@ -18,6 +18,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,16 +146,39 @@ def _recurring_words(docs: DataFrame, most_bytes: int) -> DataFrame:
     return graded.where(F.col("grade").isin(fitting)).select("word")
 
 
-def _look_up(lexicon: Lexicon, texts: pa.StringArray) -> pa.ListArray:
-    """Each text as stretches: a word that the lexicon lacks, if any, and the ids of the known words that follow."""
-    words = cut_into_words(texts)
-    entries = lexicon.find(words.distinct)[words.numbers]
-    ids, id_offsets = lexicon.ids_at(entries)
-    bounds = np.union1d(np.flatnonzero(entries < 0), words.offsets)
-    firsts = bounds[:-1]
-    unknown = words.distinct.take(pa.array(words.numbers[firsts], mask=entries[firsts] >= 0)).fill_null("")
-    stretches = pa.StructArray.from_arrays([unknown, list_array(ids, id_offsets[bounds])], ["word", "known"])
-    return list_array(stretches, np.searchsorted(bounds, words.offsets))
+def _compressed(entries: DataFrame) -> list[bytes]:
+    """A bounded table as compressed Arrow streams, in which form it passes from tasks through a broadcast to tasks."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write(batch)
+            yield pa.record_batch({"stream": [sink.getvalue().to_pybytes()]})
+
+    return [stream for (stream,) in entries.mapInArrow(compress, "stream BINARY").collect()]
+
+
+class _LookUp:
+    """Turns each text into stretches: a word that the lexicon lacks, if any, and the ids of the known ones after it."""
+
+    def __init__(self, entries: Broadcast[list[bytes]]):
+        self._entries = entries
+
+    @cached_property
+    def _lexicon(self) -> Lexicon:
+        batches = [pa.ipc.open_stream(stream).read_next_batch() for stream in self._entries.value]
+        return Lexicon(*pa.concat_batches(batches).columns) if batches else Lexicon()
+
+    def __call__(self, texts: pa.StringArray) -> dict[str, pa.ListArray]:
+        words = cut_into_words(texts)
+        entries = self._lexicon.find(words.distinct)[words.numbers]
+        ids, id_offsets = self._lexicon.ids_at(entries)
+        bounds = np.union1d(np.flatnonzero(entries < 0), words.offsets)
+        firsts = bounds[:-1]
+        unknown = words.distinct.take(pa.array(words.numbers[firsts], mask=entries[firsts] >= 0)).fill_null("")
+        stretches = pa.StructArray.from_arrays([unknown, list_array(ids, id_offsets[bounds])], ["word", "known"])
+        return {"ids": list_array(stretches, np.searchsorted(bounds, words.offsets))}
 
 
 def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_bytes: int = 12 << 20) -> DataFrame:
@@ -163,16 +187,11 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_by
     The texts are read twice and never shuffled. At most ``lexicon_bytes`` of frequent words are broadcast with their
     ids, of which there is at most one per byte. The bound affects speed only.
     """
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    words = _recurring_words(docs, lexicon_bytes).repartition(tasks)
-    folded = words.withColumn("ids", vocabulary.encode(F.col("word"))).toArrow()
-    entries = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in folded.columns])
-
+    context = docs.sparkSession.sparkContext
+    words = _recurring_words(docs, lexicon_bytes).repartition(context.defaultParallelism).sortWithinPartitions("word")
+    entries = context.broadcast(_compressed(words.withColumn("ids", vocabulary.encode(F.col("word")))))
     looked_up = with_text_columns(
-        docs,
-        lambda texts: {"ids": _look_up(Lexicon(*entries.value), texts)},
-        "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>>>",
-        LOOKUP_BYTES,
+        docs, _LookUp(entries), "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>>>", LOOKUP_BYTES
     )
     stretches = F.transform("ids", lambda stretch: F.concat(vocabulary.encode(stretch["word"]), stretch["known"]))
     return looked_up.withColumn("ids", F.flatten(stretches))
