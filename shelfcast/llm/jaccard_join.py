@@ -8,7 +8,7 @@
 4. Each candidate pair lies in exactly one tile, where it is verified on the full n-gram sets.
 
 Pairs exist only inside a tile. Counting the links among ``g`` different near copies still takes ``g * g / 2``
-comparisons, which the tiles spread over the cluster.
+comparisons, which the tiles spread over the cluster. Finding only the classes skips those within a class.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import exprs
@@ -31,6 +31,7 @@ from shelfcast.sources.workspace import stage
 
 # A document fills this much of a cell beyond its n-grams, which also bounds the number of short ones in it.
 _DOCUMENT_WEIGHT = 512
+_SMALLEST_CELL_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,15 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()):
         self._texts, self._settings = _identified(docs), settings
         self._members = stage(self._fold_copies(self._signatures()), "members")
-        self._placed = stage(self._place_candidates(), "candidates")
+        self._tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        # Any choice of homes gives the same links. Two moves bring most groups of near copies together, and unlike
+        # connected components they cannot chain unrelated documents into one group.
+        buckets = self._members.selectExpr("doc_id", "explode(bands) AS band", "doc_id AS home")
+        self._buckets = _nearer_home(_nearer_home(buckets))
+        homes = self._buckets.select("doc_id", "home").distinct().join(self._members, "doc_id")
+        with_texts = self._texts.join(stage(homes, "homes"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+        self._candidates = stage(with_texts, "candidates")
 
     def _signatures(self) -> DataFrame:
         shape = self._settings.ngram_words, *self._settings.banding()
@@ -176,29 +185,49 @@ class JaccardJoin:
             "IF(doc_id = first, bands, NULL) AS bands",
         )
 
-    def _cell(self) -> Column:
-        parts = F.ceil(F.col("weight") / self._settings.cell_ngrams)
-        return F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), parts)).alias("cell")
+    def _in_cells(self, placed: DataFrame) -> DataFrame:
+        """Deal the documents of each ``home`` into a number of ``parts``, each of which is a ``cell``.
+
+        Cells stay small until their tiles are enough to occupy all tasks. Then they grow, so texts are sent less often.
+        """
+        full_cells = f"sum(ngrams + {_DOCUMENT_WEIGHT}) / {self._settings.cell_ngrams}"
+        small_cells = f"least({full_cells} / {_SMALLEST_CELL_SHARE}, 2 * sqrt({self._tasks}))"
+        dealt = with_group_values(placed, "home", "doc_id", f"ceil(greatest({full_cells}, {small_cells})) AS parts")
+        return dealt.selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part", "xxhash64(home, part) AS cell")
 
-    def _place_candidates(self) -> DataFrame:
-        """Each candidate with its ``cell`` and the cells in which it has ``partners``.
+    def _all_tiles(self, placed: DataFrame) -> DataFrame:
+        """Each candidate's ``cell`` and the cells in which it has ``partners`` outside its own ``circle``.
 
-        Any choice of homes gives the same links. Two moves bring most groups of near copies together, and unlike
-        connected components they cannot chain unrelated documents into one group.
+        A circle is a set of documents that need not be compared with each other. Most are in none.
         """
-        buckets = self._members.selectExpr("doc_id", "explode(bands) AS band", "doc_id AS home")
-        shared = _nearer_home(_nearer_home(buckets))
-        homes = shared.select("doc_id", "home").distinct().join(self._members.select("doc_id", "ngrams"), "doc_id")
-        weighed = with_group_values(homes, "home", "doc_id", f"sum(ngrams + {_DOCUMENT_WEIGHT}) AS weight")
-        in_cells = stage(shared.drop("home").join(weighed.select("doc_id", self._cell()), "doc_id"), "cells")
+        cells = self._in_cells(placed).select("doc_id", "cell", "circle")
+        buckets = stage(self._buckets.drop("home").join(cells, "doc_id"), "cells")
+        offered = buckets.selectExpr("band", "cell", "circle AS other_circle").distinct()
+        wanted = (
+            offered.join(buckets.select("band", "circle").distinct(), "band")
+            .where("(circle = other_circle) IS NOT TRUE")
+            .groupBy(F.xxhash64("band", "circle").alias("asker"))
+            .agg(F.collect_set("cell").alias("cells"))
+        )
         return (
-            with_group_values(in_cells, "band", "doc_id", "collect_set(cell) AS cells")
+            buckets.withColumn("asker", F.xxhash64("band", "circle"))
+            .join(stage(wanted, "partners"), "asker")
             .groupBy("doc_id")
             .agg(*exprs("min(cell) AS cell", "array_distinct(flatten(collect_list(cells))) AS partners"))
-            .join(self._members.select("doc_id", "digest", "copies", "bands"), "doc_id")
         )
 
-    def _by_tile(self, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def _uncircled(self) -> DataFrame:
+        return self._candidates.selectExpr("doc_id", "ngrams", "home", "bigint(NULL) AS circle")
+
+    def _first_tiles(self) -> DataFrame:
+        """Tiles that compare each large group with its first cell only, which takes linear time."""
+        partners = "IF(part = 0, sequence(1, parts - 1), array(0L))"
+        large = self._in_cells(self._uncircled()).where("parts > 2")
+        return large.selectExpr("doc_id", "cell", f"transform({partners}, other -> xxhash64(home, other)) AS partners")
+
+    def _verified(
+        self, tiles: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
         settings = self._settings
 
         def verify(cells, tile):
@@ -206,38 +235,53 @@ class JaccardJoin:
             return report(tile, _verify(tile, cells[0] == cells[1], settings))
 
         # Tiles are small in bytes for the work that they hold, so Spark must not merge their partitions.
-        tasks = int(self._texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            self._texts.join(self._placed, ["doc_id", "digest"])
-            .dropDuplicates(["doc_id", "digest"])
+            self._candidates.join(tiles, "doc_id")
             .selectExpr("doc_id", "text", "copies", "bands", "cell", "explode(partners) AS partner")
             .selectExpr("* EXCEPT (partner)", "least(cell, partner) AS low", "greatest(cell, partner) AS high")
-            .repartition(tasks, "low", "high")
+            .repartition(self._tasks, "low", "high")
             .groupBy("low", "high")
             .applyInArrow(verify, schema)
         )
 
+    def _summaries(self, tiles: DataFrame) -> DataFrame:
+        return stage(self._verified(tiles, _tile_summary, "doc_id BIGINT, root BIGINT, links BIGINT"), "tiles")
+
+    def _per_document(self, per_representative: DataFrame, *values: str) -> DataFrame:
+        # Written down, so that Spark can split the join for a text with very many copies.
+        known = stage(per_representative.withColumnRenamed("node", "representative"), "linked")
+        return self._members.join(known, "representative", "left").selectExpr(
+            "doc_id", "coalesce(component, representative) AS class_id", *values
+        )
+
     def membership(self) -> DataFrame:
         """Each ``doc_id`` and its ``representative``, the least id with the same text."""
         return self._members.select("doc_id", "representative")
 
     def links(self) -> DataFrame:
         """Each linked pair of representatives once: ``doc_id``, the larger ``other_id`` and their ``similarity``."""
-        return self._by_tile(_tile_links, "doc_id BIGINT, other_id BIGINT, similarity DOUBLE")
+        tiles = self._all_tiles(self._uncircled())
+        return self._verified(tiles, _tile_links, "doc_id BIGINT, other_id BIGINT, similarity DOUBLE")
+
+    def classes_with_link_counts(self) -> DataFrame:
+        """As ``classes``, with each document's ``n_links`` to other documents, copies included."""
+        summaries = self._summaries(self._all_tiles(self._uncircled()))
+        links = summaries.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
+        linked = links.join(connected_components(summaries, "doc_id", "root"), "node", "left")
+        return self._per_document(linked, "copies - 1 + coalesce(links, 0) AS n_links")
 
     def classes(self) -> DataFrame:
-        """Each ``doc_id``, its ``class_id`` and its ``n_links`` to other documents, copies included.
+        """Each ``doc_id`` and its ``class_id``: the least id in its connected component of the links.
 
-        A class is a connected component of the links, named after its least id.
+        A first pass connects most of each large group. What it connects becomes a circle with a home of its own, and
+        the second pass verifies every candidate pair that does not lie within a circle.
         """
-        tiles = stage(self._by_tile(_tile_summary, "doc_id BIGINT, root BIGINT, links BIGINT"), "tiles")
-        components = connected_components(tiles, "doc_id", "root").withColumnRenamed("node", "doc_id")
-        linked = tiles.groupBy("doc_id").agg(F.sum("links").alias("links")).join(components, "doc_id", "left")
-        # Written down, so that Spark can split the join for a text with very many copies.
-        linked = stage(linked.withColumnRenamed("doc_id", "representative"), "linked")
-        return self._members.join(linked, "representative", "left").selectExpr(
-            "doc_id", "coalesce(component, representative) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
+        first = self._summaries(self._first_tiles())
+        connected = connected_components(first, "doc_id", "root").toDF("doc_id", "circle")
+        placed = self._uncircled().drop("circle").join(connected, "doc_id", "left")
+        placed = placed.withColumn("home", F.expr("IF(circle IS NULL, home, xxhash64(circle))"))
+        both = first.union(self._summaries(self._all_tiles(placed)))
+        return self._per_document(connected_components(both, "doc_id", "root"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

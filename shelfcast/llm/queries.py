@@ -70,7 +70,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents share 80% of its five-word n-grams."""
-    return JaccardJoin(_texts(spark, data_dir)).classes()
+    return JaccardJoin(_texts(spark, data_dir)).classes_with_link_counts()
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

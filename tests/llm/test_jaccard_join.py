@@ -10,6 +10,7 @@ from shelfcast.llm.groups import connected_components
 from shelfcast.llm.jaccard_join import JaccardJoin, JoinSettings, drop_near_duplicates
 from shelfcast.llm.queries import near_duplicate_classes, read_table
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, prose, rows_by_id, table, words_of
+from tests.metrics import measured
 
 
 def links_by_brute_force(texts: list[str | None]) -> dict[tuple[int, int], float]:
@@ -45,7 +46,9 @@ def test_links_and_classes_equal_those_of_comparing_all_pairs(spread_spark):
     ]
     random.Random(0).shuffle(texts)
     join = JaccardJoin(corpus(spread_spark, texts), JoinSettings(cell_ngrams=8_000))
-    assert rows_by_id(join.classes()) == classes_by_brute_force(texts)
+    classes = classes_by_brute_force(texts)
+    assert rows_by_id(join.classes_with_link_counts()) == classes
+    assert [row["class_id"] for row in rows_by_id(join.classes())] == [row["class_id"] for row in classes]
 
     first = dict(join.membership().collect())
     expected = {pair: value for pair, value in links_by_brute_force(texts).items() if all(first[d] == d for d in pair)}
@@ -69,8 +72,17 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert kept == [rows_by_id(docs)[at] for at in (0, 3, 4, 5, 6)]
 
 
+def test_a_large_group_of_near_copies_is_classed_without_comparing_all_its_cells(spark):
+    text, copies = prose(1, 60), 6_000
+    docs = corpus(spark, [f"{text} {number}" for number in range(copies)] + [edited(text, 0, 2)])
+    join = JaccardJoin(docs, JoinSettings(recall=0.99, max_hashes=16, cell_ngrams=10_000))
+    with measured(spark) as work:
+        assert dict(join.classes().groupBy("class_id").count().collect()) == {0: copies, copies: 1}
+    assert work.rows_shuffled < 60 * copies, "each of about 340 cells would be sent every document"
+
+
 def test_an_empty_table_has_no_classes(spark):
-    assert JaccardJoin(corpus(spark, [])).classes().collect() == []
+    assert JaccardJoin(corpus(spark, [])).classes_with_link_counts().collect() == []
 
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
