@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,9 +28,9 @@ from tokenizers import Tokenizer
 from shelfcast.llm.columns import in_portions, text_size, whole_text
 from shelfcast.llm.lexicon import LOOKUP_BYTES, Lexicon, cut_into_words
 from shelfcast.llm.packed_blocks import BLOCK_VALUES, pack_blocks, unpack_blocks
-from shelfcast.llm.ragged import offsets_of, portions
+from shelfcast.llm.ragged import list_array, offsets_of, portions
 from shelfcast.llm.shards import create_shard, one_task_each, open_shard, task_file_name, unused_folder
-from shelfcast.llm.words import string_array
+from shelfcast.llm.words import string_array, text_bytes
 from shelfcast.operators.ranking import with_running_total
 from shelfcast.sources import files
 from shelfcast.sources.workspace import stage
@@ -40,6 +41,7 @@ _MAGIC = b"PFORTOK1"
 
 _TOKENS_AT_ONCE = 512 * BLOCK_VALUES
 _TOKENIZER_CALL_BYTES = 16 << 10
+_WORDS_PER_TEXT = 200
 _LEXICON_BYTES = 48 << 20
 _SMALLEST_FILE_TEXT_BYTES = 1 << 20
 
@@ -55,6 +57,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._lexicon = by_word, Lexicon()
+        suffix, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._word_ends = np.array([ids[token] for token in ids if suffix and token.endswith(suffix)], np.int32)
 
     def _tokenize(self, texts: pa.StringArray) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
@@ -64,6 +68,16 @@ class TextEncoder:
         )
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
+    def _tokenize_plain(self, words: pa.StringArray) -> pa.ListArray:
+        """Words of a blank and letters. Where tokens mark the ends of words, many are tokenised as one text."""
+        if len(self._word_ends):
+            data, offsets = text_bytes(words)
+            ids = self._tokenize(string_array(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1]))).values
+            ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+            if len(ends) == len(words):
+                return list_array(ids, np.append(0, ends))
+        return self._tokenize(words)
+
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and each text's offset."""
         if not self._by_word:
@@ -73,9 +87,11 @@ class TextEncoder:
             self._lexicon = Lexicon()
         words = cut_into_words(texts)
         entries = self._lexicon.find(words.distinct)
-        new_words = words.distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._lexicon.words) + np.arange(len(new_words))
-        self._lexicon = self._lexicon.extended(new_words, self._tokenize(new_words))
+        new = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.distinct.take(new), r"^ \pL+$").to_numpy(zero_copy_only=False)
+        for numbers, tokenize in ((new[is_plain], self._tokenize_plain), (new[~is_plain], self._tokenize)):
+            entries[numbers] = len(self._lexicon.words) + np.arange(len(numbers))
+            self._lexicon = self._lexicon.extended(added := words.distinct.take(numbers), tokenize(added))
         ids, offsets = self._lexicon.ids_at(entries[words.numbers])
         return ids.to_numpy(), offsets[words.offsets]
 
