@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.columns import with_text_columns
 from shelfcast.llm.groups import with_group_values
 from shelfcast.llm.ragged import list_array, offsets_of, owners, ranges
-from shelfcast.llm.simhash import HammingIndex, fingerprints, window_fingerprints
+from shelfcast.llm.simhash import HammingIndex, deciding, fingerprints, window_fingerprints
 from shelfcast.llm.words import ALPHANUMERIC, split_words, window_hashes
 from shelfcast.sources.workspace import stage
 
@@ -52,7 +52,7 @@ class MatchSettings:
 
 
 class _Passages(NamedTuple):
-    """Benchmark passages in ascending size, with their weighted shingles and a Hamming index for each size."""
+    """Benchmark passages in ascending size, with their weighted shingles and an index per ``deciding`` size."""
 
     item_ids: list[int | None]
     shingles: np.ndarray
@@ -99,10 +99,10 @@ def _index(rows: pa.Table, radius: int) -> _Passages:
     rows = rows.sort_by([(name, "ascending") for name in ("size", "passage", "shingle")])
     passage, shingles = rows["passage"].to_numpy(), rows["shingle"].to_numpy().view(np.uint64)
     offsets = np.concatenate([[0], np.flatnonzero(passage[1:] != passage[:-1]) + 1, [len(rows)]])
-    sizes, firsts = np.unique(np.diff(offsets), return_index=True)
-    by_size = {}
-    for size, (first, end) in zip(sizes.tolist(), pairwise([*firsts, len(offsets) - 1])):
-        prints = fingerprints(shingles[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
+    sizes, by_size = np.diff(offsets), {}
+    voters, firsts = np.unique(deciding(sizes), return_index=True)
+    for size, (first, end) in zip(voters.tolist(), pairwise([*firsts, len(sizes)])):
+        prints = fingerprints(shingles, offsets[first:end], sizes[first:end])
         by_size[size] = first, tuple(HammingIndex.build(prints, radius))
     item_ids = rows["item_id"].take(offsets[:-1]).to_pylist()
     return _Passages(item_ids, shingles, rows["weight"].to_numpy(), offsets, by_size)
@@ -111,26 +111,27 @@ def _index(rows: pa.Table, radius: int) -> _Passages:
 def _candidates(passages: _Passages, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """The text, passage, first shingle and end of every window whose fingerprint is near that passage's."""
     indexes = {size: (first, HammingIndex(*index)) for size, (first, index) in passages.by_size.items()}
+    sizes = np.diff(passages.offsets)
     for begin in range(0, len(shingles), _WINDOWS_AT_ONCE):
         count = min(_WINDOWS_AT_ONCE, len(shingles) - begin)
         for size, prints in window_fingerprints(shingles[begin:], count, max(indexes)):
             if size in indexes:
                 first, index = indexes[size]
                 windows, entries = index.search(prints)
-                for start, entry in dict.fromkeys(zip((windows + begin).tolist(), entries.tolist())):
+                for start, passage in dict.fromkeys(zip((windows + begin).tolist(), (entries + first).tolist())):
                     doc = int(offsets.searchsorted(start, "right")) - 1
-                    if start + size <= offsets[doc + 1]:
-                        yield doc, first + entry, start, start + size
+                    if (end := start + sizes[passage]) <= offsets[doc + 1]:
+                        yield doc, passage, start, end
 
     # A text that is shorter than a passage is its own window.
     counts = np.diff(offsets)
-    short = np.flatnonzero((counts > 0) & (counts < max(indexes)))
-    prints = fingerprints(shingles[ranges(offsets[short], counts[short])], offsets_of(counts[short]))
-    for size, (first, index) in indexes.items():
+    short = np.flatnonzero((counts > 0) & (counts < sizes[-1]))
+    prints = fingerprints(shingles, offsets[short], counts[short])
+    for first, index in indexes.values():
         asked, entries = index.search(prints)
-        for doc, entry in zip(short[asked].tolist(), entries.tolist()):
-            if counts[doc] < size:
-                yield doc, first + entry, offsets[doc], offsets[doc + 1]
+        for doc, passage in zip(short[asked].tolist(), (entries + first).tolist()):
+            if counts[doc] < sizes[passage]:
+                yield doc, passage, offsets[doc], offsets[doc + 1]
 
 
 def _similarity(passages: _Passages, passage: int, window: np.ndarray) -> float:

@@ -13,37 +13,41 @@ _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 
 
-def fingerprints(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each list of hashes, the bits that more than half of them have set."""
-    votes = reduce_lists(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), offsets)
-    return np.packbits(2 * votes > np.diff(offsets)[:, None]).view(np.uint64)
+def deciding(size: np.ndarray | int) -> np.ndarray | int:
+    """How many of a window's hashes decide its fingerprint.
+
+    Of an even number, the last can at most tie a vote, and a tie goes to the majority before it.
+    """
+    return (size - 1) | 1
+
+
+def fingerprints(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each non-empty range of hashes, the bits that most of them have set."""
+    voters = deciding(sizes)
+    bits = np.unpackbits(hashes[ranges(starts, voters)].view(np.uint8).reshape(-1, 8), axis=1)
+    return np.packbits(2 * reduce_lists(bits, offsets_of(voters)) > voters[:, None]).view(np.uint64)
 
 
 def window_fingerprints(hashes: np.ndarray, starts: int, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size up to ``longest``, the fingerprints of the windows that begin at the first ``starts`` hashes.
+    """For each odd size up to ``longest``, the fingerprints of the windows that begin at the first ``starts`` hashes.
 
-    The 64 vote counters of a window are stored bit-sliced, one integer per binary digit, so that one more hash
-    updates them all in a few operations. They hold the votes less half the size, offset so that the highest digit is
-    the fingerprint. Each array is valid until the next is drawn. Beyond the end, hashes count as 0.
+    The 64 vote counters of a window are stored bit-sliced, one integer per binary digit, so that a few operations
+    update them all. Two more hashes move a counter up or down where they agree, and it is offset so that its highest
+    digit is the fingerprint. Each array is valid until the next is drawn. Beyond the end, hashes count as 0.
     """
     hashes = np.pad(hashes[: starts + longest], (0, max(starts + longest - len(hashes), 0)))
-    digits = [np.full(starts, ~np.uint64(0)) for _ in range((longest // 2 + 1).bit_length())]
-    majority, carry, carry_on = (np.zeros(starts, np.uint64) for _ in range(3))
-    for size in range(1, longest + 1):
-        added = hashes[size - 1 : size - 1 + starts]
-        if size % 2:
-            np.copyto(carry, added)
-            for digit in digits:
-                np.bitwise_and(digit, carry, out=carry_on)
-                digit ^= carry
-                carry, carry_on = carry_on, carry
-        else:
-            np.invert(added, out=carry)
-            for digit in digits:
-                digit ^= carry
-                carry &= digit
+    agree, majority = ~(hashes[:-1] ^ hashes[1:]), hashes[:starts].copy()
+    digits = [~majority for _ in range((longest // 2).bit_length())]
+    carry, carries_on = np.empty_like(majority), np.empty_like(majority)
+    yield 1, majority
+    for added in range(1, longest - 1, 2):
+        upwards = hashes[added : added + starts]
+        np.copyto(carry, agree[added : added + starts])
+        for digit in digits:
+            digit ^= carry
+            carry &= np.bitwise_xor(digit, upwards, out=carries_on)
         majority ^= carry
-        yield size, majority
+        yield added + 2, majority
 
 
 class HammingIndex(NamedTuple):

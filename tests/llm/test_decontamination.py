@@ -19,9 +19,13 @@ def benchmark(spark, texts, ids=None):
 
 def test_sliding_fingerprints_equal_those_of_each_window():
     hashes = np.concatenate([mix(np.arange(200)), np.full(100, 7, np.uint64)])
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
     for size, prints in window_fingerprints(hashes, 230, 70):
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, size)[:230].ravel()
-        assert (prints == fingerprints(windows, np.arange(231) * size)).all()
+        for voters in (size, size + 1):
+            lead = 2 * np.lib.stride_tricks.sliding_window_view(bits, voters, axis=0)[:230].sum(2, int) - voters
+            assert ((np.unpackbits(prints.view(np.uint8)).reshape(-1, 64) == (lead > 0)) | (lead == 0)).all()
+            assert (prints == fingerprints(hashes, np.arange(230), np.full(230, voters))).all()
+    assert size == 69
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 11, 14])
