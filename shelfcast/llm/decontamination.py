@@ -137,14 +137,14 @@ def _candidates(passages: _Passages, shingles: np.ndarray, offsets: np.ndarray)
 def _similarity(passages: _Passages, passage: int, window: np.ndarray) -> float:
     """The weighted Jaccard similarity of two multisets of shingles. One that the passage lacks weighs 1."""
     own = slice(passages.offsets[passage], passages.offsets[passage + 1])
-    unmatched, common, either = Counter(window.tolist()), 0.0, 0.0
-    weights = dict(listed := list(zip(passages.shingles[own].tolist(), passages.weights[own].tolist())))
-    for shingle, weight in listed:
-        either += weight
-        if unmatched[shingle]:
-            unmatched[shingle] -= 1
-            common += weight
-    return common / (either + sum(weights.get(shingle, 1.0) * uses for shingle, uses in unmatched.items()))
+    shingles = passages.shingles[own].tolist()
+    weights = dict(zip(shingles, passages.weights[own].tolist()))
+    wanted, found = Counter(shingles), Counter(window.tolist())
+
+    def weight(counts: Counter) -> float:
+        return sum(weights.get(shingle, 1.0) * uses for shingle, uses in counts.items())
+
+    return weight(wanted & found) / weight(wanted | found)
 
 
 def _matches(passages: _Passages, texts: pa.StringArray, settings: MatchSettings) -> list[list[tuple]]:
