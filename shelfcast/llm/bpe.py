@@ -36,7 +36,7 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
-_RANK_BUCKETS = 1 << 14
+_RANK_BUCKETS = 1 << 13
 
 
 def _symbol(token: int) -> str:
@@ -93,20 +93,20 @@ class BytePairVocabulary:
             if len(piece) > 1:
                 pair = "".join(map(_symbol, self._halves(token)))
                 buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(token) + pair
-        return _literal(buckets, "array<map<string, string>>").cast("array<map<binary, string>>")
+        return _literal(buckets, "array<map<string, string>>")
 
-    def _with_next_merge(self, tokens: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.octet_length(tokens), F.lit(_SYMBOL_BYTES))
-        pairs = F.transform(starts, lambda start: F.substring(tokens.cast("binary"), start, 2 * _SYMBOL_BYTES))
-        merges = F.transform(pairs, lambda pair: self._rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
-        return F.struct(tokens.alias("tokens"), F.array_min(merges).alias("merge"))
-
-    def _fold(self, word: Column) -> Column:
+    def _fold(self, word: Column, rank_map: Column) -> Column:
         """The ids of one match, in a step per byte. The first applies an empty merge, and spare ones do nothing."""
 
+        def with_next_merge(tokens: Column) -> Column:
+            starts, as_bytes = F.sequence(F.lit(1), F.octet_length(tokens), F.lit(_SYMBOL_BYTES)), tokens.cast("binary")
+            pairs = F.transform(starts, lambda start: F.substring(as_bytes, start, 2 * _SYMBOL_BYTES).cast("string"))
+            merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
+            return F.struct(tokens.alias("tokens"), F.array_min(merges).alias("merge"))
+
         def step(state: Column, _: Column) -> Column:
             merged = F.replace(state["tokens"], F.substring(state["merge"], 2, 2), F.substring(state["merge"], 1, 1))
-            return F.when(state["merge"].isNull(), state).otherwise(_let(merged, self._with_next_merge))
+            return F.when(state["merge"].isNull(), state).otherwise(_let(merged, with_next_merge))
 
         byte_tokens = "".join(_symbol(self._ranks[bytes([byte])]) for byte in range(256))
         unmerged = F.translate(
@@ -116,10 +116,19 @@ class BytePairVocabulary:
         merged = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, step)["tokens"]
         return F.transform(F.split(merged, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
+    def encode_each(self, texts: Column) -> Column:
+        """``encode`` for each text of an array."""
+
+        def ids(text: Column, rank_map: Column) -> Column:
+            matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+            return F.flatten(F.transform(matches, lambda match: self._fold(match, rank_map)))
+
+        # Bound outermost, because describing a plan copies a literal's text once for each level above it.
+        return _let(self._rank_map, lambda rank_map: F.transform(texts, lambda text: ids(text, rank_map)))
+
     def encode(self, text: Column) -> Column:
         """The ids of a text, without special tokens; null for null. Letters and digits are those the JVM knows."""
-        matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
-        return F.flatten(F.transform(matches, lambda match: self._fold(match)))
+        return self.encode_each(F.array(text))[0]
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null for null. They are UTF-8 only if the ids are those of a whole text."""
@@ -189,9 +198,11 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_by
     """
     context = docs.sparkSession.sparkContext
     words = _recurring_words(docs, lexicon_bytes).repartition(context.defaultParallelism).sortWithinPartitions("word")
-    entries = context.broadcast(_compressed(words.withColumn("ids", vocabulary.encode(F.col("word")))))
+    # Written down, because a plan with a shuffle is planned and printed again at each stage, rank map and all.
+    folded = stage(words, "lexicon").withColumn("ids", vocabulary.encode(F.col("word")))
+    entries = context.broadcast(_compressed(folded))
     looked_up = with_text_columns(
         docs, _LookUp(entries), "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>>>", LOOKUP_BYTES
     )
-    stretches = F.transform("ids", lambda stretch: F.concat(vocabulary.encode(stretch["word"]), stretch["known"]))
+    stretches = F.zip_with(vocabulary.encode_each(F.col("ids.word")), "ids.known", lambda a, b: F.concat(a, b))
     return looked_up.withColumn("ids", F.flatten(stretches))
