@@ -1,10 +1,11 @@
 """Turning a function of an Arrow array of texts into Spark columns."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +34,18 @@ def in_portions(texts: pa.Array, most_bytes: int = PORTION_BYTES) -> Iterator[tu
         yield slice(first, end), texts[first:end]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Within the block, Spark hands Python about so many bytes at a time. Both sides hold a batch or two in memory."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def with_text_columns(
     docs: DataFrame,
     compute: Callable[[pa.StringArray], Mapping[str, Any]],

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.columns import in_portions, text_size, whole_text
+from shelfcast.llm.columns import in_portions, small_batches, text_size, whole_text
 from shelfcast.llm.lexicon import LOOKUP_BYTES, Lexicon, cut_into_words
 from shelfcast.llm.packed_blocks import BLOCK_VALUES, pack_blocks, unpack_blocks
 from shelfcast.llm.ragged import list_array, offsets_of, portions
@@ -57,6 +57,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._lexicon = by_word, Lexicon()
+        # The library's own cache of words would never be hit, and its memory outlives the tokenizer.
+        if by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         suffix, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._word_ends = np.array([ids[token] for token in ids if suffix and token.endswith(suffix)], np.int32)
 
@@ -193,7 +196,9 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .mapInArrow(write, "file STRING, n_documents BIGINT, n_tokens BIGINT")
     )
-    placed = with_running_total(stage(written, "token-files"), ["file"], "n_tokens")
+    with small_batches(docs.sparkSession, LOOKUP_BYTES * 3 // 4):
+        written = stage(written, "token-files")
+    placed = with_running_total(written, ["file"], "n_tokens")
     placed.selectExpr("file", "n_documents", "n_tokens", "total_before AS start").write.parquet(f"{folder}/manifest")
 
 
