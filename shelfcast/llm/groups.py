@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.literals import exprs
@@ -59,7 +61,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     """
     ends = f"{one_end}, {other_end}"
     edges = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low").where("high > low")
-    step, next_step = _large_star, _small_star
-    while not _are_stars(edges := stage(edges.distinct(), "edges")):
-        edges, step, next_step = step(edges), next_step, step
+    for step in cycle([_small_star, _large_star]):
+        if _are_stars(edges := stage(step(edges).distinct(), "edges")):
+            break
     return edges.selectExpr("high AS node", "low AS component")
