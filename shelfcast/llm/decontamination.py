@@ -1,17 +1,15 @@
 """Finding benchmark items inside training documents.
 
-For every size that an item has, every window of that size in every document gets a SimHash fingerprint of its word
-shingles. A multi-index finds all items within a Hamming radius of it, and the weighted Jaccard similarity of the
-shingles decides. The index goes to the documents, which are never shuffled.
+Every window of an item's size in every document is judged by the weighted Jaccard similarity of its word shingles. An
+inverted index rules out only windows that share too little with the item to reach the threshold, so none is missed.
+The index goes to the documents, which are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,28 +21,26 @@ from pyspark.sql import functions as F
 from shelfcast.llm.columns import with_text_columns
 from shelfcast.llm.groups import with_group_values
 from shelfcast.llm.ragged import list_array, offsets_of, owners, ranges
-from shelfcast.llm.simhash import HammingIndex, deciding, fingerprints, window_fingerprints
+from shelfcast.llm.shingle_index import ShingleIndex
 from shelfcast.llm.words import ALPHANUMERIC, split_words, window_hashes
 from shelfcast.sources.workspace import stage
 
-# So many windows' counters fit in a processor's cache.
-_WINDOWS_AT_ONCE = 1 << 14
-
 _MATCHES = "matches ARRAY<STRUCT<item_id: BIGINT, first_word: BIGINT, n_words: BIGINT, similarity: DOUBLE>>"
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """A window matches if it is within ``radius`` of 64 bits and its similarity is at least ``threshold``.
+    """A window matches if its similarity is at least ``threshold``.
+
+    Shingles are short so that a changed word spoils few of them. About ``passages_per_index`` are broadcast together,
+    at up to 4 kB each; a larger benchmark takes several indexes.
+
+    An item of more than ``passage_shingles`` is searched as consecutive passages of that size, which cover all of it.
 
-    A verbatim copy has distance 0 and is always found. Shingles are short so that a changed word moves a fingerprint
-    little. An item of more than ``passage_shingles`` is searched as consecutive passages of that size, which cover
-    all of it. One of fewer than ``min_item_words`` is too common a phrase to prove anything. About
-    ``passages_per_index`` are broadcast together, at up to 8 kB each; a larger benchmark takes several indexes.
+    An item of fewer than ``min_item_words`` is too common a phrase to prove anything.
     """
 
     shingle_words: int = 2
-    radius: int = 11
     threshold: float = 0.6
     min_item_words: int = 5
     passage_shingles: int = 64
@@ -52,13 +48,13 @@ class MatchSettings:
 
 
 class _Passages(NamedTuple):
-    """Benchmark passages in ascending size, with their weighted shingles and an index per ``deciding`` size."""
+    """Benchmark passages with their weighted shingles in ascending order, and the fields of their index."""
 
     item_ids: list[int | None]
     shingles: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
-    by_size: dict[int, tuple[int, tuple]]
+    index_fields: tuple
 
 
 def _shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,74 +84,54 @@ def _weighted_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFra
         "passages ARRAY<ARRAY<BIGINT>>",
     )
     passages = items.selectExpr("item_id", "explode(passages) AS shingles").distinct()
-    rows = passages.selectExpr(
-        "item_id", "xxhash64(item_id, shingles) AS passage", "size(shingles) AS size", "explode(shingles) AS shingle"
-    )
+    rows = passages.selectExpr("item_id", "xxhash64(item_id, shingles) AS passage", "explode(shingles) AS shingle")
     weight = "1 / (1 + ln(count(DISTINCT passage))) AS weight"
     return with_group_values(stage(rows, "shingles"), "shingle", "passage", weight)
 
 
-def _index(rows: pa.Table, radius: int) -> _Passages:
-    rows = rows.sort_by([(name, "ascending") for name in ("size", "passage", "shingle")])
+def _index(rows: pa.Table, threshold: float) -> _Passages:
+    rows = rows.sort_by([(name, "ascending") for name in ("passage", "shingle")])
     passage, shingles = rows["passage"].to_numpy(), rows["shingle"].to_numpy().view(np.uint64)
     offsets = np.concatenate([[0], np.flatnonzero(passage[1:] != passage[:-1]) + 1, [len(rows)]])
-    sizes, by_size = np.diff(offsets), {}
-    voters, firsts = np.unique(deciding(sizes), return_index=True)
-    for size, (first, end) in zip(voters.tolist(), pairwise([*firsts, len(sizes)])):
-        prints = fingerprints(shingles, offsets[first:end], sizes[first:end])
-        by_size[size] = first, tuple(HammingIndex.build(prints, radius))
-    item_ids = rows["item_id"].take(offsets[:-1]).to_pylist()
-    return _Passages(item_ids, shingles, rows["weight"].to_numpy(), offsets, by_size)
-
-
-def _candidates(passages: _Passages, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """The text, passage, first shingle and end of every window whose fingerprint is near that passage's."""
-    indexes = {size: (first, HammingIndex(*index)) for size, (first, index) in passages.by_size.items()}
-    sizes = np.diff(passages.offsets)
-    for begin in range(0, len(shingles), _WINDOWS_AT_ONCE):
-        count = min(_WINDOWS_AT_ONCE, len(shingles) - begin)
-        for size, prints in window_fingerprints(shingles[begin:], count, max(indexes)):
-            if size in indexes:
-                first, index = indexes[size]
-                windows, entries = index.search(prints)
-                for start, passage in dict.fromkeys(zip((windows + begin).tolist(), (entries + first).tolist())):
-                    doc = int(offsets.searchsorted(start, "right")) - 1
-                    if (end := start + sizes[passage]) <= offsets[doc + 1]:
-                        yield doc, passage, start, end
-
-    # A text that is shorter than a passage is its own window.
-    counts = np.diff(offsets)
-    short = np.flatnonzero((counts > 0) & (counts < sizes[-1]))
-    prints = fingerprints(shingles, offsets[short], counts[short])
-    for first, index in indexes.values():
-        asked, entries = index.search(prints)
-        for doc, passage in zip(short[asked].tolist(), (entries + first).tolist()):
-            if counts[doc] < sizes[passage]:
-                yield doc, passage, offsets[doc], offsets[doc + 1]
-
-
-def _similarity(passages: _Passages, passage: int, window: np.ndarray) -> float:
-    """The weighted Jaccard similarity of two multisets of shingles. One that the passage lacks weighs 1."""
+    item_ids, weights = rows["item_id"].take(offsets[:-1]).to_pylist(), rows["weight"].to_numpy()
+    # A union weighs at least as much as the passage, so a match holds the threshold's share of that weight.
+    index = ShingleIndex.build(shingles, weights, offsets, threshold)
+    return _Passages(item_ids, shingles, weights, offsets, tuple(index))
+
+
+def _candidates(
+    index: ShingleIndex, shingles: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """A passage, and the text, first shingle and size of windows that may match it."""
+    for passage, starts in index.search(shingles):
+        docs = offsets.searchsorted(starts, "right") - 1
+        # A text that is shorter than a passage is its own window.
+        sizes = np.minimum(offsets[docs + 1] - offsets[docs], index.sizes[passage])
+        if (fits := starts + sizes <= offsets[docs + 1]).any():
+            yield passage, docs[fits], starts[fits], sizes[fits]
+
+
+def _similarities(passages: _Passages, passage: int, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each window's weighted Jaccard similarity to a passage, as multisets. A shingle that it lacks weighs 1."""
     own = slice(passages.offsets[passage], passages.offsets[passage + 1])
-    shingles = passages.shingles[own].tolist()
-    weights = dict(zip(shingles, passages.weights[own].tolist()))
-    wanted, found = Counter(shingles), Counter(window.tolist())
-
-    def weight(counts: Counter) -> float:
-        return sum(weights.get(shingle, 1.0) * uses for shingle, uses in counts.items())
-
-    return weight(wanted & found) / weight(wanted | found)
+    distinct, firsts, wanted = np.unique(passages.shingles[own], return_index=True, return_counts=True)
+    weights, wanted = np.append(passages.weights[own][firsts], 1.0), np.append(wanted, 0)
+    nearest = distinct[:-1].searchsorted(windows)
+    cells = owners(offsets_of(sizes)) * len(wanted) + np.where(distinct[nearest] == windows, nearest, len(distinct))
+    found = np.bincount(cells, minlength=len(sizes) * len(wanted)).reshape(len(sizes), -1)
+    return (np.minimum(found, wanted) * weights).sum(axis=1) / (np.maximum(found, wanted) * weights).sum(axis=1)
 
 
 def _matches(passages: _Passages, texts: pa.StringArray, settings: MatchSettings) -> list[list[tuple]]:
     shingles, offsets = _shingles(texts, settings.shingle_words)
     best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-    for doc, passage, start, end in _candidates(passages, shingles, offsets):
-        to_beat = best[doc][passage][-1] if passage in best[doc] else 0.0
-        similarity = _similarity(passages, passage, shingles[start:end]) if to_beat < 1 else 0.0
-        if similarity > to_beat and similarity >= settings.threshold:
-            n_words = end - start + settings.shingle_words - 1
-            best[doc][passage] = passages.item_ids[passage], start - offsets[doc], n_words, similarity
+    for passage, docs, starts, sizes in _candidates(ShingleIndex(*passages.index_fields), shingles, offsets):
+        similarities = _similarities(passages, passage, shingles[ranges(starts, sizes)], sizes)
+        columns = docs, starts - offsets[docs], sizes + settings.shingle_words - 1, similarities
+        is_match = similarities >= settings.threshold
+        for doc, first_word, n_words, similarity in zip(*(column[is_match].tolist() for column in columns)):
+            if passage not in best[doc] or similarity > best[doc][passage][-1]:
+                best[doc][passage] = passages.item_ids[passage], first_word, n_words, similarity
     return [list(found.values()) for found in best]
 
 
@@ -175,13 +151,13 @@ def with_benchmark_matches(
     """Add ``matches``, one window for each passage of ``benchmark`` (item_id, text) found, and ``contaminated``.
 
     Case, punctuation and spacing are ignored. A match has the ``item_id``, the window's ``first_word`` from 0, its
-    ``n_words`` and the ``similarity``; it is the first of the most similar windows within the radius. Null and empty
-    texts match nothing on either side, a repeated item counts once, and an item without an id has a null one.
+    ``n_words`` and the ``similarity``; it is the first of the most similar windows. Null and empty texts match
+    nothing on either side, a repeated item counts once, and an item without an id has a null one.
     """
     shingles = _weighted_shingles(benchmark, settings)
     parts = math.ceil(shingles.select("passage").distinct().count() / settings.passages_per_index)
     matched = docs.withColumn("matches", F.array().cast(_MATCHES.removeprefix("matches ")))
     for part in range(parts):
         if rows := shingles.where(f"pmod(passage, {parts}) = {part}").toArrow():
-            matched = _with_more_matches(matched, _index(rows, settings.radius), settings)
+            matched = _with_more_matches(matched, _index(rows, settings.threshold), settings)
     return matched.withColumn("contaminated", F.size("matches") > 0)

@@ -1,11 +1,17 @@
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise, product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import MatchSettings, with_benchmark_matches
 from shelfcast.llm.queries import benchmark_contamination, read_table
+from shelfcast.llm.shingle_index import WINDOWS_AT_ONCE
 from shelfcast.llm.simhash import HammingIndex, fingerprints, window_fingerprints
 from shelfcast.llm.words import mix
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, prose, rows_by_id, words_of
@@ -90,3 +96,48 @@ def test_sample_documents_are_flagged_if_they_spell_out_an_item(spark, sample_di
     expected = [[item for item, text in items if text.lower() in doc["text"].lower()] for doc in docs]
     assert [row["item_ids"] for row in rows_by_id(rows)] == expected
     assert any(expected)
+
+
+def best_windows(texts, items, threshold):
+    """The similarity of each text and item that match, found by comparing every window."""
+
+    def shingles(text):
+        return list(pairwise(re.findall(r"\w+", text)))
+
+    wanted = [Counter(shingles(item)) for item in items]
+    users, best = Counter(shingle for own in wanted for shingle in own), {}
+    for (doc, found), (item, own) in product(enumerate(map(shingles, texts)), enumerate(wanted)):
+        weights = {shingle: 1 / (1 + math.log(users[shingle])) for shingle in own}
+        for start in range(max(len(found) - own.total(), 0) + 1 if own.keys() & found else 0):
+            window = Counter(found[start : start + own.total()])
+            both, either = (sum(weights.get(s, 1) for s in part.elements()) for part in (own & window, own | window))
+            if both / either >= best.get((doc, item), threshold):
+                best[doc, item] = both / either
+    return best
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.35])
+def test_matches_are_those_of_comparing_every_window_at_every_item_size(spark, threshold):
+    items = [prose(700 + size, size) for size in range(5, 66)]
+    items += [f"{prose(800, 12)} {prose(801 + item, 4 + item)}" for item in range(4)] + ["ba co di " * 6, "fu " * 9]
+    texts = []
+    for seed, item in enumerate(items):
+        words = words_of(item)
+        cut, half = len(words) * 4 // 5, len(words) // 2
+        leaks = [edited(item, seed, changes) for changes in (1, len(words) // 8, len(words) // 5)]
+        leaks += [" ".join(words[:cut]), " ".join([*words[:half], "put in", *words[half:]])]
+        texts += [f"{prose(seed, seed % 7 * 3)} {leak} {prose(900, seed % 5 * 4)}" for leak in leaks]
+    rows = rows_by_id(
+        with_benchmark_matches(corpus(spark, texts), benchmark(spark, items), MatchSettings(threshold=threshold))
+    )
+    found = {(row["doc_id"], match["item_id"]): match["similarity"] for row in rows for match in row["matches"]}
+    expected = best_windows(texts, items, threshold)
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
+def test_an_item_is_found_on_either_side_of_a_step_of_the_search(spark):
+    for place in (WINDOWS_AT_ONCE - 1, WINDOWS_AT_ONCE):
+        docs = corpus(spark, [f"{prose(1_000, place)} {ITEMS[5]} {ITEMS[5]}"])
+        (match,) = with_benchmark_matches(docs, benchmark(spark, ITEMS)).first()["matches"]
+        assert (match.item_id, match.first_word, match.similarity) == (5, place, 1.0)
