@@ -35,7 +35,7 @@ class MatchSettings:
     Shingles are short so that a changed word spoils few of them. About ``passages_per_index`` are broadcast together,
     at up to 4 kB each; a larger benchmark takes several indexes.
 
-    An item of more than ``passage_shingles`` is searched as consecutive passages of that size, which cover all of it.
+    An item of more than ``passage_shingles`` is searched as overlapping passages of that size, ``stride`` apart.
 
     An item of fewer than ``min_item_words`` is too common a phrase to prove anything.
     """
@@ -46,6 +46,12 @@ class MatchSettings:
     passage_shingles: int = 64
     passages_per_index: int = 8192
 
+    @property
+    def stride(self) -> int:
+        """So short that the shortest excerpt that can match lies within one passage, wherever it starts."""
+        spare = (1 - self.threshold) / (1 + self.threshold)
+        return max(1, int(self.passage_shingles * min(spare, 1 / 4)))
+
 
 class _Passages(NamedTuple):
     """Benchmark passages with their weighted shingles in ascending order, and the fields of their index."""
@@ -65,27 +71,31 @@ def _shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _cut_into_passages(texts: pa.StringArray, settings: MatchSettings) -> pa.ListArray:
-    """Each item as passages of shingles. The last passage of a long item overlaps the one before."""
+    """Each item as passages of shingles. The last passage of a long item ends where the item does."""
     shingles, offsets = _shingles(texts, settings.shingle_words)
     counts = np.diff(offsets)
     is_telling = counts + settings.shingle_words - 1 >= settings.min_item_words
-    passage_offsets = offsets_of(passages := -(-counts // settings.passage_shingles) * is_telling)
+    further = -(-np.maximum(counts - settings.passage_shingles, 0) // settings.stride)
+    passage_offsets = offsets_of(passages := (1 + further) * is_telling)
     items = owners(passage_offsets)
     sizes = np.minimum(counts, settings.passage_shingles)[items]
-    starts = np.minimum(offsets[items] + ranges(0, passages) * sizes, offsets[items + 1] - sizes)
+    starts = np.minimum(offsets[items] + ranges(0, passages) * settings.stride, offsets[items + 1] - sizes)
     return list_array(list_array(shingles[ranges(starts, sizes)].view(np.int64), offsets_of(sizes)), passage_offsets)
 
 
 def _weighted_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A row for each shingle of each passage. One that many passages use, such as a stock phrase, weighs less."""
+    """A row for each shingle of each passage. One that many items use, such as a stock phrase, weighs less."""
     items = with_text_columns(
         benchmark.select(F.col("item_id").cast("long"), "text"),
         lambda texts: {"passages": _cut_into_passages(texts, settings)},
         "passages ARRAY<ARRAY<BIGINT>>",
     )
-    passages = items.selectExpr("item_id", "explode(passages) AS shingles").distinct()
-    rows = passages.selectExpr("item_id", "xxhash64(item_id, shingles) AS passage", "explode(shingles) AS shingle")
-    weight = "1 / (1 + ln(count(DISTINCT passage))) AS weight"
+    passages = items.selectExpr("item_id", "xxhash64(item_id, passages) AS item", "explode(passages) AS shingles")
+    rows = passages.distinct().selectExpr(
+        "item_id", "item", "xxhash64(item, shingles) AS passage", "explode(shingles) AS shingle"
+    )
+    # Counting passages would make a shingle look common merely because those of one item overlap.
+    weight = "1 / (1 + ln(count(DISTINCT item))) AS weight"
     return with_group_values(stage(rows, "shingles"), "shingle", "passage", weight)
 
 

@@ -141,3 +141,12 @@ def test_an_item_is_found_on_either_side_of_a_step_of_the_search(spark):
         docs = corpus(spark, [f"{prose(1_000, place)} {ITEMS[5]} {ITEMS[5]}"])
         (match,) = with_benchmark_matches(docs, benchmark(spark, ITEMS)).first()["matches"]
         assert (match.item_id, match.first_word, match.similarity) == (5, place, 1.0)
+
+
+@pytest.mark.parametrize("length", [49, 65])
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark, length):
+    words = [f"word{number}" for number in range(300)]
+    excerpts = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+    docs = corpus(spark, [f"{prose(1, 70)} {excerpt} {prose(2, 70)}" for excerpt in excerpts])
+    found = with_benchmark_matches(docs, benchmark(spark, [" ".join(words)])).where("contaminated").count()
+    assert found == len(excerpts)
