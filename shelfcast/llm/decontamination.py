@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import with_text_columns
 from shelfcast.llm.groups import with_group_values
-from shelfcast.llm.ragged import list_array, offsets_of, owners, ranges
+from shelfcast.llm.ragged import offsets_of, owners, ranges
 from shelfcast.llm.shingle_index import ShingleIndex
-from shelfcast.llm.words import ALPHANUMERIC, split_words, window_hashes
+from shelfcast.llm.words import ALPHANUMERIC, Words, split_words, window_hashes
 from shelfcast.sources.workspace import stage
 
+# These scripts do not mark where a word ends, so each of their characters is taken for one.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+
 _MATCHES = "matches ARRAY<STRUCT<item_id: BIGINT, first_word: BIGINT, n_words: BIGINT, similarity: DOUBLE>>"
 
 
@@ -37,12 +40,14 @@ class MatchSettings:
 
     An item of more than ``passage_shingles`` is searched as overlapping passages of that size, ``stride`` apart.
 
-    An item of fewer than ``min_item_words`` is too common a phrase to prove anything.
+    An item with fewer than ``min_item_words`` runs of letters and also fewer than ``min_item_letters`` is too common a
+    phrase to prove anything. An ideograph counts as three letters, and a kana or Hangul syllable as two.
     """
 
     shingle_words: int = 2
     threshold: float = 0.6
     min_item_words: int = 5
+    min_item_letters: int = 20
     passage_shingles: int = 64
     passages_per_index: int = 8192
 
@@ -63,36 +68,56 @@ class _Passages(NamedTuple):
     index_fields: tuple
 
 
-def _shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingle hashes of all texts and each text's offset. Words are case-folded runs of letters and digits."""
+def _normalised(texts: pa.StringArray) -> pa.StringArray:
     folded = pa.array([text.casefold() for text in texts.to_pylist()], pa.string())
-    words = split_words(pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pM\pN]", " "), ALPHANUMERIC)
+    return pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pM\pN]", " ")
+
+
+def _words(normalised: pa.StringArray) -> Words:
+    """Runs of letters and digits, and single characters of the scripts that are written without spaces."""
+    return split_words(pc.replace_substring_regex(normalised, _UNSPACED, r" \0 "), ALPHANUMERIC)
+
+
+def _shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes of all texts and each text's offset."""
+    words = _words(_normalised(texts))
     return window_hashes(words.hashes(), size)[words.window_starts(size)], offsets_of(words.window_counts(size))
 
 
-def _cut_into_passages(texts: pa.StringArray, settings: MatchSettings) -> pa.ListArray:
-    """Each item as passages of shingles. The last passage of a long item ends where the item does."""
-    shingles, offsets = _shingles(texts, settings.shingle_words)
-    counts = np.diff(offsets)
-    is_telling = counts + settings.shingle_words - 1 >= settings.min_item_words
-    further = -(-np.maximum(counts - settings.passage_shingles, 0) // settings.stride)
-    passage_offsets = offsets_of(passages := (1 + further) * is_telling)
-    items = owners(passage_offsets)
-    sizes = np.minimum(counts, settings.passage_shingles)[items]
-    starts = np.minimum(offsets[items] + ranges(0, passages) * settings.stride, offsets[items + 1] - sizes)
-    return list_array(list_array(shingles[ranges(starts, sizes)].view(np.int64), offsets_of(sizes)), passage_offsets)
+def _is_telling(normalised: pa.StringArray, settings: MatchSettings) -> np.ndarray:
+    characters, syllables, ideographs = (
+        pc.utf8_length(pc.replace_substring_regex(normalised, f"[^{kind}]+", "")).to_numpy()
+        for kind in (r"\pL\pM\pN", r"\p{Hiragana}\p{Katakana}\p{Hangul}", r"\p{Han}")
+    )
+    has_words = split_words(normalised, ALPHANUMERIC).counts >= max(settings.min_item_words, 1)
+    return has_words | (characters + syllables + 2 * ideographs >= max(settings.min_item_letters, 1))
+
+
+def _cut_into_passages(texts: pa.StringArray, settings: MatchSettings) -> dict[str, np.ndarray | list]:
+    """Each item as passages of shingles of ``width`` words, which is less than usual only if it has fewer words."""
+    words = _words(normalised := _normalised(texts))
+    hashes, widths = words.hashes(), np.minimum(words.counts, settings.shingle_words)
+    passages: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
+    for item in np.flatnonzero(_is_telling(normalised, settings)):
+        shingles = window_hashes(hashes[words.offsets[item] : words.offsets[item + 1]], widths[item]).view(np.int64)
+        size = min(len(shingles), settings.passage_shingles)
+        last = len(shingles) - size
+        passages[item] = [shingles[start : start + size] for start in (*range(0, last, settings.stride), last)]
+    return {"width": widths, "passages": passages}
 
 
 def _weighted_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     """A row for each shingle of each passage. One that many items use, such as a stock phrase, weighs less."""
     items = with_text_columns(
         benchmark.select(F.col("item_id").cast("long"), "text"),
-        lambda texts: {"passages": _cut_into_passages(texts, settings)},
-        "passages ARRAY<ARRAY<BIGINT>>",
+        lambda texts: _cut_into_passages(texts, settings),
+        "width BIGINT, passages ARRAY<ARRAY<BIGINT>>",
+    )
+    passages = items.selectExpr(
+        "item_id", "width", "xxhash64(item_id, passages) AS item", "explode(passages) AS shingles"
     )
-    passages = items.selectExpr("item_id", "xxhash64(item_id, passages) AS item", "explode(passages) AS shingles")
     rows = passages.distinct().selectExpr(
-        "item_id", "item", "xxhash64(item, shingles) AS passage", "explode(shingles) AS shingle"
+        "item_id", "width", "item", "xxhash64(item, shingles) AS passage", "explode(shingles) AS shingle"
     )
     # Counting passages would make a shingle look common merely because those of one item overlap.
     weight = "1 / (1 + ln(count(DISTINCT item))) AS weight"
@@ -161,13 +186,15 @@ def with_benchmark_matches(
     """Add ``matches``, one window for each passage of ``benchmark`` (item_id, text) found, and ``contaminated``.
 
     Case, punctuation and spacing are ignored. A match has the ``item_id``, the window's ``first_word`` from 0, its
-    ``n_words`` and the ``similarity``; it is the first of the most similar windows. Null and empty texts match
-    nothing on either side, a repeated item counts once, and an item without an id has a null one.
+    ``n_words`` and the ``similarity``; it is the first of the most similar windows. In scripts without spaces, such as
+    Chinese, each character is a word. Null and empty texts match nothing on either side, a repeated item counts once,
+    and an item without an id has a null one.
     """
     shingles = _weighted_shingles(benchmark, settings)
-    parts = math.ceil(shingles.select("passage").distinct().count() / settings.passages_per_index)
     matched = docs.withColumn("matches", F.array().cast(_MATCHES.removeprefix("matches ")))
-    for part in range(parts):
-        if rows := shingles.where(f"pmod(passage, {parts}) = {part}").toArrow():
-            matched = _with_more_matches(matched, _index(rows, settings.threshold), settings)
+    for width, passages in shingles.groupBy("width").agg(F.count_distinct("passage")).collect():
+        parts, at_width = math.ceil(passages / settings.passages_per_index), replace(settings, shingle_words=width)
+        for part in range(parts):
+            if rows := shingles.where(f"width = {width} AND pmod(passage, {parts}) = {part}").toArrow():
+                matched = _with_more_matches(matched, _index(rows, settings.threshold), at_width)
     return matched.withColumn("contaminated", F.size("matches") > 0)

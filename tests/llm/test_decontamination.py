@@ -150,3 +150,31 @@ def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark, length):
     docs = corpus(spark, [f"{prose(1, 70)} {excerpt} {prose(2, 70)}" for excerpt in excerpts])
     found = with_benchmark_matches(docs, benchmark(spark, [" ".join(words)])).where("contaminated").count()
     assert found == len(excerpts)
+
+
+def test_items_of_few_words_but_many_letters_are_found(spark):
+    # The questions and their altered copies are made up for the test.
+    items = [
+        "一列火车每小时行驶八十公里，三小时后它走了多远？",
+        "りんごが五つあります。二つ食べると残りはいくつですか",
+        "รถไฟวิ่งได้ไกลเท่าไรในสามชั่วโมง",
+        "Define mitochondrial oxidative phosphorylation",
+        "Kartoffelsalatschüsselverordnung",
+        "谢谢你的帮助",
+        "thank you very much",
+    ]
+    expected = {
+        items[0]: [0],
+        "请回答一列火车每小时行驶八十公里三小时后它走了多远并说明理由": [0],
+        "请回答一列火车每小时行驶九十公里，三小时后它走了多远？": [0],
+        f"問題{items[1]}答えは三つ": [1],
+        f"คำถาม{items[2]}ครับ": [2],
+        f"{prose(1, 20)} {items[3].upper()}. {prose(2, 20)}": [3],
+        f"{prose(1, 20)} {items[4]}? {prose(2, 20)}": [4],
+        items[4]: [4],
+        f"{prose(1, 20)} mitochondrial oxidative phosphorylation {prose(2, 20)}": [],
+        "一列火车到站了，谢谢你的帮助, thank you very much": [],
+    }
+    rows = rows_by_id(with_benchmark_matches(corpus(spark, list(expected)), benchmark(spark, items)))
+    assert sum(row["contaminated"] for row in rows) == 8
+    assert [[match["item_id"] for match in row["matches"]] for row in rows] == list(expected.values())
