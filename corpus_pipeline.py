@@ -13,7 +13,7 @@ from shelfcast.llm.bpe import BytePairVocabulary, encode_documents
 from shelfcast.llm.columns import whole_text
 from shelfcast.llm.decontamination import with_benchmark_matches
 from shelfcast.llm.jaccard_join import drop_near_duplicates
-from shelfcast.llm.language import fit_language_model, with_language
+from shelfcast.llm.language import with_language_by_others
 from shelfcast.llm.lexicon import vocabulary_file
 from shelfcast.llm.queries import BYTE_PAIR_RANKS, read_table
 from shelfcast.llm.substring_dedup import remove_repeated_passages
@@ -35,12 +35,10 @@ def _unboxed(boxed: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that ``lang`` labels, or have no letter.
 
-    A document's own label, null or not, plays no part in its verdict. Without any label, nothing is dropped.
+    A document's own label, null or not, plays no part in its verdict. It is kept if no other document has a label.
     """
-    model = fit_language_model(docs)
-    if not model.languages:
-        return docs
-    return _unboxed(with_language(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    judged = with_language_by_others(_boxed(docs).withColumn("lang", F.col("row.lang")))
+    return _unboxed(judged.where(F.col("score").isNull() | (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

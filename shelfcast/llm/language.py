@@ -68,8 +68,8 @@ def _count_ngrams(hashing: NgramHashing, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "hash": seen, "uses": uses[seen]})
 
 
-def fit_language_model(docs: DataFrame, hashing: NgramHashing = NgramHashing()) -> LanguageModel:
-    """Count the n-grams of all documents by ``lang``. Rows where it is null or ``und`` are ignored, repeats count."""
+def _count_labelled(docs: DataFrame, hashing: NgramHashing) -> tuple[dict[str, int], np.ndarray]:
+    """The number of documents of each language, and its n-gram counts as a row with a column per hash."""
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     documents = dict(labelled.groupBy("lang").count().orderBy("lang").limit(hashing.max_languages + 1).collect())
@@ -84,32 +84,75 @@ def fit_language_model(docs: DataFrame, hashing: NgramHashing = NgramHashing())
         .agg(F.sum("uses").cast("float").alias("uses"))
         .toArrow()
     )
-    counts = np.full((len(languages), 1 << hashing.bits), hashing.smoothing, np.float32)
-    counts.ravel()[totals["cell"].to_numpy()] += totals["uses"].to_numpy()
+    counts = np.zeros((len(languages), 1 << hashing.bits), np.float32)
+    counts.ravel()[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
+    return documents, counts
+
+
+def fit_language_model(docs: DataFrame, hashing: NgramHashing = NgramHashing()) -> LanguageModel:
+    """Count the n-grams of all documents by ``lang``. Rows where it is null or ``und`` are ignored, repeats count."""
+    documents, counts = _count_labelled(docs, hashing)
+    counts += hashing.smoothing
     sums = counts.sum(axis=1)
     log_prior = np.log(np.array(list(documents.values()), float) / sum(documents.values()))
     log_unseen = np.log(hashing.smoothing / sums)
-    return LanguageModel(hashing, languages, log_prior, log_unseen, np.log(counts / sums[:, None]))
+    return LanguageModel(hashing, list(documents), log_prior, log_unseen, np.log(counts / sums[:, None]))
+
+
+def _ngrams(hashing: NgramHashing, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-gram hashes of all texts, their counts, and each text's offset."""
+    rows = list(_sparse_rows(hashing, texts))
+    return *map(np.concatenate, zip(*rows)), offsets_of([len(hashes) for hashes, _ in rows])
+
+
+def _likeliest(hashing: NgramHashing, evidence: np.ndarray, log_prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's likeliest language, and its posterior probability."""
+    # Every character is counted once per n-gram length, which would overstate the evidence by as much.
+    log_joint = evidence / hashing.longest + log_prior
+    return log_joint.argmax(axis=0), 1 / np.exp(log_joint - log_joint.max(axis=0)).sum(axis=0)
+
+
+def _verdicts(
+    texts: pa.StringArray, languages: list[str], best: np.ndarray, scores: np.ndarray
+) -> dict[str, np.ndarray]:
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    return {
+        "lang_pred": np.where(has_letter, np.array(languages, object)[best], UNDETERMINED),
+        "score": np.where(has_letter, scores, 0),
+    }
 
 
 def _identify(model: LanguageModel, texts: pa.StringArray) -> dict[str, np.ndarray]:
-    rows = list(_sparse_rows(model.hashing, texts))
-    offsets = offsets_of([len(hashes) for hashes, _ in rows])
-    hashes, uses = map(np.concatenate, zip(*rows))
+    hashes, uses, offsets = _ngrams(model.hashing, texts)
     evidence = np.array([reduce_lists(weights[hashes] * uses, offsets) for weights in model.log_likelihood])
-    # Every character is counted once per n-gram length, which would overstate the evidence by as much.
-    log_joint = evidence / model.hashing.longest + model.log_prior[:, None]
-    best = log_joint.argmax(axis=0)
-    posterior = 1 / np.exp(log_joint - log_joint.max(axis=0)).sum(axis=0)
+    best, posterior = _likeliest(model.hashing, evidence, model.log_prior[:, None])
 
     chosen = np.repeat(best, np.diff(offsets))
     is_familiar = ~np.isclose(model.log_likelihood[chosen, hashes], model.log_unseen[chosen])
     familiar_share = reduce_lists(uses * is_familiar, offsets) / reduce_lists(uses, offsets)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    return {
-        "lang_pred": np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED),
-        "score": np.where(has_letter, posterior * familiar_share, 0),
-    }
+    return _verdicts(texts, model.languages, best, posterior * familiar_share)
+
+
+def _identify_by_others(
+    hashing: NgramHashing, documents: dict[str, int], counts: np.ndarray, texts: pa.StringArray, labels: np.ndarray
+) -> dict[str, np.ndarray]:
+    """As ``_identify``, with each text taken out of the counts of the language that its label numbers, if any."""
+    hashes, uses, offsets = _ngrams(hashing, texts)
+    lengths, totals = np.diff(offsets), reduce_lists(uses, offsets)
+    is_own = np.arange(len(documents))[:, None] == labels
+    uses = uses.astype(np.float32)
+    sums = counts.sum(axis=1, dtype=float)[:, None] - is_own * totals
+    evidence = -totals * np.log(sums + hashing.smoothing * counts.shape[1])
+    for language, row in enumerate(counts):
+        others = row[hashes] - uses * np.repeat(is_own[language], lengths)
+        evidence[language] += reduce_lists(np.log(others + hashing.smoothing) * uses, offsets)
+    # A language that has no other document cannot be chosen.
+    with np.errstate(divide="ignore"):
+        log_prior = np.log(np.array(list(documents.values()))[:, None] - is_own)
+    best, posterior = _likeliest(hashing, evidence, log_prior)
+
+    is_familiar = counts[np.repeat(best, lengths), hashes] > uses * np.repeat(best == labels, lengths)
+    return _verdicts(texts, list(documents), best, posterior * reduce_lists(uses * is_familiar, offsets) / totals)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,3 +171,33 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         lambda texts: _identify(rest._replace(log_likelihood=matrix.value), texts),
         "lang_pred STRING, score DOUBLE",
     )
+
+
+def with_language_by_others(docs: DataFrame, hashing: NgramHashing = NgramHashing()) -> DataFrame:
+    """As ``with_language``, but each row is judged by the model of all other rows, so its own ``lang`` plays no part.
+
+    The n-grams are counted once, and a row's own are subtracted as it is scored. A row is ``und`` with a null score
+    if no other row has a label.
+    """
+    documents, counts = _count_labelled(docs, hashing)
+    if not documents:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(None).cast("double")})
+    matrix = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            labels = batch.field("label").to_numpy()
+            for rows, texts in in_portions(batch.field("text")):
+                verdicts = _identify_by_others(hashing, documents, matrix.value, texts, labels[rows])
+                yield pa.record_batch(verdicts).to_struct_array()
+
+    label = F.coalesce(F.array_position(F.lit(list(documents)), F.col("lang").cast("string")), F.lit(0)) - 1
+    has_others = F.lit(sum(documents.values()) > 1) | (label < 0)
+    # Otherwise Spark would score once for a filter on the score and again for the result.
+    judge = F.arrow_udf(identify, "lang_pred STRING, score DOUBLE").asNondeterministic()
+    return docs.withColumn("score", judge(F.struct(whole_text().alias("text"), label.alias("label")))).withColumns(
+        {
+            "lang_pred": F.when(has_others, F.col("score.lang_pred")).otherwise(UNDETERMINED),
+            "score": F.when(has_others, F.col("score.score")),
+        }
+    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.language import NgramHashing, fit_language_model, with_language
+from shelfcast.llm.language import NgramHashing, fit_language_model, with_language, with_language_by_others
 from shelfcast.llm.queries import language_predictions, read_table
 from tests.llm.corpus import corpus, prose, rows_by_id, table
 
@@ -35,6 +35,15 @@ def test_the_model_is_a_distribution_per_language_however_the_rows_are_partition
     assert (fit_language_model(labelled.coalesce(1)).log_likelihood == model.log_likelihood).all()
 
 
+def test_judging_by_others_equals_fitting_without_each_row(spark):
+    texts = [prose(1, 30), "ba", prose(2, 30), prose(3, 3), prose(4, 9).translate(GREEK), prose(5, 2), None]
+    docs = table(spark, doc_id=list(range(7)), text=texts, lang=["a", "a", "b", "b", "greek", None, "b"])
+    for row in rows_by_id(with_language_by_others(docs)):
+        is_own = F.col("doc_id") == row["doc_id"]
+        expected = with_language(docs.where(is_own), fit_language_model(docs.where(~is_own))).first()
+        assert (row["lang_pred"], row["score"]) == (expected.lang_pred, pytest.approx(expected.score, abs=1e-3))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = table(spark, doc_id=[1, 2], text=["same words"] * 2, lang=["b", "a"])
     assert {(row.lang_pred, row.score) for row in with_language(twins, fit_language_model(twins)).collect()} == {

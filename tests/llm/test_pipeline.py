@@ -61,3 +61,16 @@ def test_stages_pass_on_tables_with_nothing_to_judge(spark, data_dir, ids):
     for _, apply in STAGES[:-1]:
         assert rows_by_id(apply(spark, docs, data_dir)) == rows_by_id(docs)
     assert [row["ids"] for row in STAGES[-1][1](spark, docs, data_dir).collect()] == [[]] * len(ids)
+
+
+@pytest.mark.parametrize("label", ["xx", "its own", "und", None])
+def test_a_text_in_an_unknown_script_is_dropped_whatever_its_label(spark, data_dir, label):
+    # The Greek sentence is made up for the test.
+    texts = [prose(10, 300), prose(11, 300), prose(12, 300), "το τρένο φεύγει νωρίς το πρωί από τον σταθμό"]
+    docs = table(spark, doc_id=[0, 1, 2, 3], text=texts, lang=["xx", "xx", "xx", label])
+    assert [row["doc_id"] for row in rows_by_id(dict(STAGES)["language_id"](spark, docs, data_dir))] == [0, 1, 2]
+
+
+def test_the_only_labelled_document_is_kept_as_if_there_were_no_labels(spark, data_dir):
+    docs = table(spark, doc_id=[0, 1, 2], text=[prose(10, 300), prose(11, 300), "123"], lang=["xx", None, None])
+    assert [row["doc_id"] for row in rows_by_id(dict(STAGES)["language_id"](spark, docs, data_dir))] == [0, 1]
