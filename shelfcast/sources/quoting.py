@@ -20,13 +20,17 @@ _STAYS_OPEN = "value RLIKE " + string(f'^{_QUOTED_TEXT}(?:\\z|",{_UP_TO_OPEN_CEL
 _CLOSES_BADLY = "value RLIKE " + string(f'^{_QUOTED_TEXT}"[^,]')
 
 
-def _well_quoted(lines: DataFrame) -> DataFrame:
-    """The files in which every open cell is closed, by a quote at the end of that cell.
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """Whether a cell is open after each block of a file, ``if_closed`` and ``if_open`` before it; null if one breaks.
 
     A line either settles whether a cell is open after it, or keeps that state, or flips it. The state is thus that
-    of the last settling line and the parity of the flips since.
+    of the last settling line, or else of the block's start, and the parity of the flips since.
     """
-    in_order = "OVER (PARTITION BY file ORDER BY block, line)"
+    in_order = "OVER (PARTITION BY file, block ORDER BY line)"
+    starts = {"if_closed": False, "if_open": True}
+    states = (f"(flips + coalesce(settled, {start:d})) % 2 = 1 AS {case}" for case, start in starts.items())
+    breaks = (f"closes_badly AND lag({case}, 1, {start}) {in_order} AS breaks_{case}" for case, start in starts.items())
+    ends = (f"IF(bool_or(breaks_{case}), NULL, max_by({case}, line)) AS {case}" for case in starts)
     return (
         lines.where("""contains(value, '"')""")
         .selectExpr(
@@ -39,11 +43,21 @@ def _well_quoted(lines: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"count_if(opens AND NOT stays_open) {in_order} AS flips")
         .selectExpr("*", f"last(IF(opens = stays_open, flips + int(opens), NULL), true) {in_order} AS settled")
-        .selectExpr("*", "(flips + coalesce(settled, 0)) % 2 = 1 AS is_open")
-        .selectExpr("*", f"closes_badly AND lag(is_open, 1, false) {in_order} AS is_broken")
+        .selectExpr("*", *states)
+        .selectExpr("*", *breaks)
+        .groupBy("file", "block")
+        .agg(*exprs(*ends))
+    )
+
+
+def _well_quoted(lines: DataFrame) -> DataFrame:
+    """The files in which every open cell is closed, by a quote at the end of that cell."""
+    step = "(is_open, part) -> CASE WHEN is_open THEN part.if_open WHEN NOT is_open THEN part.if_closed END"
+    return (
+        _block_summaries(lines)
         .groupBy("file")
-        .agg(*exprs("bool_or(is_broken) OR max_by(is_open, struct(block, line)) AS is_broken"))
-        .where("NOT is_broken")
+        .agg(*exprs("sort_array(collect_list(struct(block, if_closed, if_open))) AS blocks"))
+        .where(f"NOT aggregate(blocks, false, {step})")
         .select("file")
     )
 

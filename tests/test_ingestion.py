@@ -1,5 +1,9 @@
 """Reading, cleaning and joining the extracts. The damaged files and cells are made up for the tests."""
 
+import csv
+import random
+import re
+
 import pytest
 
 from shelfcast.errors import DataRuleError, SavedRunError
@@ -8,6 +12,7 @@ from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.ingestion import Ingestion, run_cleaning, run_ingestion
 from shelfcast.queries.ingestion import extract_fingerprints
 from shelfcast.queries.statements import statement
+from shelfcast.sources import quoting
 from shelfcast.sources.extracts import Extracts, column_names, load_extracts, read_table
 from shelfcast.sources.runs import open_run
 from shelfcast.sources.specs import CALENDAR, MASTER, SALES, SNAPSHOTS
@@ -90,6 +95,28 @@ def test_only_the_file_with_line_breaks_in_its_cells_is_read_whole(small_splits,
     assert len(rows) == 400 and len({row.task for row in rows[:200]}) > 2
 
 
+def test_quotes_are_followed_block_by_block(small_splits, tmp_path, capsys):
+    holiday_file(tmp_path / CALENDAR.file_name, 0, {10: '"left open'})
+    quoting._well_quoted(small_splits.read.text(str(tmp_path))).explain()
+    windows = re.findall(r"Window \[.*\], \[(file#.*?)\]", capsys.readouterr().out)
+    assert windows and all("block#" in keys for keys in windows)
+
+
+def test_quoting_across_blocks_is_judged_as_by_a_strict_parser(small_splits, tmp_path):
+    rng, well_quoted = random.Random(0), set()
+    cells = ['"opens', 'closes"', '"whole"', 'a ""b""', '"', 'ends","starts']
+    for number in range(60):
+        path = tmp_path / f"{number}.csv"
+        holiday_file(path, 0, {5: '"opens', **{line: rng.choice(cells) for line in rng.sample(range(6, 200), 4)}})
+        try:
+            list(csv.reader(path.read_text().splitlines(keepends=True), strict=True))
+        except csv.Error:
+            continue
+        well_quoted.add(path.name)
+    assert 5 < len(well_quoted) < 55
+    assert {file.split("/")[-1] for file in quoting.multi_line_files(small_splits, str(tmp_path))} == well_quoted
+
+
 def test_parts_of_one_extract_must_share_their_header(spark, tmp_path):
     parts = tmp_path / CALENDAR.file_name
     parts.mkdir()
