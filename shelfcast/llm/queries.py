@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.alignment import TokenAlignment, byte_level_side, piece_side
 from shelfcast.llm.bpe import BytePairVocabulary, concatenated, encode_documents
+from shelfcast.llm.collocations import PhraseCounts, collocations, strongest
 from shelfcast.llm.cross_entropy import cross_entropy_difference
 from shelfcast.llm.decontamination import with_benchmark_matches
 from shelfcast.llm.jaccard_join import JaccardJoin
 from shelfcast.llm.language import fit_language_model, with_language
 from shelfcast.llm.lexicon import vocabulary_file
+from shelfcast.llm.piece_model import PieceModel, with_round_trip
 from shelfcast.llm.quality_rules import learn_quality_rules, with_rule_verdicts
 from shelfcast.llm.quality_trees import fit_quality_trees, with_quality_score
 from shelfcast.llm.statistics import with_statistics
@@ -21,7 +24,10 @@ from shelfcast.sources.workspace import scratch_path, stage
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,3 +126,25 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages"), folder)
     records = resolve_revisits(read_archives(spark, folder).drop("url"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with SHA-256 digests of them and of the text they decode to."""
+    return with_round_trip(_texts(spark, data_dir), PieceModel.load(vocabulary_file(PIECE_MODEL))).selectExpr(
+        "doc_id",
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual those links are in the corpus."""
+    sides = byte_level_side(vocabulary_file(BYTE_LEVEL_TOKENIZER)), piece_side(vocabulary_file(PIECE_MODEL))
+    summary = TokenAlignment(_texts(spark, data_dir), *sides).summary()
+    return summary.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that are most frequent for the frequency of their parts."""
+    return strongest(collocations(PhraseCounts(read_table(spark, data_dir, "documents"))), PHRASES_PER_LANGUAGE)

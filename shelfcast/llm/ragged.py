@@ -50,3 +50,9 @@ def portions(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def packed_lists(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each list as the bytes of its numbers."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -51,3 +51,35 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     IF(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
 FROM payloads
 """
+
+STRONGEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+starts AS (SELECT lang, unnest(list_transform(words, lambda word, place: words[place:place + 4])) AS words FROM split),
+totals AS (SELECT lang, count(*) AS n FROM starts GROUP BY lang),
+counts AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest(list_transform(words, lambda word, size: array_to_string(words[:size], ' '))) AS phrase
+        FROM starts)
+    GROUP BY lang, phrase HAVING count(*) >= 100),
+candidates AS (SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE len(words) > 1),
+kept AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND 100 * longer.a >= 100 * own.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+weakest AS (
+    SELECT kept.lang, kept.phrase, a, head.f AS l, rest.f AS r, n,
+        (1000 * a::HUGEINT * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM kept JOIN totals USING (lang)
+    JOIN counts head ON head.lang = kept.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts rest ON rest.lang = kept.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY kept.lang, kept.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

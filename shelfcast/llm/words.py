@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfcast.llm.ragged import offsets_of, ranges
 
@@ -40,6 +41,11 @@ def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
+def after_a_space(texts: pa.StringArray) -> pa.StringArray:
+    """Each text with a space before it, unless it is empty."""
+    return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 step: a one-to-one scrambling of 64-bit integers."""
     mixed = values.view(np.uint64) + _GOLDEN_RATIO
