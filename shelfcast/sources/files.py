@@ -44,6 +44,21 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in sorted order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -6,14 +6,19 @@ loss of executors, and its readers get column pruning, filter pushdown and a tru
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import identifier
 from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -79,6 +84,49 @@ def stage(frame: DataFrame, label: str, **writer_options: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def observed(frame: DataFrame, figures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """A frame that, while it is written, also counts its ``rows`` and works out the named aggregates."""
+    observation = Observation()
+    aggregates = (F.expr(aggregate).alias(name) for name, aggregate in {"rows": "count(*)", **figures}.items())
+    return frame.observe(observation, *aggregates), observation
+
+
+def stage_observed(frame: DataFrame, label: str, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage``, and the ``observed`` figures of the frame, which cost no job of their own."""
+    frame, observation = observed(frame, figures)
+    return stage(frame, label), observation.get
+
+
+def stage_bucketed(frame: DataFrame, label: str, buckets: int, key: str, *order: str) -> DataFrame:
+    """``stage`` for a frame that is repartitioned by ``key``. It is read back as those partitions, each sorted.
+
+    The catalog names the table only for a moment, and never owns its files.
+    """
+    spark, path = frame.sparkSession, scratch_path(frame.sparkSession, label)
+    name = f"{identifier(spark.catalog.currentDatabase())}.{files.unique_name(label).replace('-', '_')}"
+    writer = frame.write.bucketBy(buckets, key).sortBy(key, *order)
+    writer.saveAsTable(name, "parquet", path=unquote(files.full_uri(spark, path)))
+    # Spark ignores buckets in a plan without a join or an aggregate. That is turned off for this table's session only.
+    reader = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            reader.conf.set(setting, value)
+    reader.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        return reader.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def release_finished_jobs(spark: SparkSession) -> None:
+    """Free the broadcasts and shuffle files of frames that nothing refers to any more.
+
+    Spark notices those only when the driver collects garbage, which a long pipeline can leave for half an hour.
+    """
+    gc.collect()
+    getattr(spark._jvm, "java.lang.System").gc()
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove this application's working folder early, between jobs. Frames that read from it stop working."""
     with _folders_lock:

@@ -1,4 +1,4 @@
-"""How many rows the Spark jobs of a block of code read and shuffle, from the session's own record of its stages."""
+"""How many rows the Spark jobs of a block of code read, shuffle and write, by the session's own record."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_written: int = 0
+    jobs: int = 0
 
 
 @contextmanager
@@ -27,8 +29,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         context.setLocalProperty("spark.jobGroup.id", None)
     tracker, scheduler = context.statusTracker(), context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
+    work.jobs = len(tracker.getJobIdsForGroup(group))
     for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(stage_id):
             stage = scheduler.statusStore().lastStageAttempt(stage_id)
             work.rows_read += stage.inputRecords()
             work.rows_shuffled += stage.shuffleWriteRecords()
+            work.rows_written += stage.outputRecords()
