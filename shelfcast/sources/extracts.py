@@ -16,14 +16,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.concurrency import in_parallel
 from shelfcast.errors import DataRuleError
-from shelfcast.functions.literals import day, empty_table
+from shelfcast.functions.literals import day, empty_table, string
 from shelfcast.sources import files
-from shelfcast.sources.quoting import FILE_PATH, multi_line_files
+from shelfcast.sources.quoting import files_with_open_quotes, whole_records
 from shelfcast.sources.specs import ARRIVAL_COLUMN, EXTRACTS, SALES, TableSpec
 
 # Standard CSV: a doubled quote is a quote, and quoted cells may span lines.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
 
+_SNIFFED_BYTES = 1 << 16
+
 
 def column_names(header: Sequence[str], spec: TableSpec) -> list[str]:
     """The library's name for each header cell. Known names must match exactly; others are kept as extras."""
@@ -71,23 +73,49 @@ def conform_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return _renamed(frame, frame.columns, spec)
 
 
+def _line_end(spark: SparkSession, uris: Sequence[str]) -> str:
+    """Lines end in LF or CRLF, unless the first file starts with lines that end in CR alone."""
+    start = files.first_bytes(spark, unquote(uris[0]), _SNIFFED_BYTES) if uris else b""
+    return "\r" if b"\r" in start and b"\n" not in start and b"\0" not in start else "\n"
+
+
+def _cells_of(records: DataFrame, header: Sequence[str], spec: TableSpec) -> DataFrame:
+    """The cells of ``whole_records``. A file with another header fails the job.
+
+    The last required cell of a broken record holds its whole line. That is never a date or a number, so cleaning sets
+    the row aside wherever its quote is, and the quarantine shows what came.
+    """
+
+    def parsed(text: str, cells: int) -> str:
+        return f"""from_csv({text}, '{", ".join(f"c{place} STRING" for place in range(cells))}', map('escape', '"'))"""
+
+    expected = ", ".join(f"nullif(lower({string(cell)}), '') AS c{place}" for place, cell in enumerate([*header, ""]))
+    is_data = f"""CASE WHEN NOT is_header THEN true
+        WHEN {parsed("lower(record)", len(header) + 1)} = struct({expected}) THEN false
+        ELSE raise_error('The header of ' || path || ' differs from that of the other files') END"""
+    cells = [f"cells.c{place}" for place in range(len(header))]
+    last_required = column_names(header, spec).index(spec.required[-1].name)
+    cells[last_required] = f"IF(is_broken, record, {cells[last_required]})"
+    return records.where(is_data).selectExpr("*", f"{parsed('record', len(header))} AS cells").selectExpr(*cells)
+
+
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, keeping every cell as text.
 
-    Only a file whose quoted cells hold line breaks is read by a single task; see ``multi_line_files``.
+    Every file is split among tasks: by Spark's own reader if each of its lines is a record, else as ``quoting`` says.
     """
     # Spark's own header handling ignores case and renames repeats, which would hide an ambiguous header.
-    first_record = spark.read.options(**CSV_DIALECT).csv(path, header=False).head() or ()
-    header = [cell or "" for cell in first_record]
-    names = column_names(header, spec)
+    unnamed = spark.read.options(**CSV_DIALECT).csv(path, header=False)
+    header = [cell or "" for cell in unnamed.head() or ()]
+    names, line_end = column_names(header, spec), _line_end(spark, unnamed.inputFiles())
     distinct = len({cell.lower() for cell in header}) == len(header) and all(header)
     declared = StructType([StructField(name, StringType()) for name in (header if distinct else names)])
-    read = partial(spark.read.options(**CSV_DIALECT).csv, path, declared, enforceSchema=not distinct)
-    records = read(multiLine=False)
-    if whole_files := multi_line_files(spark, path):
-        is_whole = F.col(FILE_PATH).isin(whole_files)
-        records = records.where(~is_whole).union(read(multiLine=True).where(is_whole))
-    return _renamed(records, header, spec)
+    rows = spark.read.options(**CSV_DIALECT).csv(path, declared, enforceSchema=not distinct, multiLine=False)
+    lines = spark.read.text(path, lineSep=line_end)
+    if (has_open_quotes := files_with_open_quotes(lines)) is not None:
+        records = whole_records(lines.where(has_open_quotes), line_end)
+        rows = rows.where(~has_open_quotes).union(_cells_of(records, header, spec))
+    return _renamed(rows, header, spec)
 
 
 def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:

@@ -1,13 +1,25 @@
-"""Telling, file by file, whether CSV records span lines. Spark can split a file among tasks only if they do not."""
+"""Finding the records of CSV files whose quoted cells span lines, or whose quotes fail to close, in many tasks.
+
+Read from the top, the rule is simple. A line that leaves a quote open starts a record, which runs to the next line
+that closes it. If that line does so in the middle of a cell, or is not among the next ``MAX_RECORD_LINES``, the quote
+was never meant to close: the first line alone is a *broken* record, and reading goes on with the line after it.
+
+No task reads a file from the top. Each block of a file is summarised by windows of its own, and the few summaries of
+a file tell every block what lies before and after it. Of the text, only the lines of longer records are grouped.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import exprs, string
+from shelfcast.sources.workspace import stage
 
 FILE_PATH = "_metadata.file_path"
+MAX_RECORD_LINES = 10_000
+
+_MAX_LISTED_FILES = 1_000
 
 # Only a quote at the start of a cell opens it; any other, such as an inch mark, is text.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -15,59 +27,122 @@ _CELL = f'(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|)'
 _UP_TO_OPEN_CELL = f'(?:{_CELL},)*+"{_QUOTED_TEXT}\\z'
 
 # What a line does when it starts a record, and what it does when it starts inside a quoted cell.
-_OPENS = f"""contains(value, '"') AND value RLIKE {string(f"^{_UP_TO_OPEN_CELL}")}"""
-_STAYS_OPEN = "value RLIKE " + string(f'^{_QUOTED_TEXT}(?:\\z|",{_UP_TO_OPEN_CELL})')
-_CLOSES_BADLY = "value RLIKE " + string(f'^{_QUOTED_TEXT}"[^,]')
+_HAS_QUOTE = """contains(value, '"')"""
+_OPENS = f"{_HAS_QUOTE} AND value RLIKE " + string(f"^{_UP_TO_OPEN_CELL}")
+_STAYS_OPEN = f"NOT {_HAS_QUOTE} OR value RLIKE " + string(f'^{_QUOTED_TEXT}(?:\\z|",{_UP_TO_OPEN_CELL})')
+_CLOSES_BADLY = f"{_HAS_QUOTE} AND value RLIKE " + string(f'^{_QUOTED_TEXT}"(?!,|\\r?\\z)')
+
+
+def _before(within: str, order: str) -> str:
+    return f"OVER (PARTITION BY {within} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def files_with_open_quotes(lines: DataFrame) -> Column | None:
+    """A filter for the files in which a line leaves a quote open, or None if every line is a record.
+
+    Beyond a number that is worth listing, the filter takes all files.
+    """
+    found = lines.where(_OPENS).select(FILE_PATH).distinct().limit(_MAX_LISTED_FILES + 1).collect()
+    if not found:
+        return None
+    if len(found) > _MAX_LISTED_FILES or len(found) == len(lines.inputFiles()):
+        return F.lit(True)
+    return F.col(FILE_PATH).isin([path for (path,) in found])
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Each line with its number in its file. Written down, since another scan could cut the blocks elsewhere."""
+    flagged = lines.selectExpr(
+        f"{FILE_PATH} AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS id",
+        "value",
+        r"btrim(value, ' \t\r') = '' AS is_blank",
+        f"{_OPENS} AS opens",
+        f"{_STAYS_OPEN} AS stays_open",
+        f"{_CLOSES_BADLY} AS closes_badly",
+    )
+    flagged = stage(flagged, "lines")
+    blocks = (
+        flagged.groupBy("path", "block")
+        .agg(*exprs("count(*) AS lines", "min(id) AS first_id", "min(IF(is_blank, NULL, id)) AS first_filled"))
+        .selectExpr("*", f"coalesce(sum(lines) {_before('path', 'block')}, 0) - first_id AS shift")
+        .selectExpr(
+            "path",
+            "block",
+            "shift",
+            "min(first_id) OVER (PARTITION BY path) AS file",
+            "min(first_filled + shift) OVER (PARTITION BY path) AS header_line",
+        )
+    )
+    return flagged.join(stage(blocks, "blocks"), ["path", "block"]).selectExpr("*", "id + shift AS line")
 
 
-def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Whether a cell is open after each block of a file, ``if_closed`` and ``if_open`` before it; null if one breaks.
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """The lines that open or close a quote. One ``turns`` if a record that starts on it closes well, on ``last_line``.
 
-    A line either settles whether a cell is open after it, or keeps that state, or flips it. The state is thus that
-    of the last settling line, or else of the block's start, and the parity of the flips since.
+    Whether a cell is open after such a line either depends on the line alone, which then ``settles`` the matter, or
+    is the state before it, reversed if the line turns.
     """
-    in_order = "OVER (PARTITION BY file, block ORDER BY line)"
-    starts = {"if_closed": False, "if_open": True}
-    states = (f"(flips + coalesce(settled, {start:d})) % 2 = 1 AS {case}" for case, start in starts.items())
-    breaks = (f"closes_badly AND lag({case}, 1, {start}) {in_order} AS breaks_{case}" for case, start in starts.items())
-    ends = (f"IF(bool_or(breaks_{case}), NULL, max_by({case}, line)) AS {case}" for case in starts)
+    marks = lines.where("opens OR NOT stays_open").selectExpr(
+        "file", "block", "line", "opens", "stays_open", "IF(stays_open, NULL, 2 * line + int(closes_badly)) AS closing"
+    )
+    later_blocks = (
+        marks.groupBy("file", "block")
+        .agg(F.min("closing").alias("closing"))
+        .selectExpr("file", "block", f"min(closing) {_before('file', 'block DESC')} AS beyond")
+    )
     return (
-        lines.where("""contains(value, '"')""")
+        marks.join(later_blocks, ["file", "block"])
+        .selectExpr("*", f"coalesce(min(closing) {_before('file, block', 'line DESC')}, beyond) AS next_closing")
         .selectExpr(
-            f"{FILE_PATH} AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            f"{_OPENS} AS opens",
-            f"{_STAYS_OPEN} AS stays_open",
-            f"{_CLOSES_BADLY} AS closes_badly",
+            "file",
+            "block",
+            "line",
+            "next_closing DIV 2 AS last_line",
+            f"(opens AND next_closing % 2 = 0 AND last_line - line < {MAX_RECORD_LINES}) IS TRUE AS turns",
+            "turns = stays_open AS settles",
         )
-        .selectExpr("*", f"count_if(opens AND NOT stays_open) {in_order} AS flips")
-        .selectExpr("*", f"last(IF(opens = stays_open, flips + int(opens), NULL), true) {in_order} AS settled")
-        .selectExpr("*", *states)
-        .selectExpr("*", *breaks)
-        .groupBy("file", "block")
-        .agg(*exprs(*ends))
     )
 
 
-def _well_quoted(lines: DataFrame) -> DataFrame:
-    """The files in which every open cell is closed, by a quote at the end of that cell."""
-    step = "(is_open, part) -> CASE WHEN is_open THEN part.if_open WHEN NOT is_open THEN part.if_closed END"
+def _with_turns(steps: DataFrame, within: str, order: str) -> DataFrame:
+    """Add how many steps have ``turned`` before each, and how many had before the last one that ``settled``."""
+    turned = steps.selectExpr("*", f"count_if(turns) {_before(within, order)} AS turned")
+    return turned.selectExpr("*", f"max(IF(settles, turned, NULL)) {_before(within, order)} AS settled")
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Every line that belongs to a record of several, with the ``first_line`` of that record."""
+    steps = _with_turns(_with_record_ends(lines), "file, block", "line")
+    # A whole block settles or turns the state just as a line does.
+    as_one_step = exprs(
+        "bool_or(settles) AS settles",
+        "(count_if(turns) - coalesce(max(IF(settles, turned, NULL)), 0)) % 2 = 1 AS turns",
+    )
+    blocks = _with_turns(steps.groupBy("file", "block").agg(*as_one_step), "file", "block")
     return (
-        _block_summaries(lines)
-        .groupBy("file")
-        .agg(*exprs("sort_array(collect_list(struct(block, if_closed, if_open))) AS blocks"))
-        .where(f"NOT aggregate(blocks, false, {step})")
-        .select("file")
+        steps.join(blocks.selectExpr("file", "block", "turned - coalesce(settled, 0) AS carried"), ["file", "block"])
+        .where("turns AND (turned - coalesce(settled, -carried)) % 2 = 0")
+        .selectExpr("file", "line AS first_line", "explode(sequence(line, last_line)) AS line")
     )
 
 
-def multi_line_files(spark: SparkSession, path: str) -> list[str]:
-    """The files under ``path`` that have quoted cells with line breaks, and no quote that fails to close.
+def whole_records(lines: DataFrame, line_end: str) -> DataFrame:
+    """The ``record`` texts of a scan of lines, with their ``path``, and whether each ``is_header`` or ``is_broken``.
 
-    A file with such a quote is better read line by line: its broken line then stays one bad row, which cleaning
-    sets aside, instead of swallowing all the records after it.
+    Blank lines between records are left out. Line breaks within a record stay as they were written.
     """
-    lines = spark.read.text(path)
-    suspects = [file for (file,) in lines.where(_OPENS).select(FILE_PATH).distinct().collect()]
-    return suspects and [file for (file,) in _well_quoted(lines.where(F.col(FILE_PATH).isin(suspects))).collect()]
+    numbered = _numbered(lines)
+    # Written down, so that Spark sees how few they are and need not shuffle the other lines.
+    members = stage(_lines_of_long_records(numbered), "long-records")
+    single = numbered.join(members, ["file", "line"], "left_anti").where("NOT is_blank")
+    joined = (
+        numbered.join(members, ["file", "line"])
+        .groupBy("path", "header_line", "first_line")
+        .agg(F.expr(f"array_join(sort_array(collect_list(struct(line, value))).value, {string(line_end)}) AS value"))
+    )
+    record = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
+    return single.selectExpr("path", record, "line = header_line AS is_header", "opens AS is_broken").union(
+        joined.selectExpr("path", record, "first_line = header_line", "false")
+    )
