@@ -1,7 +1,7 @@
 """What the incremental jobs share: the file source, the trigger and the quarantine.
 
 A row counts however late it arrives, so no watermark can ever retire a key. The jobs therefore keep their
-history in stored tables, where it can be queried, rather than in a state store that would grow for ever.
+history in bucketed Parquet tables, where it can be queried, rather than in a state store that would grow for ever.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from shelfcast.concurrency import together
 from shelfcast.operators import cleaning
 from shelfcast.operators.quarantine import QUARANTINE_SCHEMA, invalid_rows
 from shelfcast.sources import files
-from shelfcast.sources.merged_table import MergedTable
+from shelfcast.sources.batch_tables import AppendedTable
 from shelfcast.sources.specs import ARRIVAL_COLUMN, TableSpec
+from shelfcast.sources.workspace import working_tables
+
+DEFAULT_SKU_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,9 @@ class IncrementalJob(ABC):
 
     Results do not depend on the order or the boundaries of the batches, and a batch that is offered again
     after a stop is recognised by its id, table by table.
+
+    A batch rewrites the buckets that it touches. Choose ``sku_buckets`` so that one task can write a bucket's share of
+    four weeks of rows. It is fixed for the life of the folder.
     """
 
     spec: TableSpec
@@ -55,7 +61,7 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.quarantine = MergedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = AppendedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     @abstractmethod
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
@@ -68,11 +74,12 @@ class IncrementalJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int | str) -> None:
         """Take in one batch of raw rows, from a stream or from a scheduled load."""
         valid = cleaning.valid_rows(batch, self.spec, received_at=f"CAST({ARRIVAL_COLUMN} AS TIMESTAMP_NTZ)")
-        together(
-            batch.sparkSession,
-            lambda: self.merge_valid(valid, batch_id),
-            lambda: self.quarantine.merge(batch_id, invalid_rows(batch, self.spec)),
-        )
+        with working_tables(self.spark):
+            together(
+                batch.sparkSession,
+                lambda: self.merge_valid(valid, batch_id),
+                lambda: self.quarantine.append(batch_id, invalid_rows(batch, self.spec)),
+            )
 
     def follow(self, landing_path: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start on the files in a landing folder, or resume where the last stream on ``folder`` stopped.

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.literals import exprs
 from shelfcast.operators import cleaning, joins
-from shelfcast.sources.merged_table import MergedTable
+from shelfcast.sources.batch_tables import BucketedTable, Buckets
 from shelfcast.sources.specs import SALES
 from shelfcast.sources.workspace import stage
-from shelfcast.streaming.base import IncrementalJob
-from shelfcast.streaming.lookups import SKU_DAY_SLOT, near_slots_of
+from shelfcast.streaming.base import DEFAULT_SKU_BUCKETS, IncrementalJob
 
 _VALUES = [field for field in SALES.fields if field.name not in SALES.key]
 _LEDGER_SCHEMA = ", ".join(
     [
         *(f"{field.name} {field.kind.sql_type}" for field in SALES.fields),
-        "in_conflict BOOLEAN, copies BIGINT, first_received_at TIMESTAMP_NTZ, slot INT",
+        "in_conflict BOOLEAN, copies BIGINT, first_received_at TIMESTAMP_NTZ",
     ]
 )
 
@@ -35,11 +34,16 @@ def _fold_entries(entries: DataFrame) -> DataFrame:
             f"bool_or(in_conflict) OR {cleaning.rows_disagree(_VALUES)} AS in_conflict",
             "sum(copies) AS copies",
             "min(first_received_at) AS first_received_at",
-            SKU_DAY_SLOT,
         )
     )
 
 
+def _entries(valid: DataFrame) -> DataFrame:
+    return _fold_entries(
+        valid.selectExpr("*", "false AS in_conflict", "1L AS copies", "received_at AS first_received_at")
+    )
+
+
 def _contributions(entries: DataFrame, sign: str) -> DataFrame:
     """What the clean entries add to their day's totals or, with a minus sign, take from them."""
     scales = (f"int(log10(greatest({column}, 1)) / 12) AS {name}_scale" for name, column in _AMOUNTS.items())
@@ -60,16 +64,12 @@ class SalesLedger(IncrementalJob):
 
     spec = SALES
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sku_buckets: int = DEFAULT_SKU_BUCKETS):
         super().__init__(spark, folder)
-        self.ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, _fold_entries, order=["slot"])
-
-    def _record(self, valid: DataFrame, batch_id: int | str) -> DataFrame:
-        entries = valid.selectExpr("*", "false AS in_conflict", "1L AS copies", "received_at AS first_received_at")
-        return self.ledger.merge(batch_id, _fold_entries(entries))
+        self.ledger = BucketedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, Buckets("sku", sku_buckets, "sale_date"))
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        self._record(valid, batch_id)
+        self.ledger.merge(batch_id, _entries(valid), _fold_entries)
 
     def result(self) -> DataFrame:
         return self.ledger.read().selectExpr(
@@ -88,21 +88,25 @@ class CategoryDemand(SalesLedger):
     what they did before. Totals are decimals, so a new conflict withdraws its key without any rounding residue.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, master: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, master: DataFrame, sku_buckets: int = DEFAULT_SKU_BUCKETS):
+        super().__init__(spark, folder, sku_buckets)
         self._categories = stage(master.select("sku", "category"), "categories")
-        self.totals = MergedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _fold_totals)
+        by_quarter = Buckets("category", 1, "sale_date", days=91)
+        self.totals = BucketedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, by_quarter)
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        if self.totals.has(batch_id):
+        """The totals are written first, since their change follows from the ledger as it was before the batch."""
+        if self.ledger.has(batch_id):
             return
-        added, key = self._record(valid, batch_id), list(SALES.key)
-        known = self.ledger.read_before(batch_id, lambda rows: near_slots_of(added)(rows).join(added, key, "left_semi"))
+        added, key = stage(_entries(valid), "entries"), list(SALES.key)
+        stored = self.ledger.read(near=added)
+        known = stage(stored.join(added, key, "left_semi"), "known") if stored.inputFiles() else stored
         # Most keys of a batch are new, and only the others need folding.
         revised = _fold_entries(known.unionByName(added.join(known, key, "left_semi")))
         current = revised.unionByName(added.join(known, key, "left_anti"))
         changes = _contributions(current, "+").union(_contributions(known, "-"))
-        self.totals.merge(batch_id, _fold_totals(joins.with_category(changes, self._categories)))
+        self.totals.merge(batch_id, _fold_totals(joins.with_category(changes, self._categories)), _fold_totals)
+        self.ledger.replace(batch_id, stored.join(known, key, "left_anti").unionByName(current))
 
     def result(self) -> DataFrame:
         amounts = (f"sum(double({name}) * pow(1e12, {name}_scale)) AS {name}" for name in _AMOUNTS)

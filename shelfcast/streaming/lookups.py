@@ -1,7 +1,7 @@
 """Reading only the part of a stored table that a batch touches.
 
-A table is sorted by a ``slot``, a bucket of SKUs or of the SKUs of one day. The slots and dates of a batch become
-filters that reach the scan, where Parquet's statistics skip the files and pages without them. There are only so
+A table is sorted by a ``slot``, a small set of SKUs. The slots and dates of a batch become filters
+that reach the scan, where Parquet's statistics skip the files and pages without them. There are only so
 many slots and dates, however large the batch.
 """
 
@@ -11,10 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.literals import any_of, is_among
-from shelfcast.sources.merged_table import Transform
+from shelfcast.sources.batch_tables import Transform
 
 SKU_SLOT = "pmod(hash(sku), 65536) AS slot"
-SKU_DAY_SLOT = "unix_date(sale_date) * 512 + pmod(hash(sku), 512) AS slot"
 
 _MAX_RANGES = 200
 

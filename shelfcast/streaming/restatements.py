@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.literals import day, exprs, is_among
+from shelfcast.functions.literals import exprs, is_among
 from shelfcast.functions.numbers import percent
 from shelfcast.settings import RECENT_DAYS, WEEK_DAYS
-from shelfcast.sources.merged_table import MergedTable, UpsertTable
+from shelfcast.sources.batch_tables import BucketedTable, Buckets
 from shelfcast.sources.specs import SALES
 from shelfcast.sources.workspace import SMALL_PAGES, stage
-from shelfcast.streaming.base import IncrementalJob
+from shelfcast.streaming.base import DEFAULT_SKU_BUCKETS, IncrementalJob
 from shelfcast.streaming.lookups import SKU_SLOT, near_slots_of, on_dates_of
 
 _FIGURES = ("units_sold", "revenue", "price", "promotion")
@@ -56,12 +56,12 @@ class RestatedSales(IncrementalJob):
 
     spec = SALES
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sku_buckets: int = DEFAULT_SKU_BUCKETS):
         super().__init__(spark, folder)
-        self.sales = MergedTable(spark, f"{folder}/sales", _RESTATED_SCHEMA, _latest_version)
+        self.sales = BucketedTable(spark, f"{folder}/sales", _RESTATED_SCHEMA, Buckets("sku", sku_buckets, "sale_date"))
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        self.sales.merge(batch_id, _latest_version(_versions(valid)))
+        self.sales.merge(batch_id, _latest_version(_versions(valid)), _latest_version)
 
     def backfill(self, raw: DataFrame, batches: int = 3) -> None:
         """Load a history in equal spans of arrival time. Run again after a stop, it skips the finished spans."""
@@ -85,12 +85,12 @@ class DemandState(IncrementalJob):
 
     spec = SALES
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sku_buckets: int = DEFAULT_SKU_BUCKETS):
         super().__init__(spark, folder)
-        self.recent = MergedTable(spark, f"{folder}/recent", _RESTATED_SCHEMA, _recent_days)
+        self.recent = BucketedTable(spark, f"{folder}/recent", _RESTATED_SCHEMA, Buckets("sku", sku_buckets))
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        self.recent.merge(batch_id, _recent_days(_versions(valid)))
+        self.recent.merge(batch_id, _recent_days(_versions(valid)), _recent_days)
 
     def result(self) -> DataFrame:
         def if_complete(statistic: str, days: int) -> str:
@@ -122,28 +122,32 @@ class ForecastMonitor(IncrementalJob):
 
     spec = SALES
 
-    def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame, sku_buckets: int = DEFAULT_SKU_BUCKETS):
         super().__init__(spark, folder)
         issued = forecasts.where("forecast_date >= origin").selectExpr(
             "origin", "sku", "forecast_date AS sale_date", "planned_units", SKU_SLOT
         )
         self._forecasts = stage(issued.orderBy("origin", "slot"), "issued", **SMALL_PAGES)
-        self.actuals = MergedTable(spark, f"{folder}/actuals", f"{_RESTATED_SCHEMA}, slot INT", _slotted, ["slot"])
+        by_day, by_origin = (Buckets("sku", sku_buckets, column) for column in ("sale_date", "origin"))
+        self.actuals = BucketedTable(spark, f"{folder}/actuals", f"{_RESTATED_SCHEMA}, slot INT", by_day, ["slot"])
         schema = """
             origin DATE, sku STRING, days_scored BIGINT,
             actual_units DOUBLE, forecast_units DOUBLE, absolute_error DOUBLE"""
-        self.scores = UpsertTable(spark, f"{folder}/scores", schema, key=("origin", "sku"))
+        self.scores = BucketedTable(spark, f"{folder}/scores", schema, by_origin)
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        key, of_its_skus = list(SALES.key), near_slots_of(valid.selectExpr(SKU_SLOT))
+        if self.scores.has(batch_id):
+            return
+        key, versions = list(SALES.key), stage(_slotted(_versions(valid)), "versions")
+        of_its_skus = near_slots_of(versions)
         issued = of_its_skus(self._forecasts)
-        for_its_days = on_dates_of(valid, "sale_date")(issued)
-        added = self.actuals.merge(batch_id, _slotted(_versions(valid)).join(for_its_days, key, "left_semi"))
-        touched = for_its_days.join(added, key, "left_semi").select("origin", "sku").distinct()
+        for_its_days = on_dates_of(versions, "sale_date")(issued)
+        self.actuals.merge(batch_id, versions.join(for_its_days, key, "left_semi"), _slotted)
+        touched = stage(for_its_days.join(versions, key, "left_semi").select("origin", "sku").distinct(), "touched")
         origins = [origin for (origin,) in touched.select("origin").distinct().collect()]
         forecasts = issued.where(is_among("origin", origins)).join(touched, ["origin", "sku"], "left_semi")
         scores = (
-            self.actuals.read(lambda rows: of_its_skus(rows).where(f"sale_date >= {day(min(origins, default=None))}"))
+            of_its_skus(self.actuals.read(near=forecasts))
             .join(forecasts, key)
             .groupBy("origin", "sku")
             .agg(
@@ -155,7 +159,8 @@ class ForecastMonitor(IncrementalJob):
                 )
             )
         )
-        self.scores.merge(batch_id, scores)
+        untouched = self.scores.read(near=touched).join(touched, ["origin", "sku"], "left_anti")
+        self.scores.replace(batch_id, untouched.unionByName(scores))
 
     def result(self) -> DataFrame:
         return self.scores.read().selectExpr(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import string
 from shelfcast.operators import policy
-from shelfcast.sources.merged_table import MergedTable
+from shelfcast.sources.batch_tables import AppendedTable, BucketedTable, Buckets
 from shelfcast.sources.specs import SNAPSHOTS
 from shelfcast.sources.workspace import stage
-from shelfcast.streaming.base import IncrementalJob
+from shelfcast.streaming.base import DEFAULT_SKU_BUCKETS, IncrementalJob
 from shelfcast.streaming.lookups import on_dates_of
 
 _READING_SCHEMA = """
@@ -32,12 +32,12 @@ class LatestStock(IncrementalJob):
 
     spec = SNAPSHOTS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sku_buckets: int = DEFAULT_SKU_BUCKETS):
         super().__init__(spark, folder)
-        self.positions = MergedTable(spark, f"{folder}/positions", _READING_SCHEMA, _latest_reading)
+        self.positions = BucketedTable(spark, f"{folder}/positions", _READING_SCHEMA, Buckets("sku", sku_buckets))
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
-        self.positions.merge(batch_id, _latest_reading(valid))
+        self.positions.merge(batch_id, _latest_reading(valid), _latest_reading)
 
     def result(self) -> DataFrame:
         return self.positions.read().selectExpr(
@@ -58,7 +58,7 @@ class StockAlerts(IncrementalJob):
         super().__init__(spark, folder)
         limits = policy.decide(policy.usable_policy_rows(sheet)).select("sku", "reorder_point", "demand_60d")
         self._limits = stage(limits, "limits")
-        self.alerts = MergedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
+        self.alerts = AppendedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
         readings = valid.select("sku", "snapshot_date", "current_stock", "on_order").distinct()
@@ -68,8 +68,8 @@ class StockAlerts(IncrementalJob):
             .withColumnRenamed("current_stock", "on_hand")
             .selectExpr(*_ALERT_KEY, "reorder_point", "stockout_gap", "excess_units", "flag")
         )
-        raised = self.alerts.read(on_dates_of(valid, "snapshot_date"))
-        self.alerts.merge(batch_id, breaches.join(raised, list(_ALERT_KEY), "left_anti"))
+        raised = on_dates_of(valid, "snapshot_date")(self.alerts.read())
+        self.alerts.append(batch_id, breaches.join(raised, list(_ALERT_KEY), "left_anti"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -5,10 +5,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import clean_rows
 from shelfcast.queries.statements import statement
-from shelfcast.sources import merged_table
+from shelfcast.sources.batch_tables import AppendedTable, BucketedTable, Buckets
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.specs import MASTER, PLANNER_FORECASTS, POLICY_SHEET, SALES
 from shelfcast.streaming.base import Pace
@@ -66,7 +67,8 @@ def test_each_invalid_row_is_quarantined_once(restarted_jobs, odd_shop_dir):
     assert_same_table(restarted_jobs["stream_sales_ingest"].result().quarantine.read().drop("cells"), expected)
 
 
-def test_a_late_conflict_is_withdrawn_even_if_its_batch_stops_between_two_tables(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("table", ["totals", "ledger"])
+def test_a_late_conflict_is_withdrawn_even_if_its_batch_stops_before_a_table(spark, tmp_path, monkeypatch, table):
     landing = tmp_path / "landing"
     landing.mkdir()
     master = clean_rows(shop.frame(spark, MASTER.name, [shop.product("A"), shop.product("B", "Toys")]), MASTER)
@@ -78,7 +80,7 @@ def test_a_late_conflict_is_withdrawn_even_if_its_batch_stops_between_two_tables
     late = [shop.sale("A", 0, 1, late_by=120), shop.sale("B", 0, 3, late_by=120)]
     pq.write_table(shop.table(SALES.name, late), landing / "2.parquet")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(job.totals, "merge", lambda *_: 1 / 0)
+        patch.setattr(getattr(job, table), "replace", lambda *_: 1 / 0)
         job.follow(str(landing)).awaitTermination()
     job.follow(str(landing)).awaitTermination()
     assert job.result().collect() == [("Tools", shop.day(0), 1, 1, 5)]
@@ -125,26 +127,38 @@ def test_a_repeated_backfill_adds_nothing(spark, tmp_path):
     job.backfill(raw)
     job.backfill(raw)
     assert [row.units_sold for row in job.result().orderBy("sale_date").collect()] == [9, 2, 3]
-    assert (job.quarantine.read().count(), len(list(tmp_path.glob("sales/commits/*.json")))) == (1, 3)
-
-
-def test_segments_are_folded_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merged_table, "SEGMENTS_PER_FOLD", 2)
-    table = merged_table.UpsertTable(spark, str(tmp_path), "id BIGINT, batch INT", key=["id"])
-    for batch in range(5):
-        table.merge(batch, spark.range(batch, batch + 2, numPartitions=1).selectExpr("id", f"{batch} AS batch"))
-    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
-
-
-def test_old_batches_stay_recognised_while_folded_segments_expire(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merged_table, "SEGMENTS_PER_FOLD", 2)
-    monkeypatch.setattr(merged_table, "RETAINED_COMMITS", 1)
-    monkeypatch.delattr(merged_table.files, "last_name")
-    earlier, table = (merged_table.MergedTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
-    earlier.merge(0, spark.range(1, numPartitions=1))
-    for batch in (1, 2, 3, 4, 0, 2, 4):
-        table.merge(batch, spark.range(batch, batch + 1, numPartitions=1))
-    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
-    assert table.read_before(4).count() == 4
-    assert len(list(tmp_path.glob("segment-*"))) == len(["of the earlier writer", "batches 0 to 3", "batch 4"])
+    assert (job.quarantine.read().count(), len(job.sales.finished())) == (1, 3)
+
+
+def counter(spark, folder, buckets=4):
+    return BucketedTable(spark, str(folder), "id BIGINT, seen BIGINT", Buckets("id", buckets))
+
+
+def count_in(spark, table, batch_id, ids):
+    changes = spark.range(ids).selectExpr("id", "1L AS seen")
+    table.merge(batch_id, changes, lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+
+
+def test_a_batch_rewrites_only_its_own_buckets_and_counts_once(spark, tmp_path):
+    table = counter(spark, tmp_path / "with, odd name")
+    count_in(spark, table, "z-first", 40)
+    before = table.read()
+    for batch_id in ("a-second", "z-first", "a-second"):
+        count_in(spark, table, batch_id, 1)
+    assert dict(table.read().collect()) == {0: 2} | dict.fromkeys(range(1, 40), 1)
+    assert (len(list(tmp_path.glob("*/*.a-second.*/bucket=*"))), len(table.superseded())) == (1, 1)
+    assert dict(before.collect()) == dict.fromkeys(range(40), 1)
+    with pytest.raises(ValueError, match="8 buckets"):
+        counter(spark, tmp_path / "with, odd name", buckets=8).read()
+
+
+def test_an_attempt_that_stopped_before_its_mark_is_ignored(spark, tmp_path):
+    table, log = counter(spark, tmp_path / "counter"), AppendedTable(spark, f"{tmp_path}/log", "id BIGINT")
+    for folder in ("counter/0000000000.1.attempt/bucket=all.0-of-4", "log/0000000000.1.attempt"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part-0.parquet").write_text("Made up for the test: a file that was cut short.")
+    assert not table.has(1) and table.read().collect() == log.read().collect() == []
+    count_in(spark, table, 1, 3)
+    for _ in range(2):
+        log.append(1, spark.range(3))
+    assert table.read().count() == log.read().count() == 3
