@@ -3,6 +3,9 @@
 A word starts as the array of its bytes, and a higher-order fold applies the lowest-ranked merge until none is left.
 The ranks are a literal map in the plan. Spark interprets such folds, so they are spent on distinct words: those that
 recur in the corpus are folded once and looked up afterwards, and the others are folded where they stand.
+
+A word is taken in a few bytes at a time, so its cost grows with its length and not with the square. That is exact,
+because tokens are the encoding of a word if every two neighbours are those of some encoding.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import base64
 import json
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -25,11 +28,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.columns import in_portions, whole_text, with_text_columns
 from shelfcast.llm.lexicon import LOOKUP_BYTES, Lexicon, cut_into_words
 from shelfcast.llm.ragged import list_array
+from shelfcast.llm.split_pattern import JVM_SPLIT_PATTERN
 from shelfcast.sources.workspace import stage
 
-# The GPT-2 split pattern. No token crosses the border of a match.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # During the fold a token is one character from here on, always four bytes long. A pair of tokens is then a slice
 # of the word, and merging it everywhere, from left to right, is one ``replace``.
 _FIRST_SYMBOL = 0x10000
@@ -38,6 +39,10 @@ _SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
 _RANK_BUCKETS = 1 << 13
 
+# How many more bytes of a word each round takes in, and how many of the tokens so far it tries to fold again with them.
+_ROUND_BYTES = 32
+_REFOLDED_TOKENS = (2, 8, 64, 1 << 28)
+
 
 def _symbol(token: int) -> str:
     return chr(_FIRST_SYMBOL + token)
@@ -53,6 +58,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _ids(tokens: Column) -> Column:
+    symbols = F.array_remove(F.split(tokens.cast("string"), ""), "")
+    return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+
+
 def concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The binary pieces that the ids stand for, one after another. Null and unknown ids stand for nothing."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
@@ -87,48 +97,79 @@ class BytePairVocabulary:
 
     @cached_property
     def _rank_map(self) -> Column:
-        """From a pair of tokens to its merge: the token that it becomes, so that merges sort by rank, and the pair."""
+        """From a pair of tokens to the token that it becomes, which is also the rank of that merge."""
         buckets: list[dict[str, str]] = [{} for _ in range(_RANK_BUCKETS)]
         for token, piece in enumerate(self.pieces):
             if len(piece) > 1:
                 pair = "".join(map(_symbol, self._halves(token)))
-                buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(token) + pair
+                buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(token)
         return _literal(buckets, "array<map<string, string>>")
 
-    def _fold(self, word: Column, rank_map: Column) -> Column:
-        """The ids of one match, in a step per byte. The first applies an empty merge, and spare ones do nothing."""
+    def _merged(self, raw: Column, rank_map: Column) -> Column:
+        """The tokens of some bytes, in a step per byte. The first applies an empty merge, and spare ones do nothing."""
 
         def with_next_merge(tokens: Column) -> Column:
-            starts, as_bytes = F.sequence(F.lit(1), F.octet_length(tokens), F.lit(_SYMBOL_BYTES)), tokens.cast("binary")
-            pairs = F.transform(starts, lambda start: F.substring(as_bytes, start, 2 * _SYMBOL_BYTES).cast("string"))
-            merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
-            return F.struct(tokens.alias("tokens"), F.array_min(merges).alias("merge"))
+            starts = F.sequence(F.lit(1), F.octet_length(tokens), F.lit(_SYMBOL_BYTES))
+            pairs = F.transform(starts, lambda start: F.substring(tokens, start, 2 * _SYMBOL_BYTES).cast("string"))
+            merges = F.transform(
+                pairs, lambda pair: F.concat(rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair], pair)
+            )
+            return F.struct(tokens.cast("string").alias("tokens"), F.array_min(merges).alias("merge"))
 
         def step(state: Column, _: Column) -> Column:
             merged = F.replace(state["tokens"], F.substring(state["merge"], 2, 2), F.substring(state["merge"], 1, 1))
-            return F.when(state["merge"].isNull(), state).otherwise(_let(merged, with_next_merge))
+            return F.when(state["merge"].isNull(), state).otherwise(_let(merged.cast("binary"), with_next_merge))
 
         byte_tokens = "".join(_symbol(self._ranks[bytes([byte])]) for byte in range(256))
-        unmerged = F.translate(
-            F.decode(word.cast("binary"), "ISO-8859-1"), bytes(range(256)).decode("ISO-8859-1"), byte_tokens
-        )
+        unmerged = F.translate(F.decode(raw, "ISO-8859-1"), bytes(range(256)).decode("ISO-8859-1"), byte_tokens)
         start = F.struct(unmerged.alias("tokens"), F.lit("").alias("merge"))
-        merged = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, step)["tokens"]
-        return F.transform(F.split(merged, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+        return F.aggregate(F.array_repeat(F.lit(0), F.octet_length(raw)), start, step)["tokens"].cast("binary")
+
+    def _fold(self, word: Column, rank_map: Column, sizes: Column) -> Column:
+        """The ids of the bytes of one match.
+
+        A round folds its new bytes together with those of the last few tokens. If the first of these comes out the
+        same, all before it stand. Otherwise the round goes further back, in the end to the start of the word.
+        """
+
+        def next_round(tokens: Column, taken: Column) -> Column:
+            def refolded(kept: Column) -> Column:
+                last = F.substring(tokens, kept + 1, F.octet_length(tokens))
+                reach = F.aggregate(_ids(last), F.lit(0), lambda total, token: total + sizes[token])
+                raw = _let(reach, lambda back: F.substring(word, taken - back + 1, back + _ROUND_BYTES))
+
+                def if_it_fits(fresh: Column) -> Column:
+                    same_start = F.substring(fresh, 1, _SYMBOL_BYTES) == F.substring(last, 1, _SYMBOL_BYTES)
+                    return F.when((kept == 0) | same_start, F.concat(F.substring(tokens, 1, kept), fresh))
 
-    def encode_each(self, texts: Column) -> Column:
-        """``encode`` for each text of an array."""
+                return _let(_let(raw, lambda bound: self._merged(bound, rank_map)), if_it_fits)
 
-        def ids(text: Column, rank_map: Column) -> Column:
-            matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
-            return F.flatten(F.transform(matches, lambda match: self._fold(match, rank_map)))
+            def attempt(found: Column, count: Column) -> Column:
+                kept = F.greatest(F.octet_length(tokens) - _SYMBOL_BYTES * count, F.lit(0))
+                return F.coalesce(found, _let(kept, refolded))
 
-        # Bound outermost, because describing a plan copies a literal's text once for each level above it.
-        return _let(self._rank_map, lambda rank_map: F.transform(texts, lambda text: ids(text, rank_map)))
+            return F.aggregate(F.lit(list(_REFOLDED_TOKENS)), F.lit(None).cast("binary"), attempt)
+
+        rounds = F.sequence(F.lit(0), F.octet_length(word) - 1, F.lit(_ROUND_BYTES))
+        return _ids(F.aggregate(rounds, F.lit(b""), next_round))
+
+    def with_encoder(self, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        """An expression that may encode any number of texts with the function that ``use`` is given.
+
+        The tables are bound outermost and once, because describing a plan copies a literal's text for each level above.
+        """
+        sizes = _literal(list(map(len, self.pieces)), "array<int>")
+
+        def encode(tables: Column, text: Column) -> Column:
+            matches = F.regexp_extract_all(text, F.lit(JVM_SPLIT_PATTERN), 0).cast("array<binary>")
+            return F.flatten(F.transform(matches, lambda word: self._fold(word, tables["ranks"], tables["sizes"])))
+
+        both = F.struct(self._rank_map.alias("ranks"), sizes.alias("sizes"))
+        return _let(both, lambda tables: use(partial(encode, tables)))
 
     def encode(self, text: Column) -> Column:
-        """The ids of a text, without special tokens; null for null. Letters and digits are those the JVM knows."""
-        return self.encode_each(F.array(text))[0]
+        """The ids of a text, without special tokens; null for null. Letters and numbers are those of Unicode 16."""
+        return self.with_encoder(lambda encode: encode(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null for null. They are UTF-8 only if the ids are those of a whole text."""
@@ -193,6 +234,8 @@ class _LookUp:
 def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_bytes: int = 12 << 20) -> DataFrame:
     """Add ``ids``, equal to ``vocabulary.encode`` of each whole text; a null or empty text has none.
 
+    A word may have any length. Of equal merges the leftmost goes first, and repeated rows are each encoded.
+
     The texts are read twice and never shuffled. At most ``lexicon_bytes`` of frequent words are broadcast with their
     ids, of which there is at most one per byte. The bound affects speed only.
     """
@@ -204,5 +247,8 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_by
     looked_up = with_text_columns(
         docs, _LookUp(entries), "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>>>", LOOKUP_BYTES
     )
-    stretches = F.zip_with(vocabulary.encode_each(F.col("ids.word")), "ids.known", lambda a, b: F.concat(a, b))
-    return looked_up.withColumn("ids", F.flatten(stretches))
+
+    def completed(encode: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform("ids", lambda stretch: F.concat(encode(stretch["word"]), stretch["known"])))
+
+    return looked_up.withColumn("ids", vocabulary.with_encoder(completed))

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import string
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +14,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import SPLIT_PATTERN, BytePairVocabulary, encode_documents
+from shelfcast.llm.bpe import BytePairVocabulary, encode_documents
 from shelfcast.llm.lexicon import cut_into_words, vocabulary_file
 from shelfcast.llm.queries import BYTE_PAIR_RANKS, byte_pair_round_trip, read_table
+from shelfcast.llm.split_pattern import JVM_LETTER, JVM_NUMBER, NEWER_LETTERS, NEWER_NUMBERS, SPLIT_PATTERN
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, rows_by_id
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -45,6 +49,35 @@ def test_odd_and_long_texts_encode_as_the_library_does_and_decode_again(spark):
     assert [row["decoded"].decode() for row in rows] == [text or "" for text in texts]
 
 
+@pytest.mark.parametrize(("jvm_class", "pattern"), [(JVM_LETTER, r"\p{L}"), (JVM_NUMBER, r"\p{N}")], ids=["L", "N"])
+def test_the_jvm_classes_hold_the_same_characters_as_those_of_the_library(spark, jvm_class, pattern):
+    characters = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    ranks = {piece: rank for rank, piece in enumerate(BYTES)}
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    members = F.array_join(F.regexp_extract_all("text", F.lit(f"{jvm_class}+"), 0), "")
+    assert corpus(spark, [characters]).select(members).first()[0] == library.decode(library.encode_ordinary(characters))
+
+
+def test_newer_characters_and_long_varied_words_encode_as_the_library_does(spark):
+    vocabulary, rng = BytePairVocabulary.load(vocabulary_file(BYTE_PAIR_RANKS)), random.Random(1)
+    ends = (int(point, 16) for span in NEWER_LETTERS + NEWER_NUMBERS for point in span.split("-"))
+    texts = [f"{chr(point)}'s a{chr(point)}1 {chr(point)}." for end in ends for point in (end - 1, end, end + 1)]
+    words = [piece.decode() for piece in vocabulary.pieces if piece.isalpha()]
+    texts += ["".join(rng.choices(parts, k=20_000)) for parts in (string.ascii_lowercase, "acgt")]
+    texts += ["".join(rng.choices(words, k=3_000)), "".join(rng.choices("漢字かな語文-=", k=3_000))]
+    rows = rows_by_id(corpus(spark, texts).withColumn("ids", vocabulary.encode(F.col("text"))))
+    assert [row["ids"] for row in rows] == library_encoder(vocabulary).encode_ordinary_batch(texts)
+
+
+def test_a_last_byte_that_changes_every_earlier_token_is_followed_back(spark):
+    # Made up so that merges run from the right: no two neighbouring letters recur, and later ones merge first.
+    word = "".join(first + second for first, second in zip(string.ascii_lowercase * 3, string.ascii_uppercase[1:] * 3))
+    vocabulary = BytePairVocabulary([*BYTES, *(word[at : at + 2].encode() for at in reversed(range(len(word) - 1)))])
+    texts = [word[:length] for length in (33, 64, 65, 66, 129, 149)]
+    rows = rows_by_id(corpus(spark, texts).withColumn("ids", vocabulary.encode(F.col("text"))))
+    assert [row["ids"] for row in rows] == library_encoder(vocabulary).encode_ordinary_batch(texts)
+
+
 @pytest.mark.parametrize("lexicon_bytes", [0, 8, 10**6])
 def test_the_lexicon_bound_does_not_change_the_ids(spark, lexicon_bytes):
     texts = ["aaaaaaa ab ab ab abab code", "aaa ab code code\n", "aaa ab code code\n"]
