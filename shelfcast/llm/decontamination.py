@@ -1,200 +1,201 @@
 """Finding benchmark items inside training documents.
 
-Every window of an item's size in every document is judged by the weighted Jaccard similarity of its word shingles. An
-inverted index rules out only windows that share too little with the item to reach the threshold, so none is missed.
-The index goes to the documents, which are never shuffled.
+Windows of an item's size get SimHash fingerprints. A multi-index search over their blocks finds every pair of a
+window and an item within a Hamming radius, and the weighted Jaccard similarity of their word shingles decides. The
+radius and the number of fingerprints follow from the threshold and the recall wanted. The items go to the documents.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import with_text_columns
+from shelfcast.llm.columns import whole_text, with_text_columns
 from shelfcast.llm.groups import with_group_values
-from shelfcast.llm.ragged import offsets_of, owners, ranges
-from shelfcast.llm.shingle_index import ShingleIndex
+from shelfcast.llm.item_search import FingerprintSearch, IndexSearch, Items
+from shelfcast.llm.ragged import offsets_of
 from shelfcast.llm.words import ALPHANUMERIC, Words, split_words, window_hashes
-from shelfcast.sources.workspace import stage
+from shelfcast.sources.workspace import scratch_path, stage, stage_observed
 
 # These scripts do not mark where a word ends, so each of their characters is taken for one.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
-_MATCHES = "matches ARRAY<STRUCT<item_id: BIGINT, first_word: BIGINT, n_words: BIGINT, similarity: DOUBLE>>"
+_MATCHES = "ARRAY<STRUCT<item_id: BIGINT, first_word: BIGINT, n_words: BIGINT, similarity: DOUBLE>>"
+
+# Every search looks up the variants of the items' blocks, so it is done for much text at a time.
+_SEARCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """A window matches if its similarity is at least ``threshold``.
-
-    Shingles are short so that a changed word spoils few of them. About ``passages_per_index`` are broadcast together,
-    at up to 4 kB each; a larger benchmark takes several indexes.
+    """A window matches if its similarity is at least ``threshold``. Shingles are short, so an edit spoils few.
 
-    An item of more than ``passage_shingles`` is searched as overlapping passages of that size, ``stride`` apart.
+    A window right at the threshold is found with about the probability ``recall``, a more similar one more surely,
+    and an unchanged copy always. A recall of 1 takes the candidates from an inverted index instead, which misses none.
 
-    An item with fewer than ``min_item_words`` runs of letters and also fewer than ``min_item_letters`` is too common a
-    phrase to prove anything. An ideograph counts as three letters, and a kana or Hangul syllable as two.
+    About ``shingles_per_pass`` are broadcast together, at 16 bytes each. A larger benchmark takes several passes over
+    the texts, one after another, and their matches are joined to the documents.
     """
 
     shingle_words: int = 2
     threshold: float = 0.6
-    min_item_words: int = 5
-    min_item_letters: int = 20
-    passage_shingles: int = 64
-    passages_per_index: int = 8192
-
-    @property
-    def stride(self) -> int:
-        """So short that the shortest excerpt that can match lies within one passage, wherever it starts."""
-        spare = (1 - self.threshold) / (1 + self.threshold)
-        return max(1, int(self.passage_shingles * min(spare, 1 / 4)))
+    recall: float = 0.99
+    shingles_per_pass: int = 1 << 21
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.recall <= 1):
+            raise ValueError("A shingle needs a word, and threshold and recall must lie between 0 and 1")
 
-class _Passages(NamedTuple):
-    """Benchmark passages with their weighted shingles in ascending order, and the fields of their index."""
 
-    item_ids: list[int | None]
-    shingles: np.ndarray
-    weights: np.ndarray
-    offsets: np.ndarray
-    index_fields: tuple
-
-
-def _normalised(texts: pa.StringArray) -> pa.StringArray:
+def _words(texts: pa.StringArray) -> Words:
+    """Runs of letters and digits without their case, and single characters of the scripts that have no spaces."""
     folded = pa.array([text.casefold() for text in texts.to_pylist()], pa.string())
-    return pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pM\pN]", " ")
-
-
-def _words(normalised: pa.StringArray) -> Words:
-    """Runs of letters and digits, and single characters of the scripts that are written without spaces."""
+    normalised = pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pM\pN]", " ")
     return split_words(pc.replace_substring_regex(normalised, _UNSPACED, r" \0 "), ALPHANUMERIC)
 
 
-def _shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingle hashes of all texts and each text's offset."""
-    words = _words(_normalised(texts))
-    return window_hashes(words.hashes(), size)[words.window_starts(size)], offsets_of(words.window_counts(size))
-
-
-def _is_telling(normalised: pa.StringArray, settings: MatchSettings) -> np.ndarray:
-    characters, syllables, ideographs = (
-        pc.utf8_length(pc.replace_substring_regex(normalised, f"[^{kind}]+", "")).to_numpy()
-        for kind in (r"\pL\pM\pN", r"\p{Hiragana}\p{Katakana}\p{Hangul}", r"\p{Han}")
-    )
-    has_words = split_words(normalised, ALPHANUMERIC).counts >= max(settings.min_item_words, 1)
-    return has_words | (characters + syllables + 2 * ideographs >= max(settings.min_item_letters, 1))
-
-
-def _cut_into_passages(texts: pa.StringArray, settings: MatchSettings) -> dict[str, np.ndarray | list]:
-    """Each item as passages of shingles of ``width`` words, which is less than usual only if it has fewer words."""
-    words = _words(normalised := _normalised(texts))
+def _passages(texts: pa.StringArray, settings: MatchSettings, excerpt_shingles: int | None) -> dict[str, list]:
+    """What is searched of each item, in shingles of ``width`` words, which is less only if it has fewer words."""
+    words = _words(texts)
     hashes, widths = words.hashes(), np.minimum(words.counts, settings.shingle_words)
     passages: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
-    for item in np.flatnonzero(_is_telling(normalised, settings)):
+    for item in np.flatnonzero(widths):
         shingles = window_hashes(hashes[words.offsets[item] : words.offsets[item + 1]], widths[item]).view(np.int64)
-        size = min(len(shingles), settings.passage_shingles)
-        last = len(shingles) - size
-        passages[item] = [shingles[start : start + size] for start in (*range(0, last, settings.stride), last)]
-    return {"width": widths, "passages": passages}
-
-
-def _weighted_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A row for each shingle of each passage. One that many items use, such as a stock phrase, weighs less."""
+        if excerpt_shingles is None:
+            passages[item] = [shingles]
+        elif (last := len(shingles) - excerpt_shingles) > 0:
+            # So short that the shortest excerpt that can match lies within one passage, wherever it starts.
+            stride = max(1, int(excerpt_shingles * min((1 - settings.threshold) / (1 + settings.threshold), 1 / 4)))
+            passages[item] = [shingles[start : start + excerpt_shingles] for start in (*range(0, last, stride), last)]
+    return {"width": widths.tolist(), "passages": passages}
+
+
+def _weighted_shingles(
+    benchmark: DataFrame, settings: MatchSettings, excerpt_shingles: int | None
+) -> tuple[DataFrame, int]:
+    """A row for each shingle of each passage, and their number. One that many items use weighs less."""
     items = with_text_columns(
         benchmark.select(F.col("item_id").cast("long"), "text"),
-        lambda texts: _cut_into_passages(texts, settings),
+        lambda texts: _passages(texts, settings, excerpt_shingles),
         "width BIGINT, passages ARRAY<ARRAY<BIGINT>>",
     )
     passages = items.selectExpr(
         "item_id", "width", "xxhash64(item_id, passages) AS item", "explode(passages) AS shingles"
     )
     rows = passages.distinct().selectExpr(
-        "item_id", "width", "item", "xxhash64(item, shingles) AS passage", "explode(shingles) AS shingle"
+        "* EXCEPT (shingles)", "xxhash64(item, shingles) AS passage", "size(shingles) AS size",
+        "explode(shingles) AS shingle",
     )
+    rows, figures = stage_observed(rows, "shingles")
     # Counting passages would make a shingle look common merely because those of one item overlap.
     weight = "1 / (1 + ln(count(DISTINCT item))) AS weight"
-    return with_group_values(stage(rows, "shingles"), "shingle", "passage", weight)
-
-
-def _index(rows: pa.Table, threshold: float) -> _Passages:
-    rows = rows.sort_by([(name, "ascending") for name in ("passage", "shingle")])
-    passage, shingles = rows["passage"].to_numpy(), rows["shingle"].to_numpy().view(np.uint64)
-    offsets = np.concatenate([[0], np.flatnonzero(passage[1:] != passage[:-1]) + 1, [len(rows)]])
-    item_ids, weights = rows["item_id"].take(offsets[:-1]).to_pylist(), rows["weight"].to_numpy()
-    # A union weighs at least as much as the passage, so a match holds the threshold's share of that weight.
-    index = ShingleIndex.build(shingles, weights, offsets, threshold)
-    return _Passages(item_ids, shingles, weights, offsets, tuple(index))
-
-
-def _candidates(
-    index: ShingleIndex, shingles: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """A passage, and the text, first shingle and size of windows that may match it."""
-    for passage, starts in index.search(shingles):
-        docs = offsets.searchsorted(starts, "right") - 1
-        # A text that is shorter than a passage is its own window.
-        sizes = np.minimum(offsets[docs + 1] - offsets[docs], index.sizes[passage])
-        if (fits := starts + sizes <= offsets[docs + 1]).any():
-            yield passage, docs[fits], starts[fits], sizes[fits]
-
-
-def _similarities(passages: _Passages, passage: int, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each window's weighted Jaccard similarity to a passage, as multisets. A shingle that it lacks weighs 1."""
-    own = slice(passages.offsets[passage], passages.offsets[passage + 1])
-    distinct, firsts, wanted = np.unique(passages.shingles[own], return_index=True, return_counts=True)
-    weights, wanted = np.append(passages.weights[own][firsts], 1.0), np.append(wanted, 0)
-    nearest = distinct[:-1].searchsorted(windows)
-    cells = owners(offsets_of(sizes)) * len(wanted) + np.where(distinct[nearest] == windows, nearest, len(distinct))
-    found = np.bincount(cells, minlength=len(sizes) * len(wanted)).reshape(len(sizes), -1)
-    return (np.minimum(found, wanted) * weights).sum(axis=1) / (np.maximum(found, wanted) * weights).sum(axis=1)
-
-
-def _matches(passages: _Passages, texts: pa.StringArray, settings: MatchSettings) -> list[list[tuple]]:
-    shingles, offsets = _shingles(texts, settings.shingle_words)
-    best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-    for passage, docs, starts, sizes in _candidates(ShingleIndex(*passages.index_fields), shingles, offsets):
-        similarities = _similarities(passages, passage, shingles[ranges(starts, sizes)], sizes)
-        columns = docs, starts - offsets[docs], sizes + settings.shingle_words - 1, similarities
-        is_match = similarities >= settings.threshold
-        for doc, first_word, n_words, similarity in zip(*(column[is_match].tolist() for column in columns)):
-            if passage not in best[doc] or similarity > best[doc][passage][-1]:
-                best[doc][passage] = passages.item_ids[passage], first_word, n_words, similarity
-    return [list(found.values()) for found in best]
-
-
-def _with_more_matches(docs: DataFrame, passages: _Passages, settings: MatchSettings) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(passages))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    searched = with_text_columns(
-        rows, lambda texts: {"matches": _matches(_Passages(*shared.value), texts, settings)}, _MATCHES
-    )
-    matches = F.sort_array(F.concat("row.matches", "matches"))
-    return searched.select(F.col("row").withField("matches", matches).alias("row")).select("row.*")
+    return with_group_values(rows, "shingle", "passage", weight).drop("item"), figures["rows"]
+
+
+def _broadcast_items(shingles: DataFrame) -> Broadcast:
+    """The fields of one ``Items`` for each width."""
+    table, by_width = shingles.toArrow().sort_by([(name, "ascending") for name in ("size", "passage")]), []
+    for width in pc.unique(table["width"]).to_pylist():
+        rows = table.filter(pc.field("width") == width)
+        passage, hashes, weights = (rows[name].to_numpy() for name in ("passage", "shingle", "weight"))
+        offsets = np.concatenate([[0], np.flatnonzero(passage[1:] != passage[:-1]) + 1, [len(rows)]])
+        item_ids = rows["item_id"].take(offsets[:-1]).to_pylist()
+        by_width.append((width, item_ids, hashes.view(np.uint64), weights, offsets))
+    return shingles.sparkSession.sparkContext.broadcast(by_width)
+
+
+class _Matcher:
+    """Splits and hashes each text once, for the items of all widths and sizes."""
+
+    def __init__(self, shared: Broadcast, settings: MatchSettings, column: str):
+        self._shared, self._settings, self._column = shared, settings, column
+
+    @cached_property
+    def _searches(self) -> list[tuple[Items, FingerprintSearch | IndexSearch]]:
+        threshold, recall = self._settings.threshold, self._settings.recall
+        return [
+            (items, FingerprintSearch(items, threshold, recall) if recall < 1 else IndexSearch(items, threshold))
+            for items in map(Items._make, self._shared.value)
+        ]
+
+    def __call__(self, texts: pa.StringArray) -> dict[str, list]:
+        words = _words(texts)
+        hashes, best = words.hashes(), [{} for _ in range(len(texts))]
+        for items, search in self._searches:
+            shingles = window_hashes(hashes, items.width)[words.window_starts(items.width)]
+            offsets = offsets_of(words.window_counts(items.width))
+            for item, starts, sizes in search.candidates(shingles, offsets):
+                similarities = items.similarities(item, shingles, starts, sizes)
+                docs, is_match = offsets.searchsorted(starts, "right") - 1, similarities >= self._settings.threshold
+                columns = docs, starts - offsets[docs], sizes + items.width - 1, similarities
+                for doc, first_word, n_words, similarity in zip(*(column[is_match].tolist() for column in columns)):
+                    known = best[doc].get((items.width, item))
+                    if not known or (similarity, known[1]) > (known[3], first_word):
+                        best[doc][items.width, item] = items.item_ids[item], first_word, n_words, similarity
+        return {self._column: [list(found.values()) for found in best]}
+
+
+def _searched(docs: DataFrame, shared: Broadcast, settings: MatchSettings, column: str) -> DataFrame:
+    searched = with_text_columns(docs, _Matcher(shared, settings, column), f"{column} {_MATCHES}", _SEARCH_BYTES)
+    return searched.withColumn(column, F.sort_array(column))
+
+
+def _searched_in_passes(
+    docs: DataFrame, shingles: DataFrame, passes: int, settings: MatchSettings, column: str
+) -> DataFrame:
+    """Each pass writes the matches that it finds under their text's digest, and then frees its broadcast."""
+    spark, digest = docs.sparkSession, F.sha2(whole_text(), 256).alias("digest")
+    path, shingles = scratch_path(spark, "matches"), stage(shingles, "weighted")
+    for number in range(passes):
+        shared = _broadcast_items(shingles.where(f"pmod(passage, {passes}) = {number}"))
+        found = _searched(docs.select("text"), shared, settings, "found").where("size(found) > 0")
+        found.select(digest, F.lit(number).alias("pass"), "found").distinct().write.parquet(path, mode="append")
+        shared.destroy()
+    by_text = spark.read.parquet(path).groupBy("digest").agg(F.expr("flatten(collect_list(found)) AS found"))
+    # Written down, so that Spark broadcasts few matches, and otherwise can split the join for a much-copied text.
+    joined = docs.select(F.struct("*").alias("row"), digest).join(stage(by_text, "matches"), "digest", "left")
+    matches = F.sort_array(F.coalesce("found", F.array().cast(_MATCHES)))
+    return joined.select(F.col("row").withField(column, matches).alias("row")).select("row.*")
+
+
+def _with_found(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings, column: str, excerpt_shingles: int | None = None
+) -> DataFrame:
+    shingles, count = _weighted_shingles(benchmark, settings, excerpt_shingles)
+    if count <= settings.shingles_per_pass:
+        return _searched(docs, _broadcast_items(shingles), settings, column)
+    return _searched_in_passes(docs, shingles, math.ceil(count / settings.shingles_per_pass), settings, column)
 
 
 def with_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """Add ``matches``, one window for each passage of ``benchmark`` (item_id, text) found, and ``contaminated``.
+    """Add ``matches``, one window for each item of ``benchmark`` (item_id, text) that is found, and ``contaminated``.
+
+    Every item that has a word is searched, in windows of its own size however short or long it is. A match has the
+    ``item_id``, the window's ``first_word`` from 0, its ``n_words``, by which a caller may discount a common phrase,
+    and the ``similarity``; it is the first of the most similar windows found.
+
+    Case, punctuation and spacing are ignored. In scripts without spaces, such as Chinese, each character is a word.
+    Null and empty texts match nothing on either side, a repeated item counts once, and an item without an id has a
+    null one.
+    """
+    return _with_found(docs, benchmark, settings, "matches").withColumn("contaminated", F.size("matches") > 0)
+
+
+def with_benchmark_excerpts(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), excerpt_shingles: int = 64
+) -> DataFrame:
+    """Add ``excerpts``: like ``matches``, but for overlapping passages of the items that are longer than those.
 
-    Case, punctuation and spacing are ignored. A match has the ``item_id``, the window's ``first_word`` from 0, its
-    ``n_words`` and the ``similarity``; it is the first of the most similar windows. In scripts without spaces, such as
-    Chinese, each character is a word. Null and empty texts match nothing on either side, a repeated item counts once,
-    and an item without an id has a null one.
+    A similarity is here that to one passage, and says nothing about the rest of the item.
     """
-    shingles = _weighted_shingles(benchmark, settings)
-    matched = docs.withColumn("matches", F.array().cast(_MATCHES.removeprefix("matches ")))
-    for width, passages in shingles.groupBy("width").agg(F.count_distinct("passage")).collect():
-        parts, at_width = math.ceil(passages / settings.passages_per_index), replace(settings, shingle_words=width)
-        for part in range(parts):
-            if rows := shingles.where(f"width = {width} AND pmod(passage, {parts}) = {part}").toArrow():
-                matched = _with_more_matches(matched, _index(rows, settings.threshold), at_width)
-    return matched.withColumn("contaminated", F.size("matches") > 0)
+    return _with_found(docs, benchmark, settings, "excerpts", excerpt_shingles)

@@ -110,13 +110,14 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, which ones, and the similarity of the closest match or 0."""
+    """Whether each document contains benchmark items, which ones, and its closest and longest match or 0."""
     matched = with_benchmark_matches(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return matched.selectExpr(
         "doc_id",
         "contaminated",
         "array_distinct(matches.item_id) AS item_ids",
         "coalesce(array_max(matches.similarity), 0) AS similarity",
+        "coalesce(array_max(matches.n_words), 0) AS matched_words",
     )
 
 

@@ -39,6 +39,14 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
+def spanned(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places that lie in any of the ranges ``[start, end)``, in ascending order."""
+    order = np.argsort(starts)
+    reach = np.maximum.accumulate(ends[order])
+    firsts = np.maximum(starts[order], np.append(0, reach)[:-1])
+    return ranges(firsts, reach - firsts)
+
+
 def portions(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive lists with at most ``most`` elements together; a longer list stands alone."""
     first = 0

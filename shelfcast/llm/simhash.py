@@ -1,87 +1,80 @@
-"""64-bit SimHash fingerprints of sliding windows, and an index that finds all fingerprints within a Hamming radius."""
+"""SimHash fingerprints of windows of weighted shingles, and a search that finds all within a Hamming radius."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.llm.ragged import offsets_of, ranges, reduce_lists
+from shelfcast.llm.ragged import offsets_of, ranges, spanned
+from shelfcast.llm.words import mix
 
+_BITS = 64
 _BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
+_BLOCK_VALUES = 1 << _BITS // _BLOCKS
+_MOST_FINGERPRINTS = 8
+_FULL_VOTE = 255
 
 
-def deciding(size: np.ndarray | int) -> np.ndarray | int:
-    """How many of a window's hashes decide its fingerprint.
-
-    Of an even number, the last can at most tie a vote, and a tie goes to the majority before it.
-    """
-    return (size - 1) | 1
-
-
-def fingerprints(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each non-empty range of hashes, the bits that most of them have set."""
-    voters = deciding(sizes)
-    bits = np.unpackbits(hashes[ranges(starts, voters)].view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(2 * reduce_lists(bits, offsets_of(voters)) > voters[:, None]).view(np.uint64)
-
-
-def window_fingerprints(hashes: np.ndarray, starts: int, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each odd size up to ``longest``, the fingerprints of the windows that begin at the first ``starts`` hashes.
-
-    The 64 vote counters of a window are stored bit-sliced, one integer per binary digit, so that a few operations
-    update them all. Two more hashes move a counter up or down where they agree, and it is offset so that its highest
-    digit is the fingerprint. Each array is valid until the next is drawn. Beyond the end, hashes count as 0.
-    """
-    hashes = np.pad(hashes[: starts + longest], (0, max(starts + longest - len(hashes), 0)))
-    agree, majority = ~(hashes[:-1] ^ hashes[1:]), hashes[:starts].copy()
-    digits = [~majority for _ in range((longest // 2).bit_length())]
-    carry, carries_on = np.empty_like(majority), np.empty_like(majority)
-    yield 1, majority
-    for added in range(1, longest - 1, 2):
-        upwards = hashes[added : added + starts]
-        np.copyto(carry, agree[added : added + starts])
-        for digit in digits:
-            digit ^= carry
-            carry &= np.bitwise_xor(digit, upwards, out=carries_on)
-        majority ^= carry
-        yield added + 2, majority
-
-
-class HammingIndex(NamedTuple):
-    """Multi-index hashing (Norouzi et al., 2012) over four blocks of 16 bits.
-
-    Fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 4`` in one of their blocks.
-    Each one is filed under all such variants of its blocks, so four exact lookups miss nothing.
-    """
+class Design(NamedTuple):
+    """Two windows are candidates if any of their independent ``fingerprints`` differ in at most ``radius`` bits."""
 
+    fingerprints: int
     radius: int
-    prints: np.ndarray
-    used_blocks: np.ndarray
-    keys: np.ndarray
-    offsets: np.ndarray
-    entries: np.ndarray
 
     @classmethod
-    def build(cls, prints: np.ndarray, radius: int) -> HammingIndex:
-        values = np.arange(_BLOCK_VALUES, dtype=np.int32)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        variants = prints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ flips
-        filed = (variants * _BLOCKS + values[:_BLOCKS, None]).ravel()
-        keys, sizes = np.unique(filed, return_counts=True)
-        used_blocks = np.bincount(keys // _BLOCKS, 1 << keys % _BLOCKS, _BLOCK_VALUES).astype(np.uint8)
-        entries = (np.argsort(filed, stable=True) // (_BLOCKS * len(flips))).astype(np.int32)
-        return cls(radius, prints, used_blocks, keys, offsets_of(sizes).astype(np.int32), entries)
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a query and an entry within the radius, as their positions, once per block that agrees."""
-        blocks = queries.view(np.uint16)
-        own_bits = np.array([1 << block for block in range(_BLOCKS)], np.uint8).view(np.uint32)
-        hits = np.flatnonzero((self.used_blocks.take(blocks).view(np.uint32) & own_bits).view(np.uint8) != 0)
-        lists = np.searchsorted(self.keys, blocks[hits].astype(np.int32) * _BLOCKS + hits.astype(np.int32) % _BLOCKS)
-        sizes = self.offsets[lists + 1] - self.offsets[lists]
-        asked, entries = np.repeat(hits // _BLOCKS, sizes), self.entries[ranges(self.offsets[lists], sizes)]
-        is_near = np.bitwise_count(queries[asked] ^ self.prints[entries]) <= self.radius
-        return asked[is_near], entries[is_near]
+    def reaching(cls, similarity: float, recall: float) -> Design:
+        """The least radius, with the fewest fingerprints, that finds a pair of that Jaccard similarity so surely.
+
+        Shingles vote with the roots of their weights, so such a pair has a cosine of at least ``2s / (1 + s)``. Each
+        bit then differs with a probability of at most their angle over pi (Charikar, 2002).
+        """
+        flip = math.acos(2 * similarity / (1 + similarity)) / math.pi
+        for radius in range(_BLOCKS - 1, _BITS, _BLOCKS):
+            beyond = range(radius + 1, _BITS + 1)
+            missed = sum(math.comb(_BITS, bits) * flip**bits * (1 - flip) ** (_BITS - bits) for bits in beyond)
+            for count in range(1, _MOST_FINGERPRINTS + 1):
+                if missed**count <= 1 - recall:
+                    return cls(count, radius)
+        return cls(1, _BITS)
+
+
+def fingerprints(
+    shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, count: int
+) -> np.ndarray:
+    """A row of ``count`` fingerprints for each window, from weights of at most 1.
+
+    The votes are summed once along the shingles that any window holds, so a window costs the same at every size.
+    """
+    held = spanned(starts, starts + sizes)
+    firsts = held.searchsorted(starts)
+    votes = np.ceil(_FULL_VOTE * np.sqrt(weights[held])).astype(np.int16)[:, None]
+    leads, prints = np.zeros((len(held) + 1, _BITS), np.int32), np.empty((len(starts), count), np.uint64)
+    for number, seed in enumerate(mix(np.arange(count))):
+        bits = np.unpackbits(mix(shingles[held] ^ seed).view(np.uint8)).view(np.int8).reshape(-1, _BITS)
+        np.cumsum((2 * bits - 1) * votes, axis=0, dtype=np.int32, out=leads[1:])
+        prints[:, number] = np.packbits(leads.take(firsts + sizes, 0) - leads.take(firsts, 0) > 0).view(np.uint64)
+    return prints
+
+
+def within_radius(one: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
+    """Whether each row of ``one`` has a fingerprint within the radius of the same one in each row of ``other``.
+
+    This is multi-index hashing (Norouzi et al., 2012). Fingerprints that differ in at most ``radius`` bits differ in
+    at most ``radius // 4`` in one of their four blocks. The larger side is filed by its blocks, and the other looks up
+    all such variants of its own, so nothing is missed.
+    """
+    if len(one) < len(other):
+        return within_radius(other, one, radius).T
+    values = np.arange(_BLOCK_VALUES)
+    flips, is_near = values[np.bitwise_count(values) <= radius // _BLOCKS], np.zeros((len(one), len(other)), bool)
+    for block, (filed, asking) in enumerate(zip(one.view(np.uint16).T, other.view(np.uint16).T)):
+        counts, variants = np.bincount(filed, minlength=_BLOCK_VALUES), (asking[:, None] ^ flips).ravel()
+        hits = np.flatnonzero((counts > 0).take(variants))
+        sizes = counts[variants[hits]]
+        found = np.argsort(filed, stable=True)[ranges(offsets_of(counts)[variants[hits]], sizes)]
+        asked, number = np.repeat(hits // len(flips), sizes), block // _BLOCKS
+        close = np.bitwise_count(one[found, number] ^ other[asked, number]) <= radius
+        is_near[found[close], asked[close]] = True
+    return is_near

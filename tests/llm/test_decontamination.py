@@ -9,29 +9,40 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.decontamination import MatchSettings, with_benchmark_matches
+from shelfcast.llm.decontamination import MatchSettings, with_benchmark_excerpts, with_benchmark_matches
 from shelfcast.llm.queries import benchmark_contamination, read_table
 from shelfcast.llm.shingle_index import WINDOWS_AT_ONCE
-from shelfcast.llm.simhash import HammingIndex, fingerprints, window_fingerprints
+from shelfcast.llm.simhash import Design, fingerprints, within_radius
 from shelfcast.llm.words import mix
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, prose, rows_by_id, words_of
 
 ITEMS = [prose(seed, 12 + 3 * seed) for seed in range(16)]
+EXACT = MatchSettings(recall=1)
 
 
 def benchmark(spark, texts, ids=None):
     return corpus(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-def test_sliding_fingerprints_equal_those_of_each_window():
-    hashes = np.concatenate([mix(np.arange(200)), np.full(100, 7, np.uint64)])
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    for size, prints in window_fingerprints(hashes, 230, 70):
-        for voters in (size, size + 1):
-            lead = 2 * np.lib.stride_tricks.sliding_window_view(bits, voters, axis=0)[:230].sum(2, int) - voters
-            assert ((np.unpackbits(prints.view(np.uint8)).reshape(-1, 64) == (lead > 0)) | (lead == 0)).all()
-            assert (prints == fingerprints(hashes, np.arange(230), np.full(230, voters))).all()
-    assert size == 69
+def test_a_fingerprint_is_the_weighted_vote_of_its_own_window():
+    rng, hashes = np.random.default_rng(1), np.concatenate([mix(np.arange(200)), np.full(100, 7, np.uint64)])
+    weights, starts, sizes = rng.uniform(0.1, 1, 300), rng.integers(0, 230, 40), rng.integers(1, 70, 40)
+    prints = fingerprints(hashes, weights, starts, sizes, 3)
+    for (window, (start, size)), (number, seed) in product(enumerate(zip(starts, sizes)), enumerate(mix(np.arange(3)))):
+        own = slice(start, start + size)
+        signs = 2 * np.unpackbits(mix(hashes[own] ^ seed).view(np.uint8)).reshape(-1, 64).astype(int) - 1
+        lead = np.ceil(255 * np.sqrt(weights[own])) @ signs
+        assert prints[window, number] == np.packbits(lead > 0).view(np.uint64)
+
+
+@pytest.mark.parametrize(("common", "recall"), [(30, 0.9), (30, 0.99), (36, 0.99), (20, 0.9)])
+def test_the_design_reaches_its_recall_right_at_the_threshold(common, recall):
+    design, starts = Design.reaching(common / (80 - common), recall), np.arange(0, 160_000, 80)
+    one, other = (
+        fingerprints(mix(np.arange(160_000)), np.ones(160_000), starts + shift, np.full(2_000, 40), design.fingerprints)
+        for shift in (0, 40 - common)
+    )
+    assert (np.bitwise_count(one ^ other) <= design.radius).any(axis=1).mean() > recall - 0.02
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 11, 14])
@@ -39,11 +50,12 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     rng, prints = np.random.default_rng(radius), mix(np.arange(50) // 2)
     flips = [sum(1 << int(bit) for bit in rng.choice(64, rng.integers(18), replace=False)) for _ in range(5_000)]
     queries = rng.choice(prints, len(flips)) ^ np.array(flips, np.uint64)
-    expected = np.nonzero(np.bitwise_count(queries[:, None] ^ prints) <= radius)
-    assert set(zip(*HammingIndex.build(prints, radius).search(queries))) == set(zip(*expected))
+    expected = np.bitwise_count(queries[:, None] ^ prints) <= radius
+    assert (within_radius(queries[:, None], prints[:, None], radius) == expected).all()
+    assert (within_radius(prints[:, None], queries[:, None], radius) == expected.T).all()
 
 
-@pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(passages_per_index=6)])
+@pytest.mark.parametrize("settings", [MatchSettings(), EXACT, MatchSettings(shingles_per_pass=200)])
 def test_every_item_is_found_at_its_place_whatever_its_case_and_punctuation(spark, settings):
     leaks = [
         f"{prose(100 + item, 1_500 * item)} {text.upper().replace(' ', ' — ') if item % 2 else text} {prose(50, item)}"
@@ -72,11 +84,23 @@ def test_long_items_short_documents_and_odd_rows(spark):
     texts = [" ".join(long[200:330]), " ".join(words_of(ITEMS[12])[1:]), ITEMS[3], ITEMS[3], "ba co"]
     docs = corpus(spark, texts, [1, 2, 3, 3, None]).withColumns({"matches": F.lit(0), "row": F.lit("kept")})
     rows = rows_by_id(with_benchmark_matches(docs, items))
-    assert [[match["item_id"] for match in row["matches"]] for row in rows][1:] == [[2], [None], [None], []]
-    assert {match["item_id"] for match in rows[0]["matches"]} == {1}
+    assert [[match["item_id"] for match in row["matches"]] for row in rows] == [[], [2], [None], [None], [3]]
+    excerpts = rows_by_id(with_benchmark_excerpts(docs, items))
+    assert [{match["item_id"] for match in row["excerpts"]} for row in excerpts] == [{1}, *[set()] * 4]
     assert {row["row"] for row in rows} == {"kept"}
 
 
+@pytest.mark.parametrize("settings", [MatchSettings(), EXACT])
+def test_the_shortest_and_the_longest_items_get_windows_of_their_own_size(spark, settings):
+    # The questions are made up for the test.
+    items = ["Who wrote Hamlet?", "What is 17*23?", "Why?", prose(300, 5_000)]
+    texts = [*items[:3], f"{prose(1, 3_000)} {edited(items[3], 1, 200)} {prose(2, 3_000)}", items[3][:9_000]]
+    rows = rows_by_id(with_benchmark_matches(corpus(spark, texts), benchmark(spark, items), settings))
+    found = [[(match["item_id"], match["n_words"]) for match in row["matches"]] for row in rows]
+    assert found == [[(0, 3)], [(1, 4)], [(2, 1)], [(3, 5_000)], []]
+    assert 0.8 < rows[3]["matches"][0]["similarity"] < 0.9
+
+
 def test_a_phrase_that_all_items_share_is_no_match(spark):
     phrase = prose(400, 45)
     items = benchmark(spark, [f"{phrase} {prose(500 + item, 6)}" for item in range(60)])
@@ -117,7 +141,7 @@ def best_windows(texts, items, threshold):
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.35])
-def test_matches_are_those_of_comparing_every_window_at_every_item_size(spark, threshold):
+def test_matches_are_those_of_comparing_every_window_at_every_item_size(spark, threshold, record_property):
     items = [prose(700 + size, size) for size in range(5, 66)]
     items += [f"{prose(800, 12)} {prose(801 + item, 4 + item)}" for item in range(4)] + ["ba co di " * 6, "fu " * 9]
     texts = []
@@ -127,19 +151,23 @@ def test_matches_are_those_of_comparing_every_window_at_every_item_size(spark, t
         leaks = [edited(item, seed, changes) for changes in (1, len(words) // 8, len(words) // 5)]
         leaks += [" ".join(words[:cut]), " ".join([*words[:half], "put in", *words[half:]])]
         texts += [f"{prose(seed, seed % 7 * 3)} {leak} {prose(900, seed % 5 * 4)}" for leak in leaks]
-    rows = rows_by_id(
-        with_benchmark_matches(corpus(spark, texts), benchmark(spark, items), MatchSettings(threshold=threshold))
-    )
-    found = {(row["doc_id"], match["item_id"]): match["similarity"] for row in rows for match in row["matches"]}
-    expected = best_windows(texts, items, threshold)
-    assert len(found) == len(expected)
-    assert found == pytest.approx(expected)
+
+    def found(**options):
+        settings = MatchSettings(threshold=threshold, **options)
+        rows = with_benchmark_matches(corpus(spark, texts), benchmark(spark, items), settings).collect()
+        return {(row.doc_id, match.item_id): match.similarity for row in rows for match in row.matches}
+
+    expected, by_fingerprints = best_windows(texts, items, threshold), found()
+    assert found(recall=1) == pytest.approx(expected)
+    record_property("found", f"{len(by_fingerprints)} of {len(expected)}")
+    assert len(by_fingerprints) >= 0.98 * len(expected)
+    assert all(threshold <= similarity <= expected[pair] + 1e-9 for pair, similarity in by_fingerprints.items())
 
 
 def test_an_item_is_found_on_either_side_of_a_step_of_the_search(spark):
     for place in (WINDOWS_AT_ONCE - 1, WINDOWS_AT_ONCE):
         docs = corpus(spark, [f"{prose(1_000, place)} {ITEMS[5]} {ITEMS[5]}"])
-        (match,) = with_benchmark_matches(docs, benchmark(spark, ITEMS)).first()["matches"]
+        (match,) = with_benchmark_matches(docs, benchmark(spark, ITEMS), EXACT).first()["matches"]
         assert (match.item_id, match.first_word, match.similarity) == (5, place, 1.0)
 
 
@@ -148,11 +176,11 @@ def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark, length):
     words = [f"word{number}" for number in range(300)]
     excerpts = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
     docs = corpus(spark, [f"{prose(1, 70)} {excerpt} {prose(2, 70)}" for excerpt in excerpts])
-    found = with_benchmark_matches(docs, benchmark(spark, [" ".join(words)])).where("contaminated").count()
+    found = with_benchmark_excerpts(docs, benchmark(spark, [" ".join(words)])).where("size(excerpts) > 0").count()
     assert found == len(excerpts)
 
 
-def test_items_of_few_words_but_many_letters_are_found(spark):
+def test_items_of_few_words_and_in_scripts_without_spaces_are_found(spark):
     # The questions and their altered copies are made up for the test.
     items = [
         "一列火车每小时行驶八十公里，三小时后它走了多远？",
@@ -173,8 +201,8 @@ def test_items_of_few_words_but_many_letters_are_found(spark):
         f"{prose(1, 20)} {items[4]}? {prose(2, 20)}": [4],
         items[4]: [4],
         f"{prose(1, 20)} mitochondrial oxidative phosphorylation {prose(2, 20)}": [],
-        "一列火车到站了，谢谢你的帮助, thank you very much": [],
+        "一列火车到站了，谢谢你的帮助, thank you very much": [5, 6],
     }
     rows = rows_by_id(with_benchmark_matches(corpus(spark, list(expected)), benchmark(spark, items)))
-    assert sum(row["contaminated"] for row in rows) == 8
+    assert sum(row["contaminated"] for row in rows) == 9
     assert [[match["item_id"] for match in row["matches"]] for row in rows] == list(expected.values())
