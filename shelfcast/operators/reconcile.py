@@ -5,7 +5,7 @@ The reconciliations deliberately share no formulas with the operators that produ
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,7 +177,26 @@ def check_band_order(forecasts: DataFrame, backtest: DataFrame) -> DataFrame:
     )
 
 
-def check_decision_inputs(decisions: DataFrame, sales: DataFrame, master: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _beside_summary(
+    decisions: DataFrame, skus: DataFrame, exact: str, figures: Sequence[str]
+) -> tuple[DataFrame, str]:
+    """Each decision beside what the SKU summary says of it, and the condition that they disagree.
+
+    Lookups recompute from the summary. One that claims a decision for a SKU without any becomes a row of its own.
+    """
+    claims = any_of(["inventory_available IS NOT FALSE", *(f"{name} IS NOT NULL" for name in (exact, *figures))])
+    served = skus.where(claims).selectExpr(
+        "sku", "inventory_available", *(f"{name} AS served_{name}" for name in (exact, *figures))
+    )
+    agree = f"inventory_available AND {exact} = served_{exact}"
+    disagree = f"({agree}) IS NOT TRUE OR {_any_differs({f'served_{name}': name for name in figures})}"
+    return decisions.join(served, "sku", "full"), disagree
+
+
+def check_decision_inputs(
+    decisions: DataFrame, skus: DataFrame, sales: DataFrame, master: DataFrame, snapshots: DataFrame
+) -> DataFrame:
+    """Stock, prices and demand spread are those of the sources, in the decisions and in the SKU summary."""
     weekly_change = "units_sold - lag(units_sold, 7) OVER (PARTITION BY sku, snapshot_date ORDER BY sale_date)"
     spread = (
         sales.join(decisions.select("sku", "snapshot_date").distinct(), "sku")
@@ -198,11 +217,14 @@ def check_decision_inputs(decisions: DataFrame, sales: DataFrame, master: DataFr
         .join(prices, "sku", "left")
     )
     compared = ("current_stock", "on_order", "lead_time_days", "unit_cost", "price", "demand_std")
-    return _verdict("decision_inputs", rows, *(_differs(name, f"source_{name}") for name in compared))
+    rows, summary_differs = _beside_summary(rows, skus, "snapshot_date", compared)
+    return _verdict("decision_inputs", rows, summary_differs, *(_differs(name, f"source_{name}") for name in compared))
 
 
-def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame, service_level: float) -> DataFrame:
-    """The chain from the stock forecast to the spend.
+def check_decision_values(
+    decisions: DataFrame, skus: DataFrame, stock_forecasts: DataFrame, service_level: float
+) -> DataFrame:
+    """The chain from the stock forecast to the spend, and what the SKU summary repeats of it.
 
     Each figure is worked out from stored ones that are checked before it, so no set of altered figures can agree
     with itself, and summation noise cannot tip a rounding.
@@ -220,6 +242,7 @@ def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame, serv
                 f"{first_days('lead_time_days')} AS lead_total",
                 f"{first_days('lead_time_days + 7')} AS review_total",
                 f"{first_days('60')} AS cover_total",
+                "avg(forecast) AS daily_mean",
             )
         )
     )
@@ -231,6 +254,7 @@ def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame, serv
         "lead_time_demand": "lead_total",
         "review_demand": "review_total",
         "demand_60d": "cover_total",
+        "avg_daily_demand": "daily_mean",
         "safety_stock": round_up(f"{double(SERVICE_LEVEL_Z[service_level])} * demand_std * sqrt(lead_time_days)"),
         "reorder_point": round_up("lead_time_demand + safety_stock"),
         "inventory_position": "current_stock + on_order",
@@ -245,10 +269,15 @@ def check_decision_values(decisions: DataFrame, stock_forecasts: DataFrame, serv
         "receipt_delay_revenue_exposure": "greatest(lead_time_demand - current_stock, 0) * price",
         "revenue_at_stake": "lead_time_revenue_exposure + greatest(current_stock - demand_60d, 0) * price",
     }
+    repeated = (
+        "lead_time_demand", "review_demand", "demand_60d", "avg_daily_demand", "recommended_order_qty", "order_value",
+    )
     rows = decisions.join(windows, ["sku", "snapshot_date"], "left")
+    rows, summary_differs = _beside_summary(rows, skus, "flag", repeated)
     return _verdict(
         "decision_values",
         rows,
+        summary_differs,
         _any_differs(expected),
         f"NOT flag <=> {first_match(flags, policy.HEALTHY)}",
         f"NOT priority <=> {first_match(dict(zip(policy.PRIORITIES, urgency)))}",
