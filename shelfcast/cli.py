@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from shelfcast import settings
 from shelfcast.errors import SavedRunError
 from shelfcast.operators.cleaning import clean_rows
-from shelfcast.plans import ingestion, modelling, planning, review, verification
-from shelfcast.plans.backtest import run_backtest
+from shelfcast.plans import ingestion, modelling, planning, renewal, review, verification
+from shelfcast.plans.backtest import run_backtest, run_cold_start_validation
 from shelfcast.plans.dataset import Dataset, SalesUse
 from shelfcast.plans.forecasters import Forecaster, ModelForecaster, NaiveForecaster
 from shelfcast.plans.outlook import run_band_calibration
@@ -26,23 +26,19 @@ from shelfcast.sources.extracts import read_deliveries, read_table
 from shelfcast.sources.runs import SavedRun, export_csv, open_run, publish
 from shelfcast.sources.workspace import working_tables
 from shelfcast.streaming import ledger, restatements, stock
-from shelfcast.streaming.base import Pace
+from shelfcast.streaming.base import DEFAULT_SKU_BUCKETS, Pace
 
 Arguments = argparse.Namespace
 
-# How to build each incremental job from its folder and a function that reads a raw static table.
+# Each incremental job, and the static table that it needs, if any.
 _STREAMS = {
-    "sales": lambda spark, folder, read: ledger.SalesLedger(spark, folder),
-    "restated-sales": lambda spark, folder, read: restatements.RestatedSales(spark, folder),
-    "demand-state": lambda spark, folder, read: restatements.DemandState(spark, folder),
-    "latest-stock": lambda spark, folder, read: stock.LatestStock(spark, folder),
-    "stock-alerts": lambda spark, folder, read: stock.StockAlerts(spark, folder, read(specs.POLICY_SHEET)),
-    "category-demand": lambda spark, folder, read: ledger.CategoryDemand(
-        spark, folder, clean_rows(read(specs.MASTER), specs.MASTER)
-    ),
-    "forecast-monitor": lambda spark, folder, read: restatements.ForecastMonitor(
-        spark, folder, clean_rows(read(specs.PLANNER_FORECASTS), specs.PLANNER_FORECASTS)
-    ),
+    "sales": (ledger.SalesLedger, None),
+    "restated-sales": (restatements.RestatedSales, None),
+    "demand-state": (restatements.DemandState, None),
+    "latest-stock": (stock.LatestStock, None),
+    "stock-alerts": (stock.StockAlerts, specs.POLICY_SHEET),
+    "category-demand": (ledger.CategoryDemand, specs.MASTER),
+    "forecast-monitor": (restatements.ForecastMonitor, specs.PLANNER_FORECASTS),
 }
 
 _OPTIONS = {
@@ -60,6 +56,8 @@ _OPTIONS = {
     "date": {"type": date.fromisoformat, "help": "first forecast day or review date; by default the latest"},
     "naive": {"action": "store_true", "help": "use the seasonal-naive forecast instead of the model"},
     "full-size-model": {"action": "store_true", "help": "600 trees instead of 30, at 20 times the passes"},
+    "keep-models": {"action": "store_true", "help": "save the model of every origin with the run"},
+    "model-dir": {"required": True, "help": "folder of a saved model"},
     "sku": {"required": True, "nargs": "+", "help": "product codes"},
     "requests": {"required": True, "help": "Parquet table of request_id, skus and service_level"},
     "views": {"required": True, "help": "Parquet table of saved dashboard filters"},
@@ -68,6 +66,7 @@ _OPTIONS = {
     "static": {"default": ".", "help": "folder with the master, stock sheet or issued forecasts that a job needs"},
     "every-seconds": {"type": int, "help": "keep running at this interval instead of stopping when caught up"},
     "files-per-batch": {"type": int, "help": "most files to take in per batch"},
+    "sku-buckets": {"type": int, "default": DEFAULT_SKU_BUCKETS, "help": "fixed when a job first starts"},
 }
 
 
@@ -122,6 +121,27 @@ def _forecast(spark: SparkSession, args: Arguments) -> SavedRun:
     return modelling.run_forecast(_forecaster(spark, args, specs.MASTER, optional=True), args.output, args.date)
 
 
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Fit the model on the sales before a date, by default on all, and save it for `renew`."""
+    forecaster = _forecaster(spark, args)
+    fit = forecaster.save_model(args.date or min(forecaster.data.next_origins, default=None), args.model_dir)
+    print(f"Saved {fit['tree_count']} trees, fitted on {fit['fitted_rows']} rows, in {args.model_dir}")
+
+
+def _renew(spark: SparkSession, args: Arguments) -> SavedRun | None:
+    """Forecast from the newest sales with a saved model, without fitting again."""
+    data = Dataset.load(spark, args.source, [specs.SALES, specs.MASTER], True, SalesUse.FIGURES)
+    origins = [args.date] if args.date else data.next_origins
+    runs = renewal.renew_forecasts(args.model_dir, data, origins, args.output, _run_options(args))
+    return next(iter(runs.values()), None)
+
+
+def _cold_start(spark: SparkSession, args: Arguments) -> SavedRun:
+    """Replay past launches, comparing the forecast from category peers with that from their own short history."""
+    data = Dataset.load(spark, args.source, [specs.SALES, specs.MASTER], sales_use=SalesUse.FIGURES)
+    return run_cold_start_validation(data, args.output)
+
+
 def _promotions(spark: SparkSession, args: Arguments) -> SavedRun:
     """Forecast demand under the promotion plan in the source folder."""
     plan = read_table(spark, args.source, specs.PROMOTION_PLAN)
@@ -139,7 +159,7 @@ def _recommend(spark: SparkSession, args: Arguments) -> SavedRun:
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
-    """Print the saved forecast and the stock risk of some SKUs, as one JSON line per SKU and day."""
+    """Print the saved forecast and the whole stock recommendation of some SKUs, as one JSON line per SKU and day."""
     scores = ServedPlan.load(spark, args.run).score(args.sku, args.service_level)
     for (line,) in scores.orderBy("sku", "forecast_date").selectExpr("to_json(struct(*))").toLocalIterator():
         print(line)
@@ -147,8 +167,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _answer(spark: SparkSession, args: Arguments) -> SavedRun:
     """Answer a table of lookup requests from a saved run."""
-    scores, refused = ServedPlan.load(spark, args.run).score_requests(spark.read.parquet(args.requests))
-    return publish(spark, args.output, {"scores": scores, "refused_requests": refused})
+    return publish(spark, args.output, ServedPlan.load(spark, args.run).answers(spark.read.parquet(args.requests)))
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> SavedRun:
@@ -176,18 +195,26 @@ def _verify(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from a landing folder."""
-    job = _STREAMS[args.job](spark, args.output, lambda spec: read_table(spark, args.static, spec))
+    job_class, static = _STREAMS[args.job]
+    if job_class is stock.StockAlerts:
+        job = job_class(spark, args.output, read_table(spark, args.static, static))
+    else:
+        tables = [clean_rows(read_table(spark, args.static, static), static)] if static else []
+        job = job_class(spark, args.output, *tables, sku_buckets=args.sku_buckets)
     job.follow(args.landing, Pace(args.every_seconds, args.files_per_batch)).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], SavedRun | None], str]] = {
-    "plan": (_plan, "source output reports strict allow-partial currency service-level full-size-model"),
+    "plan": (_plan, "source output reports strict allow-partial currency service-level full-size-model keep-models"),
     "quick-plan": (_quick_plan, "source output strict allow-partial currency service-level"),
     "ingest": (_ingest, "source output strict allow-partial"),
     "check-deliveries": (_check_deliveries, "source output"),
     "backtest": (_backtest, "source output strict horizon-days folds naive full-size-model"),
     "calibrate": (_calibrate, "source output naive full-size-model"),
     "forecast": (_forecast, "source output strict date horizon-days full-size-model"),
+    "train": (_train, "source model-dir date full-size-model"),
+    "renew": (_renew, "source model-dir output strict date"),
+    "cold-start": (_cold_start, "source output"),
     "promotions": (_promotions, "source output strict horizon-days full-size-model"),
     "review": (_review, "source output strict date service-level naive full-size-model"),
     "recommend": (_recommend, "source output strict service-level"),
@@ -197,7 +224,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], SavedRun | None],
     "changes": (_changes, "run since output"),
     "export": (_export, "run output"),
     "verify": (_verify, "run source"),
-    "stream": (_stream, "job landing output static every-seconds files-per-batch"),
+    "stream": (_stream, "job landing output static every-seconds files-per-batch sku-buckets"),
 }
 
 

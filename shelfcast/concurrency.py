@@ -15,12 +15,18 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Value = TypeVar("Value")
 
+# The driver holds the plans and the broadcast tables of all running actions, so only a few run at a time. One that
+# needs a shared result computes it on its own thread if nobody else is, and so never waits for a queued action.
+ACTIONS_AT_ONCE = 4
 
-def in_parallel(spark: SparkSession, actions: Mapping[Key, Callable[[], Value]]) -> dict[Key, Value]:
-    """Run each action on its own thread, in the caller's job group, and wait for all of them."""
+
+def in_parallel(
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Value]], at_once: int = ACTIONS_AT_ONCE
+) -> dict[Key, Value]:
+    """Start the actions in their order, so many at once, in the caller's job group, and wait for all of them."""
     if len(actions) <= 1:
         return {key: action() for key, action in actions.items()}
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()
         }
@@ -33,20 +39,21 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def all_or_nothing(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """``together``, but once an action fails, the Spark jobs of the others are cancelled instead of awaited."""
+    """``together``, but once an action fails, the others are not started, or have their Spark jobs cancelled."""
     context, tag = spark.sparkContext, f"shelfcast-{uuid.uuid4().hex}"
 
     def tagged(action: Callable[[], Any]) -> Any:
         context.addJobTag(tag)
         return action()
 
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
         try:
             for finished in as_completed(running):
                 finished.result()
         finally:
-            while wait(running, timeout=0.2).not_done:
+            started = [future for future in running if not future.cancel()]
+            while wait(started, timeout=0.2).not_done:
                 context.cancelJobsWithTag(tag)
     return [future.result() for future in running]
 

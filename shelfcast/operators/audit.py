@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.literals import exprs, identifier, string
 from shelfcast.operators.cleaning import KEY_CONFLICT, is_valid, normalized, parse_cells
-from shelfcast.operators.joins import side_by_side
-from shelfcast.operators.quarantine import set_aside_rows
 from shelfcast.sources.specs import TableSpec
 
 
@@ -67,25 +67,28 @@ def cleaning_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def audit_after_cleaning(raw: DataFrame, spec: TableSpec, clean: DataFrame, screened: DataFrame) -> DataFrame:
-    """``cleaning_audit`` from the clean rows and a screening that summed ``_changed``, without reading ``raw``."""
-    version = ", ".join(identifier(field.name) for field in spec.fields_for(raw.columns))
-    conflicting = set_aside_rows(screened).where(f"_reason = {string(KEY_CONFLICT)}")
-    counts = {
-        "input_rows": "rows",
-        "changed": "_changed",
-        "rejected_rows": f"IF(refused._reason != {string(KEY_CONFLICT)}, rows, 0)",
+# Aggregates over a screening that summed ``_changed``.
+SCREENED_COUNTS = {
+    "input_rows": "coalesce(sum(rows), 0)",
+    "rejected_rows": f"coalesce(sum(IF(refused._reason != {string(KEY_CONFLICT)}, rows, 0)), 0)",
+    "labels_normalized": "coalesce(sum(_changed), 0)",
+}
+
+
+def conflicting_versions(raw: DataFrame, spec: TableSpec, screened: DataFrame) -> DataFrame:
+    """A row with the table's name for each of the differing rows of its conflicts."""
+    version = (f"refused.{identifier(field.name)}" for field in spec.fields_for(raw.columns))
+    versions = screened.where(f"refused._reason = {string(KEY_CONFLICT)}").selectExpr(*version).distinct()
+    return versions.selectExpr(f"{string(spec.name)} AS source_table")
+
+
+def account_of(spec: TableSpec, screened: Mapping[str, int], conflicting_rows: int, output_rows: int) -> dict:
+    """The row of ``cleaning_audit``, from the ``SCREENED_COUNTS`` and two others."""
+    valid_rows = screened["input_rows"] - screened["rejected_rows"]
+    return {
+        "source_table": spec.name,
+        **{name: screened[name] for name in SCREENED_COUNTS},
+        "exact_duplicates_removed": valid_rows - conflicting_rows - output_rows,
+        "conflicting_rows": conflicting_rows,
+        "output_rows": output_rows,
     }
-    return side_by_side(
-        screened.selectExpr(*(f"coalesce(sum({count}), 0) AS {name}" for name, count in counts.items())),
-        conflicting.selectExpr(f"count(DISTINCT struct({version})) AS conflicting_rows"),
-        clean.selectExpr("count(*) AS output_rows"),
-    ).selectExpr(
-        f"{string(spec.name)} AS source_table",
-        "input_rows",
-        "rejected_rows",
-        "input_rows - rejected_rows - conflicting_rows - output_rows AS exact_duplicates_removed",
-        "conflicting_rows",
-        "output_rows",
-        "changed AS labels_normalized",
-    )

@@ -10,6 +10,7 @@ One key may have any number of copies. They are only ever aggregated, which fold
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +18,10 @@ from shelfcast.errors import DataRuleError
 from shelfcast.functions import cells
 from shelfcast.functions.literals import any_of, exprs, first_match, identifier
 from shelfcast.functions.numbers import is_finite
+from shelfcast.operators import text_codes
 from shelfcast.settings import MAX_LEAD_TIME_DAYS
 from shelfcast.sources.specs import Field, Kind, TableSpec
+from shelfcast.sources.workspace import stage_observed
 
 # A row is reported under the first rule that it breaks.
 ROW_RULES = ("missing_required", "invalid_date", "invalid_number", "out_of_domain")
@@ -134,21 +137,59 @@ def rows_disagree(fields: Sequence[Field]) -> str:
     return any_of(conditions)
 
 
-def resolve_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key that has a valid row, in a single shuffle. Its values hold unless ``in_conflict``."""
-    values = [field for field in spec.fields_for(raw.columns) if field.name not in spec.key]
-    lowest = (f"min({identifier(field.name)}) AS {identifier(field.name)}" for field in values)
+def _coded_fields(raw: DataFrame, spec: TableSpec) -> list[Field]:
+    """The text columns of a table that grows with the days. In a list of products or dates, text is simply sorted."""
+    values = (field for field in spec.fields_for(raw.columns) if field.name not in spec.key)
+    return [field for field in values if field.kind.sql_type == "STRING" and len(spec.key) > 1]
+
+
+def resolve_keys(raw: DataFrame, spec: TableSpec, with_codes: bool = False) -> DataFrame:
+    """One row per key that has a valid row, in a single shuffle. Its values hold unless ``in_conflict``.
+
+    Text that would make Spark sort a large table counts towards conflicts, but is left out or kept as ``text_codes``.
+    """
+    values, coded = [f for f in spec.fields_for(raw.columns) if f.name not in spec.key], _coded_fields(raw, spec)
+    kept = {identifier(field.name): identifier(field.name) for field in values if field not in coded}
+    for field in coded if with_codes else ():
+        kept |= text_codes.encoded(field.name)
+    lowest = (f"min({value}) AS {name}" for name, value in kept.items())
     # Where Spark has to sort, date first is nearly the order of arrival, and lets later scans skip by date.
     by_key = valid_rows(raw, spec).groupBy(*reversed(spec.key))
     resolved = by_key.agg(*exprs(f"{rows_disagree(values)} AS in_conflict", *lowest))
     return resolved.selectExpr(*spec.key, f"* EXCEPT ({', '.join(spec.key)})")
 
 
+def stage_resolved(
+    raw: DataFrame, spec: TableSpec, with_text: bool = True, **figures: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``resolve_keys`` as a working table, with its text restored.
+
+    Also returns its ``rows``, its ``conflicts`` and the named aggregates, as observed while it is written.
+    """
+    coded = _coded_fields(raw, spec) if with_text else []
+    hashed = {f"hashed {field.name}": f"count_if({text_codes.is_hashed(field.name)})" for field in coded}
+    resolved, seen = stage_observed(
+        resolve_keys(raw, spec, with_text), spec.name, conflicts="count_if(in_conflict)", **hashed, **figures
+    )
+    for field, figure in zip(coded, hashed):
+        value = f"{parsed_value(field, identifier(field.name))} AS {identifier(field.name)}"
+        resolved = text_codes.decoded(resolved, field.name, raw.selectExpr(value) if seen[figure] else None)
+    in_order = (field.name for field in spec.fields_for(raw.columns) if field.name in resolved.columns)
+    return resolved.selectExpr(*map(identifier, in_order), "in_conflict"), seen
+
+
 def without_conflicts(resolved: DataFrame, spec: TableSpec) -> DataFrame:
     renames = {field.name: field.clean_name for field in spec.fields if field.clean_name}
     return resolved.where("NOT in_conflict").drop("in_conflict").withColumnsRenamed(renames)
 
 
-def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One typed row per key, leaving out invalid rows and conflicting keys."""
+def clean_figures(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """``clean_rows`` as one lazy plan, without the text columns that ``resolve_keys`` leaves out."""
     return without_conflicts(resolve_keys(raw, spec), spec)
+
+
+def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """One typed row per key, leaving out invalid rows and conflicting keys. Restoring text takes a working table."""
+    if not _coded_fields(raw, spec):
+        return clean_figures(raw, spec)
+    return without_conflicts(stage_resolved(raw, spec)[0], spec)

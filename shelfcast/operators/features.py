@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arrays import array_mean, array_std, last_values
+from shelfcast.functions.literals import day_array, exprs
 from shelfcast.operators.ranking import with_position
+from shelfcast.settings import LEVEL_HALF_LIFE_DAYS
 
 LAGS = (7, 14, 28)
 CALENDAR_FEATURES = ("dow", "month", "doy", "is_weekend")
@@ -21,6 +26,11 @@ def _days_before(days: int | str) -> str:
     return f"OVER ({_HISTORY} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING)"
 
 
+def _weight(days_later: str) -> str:
+    """A day's weight in the SKU's level, relative to some other day of its history."""
+    return f"pow(2, ({days_later}) / {LEVEL_HALF_LIFE_DAYS}) AS weight"
+
+
 def calendar_features(when: str) -> list[str]:
     """Taken from the date itself, with Monday as 0, so that they exist for any future day."""
     return [
@@ -34,15 +44,17 @@ def calendar_features(when: str) -> list[str]:
 def model_frame(panel: DataFrame) -> DataFrame:
     """Features and label of every panel row that has four full weeks behind it.
 
-    ``sku_code`` is here the SKU's mean demand on all earlier days. Trees cannot split well on millions of
-    arbitrary codes, and this encoding looks only backwards, so one frame serves every forecast origin.
+    ``sku_code`` is here the SKU's *level*: its mean demand on all earlier days, in which a day's weight halves every
+    four weeks. Trees cannot split well on millions of arbitrary codes. This encoding follows a SKU that fades or stops,
+    and it looks only backwards, so one frame serves every forecast origin.
 
     Spark aggregates a sliding frame anew for every row. So only one week is aggregated, and the four-week
     mean and spread are pooled from four such weeks, which is as exact and a fifth of the work.
     """
-    last_week = panel.selectExpr(
+    weighted = panel.selectExpr("*", _weight(f"row_number() OVER ({_HISTORY})"))
+    last_week = weighted.selectExpr(
         "sku", "sale_date", "promotion", "price", LABEL,
-        f"avg(units_sold) {_days_before('UNBOUNDED')} AS sku_code",
+        f"sum(units_sold * weight) {_days_before('UNBOUNDED')} / sum(weight) {_days_before('UNBOUNDED')} AS sku_code",
         f"avg(units_sold) {_days_before(7)} AS mean_0",
         f"var_pop(units_sold) {_days_before(7)} AS variance_0",
     )
@@ -71,6 +83,17 @@ def model_frame(panel: DataFrame) -> DataFrame:
     )
 
 
+def sku_levels(sales: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """The ``sku_code`` of ``model_frame`` at each origin, for the SKUs with sales before it, as a plain aggregate."""
+    return (
+        sales.selectExpr("sku", "sale_date", "units_sold", f"explode({day_array(origins)}) AS origin")
+        .where("sale_date < origin")
+        .selectExpr("*", _weight("datediff(sale_date, origin)"))
+        .groupBy("sku", "origin")
+        .agg(*exprs("try_divide(sum(units_sold * weight), sum(weight)) AS sku_code"))
+    )
+
+
 def sku_codes(series: DataFrame, master: DataFrame) -> DataFrame:
     """Every SKU with sales or a product record, numbered from 0 in sorted order."""
     known = series.selectExpr("sku", "true AS has_sales").join(

@@ -76,8 +76,8 @@ def unsupported_skus(series: DataFrame, master: DataFrame, origins: Sequence[dat
     return unsupported.select("origin", "sku", "category")
 
 
-def _with_peers(selling: DataFrame, new: DataFrame) -> DataFrame:
-    """Add the number of each SKU's peers and the total of their recent means.
+def with_peers(skus: DataFrame, selling: DataFrame) -> DataFrame:
+    """Add the number of each SKU's peers among the ``selling`` ones of its origin, and the total of their recent means.
 
     A category is totalled by magnitude, and a SKU is taken out of the total of its own magnitude only. Subtracting
     a very large mean from one grand total would round away all the small ones.
@@ -90,7 +90,7 @@ def _with_peers(selling: DataFrame, new: DataFrame) -> DataFrame:
         .agg(*exprs("sum(members) AS members", "sort_array(collect_list(struct(magnitude, total))) AS totals"))
     )
     others = f"part.total - IF(part.magnitude = {magnitude}, trailing_mean, 0)"
-    return join_group_totals(stacked([selling, new]), categories, category).selectExpr(
+    return join_group_totals(skus, categories, category).selectExpr(
         "* EXCEPT (members, totals)",
         "coalesce(members - int(history_days > 0), 0) AS peer_count",
         f"aggregate(totals, 0D, (so_far, part) -> so_far + ({others})) AS peer_total",
@@ -109,11 +109,11 @@ def sku_histories(
     recent_sales = days_before(sales, origins, RECENT_DAYS)
     selling = _trailing_history(candidates.where("history_days > 0"), recent_sales, RECENT_DAYS)
     if master is None:
-        with_peers = selling.selectExpr("*", "0L AS peer_count", "0D AS peer_total")
+        compared = selling.selectExpr("*", "0L AS peer_count", "0D AS peer_total")
     else:
-        with_peers = _with_peers(selling, candidates.where("history_days = 0"))
+        compared = with_peers(stacked([selling, candidates.where("history_days = 0")]), selling)
     methods = {CATEGORY_FALLBACK: "peer_count > 0", OWN_HISTORY_FALLBACK: "history_days > 0"}
-    return with_peers.selectExpr(
+    return compared.selectExpr(
         "* EXCEPT (peer_total)",
         "coalesce(try_divide(peer_total, peer_count), trailing_mean) AS fallback_units",
         f"{first_match(methods, UNSUPPORTED)} AS fallback_method",

@@ -26,13 +26,9 @@ def row_hash(table: DataFrame) -> str:
     return f"CAST(xxhash64({cells}) AS DECIMAL(28, 0))"
 
 
-def summed_fingerprint(parts: DataFrame, name: str, rows: str, hashes: str) -> DataFrame:
-    """A table's fingerprint from the row counts and the summed ``row_hash`` of any parts of it."""
-    return parts.selectExpr(
-        f"{string(name)} AS source_table",
-        f"coalesce(sum({rows}), 0) AS row_count",
-        f"string(coalesce(sum({hashes}), 0)) AS row_hash_sum",
-    )
+def summed_fingerprint(rows: str, hashes: str) -> dict[str, str]:
+    """The aggregates that make a table's fingerprint from the row counts and summed ``row_hash`` of its parts."""
+    return {"row_count": f"coalesce(sum({rows}), 0)", "row_hash_sum": f"string(coalesce(sum({hashes}), 0))"}
 
 
 def table_fingerprint(table: DataFrame, name: str) -> DataFrame:
@@ -41,4 +37,5 @@ def table_fingerprint(table: DataFrame, name: str) -> DataFrame:
     Unlike a file digest it is computed in parallel and ignores row order and file layout. It detects
     accidental change and is no defence against forgery.
     """
-    return summed_fingerprint(table, name, "1", row_hash(table))
+    sums = (f"{aggregate} AS {column}" for column, aggregate in summed_fingerprint("1", row_hash(table)).items())
+    return table.selectExpr(f"{string(name)} AS source_table", *sums)

@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,13 +21,15 @@ from shelfcast.functions.literals import day, double, empty_table, exprs, string
 from shelfcast.operators.features import FEATURES, LABEL, LAGS
 from shelfcast.operators.rollout import TreeEnsemble
 from shelfcast.operators.series import history_days
-from shelfcast.settings import MIN_TRAINING_ROWS, ModelSettings
+from shelfcast.settings import LEVEL_HALF_LIFE_DAYS, MIN_TRAINING_ROWS, ModelSettings
 from shelfcast.sources import files
 from shelfcast.sources.workspace import ensure_checkpoint_dir
 
 # Every tree level is a stage, so a training task should be large enough to outweigh its own scheduling.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 4_000_000
+_SMALL_TASK_ROWS = 1 << 17
+_LARGE_TASK_ROWS = 1 << 22
+
+_FEATURE_MEANING = {"features": list(FEATURES), "level_half_life_days": LEVEL_HALF_LIFE_DAYS}
 
 
 class Fit(NamedTuple):
@@ -38,7 +40,8 @@ class Fit(NamedTuple):
     last_date: date | None = None
 
     def audit(self) -> dict[str, int | date | None]:
-        return {"fitted_rows": self.rows, "fitted_max_date": self.last_date}
+        tree_count = self.trees.getNumTrees if self.trees else 0
+        return {"fitted_rows": self.rows, "fitted_max_date": self.last_date, "tree_count": tree_count}
 
 
 def _with_vectors(frame: DataFrame) -> DataFrame:
@@ -46,9 +49,10 @@ def _with_vectors(frame: DataFrame) -> DataFrame:
     return frame.withColumn("features", array_to_vector(values))
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), usual), math.ceil(rows / _MAX_ROWS_PER_TASK), 2)
+def training_tasks(rows: int, usual_tasks: int) -> int:
+    """How many tasks should share so many training rows. The number changes only where they pass a power of four."""
+    rounded_up = 4 ** math.ceil((rows - 1).bit_length() / 2)
+    return max(min(rounded_up // _SMALL_TASK_ROWS, usual_tasks), rounded_up // _LARGE_TASK_ROWS, 2)
 
 
 def _step_size(learning_rate: float) -> float:
@@ -74,16 +78,13 @@ def _regressor(settings: ModelSettings) -> GBTRegressor:
 def fit_demand_model(frame: DataFrame, settings: ModelSettings) -> Fit:
     """Fit a squared-error ensemble on all rows of a feature frame. Too few rows give no trees.
 
-    Spark samples by position. The rows are put in a fixed layout first, so that the model depends only on
-    them, and not on what else was in the files that they came from.
+    The rows are used in the partitions and the order in which they come, and Spark samples them by position.
     """
     rows, last_date = frame.selectExpr("count(*)", "max(sale_date)").first()
     if rows < MIN_TRAINING_ROWS:
         return Fit(None, rows, last_date)
     ensure_checkpoint_dir(frame.sparkSession)
-    key = "sku", "sale_date"
-    laid_out = frame.repartition(_training_tasks(frame.sparkSession, rows), *key).sortWithinPartitions(*key)
-    return Fit(_regressor(settings).fit(_with_vectors(laid_out)), rows, last_date)
+    return Fit(_regressor(settings).fit(_with_vectors(frame)), rows, last_date)
 
 
 def predict_one_day_ahead(frame: DataFrame, model: GBTRegressionModel | None) -> DataFrame:
@@ -136,15 +137,22 @@ def save_model(spark: SparkSession, fit: Fit, settings: ModelSettings, path: str
     """Save the trees, if there are any, with the settings, features and rows that they were trained with."""
     if fit.trees is not None:
         fit.trees.write().session(spark).save(f"{path}/trees")
-    card = {"fitted": fit.trees is not None, "label": LABEL, "features": FEATURES, "settings": asdict(settings)}
+    card = {"fitted": fit.trees is not None, "label": LABEL, **_FEATURE_MEANING, "settings": asdict(settings)}
     files.create_json(spark, f"{path}/model.json", card | fit.audit())
 
 
-def load_model(spark: SparkSession, path: str) -> GBTRegressionModel | None:
+def read_card(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What ``save_model`` recorded. A model whose features would be built differently now is refused."""
+    if not files.exists(spark, f"{path}/model.json"):
+        raise SavedRunError(f"No model has been saved in {path}")
     card = files.read_json(spark, f"{path}/model.json")
-    if tuple(card["features"]) != FEATURES:
+    if any(card.get(name) != value for name, value in _FEATURE_MEANING.items()):
         raise SavedRunError(f"The model in {path} was trained on other features")
-    return GBTRegressionModel.load(f"{path}/trees") if card["fitted"] else None
+    return card
+
+
+def load_model(spark: SparkSession, path: str) -> GBTRegressionModel | None:
+    return GBTRegressionModel.load(f"{path}/trees") if read_card(spark, path)["fitted"] else None
 
 
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
@@ -153,7 +161,7 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     The first tree removes its whole gain. A later one is fitted to twice the residual and scaled by the step
     size ``s``, so it removes ``s * (1 - s)`` of its gain. Spark's own importances do not make that distinction.
     """
-    card = files.read_json(spark, f"{path}/model.json")
+    card = read_card(spark, path)
     if not card["fitted"]:
         return empty_table(spark, "feature STRING, importance DOUBLE")
     step = _step_size(card["settings"]["learning_rate"])

@@ -103,6 +103,16 @@ def join_coverage(series: DataFrame, held_sales: DataFrame, master: DataFrame, s
     )
 
 
+def wide_table_findings(ready: DataFrame) -> dict[str, str]:
+    """The figures of ``data_quality_report`` that are aggregates over the analysis-ready table."""
+    launch = "launch_date_master" if "launch_date_master" in ready.columns else "launch_date"
+    return {
+        "snapshot_unmatched_rows": "count_if(snapshot_date IS NULL)",
+        "revenue_mismatch_rows": f"count_if({_beyond_tolerance('revenue - units_sold * price')})",
+        "sales_before_launch_rows": f"count_if(sale_date < {launch})",
+    }
+
+
 def data_quality_report(
     sales: DataFrame,
     series: DataFrame,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from shelfcast.functions import cells
 from shelfcast.functions.dates import week_number
@@ -20,6 +21,15 @@ ACTION_COLUMNS = (
     "priority", "flag", "recommended_order_qty", "clearance_review_units", *policy.EXPOSURES, "action",
 )
 
+RECOMMENDATION_COLUMNS = (
+    "snapshot_date", "current_stock", "on_order", "lead_time_days", "unit_cost", "price", "demand_std",
+    "avg_daily_demand", "lead_time_demand", "review_demand", "demand_60d", "inventory_position", "safety_stock",
+    "reorder_point", "days_of_cover", "stockout_gap", "immediate_shortfall_units", "excess_units",
+    "incoming_excess_units", "receipt_timing_warning", "flag", "stockout_axis", "overstock_axis",
+    "target_replenishment_qty", "recommended_order_qty", "clearance_review_units", *policy.EXPOSURES,
+    "revenue_at_stake", "priority", "action",
+)
+
 _LEVEL = f"coalesce(service_level, {double(DEFAULT_SERVICE_LEVEL)}) AS service_level"
 
 # The SKU attribute that each filter of a view is compared with, and the filter as normalised.
@@ -57,6 +67,23 @@ def check_requests(requested: DataFrame, known_skus: DataFrame) -> DataFrame:
     )
 
 
+def future_days(forecasts: DataFrame) -> DataFrame:
+    return forecasts.where("row_type = 'future'").select("sku", "forecast_date", "forecast", "lower", "upper")
+
+
+def recommend_skus(requested: DataFrame, sku_inputs: DataFrame) -> DataFrame:
+    """The whole stock decision for each requested SKU that has one, at the request's level and ranked within it.
+
+    The policy is applied after the only join, which Spark can split for a SKU that most requests name. A window holds
+    the SKUs of one request, which came as one row.
+    """
+    scored = sku_inputs.where("inventory_available").select(*policy.POLICY_INPUTS, "snapshot_date")
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*policy.by_urgency())).cast("long")
+    return policy.apply_policy(requested.join(scored, "sku")).select(
+        "request_id", "sku", "service_level", rank.alias("action_rank"), *RECOMMENDATION_COLUMNS
+    )
+
+
 def score_skus(requested: DataFrame, sku_inputs: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each requested SKU's future days, with its stock risk recomputed at the request's service level.
 
@@ -65,7 +92,7 @@ def score_skus(requested: DataFrame, sku_inputs: DataFrame, forecasts: DataFrame
     """
     question = ["sku", "service_level"]
     inputs = sku_inputs.selectExpr(*policy.POLICY_INPUTS, "inventory_available AS risk_available")
-    future = forecasts.where("row_type = 'future'").select("sku", "forecast_date", "forecast", "lower", "upper")
+    future = future_days(forecasts)
     answers = policy.apply_policy(requested.select(*question).distinct().join(inputs, "sku")).join(future, "sku")
     return requested.join(answers, question).selectExpr(
         "request_id", *future.columns, "service_level", "risk_available",

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from shelfcast.concurrency import shared_property
 from shelfcast.errors import DataRuleError
 from shelfcast.functions.literals import string
-from shelfcast.operators import evaluation, forecasting, model
+from shelfcast.operators import cold_start, evaluation, forecasting, model
+from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.forecasters import Forecaster
 from shelfcast.plans.ingestion import Ingestion
 from shelfcast.settings import MIN_HISTORY_DAYS
-from shelfcast.sources.runs import SavedRun, publish
+from shelfcast.sources.runs import RunDraft, SavedRun, publish
 from shelfcast.sources.workspace import stage
 
 WEEKLY_MEASURES = ("actual", "forecast", "baseline", "moving_average")
@@ -112,3 +113,11 @@ def run_backtest(forecaster: Forecaster, output_dir: str) -> SavedRun:
         "fold_metrics": lambda: backtest.fold_metrics,
     }
     return publish(backtest.data.spark, output_dir, outputs, lambda: backtest.description(with_final=False))
+
+
+def run_cold_start_validation(data: Dataset, output_dir: str) -> SavedRun:
+    """Publish the ``launch_replays``, and the ``fallback_accuracy`` of peers and of own history that they show."""
+    with RunDraft(data.spark, output_dir) as draft:
+        draft.write("launch_replays", cold_start.launch_replays(data.sales, data.series, data.master, data.panel_start))
+        draft.write("fallback_accuracy", cold_start.fallback_accuracy(draft.so_far().table("launch_replays")))
+        return draft.commit({"as_of": data.end, "panel_start": data.panel_start})

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from enum import Enum
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,16 @@ from shelfcast.concurrency import Once, shared_property, together
 from shelfcast.operators import cleaning, joins, series, stock
 from shelfcast.sources.extracts import Extracts, load_extracts
 from shelfcast.sources.specs import CALENDAR, EXTRACTS, MASTER, SALES, SNAPSHOTS, TableSpec
-from shelfcast.sources.workspace import stage
+from shelfcast.sources.workspace import stage, stage_observed
+
+# What is observed about an extract's keys while they are written down, beside the ``rows`` and ``conflicts``.
+_FIGURES = {
+    MASTER: {"negative_margin_skus": "count_if(NOT in_conflict AND cost_price > selling_price)"},
+    SNAPSHOTS: {
+        "latest_snapshot": "max(IF(in_conflict, NULL, snapshot_date))",
+        "working_days": stock.horizon_for("max(IF(in_conflict, NULL, lead_time_days))"),
+    },
+}
 
 
 class SalesUse(Enum):
@@ -35,7 +45,7 @@ class Dataset:
         self.extracts = extracts
         self.spark = extracts.spark
         self._sales_use = sales_use
-        self._resolved = {spec: Once(partial(self._resolve, spec)) for spec in EXTRACTS}
+        self._staged = {spec: Once(partial(self._stage, spec)) for spec in EXTRACTS}
 
     @classmethod
     def load(
@@ -51,25 +61,33 @@ class Dataset:
 
     def cleaned(self) -> Dataset:
         """Clean all extracts now, side by side."""
-        others = (self._resolved[spec] for spec in self.extracts.present if spec is not SALES)
+        others = (self._staged[spec] for spec in self.extracts.present if spec is not SALES)
         together(self.spark, lambda: self.end, *others)
         return self
 
-    def _resolve(self, spec: TableSpec) -> DataFrame:
-        resolved = cleaning.resolve_keys(self.extracts.raw(spec), spec)
-        use = self._sales_use if spec is SALES else SalesUse.WHOLE_ROWS
-        if use is SalesUse.FIGURES:
-            resolved = resolved.selectExpr(*(field.name for field in spec.required), "in_conflict")
-        return stage(resolved, spec.name) if self.has(spec) and use is not SalesUse.PROFILE else resolved
+    def _stage(self, spec: TableSpec) -> tuple[DataFrame, dict[str, Any]]:
+        with_text = spec is not SALES or self._sales_use is SalesUse.WHOLE_ROWS
+        return cleaning.stage_resolved(self.extracts.raw(spec), spec, with_text, **_FIGURES.get(spec, {}))
+
+    def _resolved(self, spec: TableSpec) -> DataFrame:
+        if not self.has(spec) or spec is SALES and self._sales_use is SalesUse.PROFILE:
+            return cleaning.resolve_keys(self.extracts.raw(spec), spec)
+        return self._staged[spec]()[0]
+
+    def figures(self, spec: TableSpec) -> dict[str, Any]:
+        return self._staged[spec]()[1]
 
     def clean(self, spec: TableSpec) -> DataFrame:
-        return cleaning.without_conflicts(self._resolved[spec](), spec)
+        return cleaning.without_conflicts(self._resolved(spec), spec)
+
+    def clean_row_count(self, spec: TableSpec) -> int:
+        return self.figures(spec)["rows"] - self.figures(spec)["conflicts"] if self.has(spec) else 0
 
     def has(self, spec: TableSpec) -> bool:
         return spec in self.extracts.tables
 
     def conflicting_keys(self, spec: TableSpec) -> DataFrame:
-        return self._resolved[spec]().where("in_conflict").select(*spec.key)
+        return self._resolved(spec).where("in_conflict").select(*spec.key)
 
     @shared_property
     def sales(self) -> DataFrame:
@@ -88,13 +106,17 @@ class Dataset:
         return self.clean(SNAPSHOTS)
 
     @shared_property
-    def _profile(self) -> DataFrame:
-        return stage(series.series_profile(self.sales), "series")
+    def _profile(self) -> tuple[DataFrame, dict[str, Any]]:
+        return stage_observed(series.series_profile(self.sales), "series", end="max(last_date)")
 
-    @shared_property
+    @property
     def end(self) -> date | None:
         """The last day with clean sales."""
-        return series.latest_date(self._profile, "last_date")
+        return self._profile[1]["end"]
+
+    @property
+    def observed_skus(self) -> int:
+        return self._profile[1]["rows"]
 
     @property
     def next_origins(self) -> list[date]:
@@ -104,11 +126,11 @@ class Dataset:
     @shared_property
     def series(self) -> DataFrame:
         """One row per SKU with clean sales: its span, its revenue and whether it is ``in_panel``."""
-        return series.with_panel_flag(self._profile, self.end)
+        return series.with_panel_flag(self._profile[0], self.end)
 
     @property
     def panel(self) -> DataFrame:
-        return series.panel_rows(self.sales, self.series)
+        return self.sales.join(self.held_skus.select("sku"), "sku", "left_anti")
 
     @shared_property
     def held_skus(self) -> DataFrame:
@@ -120,8 +142,13 @@ class Dataset:
         return self.sales.join(self.held_skus.select("sku"), "sku", "left_semi")
 
     @shared_property
+    def launches(self) -> dict[date, int]:
+        """How many SKUs of the panel start on each day."""
+        return dict(self.series.where("in_panel").groupBy("first_date").count().collect())
+
+    @property
     def panel_start(self) -> date | None:
-        return self.series.where("in_panel").selectExpr("min(first_date)").first()[0]
+        return min(self.launches, default=None)
 
     @property
     def unmatched_inventory(self) -> DataFrame:
@@ -130,6 +157,10 @@ class Dataset:
             return self.snapshots.where("false")
         return joins.unmatched_inventory(self.snapshots, self.master)
 
+    @shared_property
+    def unmatched_skus(self) -> int:
+        return self.unmatched_inventory.select("sku").distinct().count()
+
     @shared_property
     def eligible(self) -> DataFrame:
         return stock.eligible_snapshots(self.snapshots, self.series, self.master, self.end)

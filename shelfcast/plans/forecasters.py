@@ -1,10 +1,10 @@
-"""The two ways in which a job can forecast: with the demand model, or with the seasonal-naive rule alone."""
+"""The ways in which a job can forecast: with the demand model, fresh or saved, or with the seasonal-naive rule."""
 
 from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
 from functools import partial
@@ -12,11 +12,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import Once, in_parallel, shared_property, together
+from shelfcast.concurrency import Once, in_parallel, together
 from shelfcast.errors import DataRuleError
-from shelfcast.functions.literals import day
 from shelfcast.operators import features, forecasting, history, model
+from shelfcast.operators.rollout import Predictor
 from shelfcast.plans.dataset import Dataset
+from shelfcast.plans.feature_table import FeatureTable
 from shelfcast.settings import BOOSTED_TREES, MOVING_AVERAGE, SEASONAL_NAIVE, RunOptions
 from shelfcast.sources.runs import records
 from shelfcast.sources.workspace import stage
@@ -75,22 +76,50 @@ class NaiveForecaster(Forecaster):
         return {"model_settings": None}
 
 
-class ModelForecaster(Forecaster):
-    """Forecasts with boosted trees. Features are built once, and each origin is fitted at most once."""
+class TreeForecaster(Forecaster):
+    """Rolls boosted trees forward day by day."""
 
     methods = (BOOSTED_TREES, SEASONAL_NAIVE, MOVING_AVERAGE)
 
+    @abstractmethod
+    def predictors(self, origins: Collection[date]) -> dict[date, Predictor]:
+        """The trees for each of the origins that has any."""
+
+    def paths(
+        self, horizons: Mapping[date, int], use_master: bool = True, plan: DataFrame | None = None, **scenarios: str
+    ) -> DataFrame:
+        """As ``Forecaster.paths``, with one more path per named scenario, which may draw on a clean ``plan``."""
+        levels = features.sku_levels(self.data.sales, list(horizons))
+        state = self.state(horizons, use_master).join(levels, ["sku", "origin"], "left")
+        if plan is not None:
+            state = forecasting.with_planned_promotions(state, plan, horizons)
+        # Boosting is a chain of short stages that leaves room on the cluster, so the state is built meanwhile.
+        state, trees = together(self.data.spark, partial(stage, state, "state"), partial(self.predictors, horizons))
+        return forecasting.recursive_paths(state, trees, BOOSTED_TREES, self.options.horizon_days, **scenarios)
+
+    def description(self) -> dict[str, Any]:
+        return {
+            "model_settings": asdict(self.options.model),
+            "price_policy": "held at its last value before the origin",
+            "promotion_policy": "none, except in a named scenario",
+        }
+
+
+class ModelForecaster(TreeForecaster):
+    """Fits its own trees. Features are built once, and each origin is fitted at most once."""
+
     def __init__(self, data: Dataset, options: RunOptions = RunOptions()):
         super().__init__(data, options)
+        self.training_rows = FeatureTable(data)
         self._fits: dict[date, Once[model.Fit]] = {}
         self._fit_slots = threading.Semaphore(options.parallel_fits)
 
-    @shared_property
+    @property
     def features(self) -> DataFrame:
-        return stage(features.model_frame(self.data.panel), "features")
+        return self.training_rows.before(None)
 
     def _fit(self, origin: date) -> model.Fit:
-        earlier = self.features.where(f"sale_date < {day(origin)}")
+        earlier = self.training_rows.before(origin)
         with self._fit_slots:
             return model.fit_demand_model(earlier, self.options.model)
 
@@ -98,33 +127,49 @@ class ModelForecaster(Forecaster):
         """The fit that knows only the sales before the origin."""
         return self._fits.setdefault(origin, Once(partial(self._fit, origin)))()
 
-    def _stage_with_codes(self, state: DataFrame, origins: Sequence[date]) -> DataFrame:
-        last_codes = history.days_before(self.features, origins, 1).selectExpr(
-            "sku", "date_add(sale_date, 1) AS origin", "sku_code"
-        )
-        return stage(state.join(last_codes, ["sku", "origin"], "left"), "state")
+    def fit_all(self, origins: Iterable[date]) -> dict[date, model.Fit]:
+        fits = {origin: partial(self.fit_at, origin) for origin in origins}
+        return in_parallel(self.data.spark, fits, self.options.parallel_fits)
 
-    def paths(
-        self, horizons: Mapping[date, int], use_master: bool = True, plan: DataFrame | None = None, **scenarios: str
-    ) -> DataFrame:
-        """As ``Forecaster.paths``, with one more path per named scenario, which may draw on a clean ``plan``."""
-        state = self.state(horizons, use_master)
-        if plan is not None:
-            state = forecasting.with_planned_promotions(state, plan, horizons)
-        # Boosting is a chain of short stages that leaves room on the cluster, so the state is built meanwhile.
-        fits = (partial(self.fit_at, origin) for origin in horizons)
-        state, *fitted = together(self.data.spark, partial(self._stage_with_codes, state, list(horizons)), *fits)
-        predictors = {origin: model.tree_ensemble(fit.trees) for origin, fit in zip(horizons, fitted) if fit.trees}
-        return forecasting.recursive_paths(state, predictors, BOOSTED_TREES, self.options.horizon_days, **scenarios)
+    def predictors(self, origins: Collection[date]) -> dict[date, Predictor]:
+        return {origin: model.tree_ensemble(fit.trees) for origin, fit in self.fit_all(origins).items() if fit.trees}
 
     def fit_audits(self, fit_kinds: Mapping[date, str]) -> list[dict[str, Any]]:
         """Beside what each fit may use, what it was really given."""
-        fits = in_parallel(self.data.spark, {origin: partial(self.fit_at, origin) for origin in fit_kinds})
+        fits = self.fit_all(fit_kinds)
         return [audit | fits[audit["origin"]].audit() for audit in super().fit_audits(fit_kinds)]
 
+    def save_model(self, origin: date | None, model_dir: str) -> dict[str, Any]:
+        """Save an origin's fit with all that a ``SavedModelForecaster`` needs. Returns the audit of the fit."""
+        fit = self.fit_at(origin) if origin else model.Fit()
+        self.training_rows.before(origin).select("sku").distinct().write.parquet(f"{model_dir}/skus")
+        model.save_model(self.data.spark, fit, self.options.model, model_dir)
+        return {"origin": origin, **fit.audit()}
+
+    def save_models(self, folder: str) -> list[dict[str, Any]]:
+        """``save_model`` for every origin fitted so far, each in a subfolder named by its date."""
+        saves = {origin: partial(self.save_model, origin, f"{folder}/{origin}") for origin in sorted(self._fits)}
+        return list(in_parallel(self.data.spark, saves).values())
+
+
+class SavedModelForecaster(TreeForecaster):
+    """Applies one saved model from any origin after its last training day, and never fits."""
+
+    def __init__(self, data: Dataset, model_dir: str, options: RunOptions = RunOptions()):
+        super().__init__(data, options)
+        self._model_dir, self._card = model_dir, model.read_card(data.spark, model_dir)
+        self.trained_skus = data.spark.read.schema("sku STRING").parquet(f"{model_dir}/skus")
+
+    def histories(self, origins: Sequence[date], use_master: bool = True) -> DataFrame:
+        seen = self._card["fitted_max_date"]
+        if seen and origins and min(origins) <= date.fromisoformat(seen):
+            raise DataRuleError("origin_in_training", f"the model has seen sales up to {seen}")
+        return super().histories(origins, use_master)
+
+    def predictors(self, origins: Collection[date]) -> dict[date, Predictor]:
+        trees = model.load_model(self.data.spark, self._model_dir)
+        return dict.fromkeys(origins, model.tree_ensemble(trees)) if trees else {}
+
     def description(self) -> dict[str, Any]:
-        return {
-            "model_settings": asdict(self.options.model),
-            "price_policy": "held at its last value before the origin",
-            "promotion_policy": "none, except in a named scenario",
-        }
+        fitted = {name: self._card[name] for name in ("fitted_rows", "fitted_max_date")}
+        return {**super().description(), "model_settings": self._card["settings"], "model": self._model_dir, **fitted}

@@ -7,16 +7,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import in_parallel, shared_property, together
+from shelfcast.concurrency import in_parallel, shared_property
 from shelfcast.errors import DataRuleError
 from shelfcast.operators import cleaning, deliveries, joins, lineage, quality, series
-from shelfcast.operators.audit import audit_after_cleaning, changed_cells
+from shelfcast.operators.audit import SCREENED_COUNTS, account_of, changed_cells, conflicting_versions
 from shelfcast.operators.quarantine import quarantine_layout, refuse_quarantined, screen_rows, set_aside_rows
 from shelfcast.plans.dataset import Dataset
 from shelfcast.sources.extracts import Extracts, aliases_used
-from shelfcast.sources.runs import Outputs, SavedRun, publish, records
+from shelfcast.sources.runs import Outputs, RunDraft, SavedRun, Table, publish, records
 from shelfcast.sources.specs import CALENDAR, MASTER, SNAPSHOTS, TableSpec
-from shelfcast.sources.workspace import stage
+from shelfcast.sources.workspace import stage, stage_observed
+
+_FINGERPRINT = lineage.summed_fingerprint("rows", "_hash")
 
 
 def _screened(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame, **summed: str) -> DataFrame:
@@ -30,7 +32,7 @@ def _screened(raw: DataFrame, spec: TableSpec, conflicting_keys: DataFrame, **su
 
 def clean_and_quarantine(raw: DataFrame, spec: TableSpec, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split any one table into its clean rows and its quarantine. Strict mode allows no quarantine."""
-    resolved = stage(cleaning.resolve_keys(raw, spec), spec.name)
+    resolved, _ = cleaning.stage_resolved(raw, spec)
     screened = _screened(raw, spec, resolved.where("in_conflict").select(*spec.key))
     quarantine = quarantine_layout(set_aside_rows(screened), spec)
     if strict:
@@ -67,32 +69,37 @@ def quality_report(data: Dataset) -> DataFrame:
 class Ingestion:
     """Everything that is published about the input of a job.
 
-    A job that is ``audited`` screens the raw tables anyway, and takes their fingerprints from that pass.
+    A job that is ``audited`` screens the raw tables anyway, and takes their fingerprints from that pass. Nearly all
+    figures of its audit are observed while tables are written, and cost no job of their own.
     """
 
     def __init__(self, data: Dataset, audited: bool = True):
         self.data = data
         self._audited = audited
 
-    def _screen(self, spec: TableSpec) -> DataFrame:
+    def _screen(self, spec: TableSpec) -> tuple[DataFrame, dict[str, Any]]:
         raw = self.data.extracts.raw(spec)
         summed = {"_changed": changed_cells(raw, spec), "_hash": lineage.row_hash(raw)}
-        return stage(_screened(raw, spec, self.data.conflicting_keys(spec), **summed), "screened")
+        screened = _screened(raw, spec, self.data.conflicting_keys(spec), **summed)
+        return stage_observed(screened, "screened", **SCREENED_COUNTS, **_FINGERPRINT)
 
     @shared_property
-    def _screenings(self) -> dict[TableSpec, DataFrame]:
-        return in_parallel(self.data.spark, {spec: partial(self._screen, spec) for spec in self.data.extracts.present})
+    def _screenings(self) -> dict[TableSpec, tuple[DataFrame, dict[str, Any]]]:
+        # The sales take one thread, and the small extracts follow each other on the second.
+        screens = {spec: partial(self._screen, spec) for spec in self.data.extracts.present}
+        return in_parallel(self.data.spark, screens, at_once=2)
 
     @property
     def quarantines(self) -> dict[TableSpec, DataFrame]:
-        return {spec: quarantine_layout(set_aside_rows(rows), spec) for spec, rows in self._screenings.items()}
+        return {spec: quarantine_layout(set_aside_rows(rows), spec) for spec, (rows, _) in self._screenings.items()}
 
-    def _fingerprints(self) -> DataFrame:
+    def _fingerprints(self) -> list[dict[str, Any]]:
         if not self._audited:
-            return source_fingerprints(self.data.extracts)
-        return joins.stacked(
-            lineage.summed_fingerprint(parts, spec.name, "rows", "_hash") for spec, parts in self._screenings.items()
-        )
+            return records(source_fingerprints(self.data.extracts))
+        return [
+            {"source_table": spec.name, **{name: figures[name] for name in _FINGERPRINT}}
+            for spec, (_, figures) in self._screenings.items()
+        ]
 
     @property
     def orphan_keys(self) -> DataFrame:
@@ -113,30 +120,57 @@ class Ingestion:
             if spec.name in orphans:
                 raise DataRuleError(rule, f"{spec.name} lacks {orphans[spec.name]}")
 
-    def audit(self) -> dict[str, Any]:
-        data, extracts = self.data, self.data.extracts
-        accounts = joins.stacked(
-            audit_after_cleaning(extracts.raw(spec), spec, data.clean(spec), screened)
-            for spec, screened in self._screenings.items()
-        )
-        findings = joins.side_by_side(quality_report(data), data.series.selectExpr("count(*) AS observed_skus"))
-        [audit], tables = together(data.spark, partial(records, findings), partial(records, accounts))
-        if not data.has(SNAPSHOTS):
-            audit["snapshot_unmatched_rows"] = None
-        aliases = {spec.name: aliases_used(extracts.raw(spec)) for spec in extracts.present}
-        return {**audit, "missing_extracts": extracts.missing_files, "column_mapping": aliases, "tables": tables}
+    def _accounts(self) -> list[dict[str, Any]]:
+        data = self.data
+        versions = [
+            conflicting_versions(data.extracts.raw(spec), spec, screened)
+            for spec, (screened, _) in self._screenings.items()
+            if data.figures(spec)["conflicts"]
+        ]
+        conflicting = dict(joins.stacked(versions).groupBy("source_table").count().collect()) if versions else {}
+        return [
+            account_of(spec, figures, conflicting.get(spec.name, 0), data.clean_row_count(spec))
+            for spec, (_, figures) in self._screenings.items()
+        ]
+
+    def write_audit(self, draft: RunDraft) -> dict[str, Any]:
+        """Add the document ``data_quality`` to a draft that holds the ``outputs``. It adds nothing to the manifest."""
+        data, extracts, written = self.data, self.data.extracts, draft.so_far().manifest["outputs"]
+        wide, latest = written["analysis_ready"], data.figures(SNAPSHOTS)["latest_snapshot"]
+        audit = {
+            "join_rows": wide["rows"],
+            "observed_skus": data.observed_skus,
+            "held_skus": written["held_skus"]["rows"],
+            "snapshot_unmatched_rows": wide["snapshot_unmatched_rows"] if data.has(SNAPSHOTS) else None,
+            "latest_inventory_snapshot": latest,
+            "snapshot_age_days": latest and data.end and (data.end - latest).days,
+            "inventory_unmatched_rows": written["inventory_unmatched"]["rows"],
+            "inventory_unmatched_skus": data.unmatched_skus,
+            "value_mismatch_rows": quality.inventory_value_mismatch(data.snapshots, data.master).count(),
+            "negative_margin_skus": data.figures(MASTER)["negative_margin_skus"],
+            "revenue_mismatch_rows": wide["revenue_mismatch_rows"],
+            "sales_before_launch_rows": wide["sales_before_launch_rows"],
+            "missing_extracts": extracts.missing_files,
+            "column_mapping": {spec.name: aliases_used(extracts.raw(spec)) for spec in extracts.present},
+            "tables": self._accounts(),
+        }
+        draft.write("data_quality", audit)
+        return {}
+
+    def _analysis_ready(self) -> Table:
+        ready = joins.analysis_ready(self.data.sales, self.data.master, self.data.calendar, self.data.snapshots)
+        return Table(ready, quality.wide_table_findings(ready))
 
     def outputs(self) -> Outputs:
         data = self.data
         return {
-            "analysis_ready": lambda: joins.analysis_ready(data.sales, data.master, data.calendar, data.snapshots),
-            "quarantine": lambda: joins.stacked(self.quarantines.values()),
+            "analysis_ready": self._analysis_ready,
             "held_skus": lambda: data.held_skus,
             "series_gaps": lambda: series.series_gaps(data.held_sales),
             "stale_series": lambda: series.stale_series(data.series, data.end),
             "orphan_keys": lambda: self.orphan_keys,
             "inventory_unmatched": lambda: data.unmatched_inventory,
-            "data_quality": self.audit,
+            "quarantine": lambda: joins.stacked(self.quarantines.values()),
         }
 
     def lineage(self) -> dict[str, Any]:
@@ -144,7 +178,7 @@ class Ingestion:
         return {
             "as_of": self.data.end,
             "missing_extracts": self.data.extracts.missing_files,
-            "source_fingerprints": records(self._fingerprints()),
+            "source_fingerprints": self._fingerprints(),
         }
 
 
@@ -153,4 +187,4 @@ def run_ingestion(data: Dataset, output_dir: str, strict: bool = False) -> Saved
     ingestion = Ingestion(data)
     if strict:
         ingestion.enforce_rules()
-    return publish(data.spark, output_dir, ingestion.outputs(), ingestion.lineage)
+    return publish(data.spark, output_dir, ingestion.outputs(), ingestion.lineage, conclude=ingestion.write_audit)

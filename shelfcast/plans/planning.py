@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from datetime import timedelta
 from functools import partial
@@ -10,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import shared_property, together
-from shelfcast.operators import abc, evaluation, forecasting, history, joins, policy, stock
+from shelfcast.operators import abc, evaluation, forecasting, history, policy
 from shelfcast.plans.backtest import WEEKLY_MEASURES, Backtest
 from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.forecasters import Forecaster, ModelForecaster, NaiveForecaster
@@ -19,12 +20,17 @@ from shelfcast.plans.modelling import final_feature_importance
 from shelfcast.plans.outlook import Outlook
 from shelfcast.plans.reports import SalesReports, publish_reports
 from shelfcast.plans.review import ProxyValidation, StockReview
+from shelfcast.plans.serving import seal
 from shelfcast.settings import NO_CATEGORY, SEASONAL_NAIVE, RunOptions
 from shelfcast.sources.extracts import load_extracts
-from shelfcast.sources.runs import Outputs, SavedRun, publish, records
-from shelfcast.sources.specs import MASTER, TableSpec
+from shelfcast.sources.runs import Outputs, RunDraft, SavedRun, Table, publish, records
+from shelfcast.sources.specs import MASTER, SNAPSHOTS, TableSpec
 from shelfcast.sources.workspace import working_tables
 
+# A lookup opens one file per table and bucket, and loading a run lists them all.
+_SKUS_PER_BUCKET = 20_000
+_LEAST_BUCKETS, _MOST_BUCKETS = 8, 8_192
+
 
 class Plan:
     """The tables and manifest that every planning run has, whichever forecaster is behind it."""
@@ -45,8 +51,7 @@ class Plan:
 
     @shared_property
     def outlook(self) -> Outlook:
-        working_days = self.data.snapshots.selectExpr(stock.horizon_for("max(lead_time_days)")).first()[0]
-        return Outlook(self.backtest, working_days, **self._scenarios)
+        return Outlook(self.backtest, self.data.figures(SNAPSHOTS)["working_days"], **self._scenarios)
 
     def _abc_classes(self) -> DataFrame:
         skus = history.forecast_skus(self.data.series, self.data.master, self.data.next_origins)
@@ -68,32 +73,28 @@ class Plan:
             .selectExpr("*", "snapshot_date IS NOT NULL AS inventory_available")
         )
 
+    def _for_lookups(self, frame: DataFrame) -> Table:
+        buckets = math.ceil(max(self.data.observed_skus, self.data.clean_row_count(MASTER)) / _SKUS_PER_BUCKET)
+        return Table(frame, sku_buckets=min(max(buckets, _LEAST_BUCKETS), _MOST_BUCKETS))
+
     def outputs(self) -> Outputs:
-        backtest = self.backtest
+        """The heads of the longest chains of work come first, and then the tables that only read their results."""
+        backtest, review = self.backtest, dict(self.review.outputs())
         return {
+            "forecasts": lambda: self._for_lookups(self.outlook.timeline),
+            "recommendations": review.pop("recommendations"),
+            "sku_inputs": lambda: self._for_lookups(self.sku_summary()),
             "backtest_predictions": lambda: backtest.selected_predictions,
             "weekly_backtest": lambda: evaluation.weekly_blocks(backtest.selected_predictions, WEEKLY_MEASURES),
             "model_metrics": lambda: backtest.metrics,
-            "forecasts": lambda: self.outlook.timeline,
-            "weekly_forecasts": lambda: self.outlook.weekly,
-            "sku_inputs": self.sku_summary,
-            **self.review.outputs(),
+            "weekly_forecasts": lambda: self._for_lookups(self.outlook.weekly),
+            **review,
         }
 
-    def _coverage(self) -> dict[str, Any]:
-        counts = joins.side_by_side(
-            self.review.inputs.selectExpr("count(*) AS inventory_skus"),
-            self.review.blockers.selectExpr("count(*) AS blocked_skus"),
-            self.data.unmatched_inventory.selectExpr("count(DISTINCT sku) AS inventory_unmatched_skus"),
-            self.data.series.selectExpr("coalesce(sum(IF(in_panel, observed_days, 0)), 0) AS final_train_rows"),
-        )
-        return records(counts)[0]
-
     def manifest(self) -> dict[str, Any]:
         end, options = self.data.end, self.forecaster.options
-        lineage, backtest, coverage = together(
-            self.data.spark, self.ingestion.lineage, self.backtest.description, self._coverage
-        )
+        lineage, backtest = together(self.data.spark, self.ingestion.lineage, self.backtest.description)
+        final_fits = (audit for audit in backtest["fit_audits"] if audit["fit_kind"] == "final")
         return {
             **lineage,
             "currency": options.currency,
@@ -103,7 +104,18 @@ class Plan:
             "interval": "Nominal 95% band from normal backtest errors; not calibrated",
             **backtest,
             **self.review.description(),
-            **coverage,
+            "inventory_unmatched_skus": self.data.unmatched_skus,
+            "final_train_rows": sum(audit["train_rows"] for audit in final_fits),
+        }
+
+    def conclusion(self, draft: RunDraft) -> dict[str, Any]:
+        """What the manifest records about the tables as they were written."""
+        run = draft.so_far()
+        written = run.manifest["outputs"]
+        return {
+            "inventory_skus": written["recommendations"]["rows"],
+            "blocked_skus": written["inventory_blockers"]["rows"],
+            "load_checks": seal(run),
         }
 
 
@@ -112,7 +124,7 @@ def run_baseline_planning(data: Dataset, output_dir: str, options: RunOptions =
     plan = Plan(NaiveForecaster(data, options), Ingestion(data, audited=options.strict), fixed_method=SEASONAL_NAIVE)
     if options.strict:
         plan.enforce_rules()
-    return publish(data.spark, output_dir, plan.outputs(), plan.manifest)
+    return publish(data.spark, output_dir, plan.outputs(), plan.manifest, conclude=plan.conclusion)
 
 
 def run_model_planning(data: Dataset, output_dir: str, options: RunOptions = RunOptions()) -> SavedRun:
@@ -122,21 +134,32 @@ def run_model_planning(data: Dataset, output_dir: str, options: RunOptions = Run
     if options.strict:
         plan.enforce_rules()
     validation = ProxyValidation(forecaster)
+    # The tables that need no model are written while the models train.
     outputs = {
         **plan.ingestion.outputs(),
-        **plan.outputs(),
-        **validation.outputs(),
         **SalesReports(data).outputs(),
+        "unsupported_skus": lambda: forecaster.unsupported_skus(data.next_origins),
+        "risk_proxy_predictions": lambda: validation.outcomes,
+        **plan.outputs(),
         "fold_metrics": lambda: plan.backtest.fold_metrics,
         "promotion_scenario": lambda: forecasting.promotion_sensitivity(plan.outlook.paths, options.horizon_days),
         "feature_importance": partial(final_feature_importance, forecaster),
-        "unsupported_skus": lambda: forecaster.unsupported_skus(data.next_origins),
+        "risk_proxy_metrics": lambda: validation.metrics,
     }
 
-    def manifest() -> dict[str, Any]:
-        return {**plan.manifest(), "risk_proxy_metrics": records(validation.metrics)}
+    def fit_and_describe() -> dict[str, Any]:
+        reviewed = filter(None, [plan.review.review_date, *validation.replay.horizons])
+        forecaster.fit_all([*plan.backtest.origins, *data.next_origins, *reviewed])
+        return plan.manifest()
+
+    def conclusion(draft: RunDraft) -> dict[str, Any]:
+        steps = [partial(plan.conclusion, draft), partial(plan.ingestion.write_audit, draft)]
+        steps.append(lambda: {"risk_proxy_metrics": records(validation.metrics)})
+        if options.keep_models:
+            steps.append(lambda: {"models": forecaster.save_models(draft.path("models"))})
+        return {name: value for fields in together(data.spark, *steps) for name, value in fields.items()}
 
-    return publish(data.spark, output_dir, outputs, manifest)
+    return publish(data.spark, output_dir, outputs, fit_and_describe, conclude=conclusion)
 
 
 def run_planning(

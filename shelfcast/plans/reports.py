@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfcast.concurrency import shared_property
-from shelfcast.functions.literals import string
+from shelfcast.functions.literals import exprs, string
 from shelfcast.operators import analytics, cleaning, joins, policy, series, stock
 from shelfcast.plans.dataset import Dataset
 from shelfcast.settings import BOOSTED_TREES, SEASONAL_NAIVE
@@ -77,7 +77,7 @@ class SalesRefresh:
 
     @shared_property
     def _sales(self) -> DataFrame:
-        return stage(cleaning.clean_rows(self._raw, SALES), SALES.name)
+        return cleaning.clean_rows(self._raw, SALES)
 
     @shared_property
     def _details(self) -> dict:
@@ -125,6 +125,35 @@ def executive_summary(run: SavedRun) -> DataFrame:
     )
 
 
+def fit_ledger(run: SavedRun) -> DataFrame:
+    """For a run that kept its models, each stage and origin with its results and the fit that they came from."""
+    future = run.table("forecasts").where("row_type = 'future'")
+    stages = {
+        "fold": run.table("backtest_predictions").selectExpr("origin", "model_forecast AS units"),
+        "final": future.selectExpr("origin", "model_forecast AS units"),
+        "review": run.table("recommendations").selectExpr("snapshot_date AS origin", "demand_60d AS units"),
+        "proxy": run.table("risk_proxy_predictions").selectExpr("snapshot_date AS origin"),
+    }
+    results = joins.stacked(rows.selectExpr("*", f"{string(name)} AS stage") for name, rows in stages.items())
+    fit_fields = "origin DATE, fitted_rows BIGINT, fitted_max_date DATE, tree_count INT"
+    fits = run.manifest_frame(f"models ARRAY<STRUCT<{fit_fields}>>").selectExpr("inline(models)")
+    errors = (
+        f"max(IF(model = {string(method)}, rmse, NULL)) AS {name}"
+        for name, method in (("model_rmse", BOOSTED_TREES), ("naive_rmse", SEASONAL_NAIVE))
+    )
+    folds = run.table("fold_metrics").where("scale = 'daily'").groupBy("origin").agg(*exprs("'fold' AS stage", *errors))
+    return (
+        results.groupBy("stage", "origin")
+        .agg(*exprs("count(*) AS result_rows", "sum(units) AS model_units"))
+        .join(fits, "origin", "left")
+        .join(folds, ["stage", "origin"], "left")
+        .selectExpr(
+            "stage", "origin", "result_rows", "fitted_rows", "fitted_max_date AS last_fitted_date", "tree_count",
+            "model_units", "model_rmse", "naive_rmse",
+        )
+    )
+
+
 def publish_reports(run: SavedRun, report_dir: str) -> SavedRun:
     """Export a full planning run's summary and report tables as CSV. Part files follow in row order."""
 

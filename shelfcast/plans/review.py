@@ -106,14 +106,19 @@ class ProxyValidation:
     def __init__(self, forecaster: Forecaster):
         self.forecaster = forecaster
 
-    def replay_outcomes(self) -> DataFrame:
+    @shared_property
+    def replay(self) -> Replay:
         data = self.forecaster.data
         dates, _ = together(
             data.spark,
             lambda: proxies.replay_dates(data.snapshots, data.master, data.panel_start, data.end),
             lambda: data.review_horizons,
         )
-        decisions = policy.decide(Replay(self.forecaster, dates).inputs, DEFAULT_SERVICE_LEVEL)
+        return Replay(self.forecaster, dates)
+
+    def replay_outcomes(self) -> DataFrame:
+        data, dates = self.forecaster.data, self.replay.horizons
+        decisions = policy.decide(self.replay.inputs, DEFAULT_SERVICE_LEVEL)
         return proxies.proxy_outcomes(decisions, data.sales, min(dates, default=None), data.end)
 
     @shared_property

@@ -1,19 +1,26 @@
-"""Answering lookups and dashboard queries from a published planning run."""
+"""Answering lookups and dashboard queries from a published planning run.
+
+Checking the served tables means scanning them. That is done once, at publishing, and the manifest keeps the results
+with a fingerprint of the tables' files: their names, sizes and times of change. As long as it matches, loading only
+lists the files. After any change, copying included, every load makes all checks again. Like the fingerprints of the
+sources, this detects accidents and is no defence against forgery.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import in_parallel
 from shelfcast.errors import DataRuleError, SavedRunError
 from shelfcast.functions.literals import day, double, string, string_array
-from shelfcast.operators import analytics, policy, reconcile, serving
+from shelfcast.operators import analytics, lineage, policy, reconcile, serving
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, check_service_level
-from shelfcast.sources.runs import CsvExport, Outputs, SavedRun, open_run
+from shelfcast.sources.runs import SKU_BUCKET, CsvExport, Outputs, SavedRun, open_run, sku_bucket
 from shelfcast.sources.workspace import stage
 
 _SERVED_COLUMNS = {
@@ -21,11 +28,35 @@ _SERVED_COLUMNS = {
     "weekly_forecasts": ("origin", "sku", "week", "forecast", "lower", "upper"),
     "sku_inputs": (
         *policy.POLICY_INPUTS, "category", "abc_class", "hist_revenue", "forecast_56d_units", "inventory_available",
+        "snapshot_date",
     ),
     "model_metrics": ("model", "scale", "wape_pct"),
 }
 
 
+def _files_fingerprint(run: SavedRun) -> list[int | str]:
+    return list(lineage.table_fingerprint(run.listing(_SERVED_COLUMNS), "files").first()[1:])
+
+
+def _checked_tables(run: SavedRun) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The served tables, if they have the right columns, and the count of each defect that a scan finds in them."""
+    tables = in_parallel(run.spark, {name: partial(run.table, name) for name in _SERVED_COLUMNS})
+    for name, table in tables.items():
+        absent = sorted(set(_SERVED_COLUMNS[name]) - set(table.columns))
+        if absent:
+            raise SavedRunError(f"Table {name} lacks {', '.join(absent)}")
+    if dict(tables["sku_inputs"].dtypes)["inventory_available"] != "boolean":
+        raise SavedRunError("inventory_available is not a boolean column")
+    return tables, reconcile.table_defects(tables["forecasts"], tables["sku_inputs"])
+
+
+def seal(run: SavedRun) -> dict[str, Any]:
+    """The ``load_checks`` of a manifest. The files are listed first, so a change during the scan breaks the seal."""
+    fingerprint, (tables, defects) = _files_fingerprint(run), _checked_tables(run)
+    schemas = {name: table.schema.toDDL() for name, table in tables.items()}
+    return {"files": fingerprint, "defects": defects, "schemas": schemas}
+
+
 class ServedPlan:
     """A planning run, model or baseline, that has passed the checks for loading.
 
@@ -34,19 +65,14 @@ class ServedPlan:
 
     def __init__(self, run: SavedRun, allow_empty: bool = False):
         self.run = run
-        tables = in_parallel(run.spark, {name: partial(run.table, name) for name in _SERVED_COLUMNS})
-        for name, table in tables.items():
-            absent = sorted(set(_SERVED_COLUMNS[name]) - set(table.columns))
-            if absent:
-                raise SavedRunError(f"Table {name} lacks {', '.join(absent)}")
-        self.forecasts = tables["forecasts"]
-        self.weekly_forecasts = tables["weekly_forecasts"]
-        self.sku_inputs = tables["sku_inputs"]
-        self.metrics = tables["model_metrics"]
-        if dict(self.sku_inputs.dtypes)["inventory_available"] != "boolean":
-            raise SavedRunError("inventory_available is not a boolean column")
-
-        failed = {name for name, count in reconcile.table_defects(self.forecasts, self.sku_inputs).items() if count}
+        checks = run.manifest.get("load_checks")
+        self.is_unchanged = bool(checks) and checks["files"] == _files_fingerprint(run)
+        # Rows are known to lie in their own buckets only as they were published.
+        self._buckets = run.manifest["outputs"]["forecasts"]["sku_buckets"] if self.is_unchanged else 1
+        self._tables, defects = self._as_sealed(checks) if self.is_unchanged else _checked_tables(run)
+        self.forecasts, self.weekly_forecasts, self.sku_inputs, self.metrics = map(self._table, _SERVED_COLUMNS)
+
+        failed = {name for name, count in defects.items() if count}
         if failed - ({"empty_table"} if allow_empty else set()):
             raise SavedRunError(f"The run in {run.root} fails {', '.join(sorted(failed))}")
 
@@ -54,6 +80,21 @@ class ServedPlan:
     def load(cls, spark: SparkSession, run_dir: str) -> ServedPlan:
         return cls(open_run(spark, run_dir))
 
+    def _as_sealed(self, checks: Mapping[str, Any]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+        run = self.run
+        tables = {name: run.spark.read.schema(ddl).parquet(run.path(name)) for name, ddl in checks["schemas"].items()}
+        return tables, checks["defects"]
+
+    def _table(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A served table, or at least the rows of some buckets. Spark then opens no file of the others."""
+        table = self._tables[name]
+        if buckets is not None and SKU_BUCKET in table.columns:
+            table = table.where(table[SKU_BUCKET].isin(sorted(buckets)))
+        return table.drop(SKU_BUCKET)
+
+    def _buckets_of(self, skus: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in skus.selectExpr(sku_bucket(self._buckets)).distinct().collect()}
+
     def _date(self, field: str) -> date | None:
         text = self.run.manifest[field]
         return text and date.fromisoformat(text)
@@ -72,9 +113,10 @@ class ServedPlan:
         )
 
     def score(self, skus: Sequence[str], service_level: float = DEFAULT_SERVICE_LEVEL) -> DataFrame:
-        """Forecast and stock risk for one list of SKUs, with its ``disclosures`` on every row.
+        """The forecast days of one list of SKUs, each beside its SKU's whole recommendation and the ``disclosures``.
 
-        A bad list or an unknown SKU is an error.
+        A SKU without a stock decision has nulls there and is named among the ``unavailable_risk_skus``. A bad list or
+        an unknown SKU is an error.
         """
         if not isinstance(skus, (list, tuple)) or not all(isinstance(sku, str) for sku in skus):
             raise DataRuleError("bad_list", "expected a list of SKUs")
@@ -83,25 +125,35 @@ class ServedPlan:
             "id AS request_id", f"{string_array(skus)} AS skus", f"{double(service_level)} AS service_level"
         )
         requested = serving.requested_skus(request)
-        # The caller's own list, normalised. As a filter it lets the scans skip nearly all of both tables.
-        codes = [row["sku"] for row in requested.collect()]
-        inputs, forecasts = (table.where(table["sku"].isin(codes)) for table in (self.sku_inputs, self.forecasts))
+        # The caller's own list, normalised. As a filter it lets the scans skip all but a few pages of its buckets.
+        buckets = dict(requested.selectExpr("sku", sku_bucket(self._buckets)).collect())
+        tables = (self._table(name, set(buckets.values())) for name in ("sku_inputs", "forecasts"))
+        inputs, forecasts = (table.where(table["sku"].isin(list(buckets))) for table in tables)
         check = serving.check_requests(requested, inputs).first()
         if check["verdict"] != serving.ACCEPTED:
             raise DataRuleError(check["verdict"], f"cannot score {list(skus)}")
-        scores = serving.score_skus(requested, inputs, forecasts)
-        return scores.join(self._disclosures(requested, inputs), "request_id").drop("request_id")
-
-    def _accepted_and_refused(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        requested = serving.requested_skus(requests)
-        verdicts = stage(serving.check_requests(requested, self.sku_inputs), "verdicts")
-        refused = verdicts.where(f"verdict != {string(serving.ACCEPTED)}")
-        return requested.join(refused, "request_id", "left_anti"), refused
-
-    def score_requests(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The answers to a table of requests, and the refused requests with their reasons."""
-        accepted, refused = self._accepted_and_refused(requests)
-        return serving.score_skus(accepted, self.sku_inputs, self.forecasts).selectExpr("*", *self._cutoffs()), refused
+        asked = requested.join(inputs.selectExpr("sku", "inventory_available AS risk_available"), "sku")
+        answers = asked.join(serving.recommend_skus(requested, inputs), requested.columns, "left")
+        answers = answers.join(self._disclosures(requested, inputs), "request_id").drop("request_id")
+        return serving.future_days(forecasts).join(answers, "sku")
+
+    def _accepted_and_refused(self, requests: DataFrame) -> tuple[DataFrame, DataFrame, set[int]]:
+        """The SKUs of the accepted requests, the verdicts on the others, and the buckets that any of them names."""
+        requested = stage(serving.requested_skus(requests), "requested")
+        buckets = self._buckets_of(requested)
+        verdicts = serving.check_requests(requested, self._table("sku_inputs", buckets))
+        refused = stage(verdicts.where(f"verdict != {string(serving.ACCEPTED)}"), "refused")
+        return requested.join(refused, "request_id", "left_anti"), refused, buckets
+
+    def answers(self, requests: DataFrame) -> dict[str, DataFrame]:
+        """For a table of requests: the daily ``scores``, the whole ``recommendations`` and the ``refused_requests``."""
+        accepted, refused, buckets = self._accepted_and_refused(requests)
+        inputs, forecasts = self._table("sku_inputs", buckets), self._table("forecasts", buckets)
+        return {
+            "scores": serving.score_skus(accepted, inputs, forecasts).selectExpr("*", *self._cutoffs()),
+            "recommendations": serving.recommend_skus(accepted, inputs),
+            "refused_requests": refused,
+        }
 
     def disclosures(self, requests: DataFrame) -> DataFrame:
         """What each accepted request's answer rests on: currency, cutoffs, risk scope and the SKUs without a risk."""
@@ -109,7 +161,10 @@ class ServedPlan:
 
     def drilldown(self, requests: DataFrame) -> DataFrame:
         """The timeline of every known SKU that any request names, accepted or not."""
-        return serving.sku_drilldown(serving.requested_skus(requests), self.forecasts, self.weekly_forecasts)
+        requested = serving.requested_skus(requests)
+        buckets = self._buckets_of(requested)
+        daily, weekly = self._table("forecasts", buckets), self._table("weekly_forecasts", buckets)
+        return serving.sku_drilldown(requested, daily, weekly)
 
     def filter_choices(self) -> DataFrame:
         return serving.filter_choices(self.sku_inputs)

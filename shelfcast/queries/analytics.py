@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import abc, analytics, history, joins, series
+from shelfcast.operators import abc, analytics, history, joins, recent, series
 from shelfcast.plans.reports import calendar_reports
 from shelfcast.queries.inputs import clean_table, output_dir, series_dataset
+from shelfcast.settings import RECENT_DAYS
+from shelfcast.sources.extracts import read_table
 from shelfcast.sources.runs import publish
 from shelfcast.sources.specs import CALENDAR, MASTER, SALES
 from shelfcast.sources.workspace import stage
@@ -29,8 +31,7 @@ def trend_and_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All SKUs ranked by units sold in the last 28 days, with the change from the 28 days before."""
-    sales = stage(clean_table(spark, data_dir, SALES).select("sku", "sale_date", "units_sold", "revenue"), "sales")
-    return analytics.top_movers(sales, series.latest_date(sales))
+    return analytics.top_movers(*recent.recent_clean_sales(read_table(spark, data_dir, SALES), 2 * RECENT_DAYS))
 
 
 def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

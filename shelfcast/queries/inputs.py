@@ -21,7 +21,7 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A clean table that the query reads once, and so does not stage."""
-    return cleaning.clean_rows(read_table(spark, data_dir, spec), spec)
+    return cleaning.clean_figures(read_table(spark, data_dir, spec), spec)
 
 
 def dataset(spark: SparkSession, data_dir: str, *others: TableSpec) -> Dataset:

@@ -45,9 +45,14 @@ def score_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every accepted request, each SKU's daily forecast and its stock risk at the requested level."""
-    scores, refused = _served_plan(spark, data_dir).score_requests(_requests(spark, data_dir))
-    publish(spark, output_dir(spark), {"refused_requests": refused})
-    return scores
+    answers = _served_plan(spark, data_dir).answers(_requests(spark, data_dir))
+    publish(spark, output_dir(spark), {"refused_requests": answers["refused_requests"]})
+    return answers["scores"]
+
+
+def score_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every accepted request, the whole stock recommendation of each scored SKU, most urgent first."""
+    return _served_plan(spark, data_dir).answers(_requests(spark, data_dir))["recommendations"]
 
 
 def score_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ WEEK_DAYS = 7
 HORIZON_DAYS = 56
 MAX_HORIZON_DAYS = 366
 RECENT_DAYS = 28
+LEVEL_HALF_LIFE_DAYS = 28
 MIN_HISTORY_DAYS = 56
 MIN_TRAINING_ROWS = 30
 BACKTEST_FOLDS = 3
@@ -70,7 +71,8 @@ class RunOptions:
 
     ``strict`` fails the job on data that would otherwise be set aside. ``currency`` is only a label for the
     money figures: it is never inferred and nothing is converted. ``parallel_fits`` is how many models train
-    at once, each holding its own cached copy of the training rows.
+    at once, each holding its own cached copy of the training rows. With ``keep_models``, a planning run saves the
+    model of every origin among its tables.
     """
 
     strict: bool = False
@@ -80,6 +82,7 @@ class RunOptions:
     folds: int = BACKTEST_FOLDS
     model: ModelSettings = ModelSettings()
     parallel_fits: int = 4
+    keep_models: bool = False
 
     def __post_init__(self) -> None:
         check_service_level(self.service_level)

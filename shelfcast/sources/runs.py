@@ -9,8 +9,8 @@ Every attempt writes to a folder of its own, so nothing that a stopped attempt l
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -20,10 +20,13 @@ from pyspark.sql.types import StructType
 
 from shelfcast.concurrency import all_or_nothing
 from shelfcast.errors import SavedRunError
+from shelfcast.functions.literals import string
 from shelfcast.sources import files
 from shelfcast.sources.extracts import CSV_DIALECT
+from shelfcast.sources.workspace import SMALL_PAGES, observed
 
 SCHEMA_VERSION = 2
+SKU_BUCKET = "sku_bucket"
 
 _CSV_OPTIONS = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -36,12 +39,28 @@ class CsvExport:
     split_by: tuple[str, ...] = ()
 
 
-# A DataFrame is published as Parquet and a dict as a JSON document. A function is called on a thread of its
-# own, so that the work behind different outputs overlaps.
-Content = DataFrame | CsvExport | dict
+@dataclass(frozen=True)
+class Table:
+    """A table to publish as Parquet. The manifest records its rows and ``figures``, as observed during the write.
+
+    With ``sku_buckets``, it is partitioned by ``sku_bucket`` and sorted by SKU, for looking up single products.
+    """
+
+    frame: DataFrame
+    figures: Mapping[str, str] = field(default_factory=dict)
+    sku_buckets: int | None = None
+
+
+# A DataFrame is published as a plain ``Table`` and a dict as a JSON document. A function is called when its turn
+# comes, a few at a time, so that the work behind neighbouring outputs overlaps.
+Content = DataFrame | Table | CsvExport | dict
 Outputs = Mapping[str, Content | Callable[[], Content]]
 
 
+def sku_bucket(buckets: int) -> str:
+    return f"int(pmod(xxhash64(sku), {buckets})) AS {SKU_BUCKET}"
+
+
 def records(bounded: DataFrame) -> list[dict[str, Any]]:
     """The rows of a frame whose size does not grow with the data, for a manifest or another document."""
     return [row.asDict(recursive=True) for row in bounded.collect()]
@@ -79,7 +98,14 @@ class SavedRun:
             schema = StructType.fromJson(entry["schema"])
             stored = self.spark.read.options(**_CSV_OPTIONS).csv(self.path(name), schema=schema)
             return stored.select(*schema.names)
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)).drop(SKU_BUCKET)
+
+    def listing(self, names: Iterable[str]) -> DataFrame:
+        """Each file of some tables, with its path within the run, its size and its time of change. None is opened."""
+        paths = [self.path(name) for name in names if files.exists(self.spark, self.path(name))]
+        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        within_run = f"substring_index(path, {string(self.manifest['folder'])}, -1) AS path"
+        return found.selectExpr(within_run, "length", "modificationTime")
 
     def document(self, name: str) -> dict[str, Any]:
         return files.read_json(self.spark, self.path(f"{name}.json"))
@@ -145,8 +171,28 @@ class RunDraft:
             content.frame.write.partitionBy(*content.split_by).options(**_CSV_OPTIONS).csv(self.path(name))
             self._outputs[name] = {"format": "csv", "schema": content.frame.schema.jsonValue()}
         else:
-            content.write.parquet(self.path(name))
-            self._outputs[name] = {"format": "parquet"}
+            self._write_table(name, content if isinstance(content, Table) else Table(content))
+
+    def _write_table(self, name: str, table: Table) -> None:
+        if table.sku_buckets:
+            dealt = table.frame.selectExpr("*", sku_bucket(table.sku_buckets))
+            rows, observation = observed(dealt.repartitionById(table.sku_buckets, SKU_BUCKET), table.figures)
+            writer = rows.sortWithinPartitions(SKU_BUCKET, "sku").write.partitionBy(SKU_BUCKET).options(**SMALL_PAGES)
+        else:
+            rows, observation = observed(table.frame, table.figures)
+            writer = rows.write
+        writer.parquet(self.path(name))
+        self._outputs[name] = entry = {"format": "parquet", **observation.get}
+        if table.sku_buckets:
+            entry["sku_buckets"] = table.sku_buckets
+            if not entry["rows"]:
+                # Without a partition there would be no file to tell the columns.
+                table.frame.where("false").write.parquet(self.path(name), mode="append")
+
+    def so_far(self) -> SavedRun:
+        """What has been written, for the job itself to read before the commit."""
+        manifest = {"run_no": self._run_no, "folder": self._folder.name, "outputs": dict(self._outputs)}
+        return SavedRun(self._spark, self._root, manifest)
 
     def commit(self, details: Mapping[str, Any]) -> SavedRun:
         """Make everything written so far visible at once, with ``details`` in the manifest."""
@@ -168,8 +214,12 @@ def publish(
     outputs: Outputs,
     details: Callable[[], Mapping[str, Any]] = dict,
     run_no: int | None = None,
+    conclude: Callable[[RunDraft], Mapping[str, Any]] = lambda _: {},
 ) -> SavedRun:
-    """Write the outputs side by side and commit them as the next run under ``root``.
+    """Write the outputs in their order, a few at a time, and commit them as the next run under ``root``.
+
+    The manifest gets the ``details``, which are worked out beside the first outputs, and what ``conclude`` makes of
+    the draft once all of them are written.
 
     A scheduler that retries should pass its own ``run_no``: a number that is already committed is left as it is.
     """
@@ -178,7 +228,7 @@ def publish(
     with RunDraft(spark, root, run_no) as draft:
         writers = (partial(draft.write, name, content) for name, content in outputs.items())
         manifest_details, *_ = all_or_nothing(spark, details, *writers)
-        return draft.commit(manifest_details)
+        return draft.commit({**manifest_details, **conclude(draft)})
 
 
 def export_csv(run: SavedRun, root: str) -> SavedRun:

@@ -74,3 +74,19 @@ def test_a_text_in_an_unknown_script_is_dropped_whatever_its_label(spark, data_d
 def test_the_only_labelled_document_is_kept_as_if_there_were_no_labels(spark, data_dir):
     docs = table(spark, doc_id=[0, 1, 2], text=[prose(10, 300), prose(11, 300), "123"], lang=["xx", None, None])
     assert [row["doc_id"] for row in rows_by_id(dict(STAGES)["language_id"](spark, docs, data_dir))] == [0, 1]
+
+
+def test_each_stage_has_a_defined_result_for_repeated_ids_ties_and_very_long_texts(spark, data_dir):
+    long, twin = f"{prose(20, 60_000)} {prose(21, 2_000).translate(dict.fromkeys(map(ord, ' ,.')))}", prose(22, 300)
+    ids, texts = [1, 2, 2, 3, 4, 4], [long, twin, twin, twin, TEXTS["leak"], TEXTS["clean"]]
+    docs = table(spark, doc_id=ids, text=texts, lang=["xx"] * len(ids))
+    kept = {name: rows_by_id(apply(spark, docs, data_dir)) for name, apply in STAGES}
+    assert {name: [row["doc_id"] for row in rows] for name, rows in kept.items()} == {
+        "language_id": ids,
+        "ngram_jaccard_join": [1, 2, 4],
+        "substring_dedup": [1, 4, 4],
+        "benchmark_decontamination": [1, 2, 2, 3, 4],
+        "byte_pair_encoding": ids,
+    }
+    assert all(rows[0]["text"] == long for rows in list(kept.values())[:-1])
+    assert all(row["decodes_to_text"] for row in kept["byte_pair_encoding"])

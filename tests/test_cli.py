@@ -20,6 +20,7 @@ COMMANDS = {
     f"forecast --date {shop.day(30)} --horizon-days 3": ("forecasts", 5 * 3),
     f"review --naive --date {shop.day(DAYS - 70)} --service-level 0.9": ("recommendations", 4),
     "calibrate --naive": ("weekly_forecasts", 5 * 8),
+    "cold-start": ("launch_replays", 0),
     "recommend": ("recommendations", 1),
 }
 
@@ -59,7 +60,7 @@ def test_requests_are_answered_from_a_quick_plan(spark, runs, source, tmp_path):
     plan = runs["quick-plan --currency XTS"].result().root
     assert execute(spark, f"answer --run {plan} --requests {source}/score_requests.parquet --output {tmp_path}") == 0
     answers = open_run(spark, str(tmp_path))
-    assert answers.table("scores").count() == 56
+    assert (answers.table("scores").count(), answers.table("recommendations").count()) == (56, 1)
     assert answers.table("refused_requests").collect() == [(2, "bad_list", 0, 0)]
 
 

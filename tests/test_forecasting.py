@@ -49,13 +49,13 @@ def test_the_forecast_is_the_model_applied_day_by_day(spark, forecaster, tables,
     predict = model.tree_ensemble(forecaster.fit_at(shop.day(DAYS)).trees)
     history = {sku: [float(r["units_sold"]) for r in tables["sales_daily"] if r["sku"] == sku] for sku in ("S0", "S1")}
 
-    units = list(history["S1"])
+    units, level = list(history["S1"]), np.average(history["S1"], weights=2 ** (np.arange(DAYS) / 28))
     for step in range(14):
         when = shop.day(DAYS + step)
         calendar = [when.weekday(), when.month, when.timetuple().tm_yday, when.weekday() > 4]
         month = np.array(units[-28:])
         demand = [month[-7], month[-14], month[0], month[-7:].mean(), month.mean(), month.std(ddof=1)]
-        units.append(max(predict(np.array([[np.mean(history["S1"][:-1]), *calendar, 0, 5, *demand]]))[0], 0))
+        units.append(max(predict(np.array([[level, *calendar, 0, 5, *demand]]))[0], 0))
     np.testing.assert_allclose(forecasts.get_group("S1").forecast, units[DAYS:])
 
     peers = [np.mean(history[sku][-28:]) for sku in history]

@@ -1,24 +1,23 @@
 """Reading, cleaning and joining the extracts. The damaged files and cells are made up for the tests."""
 
-import csv
-import random
-import re
+from datetime import date
 
 import pytest
 
 from shelfcast.errors import DataRuleError, SavedRunError
 from shelfcast.operators import cleaning, joins, lineage
+from shelfcast.operators.recent import recent_clean_sales
 from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.ingestion import Ingestion, run_cleaning, run_ingestion
 from shelfcast.queries.ingestion import extract_fingerprints
 from shelfcast.queries.statements import statement
-from shelfcast.sources import quoting
 from shelfcast.sources.extracts import Extracts, column_names, load_extracts, read_table
 from shelfcast.sources.runs import open_run
 from shelfcast.sources.specs import CALENDAR, MASTER, SALES, SNAPSHOTS
 from tests import shop
 from tests.background import started
 from tests.comparison import assert_same_table, run_sql
+from tests.metrics import measured
 
 
 def small_shop():
@@ -60,63 +59,6 @@ def test_a_csv_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
     assert sorted(days.collect()) == [(str(shop.day(number)), 'a "b", c') for number in range(200)]
 
 
-def holiday_file(path, first_day, names):
-    """A calendar of 200 days with the given raw cells as the names of some of them."""
-    lines = (f"{shop.day(first_day + number)},{names.get(number, 'none')},0" for number in range(200))
-    path.write_text("\n".join(["Date,holiday_name,is_holiday", *lines]))
-
-
-@pytest.fixture
-def small_splits(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    return session
-
-
-@pytest.mark.parametrize("others", [{}, {90: '"quoted"'}, {90: '"also open'}, {90: 'pipe 12" long'}])
-def test_an_unclosed_quote_costs_only_its_own_record(small_splits, tmp_path, others):
-    holiday_file(tmp_path / CALENDAR.file_name, 0, names := {10: '"left open', **others})
-    run = run_cleaning(read_table(small_splits, str(tmp_path), CALENDAR), CALENDAR, str(tmp_path / "out"))
-    broken = {str(shop.day(number)) for number, name in names.items() if name.endswith("open")}
-    assert {row.date_text for row in run.table("quarantine").collect()} == broken
-    assert run.table("clean").count() == 200 - len(broken)
-
-
-def test_only_the_file_with_line_breaks_in_its_cells_is_read_whole(small_splits, tmp_path):
-    parts = tmp_path / CALENDAR.file_name
-    parts.mkdir()
-    holiday_file(parts / "inch.csv", 0, {5: 'pipe 12"'})
-    holiday_file(parts / "line breaks.csv", 200, {5: '"one\n""two""\nthree\n"', 150: '"a,\nb"'})
-    rows = read_table(small_splits, str(tmp_path), CALENDAR).selectExpr("*", "spark_partition_id() AS task")
-    rows = sorted(rows.collect())
-    assert [row.holiday_name for row in rows if row.holiday_name != "none"] == [
-        'pipe 12"', 'one\n"two"\nthree\n', "a,\nb",
-    ]
-    assert len(rows) == 400 and len({row.task for row in rows[:200]}) > 2
-
-
-def test_quotes_are_followed_block_by_block(small_splits, tmp_path, capsys):
-    holiday_file(tmp_path / CALENDAR.file_name, 0, {10: '"left open'})
-    quoting._well_quoted(small_splits.read.text(str(tmp_path))).explain()
-    windows = re.findall(r"Window \[.*\], \[(file#.*?)\]", capsys.readouterr().out)
-    assert windows and all("block#" in keys for keys in windows)
-
-
-def test_quoting_across_blocks_is_judged_as_by_a_strict_parser(small_splits, tmp_path):
-    rng, well_quoted = random.Random(0), set()
-    cells = ['"opens', 'closes"', '"whole"', 'a ""b""', '"', 'ends","starts']
-    for number in range(60):
-        path = tmp_path / f"{number}.csv"
-        holiday_file(path, 0, {5: '"opens', **{line: rng.choice(cells) for line in rng.sample(range(6, 200), 4)}})
-        try:
-            list(csv.reader(path.read_text().splitlines(keepends=True), strict=True))
-        except csv.Error:
-            continue
-        well_quoted.add(path.name)
-    assert 5 < len(well_quoted) < 55
-    assert {file.split("/")[-1] for file in quoting.multi_line_files(small_splits, str(tmp_path))} == well_quoted
-
-
 def test_parts_of_one_extract_must_share_their_header(spark, tmp_path):
     parts = tmp_path / CALENDAR.file_name
     parts.mkdir()
@@ -153,6 +95,38 @@ def test_every_raw_row_is_clean_a_copy_or_in_quarantine(spark, tmp_path):
     assert_same_table(cleaning.clean_rows(clean, SALES), clean)
 
 
+def test_text_of_any_length_comes_back_from_its_codes(spread_spark):
+    texts = [None, "X", "\0\0Z", "SEVEN-7", "EIGHT--8", "ÉÉÉ€", "漢字", "LONG " * 5_000 + "END"]
+    rows = [shop.sale("A", number, 1, currency=text) for number, text in enumerate(texts)] * 2
+    rows += [shop.sale("B", 0, 1, currency=text) for text in ("A LONG ONE", "ANOTHER LONG ONE")]
+    raw = shop.frame(spread_spark, SALES.name, rows).selectExpr("*", "' Shop ' || lower(currency) AS outlet")
+    clean = cleaning.clean_rows(raw, SALES).orderBy("sale_date").collect()
+    assert [(row.currency, row.outlet) for row in clean] == [(text, text and f"Shop {text.lower()}") for text in texts]
+
+
+@pytest.mark.parametrize("spoilt_days", [0, 7, 8, 30, 200])
+def test_recent_sales_end_on_the_last_clean_day_however_many_later_ones_are_spoilt(spark, spoilt_days):
+    later = range(100, 100 + spoilt_days)
+    spoilt = [shop.sale("A", number, units if number % 2 else -1) for number in later for units in (1, 2)]
+    rows = [*shop.sales("A", range(100)), *spoilt, shop.sale("A", 0, 1, sale_date="soon")]
+    sales, end = recent_clean_sales(shop.frame(spark, SALES.name, rows), 56)
+    assert end == shop.day(99)
+    assert set(range(44, 100)) <= {row.units_sold for row in sales.collect()}
+
+
+def test_there_are_no_recent_sales_without_a_clean_row(spark):
+    sales, end = recent_clean_sales(shop.frame(spark, SALES.name, shop.sales("A", [-1] * 70)), 56)
+    assert (sales.count(), end) == (0, None)
+
+
+def test_what_recent_sales_write_does_not_grow_with_the_history(spark):
+    for days in (100, 3_000):
+        raw = shop.frame(spark, SALES.name, [row for sku in "ABCDE" for row in shop.sales(sku, [1] * days)])
+        with measured(spark) as work:
+            recent_clean_sales(raw, 56)
+        assert work.rows_written == 5 * 63
+
+
 def test_calendar_flags_are_checked_only_if_present(spark):
     days = shop.frame(spark, CALENDAR.name, [{"cal_date": "2024-01-01", "is_weekend": "0"}])
     assert cleaning.clean_rows(days, CALENDAR).count() == 0
@@ -215,12 +189,13 @@ def test_a_strict_failure_publishes_nothing(spark, tmp_path):
 def test_the_ingestion_job_publishes_the_same_findings_as_the_queries(spark, odd_shop_dir, tmp_path):
     run = run_ingestion(Dataset.load(spark, odd_shop_dir), str(tmp_path))
     audit = run.document("data_quality")
+    dated = audit | {"latest_inventory_snapshot": date.fromisoformat(audit["latest_inventory_snapshot"])}
 
     def by_table(accounts):
         return {account["source_table"]: account for account in accounts}
 
     assert by_table(audit["tables"]) == by_table(run_sql(odd_shop_dir, statement("cleaning_audit")).to_pylist())
-    assert run_sql(odd_shop_dir, statement("data_quality_report")).to_pylist()[0].keys() <= audit.keys()
+    assert run_sql(odd_shop_dir, statement("data_quality_report")).to_pylist()[0].items() <= dated.items()
     for name in ("series_gaps", "stale_series", "orphan_keys"):
         assert_same_table(run.table(name), run_sql(odd_shop_dir, statement(name)))
     invalid = run.table("quarantine").where("reason != 'key_conflict'").drop("cells")

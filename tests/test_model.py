@@ -6,7 +6,7 @@ import pytest
 from shelfcast.errors import SavedRunError
 from shelfcast.functions.literals import day
 from shelfcast.operators import model, rollout
-from shelfcast.operators.features import FEATURES, LABEL, model_frame
+from shelfcast.operators.features import FEATURES, LABEL, model_frame, sku_levels
 from shelfcast.plans.forecasters import ModelForecaster
 from shelfcast.plans.modelling import train_and_score, train_and_trace
 from shelfcast.settings import FULL_SIZE_MODEL, ModelSettings, RunOptions
@@ -133,7 +133,22 @@ def test_thirty_rows_are_the_least_for_a_model(spark, features, tmp_path):
         assert [row.importance for row in model.feature_importance(spark, f"{tmp_path}/{name}").collect()] == shares
 
 
-def test_a_sampling_fit_does_not_depend_on_the_layout_of_its_rows(features, scored):
-    settings = replace(FULL_SIZE_MODEL, trees=2, max_depth=3)
-    one, other = (model.fit_demand_model(frame, settings).trees for frame in (features, features.repartition(5)))
-    np.testing.assert_allclose(model.tree_ensemble(one)(matrix(scored)), model.tree_ensemble(other)(matrix(scored)))
+def test_a_sampling_fit_depends_neither_on_the_order_of_the_extract_nor_on_later_sales(spark, scored, monkeypatch):
+    monkeypatch.setattr(model, "_SMALL_TASK_ROWS", 512)
+    options, origin = RunOptions(model=replace(FULL_SIZE_MODEL, trees=2, max_depth=3)), shop.day(150)
+    rows = shop.seasonal_sales(6, 200)
+    until_then = [row for row in rows if row["sale_date"] < str(origin)]
+    grown = rows[::-1] + [row for sku in range(30) for row in shop.sales(f"LATER{sku}", [9] * 50, first=150)]
+    one, other = (ModelForecaster(shop.dataset(spark, sales_daily=sales), options) for sales in (until_then, grown))
+    assert [forecaster.features.rdd.getNumPartitions() for forecaster in (one, other)] == [2, 8]
+    np.testing.assert_allclose(*(fitted.predictors([origin])[origin](matrix(scored)) for fitted in (one, other)))
+
+
+def test_a_level_halves_every_four_weeks_and_is_the_same_in_training_and_forecasting(spark):
+    units = [8] * 100 + [0] * 85
+    sales, numbers = shop.dataset(spark, sales_daily=shop.sales("A", units)).sales, [100, 128, 156, 184]
+    expected = {shop.day(n): np.average(units[:n], weights=2 ** (np.arange(n) / 28)) for n in numbers}
+    in_training = dict(model_frame(sales).select("sale_date", "sku_code").collect())
+    assert {when: in_training[when] for when in expected} == pytest.approx(expected)
+    assert dict(sku_levels(sales, list(expected)).drop("sku").collect()) == pytest.approx(expected)
+    assert list(expected.values()) == pytest.approx([8, 4, 2, 1], rel=0.1)

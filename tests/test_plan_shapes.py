@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.operators import analytics, cleaning, history, joins, policy, serving
+from shelfcast.plans.backtest import Backtest
 from shelfcast.plans.dataset import Dataset
+from shelfcast.plans.forecasters import ModelForecaster
 from shelfcast.queries.forecasting import recursive_mean_forecast
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.specs import EXTRACTS, POLICY_SHEET, SALES
@@ -31,13 +34,29 @@ def data(spread_spark, odd_shop_dir):
 
 
 def test_copies_are_folded_before_the_only_shuffle_of_cleaning(data, plan):
-    text = plan(cleaning.clean_rows(data.extracts.raw(SALES), SALES))
+    text = plan(cleaning.resolve_keys(data.extracts.raw(SALES), SALES, with_codes=True))
     assert re.findall("Exchange|Aggregate", text) == ["Aggregate", "Exchange", "Aggregate"]
     assert "received_at" not in text
 
 
-def test_cleaning_sorts_nothing_for_jobs_that_need_only_the_figures(data, plan):
-    assert "Sort" not in plan(cleaning.clean_rows(data.extracts.raw(SALES), SALES).drop("currency"))
+def test_cleaning_the_sales_sorts_nothing_with_or_without_their_text(data, plan):
+    raw = data.extracts.raw(SALES)
+    with_further_text = raw.selectExpr("*", "'Shop ' || currency AS outlet")
+    assert "Sort" not in plan(cleaning.resolve_keys(with_further_text, SALES, with_codes=True))
+    assert "Sort" not in plan(cleaning.clean_figures(raw, SALES))
+    assert not re.search("Sort|Exchange", plan(cleaning.clean_rows(raw, SALES)))
+
+
+def test_all_fits_read_one_table_without_a_shuffle_or_a_sort(data, plan, monkeypatch):
+    given = []
+    monkeypatch.setattr(GBTRegressor, "fit", lambda _, rows: given.append(rows))
+    forecaster = ModelForecaster(data)
+    forecaster.fit_all([*Backtest(forecaster).origins[1:], *data.next_origins])
+    assert len(given) == 3 and len({tuple(rows.inputFiles()) for rows in given}) == 1
+    for rows in given:
+        assert "Bucketed: true" in (text := plan(rows)) and not re.search("Sort|Exchange", text)
+        assert rows.rdd.getNumPartitions() == len(rows.inputFiles())
+    assert data.spark.catalog.listTables() == []
 
 
 @pytest.mark.parametrize("spec", EXTRACTS, ids=lambda spec: spec.name)

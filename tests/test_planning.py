@@ -3,18 +3,24 @@
 import json
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import cli
 from shelfcast.errors import DataRuleError, SavedRunError
-from shelfcast.operators import evaluation, reconcile
+from shelfcast.operators import evaluation, model, reconcile, stock
+from shelfcast.operators.serving import RECOMMENDATION_COLUMNS
+from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.planning import run_planning
 from shelfcast.plans.serving import ServedPlan
 from shelfcast.plans.verification import reconcile_run, require_reconciled
 from shelfcast.sources.runs import open_run, publish
 from tests import shop
+from tests.comparison import assert_same_table
 from tests.metrics import measured
 
 DAYS = 240
@@ -29,7 +35,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, folder):
-    options = replace(shop.QUICK, strict=True, currency="XTS")
+    options = replace(shop.QUICK, strict=True, currency="XTS", keep_models=True)
     return run_planning(spark, f"{folder}/in", f"{folder}/out", f"{folder}/reports", options=options)
 
 
@@ -127,7 +133,28 @@ def test_every_check_notices_an_altered_figure(spark, run, folder, tmp_path):
 def test_no_figure_of_a_decision_can_be_altered(run, changes):
     decision = run.table("recommendations").where("sku = 'S0'")
     altered = decision.withColumns({name: F.expr(value) for name, value in changes.items()})
-    assert reconcile.check_decision_values(altered, run.table("inventory_forecasts"), 0.95).first().mismatches == 1
+    agreeing_summary = altered.selectExpr("*", "true AS inventory_available")
+    check = reconcile.check_decision_values(altered, agreeing_summary, run.table("inventory_forecasts"), 0.95)
+    assert check.first().mismatches == 1
+
+
+def test_nothing_that_lookups_recompute_from_can_be_altered(spark, run, folder):
+    inputs = ["current_stock", "on_order", "lead_time_days", "unit_cost", "price", "demand_std", "snapshot_date"]
+    values = [*stock.DEMAND_WINDOWS, "avg_daily_demand", "recommended_order_qty", "order_value"]
+    changes = {name: f"{name} + 1" for name in inputs + values} | {"flag": "'Healthy'", "inventory_available": "false"}
+
+    def copied(table):
+        """One SKU under the name of each column that is altered in it, and once more as it is."""
+        return table.where("sku = 'S0'").withColumn("sku", F.explode(F.lit([*changes, "untouched"])))
+
+    decisions, skus, paths = (copied(run.table(n)) for n in ("recommendations", "sku_inputs", "inventory_forecasts"))
+    skus = skus.withColumns({name: F.expr(f"IF(sku = '{name}', {value}, {name})") for name, value in changes.items()})
+    unscored = run.table("sku_inputs").where("sku = 'NEW'")
+    data = Dataset.load(spark, f"{folder}/in")
+    sources = [copied(table) for table in (data.sales, data.master, data.snapshots)]
+    assert reconcile.check_decision_inputs(decisions, skus.union(unscored), *sources).first()[1:] == (16, 7 + 1)
+    invented = skus.union(unscored.fillna({"recommended_order_qty": 5}))
+    assert reconcile.check_decision_values(decisions, invented, paths, 0.95).first()[1:] == (17, 6 + 3)
 
 
 def test_ratios_bands_and_fit_records_cannot_be_altered(spark, run, folder, tmp_path):
@@ -182,6 +209,59 @@ def test_lookups_recompute_risk_but_never_the_forecast(spark, run, capsys):
     assert "not current stock" in cautious[0]["risk_scope"]
 
 
+def test_a_lookup_returns_the_whole_recommendation_of_the_run(run):
+    found = ServedPlan(run).score(["S0", "S1", "S2", "S3"]).select("sku", "action_rank", *RECOMMENDATION_COLUMNS)
+    assert_same_table(found.distinct(), run.table("recommendations").select(found.columns))
+
+
+def test_every_model_is_saved_with_the_run(spark, run):
+    origins = [str(shop.day(DAYS - back)) for back in (168, 112, 70, 56, 20, 0)]
+    assert [(fit["origin"], fit["tree_count"]) for fit in run.manifest["models"]] == [(when, 3) for when in origins]
+    assert model.load_model(spark, run.path(f"models/{origins[2]}")).getNumTrees == 3
+
+
+@pytest.fixture
+def copy(spark, run, tmp_path):
+    """The run in another place, with the times of its files kept."""
+    return open_run(spark, str(shutil.copytree(run.root, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))))
+
+
+def test_an_unchanged_run_loads_without_reading_a_table(spark, copy, monkeypatch):
+    monkeypatch.delattr(reconcile, "table_defects")
+    with measured(spark) as loading:
+        assert ServedPlan(copy).is_unchanged
+    assert loading.rows_read == copy.listing(["forecasts", "weekly_forecasts", "sku_inputs", "model_metrics"]).count()
+
+
+@pytest.mark.parametrize("defect", ["invalid_forecast", "duplicate_forecast_key", "sku_without_forecast", None])
+def test_any_changed_file_brings_all_checks_back(copy, defect):
+    file = next(Path(copy.path("forecasts")).glob("*/*.parquet"))
+    rows = pq.ParquetFile(file).read()
+    negated = rows.set_column(rows.column_names.index("forecast"), "forecast", pc.subtract(-1, rows["forecast"]))
+    content = {"invalid_forecast": negated, "sku_without_forecast": rows[:0]}.get(defect, rows)
+    pq.write_table(content, file.with_stem("added") if defect == "duplicate_forecast_key" else file)
+    if defect:
+        with pytest.raises(SavedRunError, match=defect):
+            ServedPlan(copy)
+    else:
+        assert not ServedPlan(copy).is_unchanged
+
+
+def test_defects_found_at_publishing_refuse_an_unchanged_run(run):
+    checks = run.manifest["load_checks"] | {"defects": {"duplicate_sku": 1}}
+    with pytest.raises(SavedRunError, match="duplicate_sku"):
+        ServedPlan(replace(run, manifest=run.manifest | {"load_checks": checks}))
+
+
+def test_a_lookup_of_one_sku_opens_only_the_files_of_its_bucket(copy):
+    plan, parts = ServedPlan(copy), list(Path(copy.path("")).glob("*/sku_bucket=*/*.parquet"))
+    others = [file for file in parts if "S1" not in pq.ParquetFile(file).read()["sku"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"Made up for the test: opening this would fail.")
+    assert len(parts) - len(others) == 3 < len(others)
+    assert len(plan.score(["s1"]).collect()) == 56
+
+
 def test_loading_shuffles_no_forecast_days_and_a_lookup_reads_few_of_them(spark, run, tmp_path):
     def many(table):
         copies = table.selectExpr("*", "explode(sequence(1, 2000)) AS copy")

@@ -4,12 +4,15 @@ A sells 1 to 7 units from Monday to Sunday, B ten units a day and C nothing, all
 the last, so no SKU needs safety stock. All three methods get weekly totals right, and the tie goes to the model.
 """
 
+from collections import defaultdict
+from dataclasses import astuple
+
 import pytest
 
 from shelfcast.operators import model
 from shelfcast.plans.forecasters import NaiveForecaster
 from shelfcast.plans.outlook import run_band_calibration
-from shelfcast.settings import ModelSettings
+from shelfcast.settings import FULL_SIZE_MODEL, ModelSettings
 from tests import shop
 from tests.background import query, started
 
@@ -19,10 +22,17 @@ NAMES = (
     "executive_summary", "verify_saved_run", "run_manifest", "planning_run_sales_only", "refresh_changes",
     "read_extract_files", "extract_header_check", "delivery_acceptance",
 )
+FULL_SIZE_NAMES = ("standard_planning_run", "standard_model_training")
+
+
+@pytest.fixture(scope="module")
+def asked_for():
+    """The settings of each fit that a query asked for."""
+    return defaultdict(list)
 
 
 @pytest.fixture(scope="module")
-def result(spark, tmp_path_factory):
+def result(spark, tmp_path_factory, asked_for):
     sales = shop.sales("A", shop.weekly_pattern(DAYS)) + shop.sales("B", [10] * DAYS) + shop.sales("C", [0] * DAYS)
     files = [
         (1, 1, "sales_daily.csv", "Date,SKU,Units_Sold,Revenue,Price,Promotion\n2024-01-01,a,1,5,5,0"),
@@ -45,8 +55,17 @@ def result(spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         # One tree with small leaves learns all there is to this shop.
         fit, exact = model.fit_demand_model, ModelSettings(trees=1, max_depth=8, min_rows_per_leaf=1)
-        patch.setattr(model, "fit_demand_model", lambda rows, _: fit(rows, exact))
-        with started(lambda name: query(name)(spark, folder).collect(), NAMES) as results:
+
+        def fit_one_tree(rows, settings):
+            asked_for[spark.sparkContext.getLocalProperty("query")].append(settings)
+            return fit(rows, exact)
+
+        def run(name):
+            spark.sparkContext.setLocalProperty("query", name)
+            return query(name)(spark, folder).collect()
+
+        patch.setattr(model, "fit_demand_model", fit_one_tree)
+        with started(run, (*FULL_SIZE_NAMES, *NAMES)) as results:
             yield lambda name: sorted(results[name].result())
 
 
@@ -81,6 +100,25 @@ def test_verify_saved_run(result):
     assert result("verify_saved_run") == [(name, rows, 0) for name, rows in checked.items()]
 
 
+def test_the_standard_queries_ask_for_one_full_size_fit_per_origin(result, asked_for):
+    assert all(map(result, FULL_SIZE_NAMES))
+    assert [asked_for[name] for name in FULL_SIZE_NAMES] == [[FULL_SIZE_MODEL] * 6, [FULL_SIZE_MODEL]]
+    assert astuple(FULL_SIZE_MODEL) == (600, 0.03, 5, 30, 0.8, 0.8, 255, 42)
+
+
+def test_standard_planning_run(result):
+    def row(stage, number, results, units, errors=(None, None)):
+        return stage, shop.day(number), results, 3 * (number - 28), shop.day(number - 1), 1, units, *errors
+
+    assert result("standard_planning_run") == [
+        row("final", DAYS, 3 * 56, 14 * 56),
+        *(row("fold", DAYS - back, 3 * 56, 14 * 56, (0, 0)) for back in (168, 112, 56)),
+        row("proxy", DAYS - 40, 1, None),
+        row("proxy", REVIEW, 2, None),
+        row("review", REVIEW, 2, 600),
+    ]
+
+
 def test_planning_run_sales_only(result):
     missing = "sku_master.csv,calendar.csv,inventory_snapshots.csv"
     assert result("planning_run_sales_only") == [

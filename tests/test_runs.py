@@ -1,11 +1,14 @@
+import threading
+import time
 from types import SimpleNamespace
 
 import pytest
 
-from shelfcast.concurrency import shared_property, together
+from shelfcast.concurrency import ACTIONS_AT_ONCE, Once, shared_property, together
 from shelfcast.errors import SavedRunError
 from shelfcast.sources import files, workspace
-from shelfcast.sources.runs import CsvExport, RunDraft, open_run, publish
+from shelfcast.sources.runs import CsvExport, RunDraft, Table, open_run, publish
+from tests.metrics import measured
 
 
 def numbers(run, name):
@@ -36,6 +39,43 @@ def test_one_failed_output_cancels_the_work_on_the_others(spark, tmp_path):
         publish(spark, str(tmp_path), {"slow": endless, "broken": lambda: 1 / 0})
 
 
+def test_only_a_few_outputs_are_worked_on_at_once_even_if_all_wait_for_one_result(spark, tmp_path):
+    threads, shared = set(), Once(lambda: together(spark, *[lambda: time.sleep(0.1)] * 6))
+
+    def output():
+        threads.add(threading.get_ident())
+        return {"parts": len(shared())}
+
+    run = publish(spark, str(tmp_path), {f"document{number}": output for number in range(20)})
+    assert len(threads) <= ACTIONS_AT_ONCE and len(run.manifest["outputs"]) == 20
+
+
+def test_outputs_that_have_not_started_are_given_up_after_a_failure(spark, tmp_path):
+    begun = []
+    later = {f"later{number}": lambda: begun.append(time.sleep(0.5)) or {} for number in range(20)}
+    with pytest.raises(ZeroDivisionError):
+        publish(spark, str(tmp_path), {"broken": lambda: 1 / 0, **later})
+    assert len(begun) <= ACTIONS_AT_ONCE
+
+
+def test_figures_are_observed_during_the_write_without_a_job_of_their_own(spark, tmp_path):
+    def conclude(draft):
+        return {"mean": draft.so_far().manifest["outputs"]["a"]["total"] / 5}
+
+    with measured(spark) as work:
+        run = publish(spark, str(tmp_path), {"a": Table(spark.range(5), {"total": "sum(id)"})}, conclude=conclude)
+    assert (run.manifest["outputs"]["a"], run.manifest["mean"]) == ({"format": "parquet", "rows": 5, "total": 10}, 2)
+    assert work.jobs == 1
+
+
+@pytest.mark.parametrize("rows", [0, 50])
+def test_a_table_in_sku_buckets_reads_back_like_any_other(spark, tmp_path, rows):
+    skus = spark.range(rows).selectExpr("id", "string(id) AS sku")
+    run = publish(spark, str(tmp_path), {"a": Table(skus, sku_buckets=4)})
+    assert (run.table("a").columns, numbers(run, "a")) == (["id", "sku"], list(range(rows)))
+    assert run.manifest["outputs"]["a"] == {"format": "parquet", "rows": rows, "sku_buckets": 4}
+
+
 def test_two_drafts_cannot_commit_the_same_number(spark, tmp_path):
     one, other = RunDraft(spark, str(tmp_path)), RunDraft(spark, str(tmp_path))
     one.commit({"by": "one"})
