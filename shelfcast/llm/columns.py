@@ -16,6 +16,8 @@ from shelfcast.llm.words import text_bytes
 # Working arrays are some tens of times the size of the text that they describe.
 PORTION_BYTES = 512 << 10
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: never null, and valid UTF-8."""
@@ -37,13 +39,12 @@ def in_portions(texts: pa.Array, most_bytes: int = PORTION_BYTES) -> Iterator[tu
 @contextmanager
 def small_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
     """Within the block, Spark hands Python about so many bytes at a time. Both sides hold a batch or two in memory."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, most_bytes)
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, most_bytes)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(BATCH_BYTES_SETTING, before)
 
 
 def with_text_columns(
