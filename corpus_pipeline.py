@@ -1,26 +1,47 @@
 """From raw documents to training tokens: identify languages, deduplicate, decontaminate and tokenise.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and all but the last
-return the columns of ``docs``, whatever their names. An empty table passes through every stage.
+return the columns of ``docs``, whatever their names. An empty table passes through every stage. Every stage reads
+very long texts and words whole, with memory in proportion to the longest.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import BytePairVocabulary, encode_documents
-from shelfcast.llm.columns import whole_text
+from shelfcast.llm.columns import BATCH_BYTES_SETTING, small_batches, whole_text
 from shelfcast.llm.decontamination import with_benchmark_matches
 from shelfcast.llm.jaccard_join import drop_near_duplicates
 from shelfcast.llm.language import with_language_by_others
 from shelfcast.llm.lexicon import vocabulary_file
 from shelfcast.llm.queries import BYTE_PAIR_RANKS, read_table
 from shelfcast.llm.substring_dedup import remove_repeated_passages
-from shelfcast.sources.workspace import scratch_path, working_tables
+from shelfcast.sources.workspace import release_finished_jobs, scratch_path, working_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
+# Both the executor and its Python worker hold a batch or two of texts for every running task.
+BATCH_BYTES = 7 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _with_bounded_memory(stage: Stage) -> Stage:
+    """First free the broadcasts and shuffles of the stage before, and set the session to small batches of texts."""
+
+    @functools.wraps(stage)
+    def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_jobs(spark)
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return start
+
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with the rest of the row in a struct where no result column can replace it."""
@@ -32,24 +53,33 @@ def _unboxed(boxed: DataFrame) -> DataFrame:
     return boxed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+@_with_bounded_memory
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that ``lang`` labels, or have no letter.
 
     A document's own label, null or not, plays no part in its verdict. It is kept if no other document has a label.
+    Repeated rows are each judged, and a tie between two languages scores at most 0.5.
     """
     judged = with_language_by_others(_boxed(docs).withColumn("lang", F.col("row.lang")))
     return _unboxed(judged.where(F.col("score").isNull() | (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
+@_with_bounded_memory
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, and of repeated rows, keep one row: that of the least ``doc_id``."""
+    """Of each group of exact and near copies, and of repeated rows, keep one row: that of the least ``doc_id``.
+
+    Null and empty texts are copies of nothing and stay, as do rows without an id. Of rows that share an id but not
+    their text, that with the least digest stays.
+    """
     return drop_near_duplicates(docs)
 
 
+@_with_bounded_memory
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 35 words or more that occurs twice, and drop documents of which nothing is left.
 
     ``n_chars`` follows the cut. Documents that lose nothing, null and empty ones included, stay exactly as they are.
+    A repeated row is a second occurrence, and no occurrence is preferred to another.
     """
     cut = remove_repeated_passages(_boxed(docs).withColumn("has_text", F.col("text").isNotNull()))
     cut = cut.where("n_removed = 0 OR n_removed < n_words").withColumn("text", F.expr("IF(has_text, text, NULL)"))
@@ -60,14 +90,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _unboxed(cut)
 
 
+@_with_bounded_memory
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the table ``benchmark``. Null and empty texts contain none."""
+    """Drop documents that contain an item of the table ``benchmark``. Null and empty texts contain none.
+
+    Each row is judged by its own text, so repeated rows stay or go together.
+    """
     matched = with_benchmark_matches(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unboxed(matched.where("NOT contaminated"))
 
 
+@_with_bounded_memory
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, BPE ``ids`` and ``n_tokens``, and whether they decode to its text; null has no ids."""
+    """Each row's ``doc_id``, BPE ``ids`` and ``n_tokens``, and whether they decode to its text; null has no ids.
+
+    Repeated rows are each encoded, and of equal merges the leftmost goes first.
+    """
     vocabulary = BytePairVocabulary.load(vocabulary_file(BYTE_PAIR_RANKS))
     return encode_documents(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
@@ -91,7 +129,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         path = scratch_path(spark, name)
-        with working_tables(spark):
+        with working_tables(spark), small_batches(spark, BATCH_BYTES):
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
