@@ -11,18 +11,21 @@ because tokens are the encoding of a word if every two neighbours are those of s
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import in_portions, whole_text, with_text_columns
@@ -37,20 +40,35 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
-_RANK_BUCKETS = 1 << 13
+_RANK_BUCKETS = 1 << 15
 
 # How many more bytes of a word each round takes in, and how many of the tokens so far it tries to fold again with them.
 _ROUND_BYTES = 32
 _REFOLDED_TOKENS = (2, 8, 64, 1 << 28)
 
+_declared: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+_declaring = threading.Lock()
+
 
 def _symbol(token: int) -> str:
     return chr(_FIRST_SYMBOL + token)
 
 
-def _literal(value: Any, sql_type: str) -> Column:
-    """A large constant. It reaches the JVM as one string, which the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=",:")), sql_type)
+def _literal(spark: SparkSession, value: Any, sql_type: str) -> Column:
+    """A large constant, as a variable of the session that the optimiser folds into a literal.
+
+    Such a literal holds its value in Spark's binary layout. Pasted into the plan instead, it would be spelled out in
+    every description of the plan, which takes hundreds of megabytes on the driver, and be rebuilt by every task.
+    """
+    text = json.dumps(value, ensure_ascii=False, separators=",:")
+    name = f"system.session.constant_{hashlib.sha256(f'{sql_type}{text}'.encode()).hexdigest()[:32]}"
+    with _declaring:
+        if name not in _declared.setdefault(spark, set()):
+            source = spark.createDataFrame(pa.table({"json": [text]}))
+            spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {sql_type}")
+            spark.sql(f"SET VARIABLE ({name}) = (SELECT from_json(json, '{sql_type}') FROM {{source}})", source=source)
+            _declared[spark].add(name)
+    return F.expr(name)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,27 +81,34 @@ def _ids(tokens: Column) -> Column:
     return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
 
-def concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
+def concatenated(spark: SparkSession, ids: Column, pieces: Sequence[bytes]) -> Column:
     """The binary pieces that the ids stand for, one after another. Null and unknown ids stand for nothing."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    table = _literal(spark, [base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
 
 
 class BytePairVocabulary:
-    """Binary pieces in the order of their ranks, which are also their token ids."""
+    """Binary pieces in the order of their ranks, which are also their token ids.
 
-    def __init__(self, pieces: Sequence[bytes]):
-        self.pieces = list(pieces)
+    Its expressions belong to one session, by default the one that is active when they are built.
+    """
+
+    def __init__(self, pieces: Sequence[bytes], spark: SparkSession | None = None):
+        self.pieces, self._session = list(pieces), spark
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
         if any(bytes([byte]) not in self._ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
 
     @classmethod
-    def load(cls, path: str) -> BytePairVocabulary:
+    def load(cls, path: str, spark: SparkSession | None = None) -> BytePairVocabulary:
         """Read a ``.tiktoken`` file: a base64 piece and its rank on each line."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in lines}
-        return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
+        return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], spark)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self._session or SparkSession.active()
 
     def _halves(self, token: int) -> list[int]:
         """The two tokens that lower-ranked merges leave of a piece, which are the only pair that ever becomes it."""
@@ -96,14 +121,14 @@ class BytePairVocabulary:
         return [self._ranks[part] for part in parts]
 
     @cached_property
-    def _rank_map(self) -> Column:
-        """From a pair of tokens to the token that it becomes, which is also the rank of that merge."""
+    def _rank_buckets(self) -> list[dict[str, str]]:
+        """From a pair of tokens to its merge: the token that it becomes, so that merges sort by rank, and the pair."""
         buckets: list[dict[str, str]] = [{} for _ in range(_RANK_BUCKETS)]
         for token, piece in enumerate(self.pieces):
             if len(piece) > 1:
                 pair = "".join(map(_symbol, self._halves(token)))
-                buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(token)
-        return _literal(buckets, "array<map<string, string>>")
+                buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(token) + pair
+        return buckets
 
     def _merged(self, raw: Column, rank_map: Column) -> Column:
         """The tokens of some bytes, in a step per byte. The first applies an empty merge, and spare ones do nothing."""
@@ -111,9 +136,7 @@ class BytePairVocabulary:
         def with_next_merge(tokens: Column) -> Column:
             starts = F.sequence(F.lit(1), F.octet_length(tokens), F.lit(_SYMBOL_BYTES))
             pairs = F.transform(starts, lambda start: F.substring(tokens, start, 2 * _SYMBOL_BYTES).cast("string"))
-            merges = F.transform(
-                pairs, lambda pair: F.concat(rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair], pair)
-            )
+            merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
             return F.struct(tokens.cast("string").alias("tokens"), F.array_min(merges).alias("merge"))
 
         def step(state: Column, _: Column) -> Column:
@@ -151,29 +174,19 @@ class BytePairVocabulary:
             return F.aggregate(F.lit(list(_REFOLDED_TOKENS)), F.lit(None).cast("binary"), attempt)
 
         rounds = F.sequence(F.lit(0), F.octet_length(word) - 1, F.lit(_ROUND_BYTES))
-        return _ids(F.aggregate(rounds, F.lit(b""), next_round))
-
-    def with_encoder(self, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
-        """An expression that may encode any number of texts with the function that ``use`` is given.
-
-        The tables are bound outermost and once, because describing a plan copies a literal's text for each level above.
-        """
-        sizes = _literal(list(map(len, self.pieces)), "array<int>")
-
-        def encode(tables: Column, text: Column) -> Column:
-            matches = F.regexp_extract_all(text, F.lit(JVM_SPLIT_PATTERN), 0).cast("array<binary>")
-            return F.flatten(F.transform(matches, lambda word: self._fold(word, tables["ranks"], tables["sizes"])))
-
-        both = F.struct(self._rank_map.alias("ranks"), sizes.alias("sizes"))
-        return _let(both, lambda tables: use(partial(encode, tables)))
+        in_one_round = F.when(F.octet_length(word) <= _ROUND_BYTES, self._merged(word, rank_map))
+        return _ids(in_one_round.otherwise(F.aggregate(rounds, F.lit(b""), next_round)))
 
     def encode(self, text: Column) -> Column:
         """The ids of a text, without special tokens; null for null. Letters and numbers are those of Unicode 16."""
-        return self.with_encoder(lambda encode: encode(text))
+        rank_map = _literal(self._spark, self._rank_buckets, "array<map<string, string>>")
+        sizes = _literal(self._spark, list(map(len, self.pieces)), "array<int>")
+        matches = F.regexp_extract_all(text, F.lit(JVM_SPLIT_PATTERN), 0).cast("array<binary>")
+        return F.flatten(F.transform(matches, lambda word: self._fold(word, rank_map, sizes)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null for null. They are UTF-8 only if the ids are those of a whole text."""
-        return concatenated(ids, self.pieces)
+        return concatenated(self._spark, ids, self.pieces)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,16 +252,12 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_by
     The texts are read twice and never shuffled. At most ``lexicon_bytes`` of frequent words are broadcast with their
     ids, of which there is at most one per byte. The bound affects speed only.
     """
-    context = docs.sparkSession.sparkContext
+    context, vocabulary = docs.sparkSession.sparkContext, BytePairVocabulary(vocabulary.pieces, docs.sparkSession)
     words = _recurring_words(docs, lexicon_bytes).repartition(context.defaultParallelism).sortWithinPartitions("word")
-    # Written down, because a plan with a shuffle is planned and printed again at each stage, rank map and all.
-    folded = stage(words, "lexicon").withColumn("ids", vocabulary.encode(F.col("word")))
+    folded = words.withColumn("ids", vocabulary.encode(F.col("word")))
     entries = context.broadcast(_compressed(folded))
     looked_up = with_text_columns(
         docs, _LookUp(entries), "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>>>", LOOKUP_BYTES
     )
-
-    def completed(encode: Callable[[Column], Column]) -> Column:
-        return F.flatten(F.transform("ids", lambda stretch: F.concat(encode(stretch["word"]), stretch["known"])))
-
-    return looked_up.withColumn("ids", vocabulary.with_encoder(completed))
+    stretches = F.transform("ids", lambda stretch: F.concat(vocabulary.encode(stretch["word"]), stretch["known"]))
+    return looked_up.withColumn("ids", F.flatten(stretches))
