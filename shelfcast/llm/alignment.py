@@ -175,7 +175,7 @@ def _aligned(sides: tuple[Side, Side], batches: Iterable[pa.RecordBatch]) -> Ite
 
 def _spell_out(sides: tuple[Side, Side], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in _aligned(sides, batches):
-        columns = [docs.rows["doc_id"], *(list_array(tokens.ids, tokens.offsets) for tokens in (docs.a, docs.b))]
+        columns = [docs.rows["doc_id"], *(list_array(ids.astype(np.int32), ends) for ids, ends in (docs.a, docs.b))]
         for a, b, offsets in (
             (docs.linked_a, docs.linked_b, docs.link_offsets),
             (docs.a_bounds[1:], docs.b_bounds[1:], docs.group_offsets),

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import in_portions, whole_text, with_text_columns
 from shelfcast.llm.lexicon import LOOKUP_BYTES, Lexicon, cut_into_words
-from shelfcast.llm.ragged import list_array
+from shelfcast.llm.ragged import list_array, packed_lists
 from shelfcast.llm.split_pattern import JVM_SPLIT_PATTERN
 from shelfcast.sources.workspace import stage
 
@@ -225,8 +225,8 @@ def _compressed(entries: DataFrame) -> list[bytes]:
 class _LookUp:
     """Turns each text into stretches: a word that the lexicon lacks, if any, and the ids of the known ones after it."""
 
-    def __init__(self, entries: Broadcast[list[bytes]]):
-        self._entries = entries
+    def __init__(self, entries: Broadcast[list[bytes]], packed: bool):
+        self._entries, self._packed = entries, packed
 
     @cached_property
     def _lexicon(self) -> Lexicon:
@@ -240,24 +240,33 @@ class _LookUp:
         bounds = np.union1d(np.flatnonzero(entries < 0), words.offsets)
         firsts = bounds[:-1]
         unknown = words.distinct.take(pa.array(words.numbers[firsts], mask=entries[firsts] >= 0)).fill_null("")
-        stretches = pa.StructArray.from_arrays([unknown, list_array(ids, id_offsets[bounds])], ["word", "known"])
+        offsets = id_offsets[bounds]
+        packed = packed_lists(ids.to_numpy(), offsets) if self._packed else pa.nulls(len(unknown), pa.binary())
+        stretches = pa.StructArray.from_arrays([unknown, list_array(ids, offsets), packed], ["word", "known", "packed"])
         return {"ids": list_array(stretches, np.searchsorted(bounds, words.offsets))}
 
 
-def encode_documents(docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_bytes: int = 12 << 20) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: BytePairVocabulary, lexicon_bytes: int = 12 << 20, packed: bool = False
+) -> DataFrame:
     """Add ``ids``, equal to ``vocabulary.encode`` of each whole text; a null or empty text has none.
 
-    A word may have any length. Of equal merges the leftmost goes first, and repeated rows are each encoded.
+    A word may have any length. Of equal merges the leftmost goes first, and repeated rows are each encoded. With
+    ``packed``, also add ``packed_ids``: the same ids as little-endian 32-bit integers.
 
     The texts are read twice and never shuffled. At most ``lexicon_bytes`` of frequent words are broadcast with their
     ids, of which there is at most one per byte. The bound affects speed only.
     """
-    context, vocabulary = docs.sparkSession.sparkContext, BytePairVocabulary(vocabulary.pieces, docs.sparkSession)
+    spark = docs.sparkSession
+    context, vocabulary = spark.sparkContext, BytePairVocabulary(vocabulary.pieces, spark)
     words = _recurring_words(docs, lexicon_bytes).repartition(context.defaultParallelism).sortWithinPartitions("word")
-    folded = words.withColumn("ids", vocabulary.encode(F.col("word")))
-    entries = context.broadcast(_compressed(folded))
-    looked_up = with_text_columns(
-        docs, _LookUp(entries), "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>>>", LOOKUP_BYTES
+    entries = context.broadcast(_compressed(words.withColumn("ids", vocabulary.encode(F.col("word")))))
+    stretches = "ids ARRAY<STRUCT<word: STRING, known: ARRAY<INT>, packed: BINARY>>"
+    folded = with_text_columns(docs, _LookUp(entries, packed), stretches, LOOKUP_BYTES).withColumn(
+        "ids", F.transform("ids", lambda stretch: stretch.withField("word", vocabulary.encode(stretch["word"])))
     )
-    stretches = F.transform("ids", lambda stretch: F.concat(vocabulary.encode(stretch["word"]), stretch["known"]))
-    return looked_up.withColumn("ids", F.flatten(stretches))
+    if packed:
+        as_integers = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
+        parts = F.transform("ids", lambda own: F.concat(concatenated(spark, own["word"], as_integers), own["packed"]))
+        folded = folded.withColumn("packed_ids", F.array_join(parts.cast("array<string>"), "").cast("binary"))
+    return folded.withColumn("ids", F.flatten(F.transform("ids", lambda own: F.concat(own["word"], own["known"]))))

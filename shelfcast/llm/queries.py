@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.alignment import TokenAlignment, byte_level_side, piece_side
-from shelfcast.llm.bpe import BytePairVocabulary, concatenated, encode_documents
+from shelfcast.llm.bpe import BytePairVocabulary, encode_documents
 from shelfcast.llm.collocations import PhraseCounts, collocations, strongest
 from shelfcast.llm.cross_entropy import cross_entropy_difference
 from shelfcast.llm.decontamination import with_benchmark_matches
@@ -50,11 +50,10 @@ def _in_fold(fold: int, folds: int) -> Column:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with SHA-256 digests of its ids and of the bytes they decode to."""
     vocabulary = BytePairVocabulary.load(vocabulary_file(BYTE_PAIR_RANKS), spark)
-    as_integers = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
-    return encode_documents(_texts(spark, data_dir), vocabulary).select(
+    return encode_documents(_texts(spark, data_dir), vocabulary, packed=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(concatenated(spark, F.col("ids"), as_integers), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 

@@ -87,6 +87,13 @@ def test_the_lexicon_bound_does_not_change_the_ids(spark, lexicon_bytes):
     assert {row["word"] for row in rows} == {"kept"}
 
 
+def test_the_rank_map_is_a_literal_that_no_description_of_the_plan_spells_out(spark, capsys):
+    vocabulary = BytePairVocabulary.load(vocabulary_file(BYTE_PAIR_RANKS))
+    spark.range(3).select(vocabulary.encode(F.col("id").cast("string")).alias("ids")).explain(extended=True)
+    assert len(description := capsys.readouterr().out) < 100_000
+    assert "constant_" not in description.partition("Physical Plan")[2]
+
+
 def test_an_empty_table_has_no_ids(spark):
     assert encode_documents(corpus(spark, []), TINY).collect() == []
 

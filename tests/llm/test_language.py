@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,6 +38,28 @@ def test_the_model_is_a_distribution_per_language_however_the_rows_are_partition
     assert (fit_language_model(labelled.coalesce(1)).log_likelihood == model.log_likelihood).all()
 
 
+def test_predictions_and_scores_are_those_of_plain_naive_bayes_on_the_ngrams_themselves(spark):
+    def ngrams(text):
+        spaced = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+        return Counter(spaced[at : at + size] for size in range(1, 5) for at in range(len(spaced) - size + 1))
+
+    hashing, examples = NgramHashing(bits=22), {"a": [prose(1, 12), prose(2, 12)], "b": [prose(3, 20)]}
+    counts = {language: sum(map(ngrams, texts), Counter()) for language, texts in examples.items()}
+    model = fit_language_model(table(spark, text=sum(examples.values(), []), lang=["a", "a", "b"]), hashing)
+    rows = rows_by_id(with_language(corpus(spark, [prose(seed, 2).title() for seed in range(10, 30)]), model))
+    for row in rows:
+        own, joint = ngrams(row["text"]), {}
+        for language, seen in counts.items():
+            total = seen.total() + hashing.smoothing * 2**hashing.bits
+            evidence = sum(math.log((seen[ngram] + hashing.smoothing) / total) for ngram in own.elements())
+            joint[language] = len(examples[language]) / 3 * math.exp(evidence / hashing.longest)
+        best = max(joint, key=joint.get)
+        familiar = sum(ngram in counts[best] for ngram in own.elements()) / own.total()
+        assert row["lang_pred"] == best
+        assert row["score"] == pytest.approx(joint[best] / sum(joint.values()) * familiar, rel=1e-3)
+    assert {row["lang_pred"] for row in rows} == {"a", "b"}
+
+
 def test_judging_by_others_equals_fitting_without_each_row(spark):
     texts = [prose(1, 30), "ba", prose(2, 30), prose(3, 3), prose(4, 9).translate(GREEK), prose(5, 2), None]
     docs = table(spark, doc_id=list(range(7)), text=texts, lang=["a", "a", "b", "b", "greek", None, "b"])

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import math
 import shutil
 import zlib
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.quality_rules import CoveringSettings, cover, learn_quality_rules, with_rule_verdicts
+from shelfcast.llm.quality_rules import Condition, CoveringSettings, Rule, cover, learn_quality_rules, with_rule_verdicts
 from shelfcast.llm.quality_trees import BoostingSettings, boost, fit_quality_trees, with_quality_score
 from shelfcast.llm.queries import quality_rule_verdicts, quality_scores, read_table
 from shelfcast.llm.statements import BASE_QUALITY_COUNTS_SQL
@@ -65,6 +67,46 @@ def test_boosted_trees_learn_an_interaction_and_walk_like_plain_trees():
     np.testing.assert_allclose(model.probabilities(matrix[:50]), 1 / (1 + np.exp(-log_odds)))
 
 
+def boosted_by_trying_every_split(matrix, is_good, settings):
+    def steps(rows, depth):
+        def worth(some):
+            return gradient[some].sum() ** 2 / (hessian[some].sum() + settings.l2_penalty)
+
+        splits = [(rows[column <= value], rows[column > value]) for column in matrix[rows].T for value in set(column)]
+        allowed = [split for split in splits if min(map(len, split)) >= settings.min_rows_per_leaf]
+        best = max(allowed, key=lambda split: sum(map(worth, split)), default=None)
+        if depth and best and sum(map(worth, best)) > worth(rows):
+            return sum(steps(side, depth - 1) for side in best)
+        return np.isin(everyone, rows) * gradient[rows].sum() / (hessian[rows].sum() + settings.l2_penalty)
+
+    everyone = np.arange(len(matrix))
+    log_odds = np.full(len(matrix), math.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
+    for _ in range(settings.trees):
+        probability = 1 / (1 + np.exp(-log_odds))
+        gradient, hessian = is_good - probability, probability * (1 - probability)
+        log_odds = log_odds + settings.learning_rate * steps(everyone, settings.depth)
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def noisy_grid(seed: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """``two_regions`` with a few labels flipped, and with so few values that each gets a bin."""
+    matrix, is_good = two_regions(seed, rows)
+    return np.floor(matrix * 10) + 1, is_good ^ (np.random.default_rng(seed + 1).random(rows) < 0.03)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_histograms_find_the_splits_of_trying_every_one(seed):
+    (matrix, is_good), settings = noisy_grid(seed, 500), BoostingSettings(trees=5, depth=3, min_rows_per_leaf=15)
+    found = boost(matrix, is_good, "abc", settings).probabilities(matrix)
+    np.testing.assert_allclose(found, boosted_by_trying_every_split(matrix, is_good, settings))
+
+
+def test_of_equally_good_splits_the_first_feature_and_the_lowest_threshold_win():
+    column = np.repeat([0.0, 1.0, 1.0, 2.0], 64)
+    model = boost(np.column_stack([column, column]), column == 1, "ab", BoostingSettings(trees=1, depth=1))
+    assert (model.split_feature.item(), model.threshold.item()) == (0, 0.5)
+
+
 def test_held_out_sample_documents_are_scored_right_without_their_labels(spark, larger_dir, tmp_path):
     labels, scores = read_table(spark, larger_dir, "labels"), quality_scores(spark, larger_dir)
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
@@ -84,6 +126,58 @@ def test_covering_recovers_planted_rules_from_noisy_labels():
     assert shapes == [{("a", True, 0.8)}, {("b", False, 0.4), ("c", False, 0.3)}]
 
 
+def covered_by_trying_every_condition(matrix, is_good, settings):
+    """Each rule as the features and directions of its conditions, and the bad and good rows that it rejects."""
+
+    def meeting(rows, conditions):
+        return [row for row in rows if all((matrix[row, at] > cut) == above for at, above, cut in conditions)]
+
+    def bad(rows):
+        return sum(not is_good[row] for row in rows)
+
+    def merits(rows):
+        for at, above in product(range(matrix.shape[1]), (True, False)):
+            for low, high in pairwise(sorted(set(matrix[rows, at]))):
+                met = meeting(rows, [condition := (at, above, (low + high) / 2)])
+                gain = bad(met) and bad(met) * math.log2(bad(met) * len(rows) / (len(met) * bad(rows)))
+                yield gain, (high - low) / (high + low), condition
+
+    remaining = list(range(len(matrix)))
+    while bad(remaining) >= settings.min_rejected:
+        held_back = [row for kind in (True, False) for row in [r for r in remaining if is_good[r] == kind][1::3]]
+        growing, grown = sorted(set(remaining) - set(held_back)), []
+        while len(grown) < settings.max_conditions and (best := max(merits(growing), default=(0,)))[0] > 0:
+            growing = meeting(growing, grown := [*grown, best[2]])
+        beginnings = [meeting(held_back, grown[: size + 1]) for size in range(len(grown))]
+        margins = [0, *(2 * bad(met) - len(met) for met in beginnings)]
+        rejected = meeting(remaining, kept := grown[: margins.index(max(margins))])
+        if not kept or bad(rejected) < max(settings.min_rejected, settings.min_precision * len(rejected)):
+            return
+        yield [("abc"[at], above) for at, above, _ in kept], bad(rejected), len(rejected) - bad(rejected)
+        remaining = sorted(set(remaining) - set(rejected))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_rules_and_their_case_expression_are_those_of_trying_every_condition(spark, seed):
+    matrix, is_good = noisy_grid(seed, 900)
+    rules = cover(matrix, is_good, ["a", "b", "c"], CoveringSettings())
+    shapes = [([condition[:2] for condition in conditions], bad, good) for conditions, bad, good in rules]
+    assert len(rules) > 1 and shapes == list(covered_by_trying_every_condition(matrix, is_good, CoveringSettings()))
+
+    rows = table(spark, **dict(zip("abc", matrix.T))).selectExpr("*", "50 AS n_words", "0 AS n_repeat_words")
+    for row in with_rule_verdicts(rows, rules).collect():
+        met = [str(rule) for rule in rules if all((row[name] > cut) == above for name, above, cut in rule.conditions)]
+        assert (row.failed_rule, row.kept) == (met[0] if met else None, not met)
+
+
+def test_of_equally_good_conditions_the_widest_gap_wins_and_its_threshold_is_not_above_itself(spark):
+    matrix = np.repeat([[10.0, 1.0], [11.0, 9.0]], 30, axis=0)
+    rules = cover(matrix, matrix[:, 0] == 10, ["narrow", "wide"], CoveringSettings())
+    assert rules == [Rule((Condition("wide", True, 5.0),), 30, 0)]
+    rows = table(spark, wide=[5.0, 5.1], n_words=[50, 50], n_repeat_words=[0, 0])
+    assert [row.kept for row in with_rule_verdicts(rows, rules).collect()] == [True, False]
+
+
 def test_learned_rules_hold_on_documents_they_never_saw(spark, larger_dir):
     statistics = with_statistics(read_table(spark, larger_dir, "documents"))
     labels = read_table(spark, larger_dir, "labels")
@@ -107,5 +201,5 @@ def test_labels_that_teach_nothing_still_give_every_row_a_verdict(spark, qualiti
 
 def test_an_empty_corpus_has_no_verdicts(spark):
     statistics, labels = with_statistics(corpus(spark, [])), table(spark, doc_id=[1], quality=[1])
-    assert learn_quality_rules(statistics, labels) == []
+    assert learn_quality_rules(statistics, labels) == with_rule_verdicts(statistics, []).collect() == []
     assert with_quality_score(statistics, fit_quality_trees(statistics, labels)).collect() == []
