@@ -27,8 +27,8 @@ def _days_before(days: int | str) -> str:
 
 
 def _weight(days_later: str) -> str:
-    """A day's weight in the SKU's level, relative to some other day of its history."""
-    return f"pow(2, ({days_later}) / {LEVEL_HALF_LIFE_DAYS}) AS weight"
+    """A week's weight in the SKU's level, relative to that of a week which ended so many days earlier."""
+    return f"pow(2, ({days_later}) / {LEVEL_HALF_LIFE_DAYS})"
 
 
 def calendar_features(when: str) -> list[str]:
@@ -44,22 +44,24 @@ def calendar_features(when: str) -> list[str]:
 def model_frame(panel: DataFrame) -> DataFrame:
     """Features and label of every panel row that has four full weeks behind it.
 
-    ``sku_code`` is here the SKU's *level*: its mean demand on all earlier days, in which a day's weight halves every
-    four weeks. Trees cannot split well on millions of arbitrary codes. This encoding follows a SKU that fades or stops,
-    and it looks only backwards, so one frame serves every forecast origin.
+    ``sku_code`` is here the SKU's *level*: its daily demand over all earlier runs of seven days, where a run's weight
+    halves every four weeks. Trees cannot split well on millions of arbitrary codes. This encoding follows a SKU that
+    fades or stops, and it looks only backwards, so one frame serves every forecast origin. Made of whole weeks, it does
+    not betray the weekday, which matters because a forecast holds it fixed.
 
     Spark aggregates a sliding frame anew for every row. So only one week is aggregated, and the four-week
     mean and spread are pooled from four such weeks, which is as exact and a fifth of the work.
     """
-    weighted = panel.selectExpr("*", _weight(f"row_number() OVER ({_HISTORY})"))
-    last_week = weighted.selectExpr(
+    last_week = panel.selectExpr(
         "sku", "sale_date", "promotion", "price", LABEL,
-        f"sum(units_sold * weight) {_days_before('UNBOUNDED')} / sum(weight) {_days_before('UNBOUNDED')} AS sku_code",
+        f"row_number() OVER ({_HISTORY}) - 1 AS earlier_days",
         f"avg(units_sold) {_days_before(7)} AS mean_0",
         f"var_pop(units_sold) {_days_before(7)} AS variance_0",
     )
-    four_weeks = last_week.selectExpr(
+    so_far = f"OVER ({_HISTORY} ROWS UNBOUNDED PRECEDING)"
+    four_weeks = last_week.selectExpr("*", f"least(earlier_days, 7) * {_weight('earlier_days')} AS weight").selectExpr(
         "*",
+        f"try_divide(sum(mean_0 * weight) {so_far}, sum(weight) {so_far}) AS sku_code",
         *(f"lag(units_sold, {lag}) OVER ({_HISTORY}) AS lag_{lag}" for lag in LAGS),
         *(
             f"lag({statistic}_0, {7 * week}) OVER ({_HISTORY}) AS {statistic}_{week}"
@@ -85,10 +87,12 @@ def model_frame(panel: DataFrame) -> DataFrame:
 
 def sku_levels(sales: DataFrame, origins: Sequence[date]) -> DataFrame:
     """The ``sku_code`` of ``model_frame`` at each origin, for the SKUs with sales before it, as a plain aggregate."""
+    # A day lies in up to seven runs, whose weights are a geometric series.
+    weight = f"{_weight('least(7 - age, 0)')} - {_weight('-age')} AS weight"
     return (
         sales.selectExpr("sku", "sale_date", "units_sold", f"explode({day_array(origins)}) AS origin")
         .where("sale_date < origin")
-        .selectExpr("*", _weight("datediff(sale_date, origin)"))
+        .selectExpr("*", "datediff(origin, sale_date) AS age", weight)
         .groupBy("sku", "origin")
         .agg(*exprs("try_divide(sum(units_sold * weight), sum(weight)) AS sku_code"))
     )

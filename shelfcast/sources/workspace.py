@@ -100,7 +100,7 @@ def stage_observed(frame: DataFrame, label: str, /, **figures: str) -> tuple[Dat
 def stage_bucketed(frame: DataFrame, label: str, buckets: int, key: str, *order: str) -> DataFrame:
     """``stage`` for a frame that is repartitioned by ``key``. It is read back as those partitions, each sorted.
 
-    The catalog names the table only for a moment, and never owns its files.
+    The key must not be null. The catalog names the table only for a moment, and never owns its files.
     """
     spark, path = frame.sparkSession, scratch_path(frame.sparkSession, label)
     name = f"{identifier(spark.catalog.currentDatabase())}.{files.unique_name(label).replace('-', '_')}"
@@ -113,7 +113,8 @@ def stage_bucketed(frame: DataFrame, label: str, buckets: int, key: str, *order:
             reader.conf.set(setting, value)
     reader.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     try:
-        return reader.table(name)
+        # Spark also ignores buckets if it need not read their key, which this filter prevents.
+        return reader.table(name).where(f"{key} IS NOT NULL")
     finally:
         spark.sql(f"DROP TABLE {name}")
 

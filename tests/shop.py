@@ -65,6 +65,12 @@ def weekly_pattern(days: int) -> list[int]:
     return [number % 7 + 1 for number in range(days)]
 
 
+def level(units: Sequence[float]) -> float:
+    """Daily demand over all runs of up to seven days, where a run's weight halves every four weeks."""
+    runs = [(2 ** (end / 28), units[max(end - 7, 0) : end]) for end in range(1, len(units) + 1)]
+    return sum(weight * sum(run) for weight, run in runs) / sum(weight * len(run) for weight, run in runs)
+
+
 def product(sku: str, category: str | None = "Tools", **cells: str | None) -> dict:
     usual = {"launch_date": "2023-01-01", "cost_price": "2", "selling_price": "5"}
     return {"sku": sku, "category": category} | usual | cells

@@ -49,7 +49,7 @@ def test_the_forecast_is_the_model_applied_day_by_day(spark, forecaster, tables,
     predict = model.tree_ensemble(forecaster.fit_at(shop.day(DAYS)).trees)
     history = {sku: [float(r["units_sold"]) for r in tables["sales_daily"] if r["sku"] == sku] for sku in ("S0", "S1")}
 
-    units, level = list(history["S1"]), np.average(history["S1"], weights=2 ** (np.arange(DAYS) / 28))
+    units, level = list(history["S1"]), shop.level(history["S1"])
     for step in range(14):
         when = shop.day(DAYS + step)
         calendar = [when.weekday(), when.month, when.timetuple().tm_yday, when.weekday() > 4]

@@ -147,7 +147,7 @@ def test_a_sampling_fit_depends_neither_on_the_order_of_the_extract_nor_on_later
 def test_a_level_halves_every_four_weeks_and_is_the_same_in_training_and_forecasting(spark):
     units = [8] * 100 + [0] * 85
     sales, numbers = shop.dataset(spark, sales_daily=shop.sales("A", units)).sales, [100, 128, 156, 184]
-    expected = {shop.day(n): np.average(units[:n], weights=2 ** (np.arange(n) / 28)) for n in numbers}
+    expected = {shop.day(n): shop.level(units[:n]) for n in numbers}
     in_training = dict(model_frame(sales).select("sale_date", "sku_code").collect())
     assert {when: in_training[when] for when in expected} == pytest.approx(expected)
     assert dict(sku_levels(sales, list(expected)).drop("sku").collect()) == pytest.approx(expected)

@@ -49,7 +49,7 @@ def test_cleaning_the_sales_sorts_nothing_with_or_without_their_text(data, plan)
 
 def test_all_fits_read_one_table_without_a_shuffle_or_a_sort(data, plan, monkeypatch):
     given = []
-    monkeypatch.setattr(GBTRegressor, "fit", lambda _, rows: given.append(rows))
+    monkeypatch.setattr(GBTRegressor, "fit", lambda _, rows: given.append(rows.select("units_sold", "features")))
     forecaster = ModelForecaster(data)
     forecaster.fit_all([*Backtest(forecaster).origins[1:], *data.next_origins])
     assert len(given) == 3 and len({tuple(rows.inputFiles()) for rows in given}) == 1
