@@ -233,11 +233,11 @@ def collocations(counts: PhraseCounts, absorbed_at_percent: int = 100) -> DataFr
     ``absorbed_at_percent`` of its count.
     """
     candidates = stage(counts.frequent().where("size(path) > 2").toDF("path", "a"), "candidates")
-    cuts = "sequence(1, size(path) - 2)"
+    cuts, rest = "sequence(1, size(path) - 2)", "concat(slice(path, 1, 1), slice(path, k + 2, size(path)))"
     # Numbered by the cut: the first part from 0, where it is the bare language, and the rest below 0.
     parts = f"""inline(concat(
         transform(sequence(0, size(path) - 2), k -> struct(k AS cut, slice(path, 1, k + 1) AS part)),
-        transform({cuts}, k -> struct(-k AS cut, concat(slice(path, 1, 1), slice(path, k + 2, size(path))) AS part))))"""
+        transform({cuts}, k -> struct(-k AS cut, {rest} AS part))))"""
     wanted = stage(_without_absorbed(candidates, absorbed_at_percent).selectExpr("path", "a", parts), "parts")
     # Both sides are written down, so that Spark can split the join for a part that very many phrases have.
     found = stage(counts.look_up(wanted.selectExpr("part AS path")).toDF("part", "weight"), "part-counts")

@@ -78,7 +78,8 @@ def documents(spark, rows):
 def mixed_rows():
     rng = random.Random(1)
     words = ["of", "The", "the", "É", "é", "🙂", "￿", "a b", "new york", "ha ha ha", "end.", "\t"]
-    rows = [(rng.choice(["xx", "", None, "und"]), " ".join(rng.choices(words, k=rng.randint(0, 25)))) for _ in range(150)]
+    languages = ["xx", "", None, "und"]
+    rows = [(rng.choice(languages), " ".join(rng.choices(words, k=rng.randint(0, 25)))) for _ in range(150)]
     rows += [("xx", text) for text in ODD_TEXTS] * 4 + [("yy", "one two three four five six seven")] * 5
     return [*rows, ("zz", prose(1, 20_000)), ("rare", "too few words")]
 
@@ -105,7 +106,8 @@ def test_counts_scores_and_ranks_are_those_of_plain_counting(spread_spark, layou
 
 def test_a_lookup_finds_only_frequent_paths(spark):
     counts = PhraseCounts(documents(spark, [("xx", "a b c"), ("xx", "A b")]), CountSettings(longest=2, min_count=2))
-    asked = [["xx"], ["xx", "a", "b"], ["xx", "a", "b"], ["xx", "c"], ["yy", "a"], ["xx", *"abc"], ["xx", None], [], None]
+    asked = [["xx"], ["xx", "a", "b"], ["xx", "a", "b"], ["xx", "c"], ["yy", "a"]]
+    asked += [["xx", *"abc"], ["xx", None], [], None]
     found = counts.look_up(table(spark, path=pa.array(asked))).collect()
     assert sorted(found) == [(["xx"], 5), (["xx", "a", "b"], 2)]
 

@@ -10,7 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.quality_rules import Condition, CoveringSettings, Rule, cover, learn_quality_rules, with_rule_verdicts
+from shelfcast.llm.quality_rules import (
+    Condition,
+    CoveringSettings,
+    Rule,
+    cover,
+    learn_quality_rules,
+    with_rule_verdicts,
+)
 from shelfcast.llm.quality_trees import BoostingSettings, boost, fit_quality_trees, with_quality_score
 from shelfcast.llm.queries import quality_rule_verdicts, quality_scores, read_table
 from shelfcast.llm.statements import BASE_QUALITY_COUNTS_SQL
