@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _JOB_FOLDER_PROPERTY = "shelfcast.job.folder"
+_DIAGNOSTIC_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
 # Writer options for a sorted table in which single keys are looked up, since a lookup reads whole pages.
 SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
@@ -119,6 +121,24 @@ def stage_bucketed(frame: DataFrame, label: str, buckets: int, key: str, *order:
         spark.sql(f"DROP TABLE {name}")
 
 
+def trim_native_memory(spark: SparkSession) -> bool:
+    """Hand back to the operating system what the driver's JVM has freed outside its heap. False if it cannot.
+
+    Compiling the code generated for many plans leaves such memory behind, and it counts against a container's limit.
+    """
+    jvm = spark._jvm
+    call = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    call[0], call[1] = jvm.javax.management.ObjectName(_DIAGNOSTIC_COMMANDS), "systemTrimNativeHeap"
+    # The registry of management beans is of a class that Py4J may not look into, so it is called by its interface.
+    interface = jvm.java.lang.Class.forName("javax.management.MBeanServer")
+    invoke = next(method for method in interface.getMethods() if method.getName() == "invoke")
+    try:
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), call)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def release_finished_jobs(spark: SparkSession) -> None:
     """Free the broadcasts and shuffle files of frames that nothing refers to any more.
 
@@ -126,6 +146,7 @@ def release_finished_jobs(spark: SparkSession) -> None:
     """
     gc.collect()
     getattr(spark._jvm, "java.lang.System").gc()
+    trim_native_memory(spark)
 
 
 def discard_scratch(spark: SparkSession) -> None:

@@ -1,3 +1,4 @@
+import sys
 import threading
 import time
 from types import SimpleNamespace
@@ -129,6 +130,13 @@ def test_a_job_frees_the_working_tables_of_all_its_threads_and_no_others(spark):
     assert [files.exists(spark, path) for path in (before, *inside, staged_file())] == [True, False, False, True]
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="only JVMs on Linux can trim their native heap")
+def test_native_memory_is_trimmed_only_where_the_jvm_offers_it(spark, monkeypatch):
+    assert workspace.trim_native_memory(spark)
+    monkeypatch.setattr(workspace, "_DIAGNOSTIC_COMMANDS", "absent:type=Nothing")
+    assert not workspace.trim_native_memory(spark)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
