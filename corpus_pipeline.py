@@ -32,13 +32,15 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _with_bounded_memory(stage: Stage) -> Stage:
-    """First free the broadcasts and shuffles of the stage before, and set the session to small batches of texts."""
+    """Use small batches of texts, and free what the stage before and this stage's own preparation leave behind."""
 
     @functools.wraps(stage)
     def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         release_finished_jobs(spark)
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-        return stage(spark, docs, sf_dir)
+        result = stage(spark, docs, sf_dir)
+        release_finished_jobs(spark)
+        return result
 
     return start
 
