@@ -6,7 +6,7 @@ import functools
 import threading
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,8 @@ Value = TypeVar("Value")
 # needs a shared result computes it on its own thread if nobody else is, and so never waits for a queued action.
 ACTIONS_AT_ONCE = 4
 
+_UPKEEP_SECONDS = 2
+
 
 def in_parallel(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Value]], at_once: int = ACTIONS_AT_ONCE
@@ -38,8 +40,13 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return list(in_parallel(spark, dict(enumerate(actions))).values())
 
 
-def all_or_nothing(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """``together``, but once an action fails, the others are not started, or have their Spark jobs cancelled."""
+def all_or_nothing(
+    spark: SparkSession, *actions: Callable[[], Any], upkeep: Callable[[], object] = lambda: None
+) -> list[Any]:
+    """``together``, but once an action fails, the others are not started, or have their Spark jobs cancelled.
+
+    While it waits, the calling thread does its ``upkeep`` every few seconds.
+    """
     context, tag = spark.sparkContext, f"shelfcast-{uuid.uuid4().hex}"
 
     def tagged(action: Callable[[], Any]) -> Any:
@@ -49,8 +56,13 @@ def all_or_nothing(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any
     with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
         try:
-            for finished in as_completed(running):
-                finished.result()
+            unfinished = set(running)
+            while unfinished:
+                finished, unfinished = wait(unfinished, _UPKEEP_SECONDS, FIRST_EXCEPTION)
+                for future in finished:
+                    future.result()
+                if unfinished:
+                    upkeep()
         finally:
             started = [future for future in running if not future.cancel()]
             while wait(started, timeout=0.2).not_done:

@@ -23,7 +23,7 @@ from shelfcast.errors import SavedRunError
 from shelfcast.functions.literals import string
 from shelfcast.sources import files
 from shelfcast.sources.extracts import CSV_DIALECT
-from shelfcast.sources.workspace import SMALL_PAGES, observed
+from shelfcast.sources.workspace import SMALL_PAGES, observed, trim_native_memory
 
 SCHEMA_VERSION = 2
 SKU_BUCKET = "sku_bucket"
@@ -227,7 +227,7 @@ def publish(
         return open_run(spark, root, run_no)
     with RunDraft(spark, root, run_no) as draft:
         writers = (partial(draft.write, name, content) for name, content in outputs.items())
-        manifest_details, *_ = all_or_nothing(spark, details, *writers)
+        manifest_details, *_ = all_or_nothing(spark, details, *writers, upkeep=partial(trim_native_memory, spark))
         return draft.commit({**manifest_details, **conclude(draft)})
 
 

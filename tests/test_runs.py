@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast.concurrency import ACTIONS_AT_ONCE, Once, shared_property, together
 from shelfcast.errors import SavedRunError
-from shelfcast.sources import files, workspace
+from shelfcast.sources import files, runs, workspace
 from shelfcast.sources.runs import CsvExport, RunDraft, Table, open_run, publish
 from tests.metrics import measured
 
@@ -137,6 +137,13 @@ def test_native_memory_is_trimmed_only_where_the_jvm_offers_it(spark, monkeypatc
     assert not workspace.trim_native_memory(spark)
 
 
+def test_memory_is_trimmed_while_an_output_is_still_being_computed(spark, tmp_path, monkeypatch):
+    trimmed = threading.Event()
+    monkeypatch.setattr(runs, "trim_native_memory", lambda _: trimmed.set())
+    run = publish(spark, str(tmp_path), {"slow": lambda: {"trimmed": trimmed.wait(30)}})
+    assert run.document("slow") == {"trimmed": True}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
