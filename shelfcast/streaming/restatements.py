@@ -128,6 +128,7 @@ class ForecastMonitor(IncrementalJob):
             "origin", "sku", "forecast_date AS sale_date", "planned_units", SKU_SLOT
         )
         self._forecasts = stage(issued.orderBy("origin", "slot"), "issued", **SMALL_PAGES)
+        self._on_forecast_days = on_dates_of(self._forecasts, "sale_date")
         by_day, by_origin = (Buckets("sku", sku_buckets, column) for column in ("sale_date", "origin"))
         self.actuals = BucketedTable(spark, f"{folder}/actuals", f"{_RESTATED_SCHEMA}, slot INT", by_day, ["slot"])
         schema = """
@@ -138,12 +139,14 @@ class ForecastMonitor(IncrementalJob):
     def merge_valid(self, valid: DataFrame, batch_id: int | str) -> None:
         if self.scores.has(batch_id):
             return
-        key, versions = list(SALES.key), stage(_slotted(_versions(valid)), "versions")
+        key, versions = list(SALES.key), stage(_slotted(_versions(self._on_forecast_days(valid))), "versions")
         of_its_skus = near_slots_of(versions)
         issued = of_its_skus(self._forecasts)
         for_its_days = on_dates_of(versions, "sale_date")(issued)
-        self.actuals.merge(batch_id, versions.join(for_its_days, key, "left_semi"), _slotted)
-        touched = stage(for_its_days.join(versions, key, "left_semi").select("origin", "sku").distinct(), "touched")
+        forecast_sales = stage(versions.join(for_its_days, key, "left_semi"), "forecast-sales")
+        self.actuals.merge(batch_id, forecast_sales, _slotted)
+        paired = for_its_days.join(forecast_sales, key, "left_semi")
+        touched = stage(paired.select("origin", "sku").distinct(), "touched")
         origins = [origin for (origin,) in touched.select("origin").distinct().collect()]
         forecasts = issued.where(is_among("origin", origins)).join(touched, ["origin", "sku"], "left_semi")
         scores = (

@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from shelfcast.functions.literals import day
 from shelfcast.operators import cleaning, folding, series
 from shelfcast.queries.statements import statement
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.specs import SALES
+from shelfcast.streaming.restatements import ForecastMonitor
 from tests import shop
 from tests.background import query
 from tests.comparison import assert_same_table, run_sql
@@ -51,3 +53,13 @@ def test_a_conflict_is_kept_across_blocks_and_null_differs_from_text(in_blocks,
     folder = shop.write_tables(tmp_path, sales_daily=[*rows, unnamed | {"currency": "XTS"}])
     clean = cleaning.clean_rows(read_table(in_blocks, folder, SALES), SALES)
     assert [tuple(row) for row in clean.select("sku", "currency").collect()] == [("C", None)]
+
+
+def test_the_monitor_neither_shuffles_nor_writes_days_without_a_forecast(spark, shuffled_dir, tmp_path):
+    when = day(shop.day(0))
+    issued = spark.range(1).selectExpr("'A' sku", f"{when} origin", f"{when} forecast_date", "3D planned_units")
+    job = ForecastMonitor(spark, f"{tmp_path}/job", issued)
+    with measured(spark) as work:
+        job.apply(read_table(spark, shuffled_dir, SALES), 0)
+    assert max(work.rows_shuffled, work.rows_written) < 100
+    assert [(row.sku, row.absolute_error) for row in job.result().collect()] == [("A", 2)]
