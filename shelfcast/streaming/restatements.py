@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.literals import exprs, is_among
 from shelfcast.functions.numbers import percent
+from shelfcast.operators import folding
 from shelfcast.settings import RECENT_DAYS, WEEK_DAYS
 from shelfcast.sources.batch_tables import BucketedTable, Buckets
 from shelfcast.sources.specs import SALES
@@ -27,6 +28,9 @@ def _versions(valid: DataFrame) -> DataFrame:
 
 def _latest_version(versions: DataFrame) -> DataFrame:
     """Rows received at the same moment are ordered by their figures, so that batch order cannot matter."""
+    if folding.is_large(versions):
+        fold = folding.Fold(SALES.key, order=["last_received_at", *_FIGURES], lowest=["first_received_at"])
+        return folding.folded(versions.select(*SALES.key, *_FIGURES, "first_received_at", "last_received_at"), fold)
     winner = f"max(struct(last_received_at, {', '.join(_FIGURES)})) AS winner"
     return (
         versions.groupBy("sale_date", "sku")

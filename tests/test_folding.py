@@ -9,7 +9,7 @@ from shelfcast.operators import cleaning, folding, series
 from shelfcast.queries.statements import statement
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.specs import SALES
-from shelfcast.streaming.restatements import ForecastMonitor
+from shelfcast.streaming.restatements import ForecastMonitor, RestatedSales
 from tests import shop
 from tests.background import query
 from tests.comparison import assert_same_table, run_sql
@@ -63,3 +63,16 @@ def test_the_monitor_neither_shuffles_nor_writes_days_without_a_forecast(spark,
         job.apply(read_table(spark, shuffled_dir, SALES), 0)
     assert max(work.rows_shuffled, work.rows_written) < 100
     assert [(row.sku, row.absolute_error) for row in job.result().collect()] == [("A", 2)]
+
+
+@pytest.mark.parametrize("name", ["sales_restatement_merge", "stream_demand_state", "stream_forecast_monitor"])
+def test_restating_in_blocks_gives_the_stated_rows(in_blocks, odd_shop_dir, name):
+    assert_same_table(query(name)(in_blocks, odd_shop_dir), run_sql(odd_shop_dir, statement(name)))
+
+
+def test_restated_sales_are_shuffled_row_by_row_only_into_their_buckets(in_blocks, shuffled_dir, tmp_path):
+    job = RestatedSales(in_blocks, f"{tmp_path}/job")
+    with measured(in_blocks) as work:
+        job.apply(read_table(in_blocks, shuffled_dir, SALES), 0)
+    assert job.result().count() == 1200
+    assert work.rows_shuffled <= 1200 + 3 * 2400 / 300
