@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.literals import exprs
-from shelfcast.operators import cleaning, joins
+from shelfcast.operators import cleaning, folding, joins
 from shelfcast.sources.batch_tables import BucketedTable, Buckets
 from shelfcast.sources.specs import SALES
 from shelfcast.sources.workspace import stage
@@ -28,6 +28,10 @@ _TOTALS_SCHEMA = """
 
 def _fold_entries(entries: DataFrame) -> DataFrame:
     """A key stays in conflict once it is, and until then its stored values are the only ones seen."""
+    if folding.is_large(entries):
+        values = [field.name for field in _VALUES]
+        fold = folding.Fold(SALES.key, compared=values, lowest=["first_received_at"], summed=["copies"])
+        return folding.folded(entries.select(*SALES.key, *values, "in_conflict", *fold.summed, *fold.lowest), fold)
     return entries.groupBy("sale_date", "sku").agg(
         *exprs(
             *(f"min({field.name}) AS {field.name}" for field in _VALUES),

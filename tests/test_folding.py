@@ -9,6 +9,7 @@ from shelfcast.operators import cleaning, folding, series
 from shelfcast.queries.statements import statement
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.specs import SALES
+from shelfcast.streaming.ledger import SalesLedger
 from shelfcast.streaming.restatements import ForecastMonitor, RestatedSales
 from tests import shop
 from tests.background import query
@@ -76,3 +77,16 @@ def test_restated_sales_are_shuffled_row_by_row_only_into_their_buckets(in_block
         job.apply(read_table(in_blocks, shuffled_dir, SALES), 0)
     assert job.result().count() == 1200
     assert work.rows_shuffled <= 1200 + 3 * 2400 / 300
+
+
+@pytest.mark.parametrize("name", ["stream_sales_ingest", "stream_category_demand"])
+def test_the_ledger_in_blocks_gives_the_stated_rows(in_blocks, odd_shop_dir, name):
+    assert_same_table(query(name)(in_blocks, odd_shop_dir), run_sql(odd_shop_dir, statement(name)))
+
+
+def test_ledger_entries_are_shuffled_row_by_row_only_into_their_buckets(in_blocks, shuffled_dir, tmp_path):
+    job = SalesLedger(in_blocks, f"{tmp_path}/job")
+    with measured(in_blocks) as work:
+        job.apply(read_table(in_blocks, shuffled_dir, SALES), 0)
+    assert job.result().count() == 1200
+    assert work.rows_shuffled <= 1200 + 3 * 2400 / 300
