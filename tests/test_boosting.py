@@ -3,10 +3,11 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.functions.literals import day
-from shelfcast.operators import boosting, model
+from shelfcast.operators import boosting, histograms, model
 from shelfcast.operators.features import FEATURES, LABEL
 from shelfcast.settings import ModelSettings
 from tests import shop
@@ -59,3 +60,17 @@ def test_a_sampling_fit_draws_its_share_and_is_the_same_across_checkpoints(spark
     roots = spark.read.parquet(f"{tmp_path}/trees/data").where("nodeData.id = 0").select("nodeData.rawCount")
     drawn = [count for (count,) in roots.collect()]
     assert drawn == pytest.approx([0.8 * len(rows)] * 6, rel=0.01) and len(set(drawn)) > 1
+
+
+def test_bins_are_exact_although_few_values_are_searched_for(monkeypatch):
+    values = np.random.default_rng(0).lognormal(0, 1, 50_000) - 1
+    borders = [np.quantile(values, np.linspace(0.01, 0.99, count)) for count in (0, 1, 2, 127, 128, 254)]
+    edges = np.concatenate(borders)
+    values = np.concatenate([values, edges, np.nextafter(edges, 99), np.nextafter(edges, -99), [-1e308, 1e308]])
+    expected = [np.searchsorted(own, values) for own in borders]
+
+    searched = []
+    monkeypatch.setattr(np, "searchsorted", lambda own, some: searched.append(len(some)) or own.searchsorted(some))
+    [block] = histograms.packed(borders, [pa.record_batch([values] * 7, names=list("abcdefg"))])
+    np.testing.assert_array_equal(histograms.unpacked(borders, block.to_pylist()[0].values())[1], expected)
+    assert sum(searched) < 0.05 * np.size(expected)
