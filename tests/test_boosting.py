@@ -9,7 +9,8 @@ import pytest
 from shelfcast.functions.literals import day
 from shelfcast.operators import boosting, histograms, model
 from shelfcast.operators.features import FEATURES, LABEL
-from shelfcast.settings import ModelSettings
+from shelfcast.plans.forecasters import ModelForecaster
+from shelfcast.settings import ModelSettings, RunOptions
 from tests import shop
 from tests.metrics import measured
 
@@ -74,3 +75,21 @@ def test_bins_are_exact_although_few_values_are_searched_for(monkeypatch):
     [block] = histograms.packed(borders, [pa.record_batch([values] * 7, names=list("abcdefg"))])
     np.testing.assert_array_equal(histograms.unpacked(borders, block.to_pylist()[0].values())[1], expected)
     assert sum(searched) < 0.05 * np.size(expected)
+
+
+def test_fits_of_several_origins_read_their_rows_together_and_keep_their_own_trees(spark, monkeypatch):
+    monkeypatch.setattr(model, "_LEAST_ROWS_FOR_BLOCKS", 400)
+    monkeypatch.setattr(histograms, "_BLOCK_ROWS", 100)
+    options = RunOptions(model=replace(SETTINGS, trees=2, max_depth=3, row_sampling=0.8, split_candidates=200))
+    data = shop.dataset(spark, sales_daily=shop.seasonal_sales(6, 200))
+    origins = [shop.day(number) for number in (60, 120, 121, 200)]
+    alone = {origin: ModelForecaster(data, options).fit_at(origin) for origin in origins}
+
+    passes, binned = [], boosting._binned
+    monkeypatch.setattr(boosting, "_binned", lambda *given: passes.append(binned(*given)) or passes[-1])
+    together = ModelForecaster(data, options).fit_all(origins)
+    assert [shared.blocks.is_cached for shared in passes] == [False]
+    for origin, fit in together.items():
+        assert fit.audit() == alone[origin].audit()
+        for own, expected in zip(model.tree_ensemble(fit.trees), model.tree_ensemble(alone[origin].trees)):
+            np.testing.assert_array_equal(own, expected)
