@@ -10,6 +10,7 @@ from shelfcast.functions.literals import day
 from shelfcast.operators import boosting, histograms, model
 from shelfcast.operators.features import FEATURES, LABEL
 from shelfcast.plans.forecasters import ModelForecaster
+from shelfcast.plans.outlook import run_outlook
 from shelfcast.settings import ModelSettings, RunOptions
 from tests import shop
 from tests.metrics import measured
@@ -93,3 +94,14 @@ def test_fits_of_several_origins_read_their_rows_together_and_keep_their_own_tre
         assert fit.audit() == alone[origin].audit()
         for own, expected in zip(model.tree_ensemble(fit.trees), model.tree_ensemble(alone[origin].trees)):
             np.testing.assert_array_equal(own, expected)
+
+
+def test_the_final_fit_of_an_outlook_reads_its_rows_together_with_the_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(model, "_LEAST_ROWS_FOR_BLOCKS", 400)
+    passes, binned = [], boosting._binned
+    monkeypatch.setattr(boosting, "_binned", lambda *given: passes.append(given) or binned(*given))
+    options = RunOptions(model=ModelSettings(trees=1, max_depth=1), horizon_days=7, folds=1)
+    data = shop.dataset(spark, sales_daily=shop.seasonal_sales(6, 120))
+    run = run_outlook(ModelForecaster(data, options), str(tmp_path))
+    assert [audit["fitted_rows"] for audit in run.manifest["fit_audits"]] == [6 * 85, 6 * 92]
+    assert len(passes) == 1
