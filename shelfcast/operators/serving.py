@@ -101,18 +101,22 @@ def score_skus(requested: DataFrame, sku_inputs: DataFrame, forecasts: DataFrame
 
 
 def sku_drilldown(skus: DataFrame, forecasts: DataFrame, weekly_forecasts: DataFrame) -> DataFrame:
-    """The timeline of the given SKUs, with each future day's weekly total and weekly band beside it."""
+    """The timeline of the given SKUs, with each future day's weekly total and weekly band beside it.
+
+    Most of a timeline is backtest days, which have no weekly forecast and so stay out of that join.
+    """
     weeks = weekly_forecasts.selectExpr(
         "sku", "origin", "week", "forecast AS week_forecast", "lower AS week_lower", "upper AS week_upper"
     )
-    return (
-        forecasts.join(skus.select("sku").distinct(), "sku", "left_semi")
+    days = forecasts.join(skus.select("sku").distinct(), "sku", "left_semi")
+    future = (
+        days.where("row_type = 'future'")
         .selectExpr("*", f"{week_number('origin', 'forecast_date')} AS week")
         .join(weeks, ["sku", "origin", "week"], "left")
-        .selectExpr(
-            "sku", "forecast_date", "row_type", "origin", "actual", "forecast", "lower", "upper",
-            "week_forecast", "week_lower", "week_upper",
-        )
+    )
+    return stacked([future, days.where("row_type IS DISTINCT FROM 'future'")]).selectExpr(
+        "sku", "forecast_date", "row_type", "origin", "actual", "forecast", "lower", "upper",
+        "week_forecast", "week_lower", "week_upper",
     )
 
 
