@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from shelfcast.operators import analytics, cleaning, history, joins, policy, serving
+from shelfcast.operators import analytics, cleaning, history, joins, policy, serving, stock
 from shelfcast.plans.backtest import Backtest
 from shelfcast.plans.dataset import Dataset
 from shelfcast.plans.forecasters import ModelForecaster
@@ -89,3 +89,9 @@ def test_no_view_gathers_its_skus_in_one_task(spread_spark, data, odd_shop_dir,
     decisions = serving.view_decisions(views, skus)
     assert "SinglePartition" not in plan(serving.action_list(decisions))
     assert re.search(r"WindowGroupLimit .*Partial", plan(analytics.segment_insights(data.sales, decisions, data.end)))
+
+
+def test_weekly_changes_and_their_windows_share_one_shuffle_and_sort_of_the_sales(data, plan):
+    anchors = data.snapshots.selectExpr("sku", "snapshot_date AS origin")
+    below_join = plan(stock.with_demand_sigma(anchors, data.sales)).split("SortMergeJoin")[1]
+    assert re.findall(r"Exchange|Sort\b|Window\b", below_join) == ["Sort", "Exchange", "Window", "Sort", "Exchange"]
