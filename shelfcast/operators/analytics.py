@@ -155,7 +155,12 @@ def active_skus(sales: DataFrame, master: DataFrame) -> DataFrame:
 
 def segment_insights(sales: DataFrame, members: DataFrame, end: date | None) -> DataFrame:
     """Trend, seasonality, top movers and promotion lift for each ``view_id`` of a table of member SKUs."""
-    members = members.select("view_id", "sku")
+    # One row per SKU is little beside its sales, so a task holds its share in a hash table and sorts no sale.
+    views = members.groupBy("sku").agg(F.expr("collect_list(view_id) AS view_ids")).hint("shuffle_hash")
+
+    def in_views(rows: DataFrame) -> DataFrame:
+        return rows.join(views, "sku").selectExpr("* EXCEPT (view_ids)", "explode(view_ids) AS view_id")
+
     groupings = f"""stack(4,
         'daily_units', string(sale_date),
         'weekday_mean', {string_array(WEEKDAY_NAMES)}[weekday(sale_date)],
@@ -166,7 +171,7 @@ def segment_insights(sales: DataFrame, members: DataFrame, end: date | None) ->
         WHEN 'promotion_lift_pct' THEN {_lift('promotion = 1')}
         ELSE {_mean_units()} END AS amount"""
     over_time = (
-        demand_by_day(sales.join(members, "sku"), by=["view_id"])
+        demand_by_day(in_views(sales), by=["view_id"])
         .selectExpr("*", groupings)
         .groupBy("view_id", "measure", "label")
         .agg(F.expr(amount))
@@ -174,11 +179,9 @@ def segment_insights(sales: DataFrame, members: DataFrame, end: date | None) ->
     )
     # Spark applies a limit on row_number in every task before the shuffle, so no view gathers all its SKUs.
     place = "row_number() OVER (PARTITION BY view_id ORDER BY amount DESC, sku)"
+    totals = sales.where(_latest_period(end)).groupBy("sku").agg(F.expr(f"{_rankable('sum(units_sold)')} AS amount"))
     movers = (
-        sales.where(_latest_period(end))
-        .groupBy("sku")
-        .agg(F.expr(f"{_rankable('sum(units_sold)')} AS amount"))
-        .join(members, "sku")
+        in_views(totals)
         .selectExpr("view_id", "'top_mover' AS measure", "sku AS label", "amount", f"{place} AS place")
         .where(f"place <= {SEGMENT_TOP_MOVERS}")
     )

@@ -95,3 +95,8 @@ def test_weekly_changes_and_their_windows_share_one_shuffle_and_sort_of_the_sale
     anchors = data.snapshots.selectExpr("sku", "snapshot_date AS origin")
     below_join = plan(stock.with_demand_sigma(anchors, data.sales)).split("SortMergeJoin")[1]
     assert re.findall(r"Exchange|Sort\b|Window\b", below_join) == ["Sort", "Exchange", "Window", "Sort", "Exchange"]
+
+
+def test_no_sale_is_sorted_to_find_its_views(data, plan):
+    members = data.series.selectExpr("explode(array(1L, 2L)) AS view_id", "sku")
+    assert "SortMergeJoin" not in plan(analytics.segment_insights(data.sales, members, data.end))
