@@ -1,6 +1,7 @@
 """Boosting over column blocks gives Spark ML's model, without its shuffle at every tree level."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -105,3 +106,19 @@ def test_the_final_fit_of_an_outlook_reads_its_rows_together_with_the_folds(spar
     run = run_outlook(ModelForecaster(data, options), str(tmp_path))
     assert [audit["fitted_rows"] for audit in run.manifest["fit_audits"]] == [6 * 85, 6 * 92]
     assert len(passes) == 1
+
+
+@pytest.mark.parametrize(("splits", "nodes"), [([], [0]), ([(0, 0, 99)], [2, 1])])
+def test_features_with_few_bins_share_one_addition_and_keep_their_own_histograms(monkeypatch, splits, nodes):
+    random, sizes = np.random.default_rng(0), [255, 7, 12, 2, 1, 2, 200]
+    bins, residuals = np.array([random.integers(size, size=5000) for size in sizes], np.uint8), random.random(5000)
+    leaves = 1 + (bins[0] > 99) if splits else np.zeros(5000)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", addition := Mock(wraps=np.add))
+        [found] = histograms.node_histograms(splits, nodes, sizes, 1.0, 0, [(0, bins, residuals)])
+    assert addition.at.call_count == 3
+    for own, of_feature in zip(bins, found):
+        for node, cells in zip(nodes, of_feature):
+            np.testing.assert_array_equal(cells.imag, np.bincount(own, leaves == node, 255))
+            np.testing.assert_allclose(cells.real, np.bincount(own, residuals * (leaves == node), 255), rtol=1e-12)
