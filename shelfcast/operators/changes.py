@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import exprs, first_match
 from shelfcast.functions.numbers import percent
@@ -10,12 +11,22 @@ from shelfcast.functions.numbers import percent
 _COMPARED = ("abc_class", "flag", "recommended_order_qty")
 
 
+def _on_days_of(days: DataFrame, other: DataFrame) -> DataFrame:
+    """The future of a timeline spans one horizon, so its dates are few."""
+    return days.join(F.broadcast(other.select("forecast_date").distinct()), "forecast_date", "left_semi")
+
+
 def forecast_revisions(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Per SKU, the totals of two forecast timelines over the future days that both hold."""
-    before = previous.where("row_type = 'future'").selectExpr("sku", "forecast_date", "forecast AS previous")
+    """Per SKU, the totals of two forecast timelines over the future days that both hold.
+
+    Only those days are shuffled, and by SKU alone: with the date in the join key, the totals would shuffle them again.
+    """
+    previous, current = (timeline.where("row_type = 'future'") for timeline in (previous, current))
+    before = _on_days_of(previous, current).selectExpr("sku", "forecast_date AS previous_date", "forecast AS previous")
     return (
-        current.where("row_type = 'future'")
-        .join(before, ["sku", "forecast_date"])
+        _on_days_of(current, previous)
+        .join(before, "sku")
+        .where("datediff(forecast_date, previous_date) = 0")
         .groupBy("sku")
         .agg(
             *exprs(
