@@ -158,7 +158,8 @@ class Ingestion:
         return {}
 
     def _analysis_ready(self) -> Table:
-        ready = joins.analysis_ready(self.data.sales, self.data.master, self.data.calendar, self.data.snapshots)
+        data = self.data
+        ready = joins.analysis_ready(data.sales, data.master, data.calendar, data.snapshots, data.sorting_tasks)
         return Table(ready, quality.wide_table_findings(ready))
 
     def outputs(self) -> Outputs:
