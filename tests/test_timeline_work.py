@@ -6,6 +6,7 @@ from shelfcast.plans.forecasters import NaiveForecaster
 from shelfcast.plans.ingestion import Ingestion
 from shelfcast.plans.planning import Plan
 from shelfcast.settings import SEASONAL_NAIVE
+from shelfcast.sources.runs import publish
 from tests import shop
 from tests.metrics import measured
 
@@ -24,3 +25,13 @@ def test_no_single_day_is_shuffled_to_get_its_band(spread_spark, plan):
         days = timeline.toPandas()
     assert days.groupby("row_type").upper.count().to_dict() == {"backtest": 0, "future": 6 * 56}
     assert work.rows_shuffled == 2 * 6
+
+
+def test_no_single_day_is_shuffled_on_its_way_to_the_buckets(spread_spark, plan, tmp_path):
+    forecasts = plan.outputs()["forecasts"]()
+    with measured(spread_spark) as work:
+        stored = publish(spread_spark, str(tmp_path), {"forecasts": forecasts}).table("forecasts")
+    assert work.rows_written == 6 * 4 * 56
+    assert work.rows_shuffled < 6 * 10
+    folders = [path.rpartition("/")[0] for path in stored.inputFiles()]
+    assert len(folders) == len(set(folders)) > 1
