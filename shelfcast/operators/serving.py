@@ -87,14 +87,14 @@ def recommend_skus(requested: DataFrame, sku_inputs: DataFrame) -> DataFrame:
 def score_skus(requested: DataFrame, sku_inputs: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each requested SKU's future days, with its stock risk recomputed at the request's service level.
 
-    An answer is worked out once per SKU and level. Only the last join meets all the requests for a popular
-    SKU, and Spark can split that one.
+    A risk is worked out once per SKU and level, and the days are joined last, so that they are shuffled only once.
+    The two joins that meet all the requests for a popular SKU each have their own shuffle, so Spark can split them.
     """
     question = ["sku", "service_level"]
     inputs = sku_inputs.selectExpr(*policy.POLICY_INPUTS, "inventory_available AS risk_available")
     future = future_days(forecasts)
-    answers = policy.apply_policy(requested.select(*question).distinct().join(inputs, "sku")).join(future, "sku")
-    return requested.join(answers, question).selectExpr(
+    risks = policy.apply_policy(requested.select(*question).distinct().join(inputs, "sku"))
+    return requested.join(risks, question).join(future, "sku").selectExpr(
         "request_id", *future.columns, "service_level", "risk_available",
         "safety_stock", "flag", "priority", "recommended_order_qty",
     )
