@@ -5,6 +5,7 @@ import pytest
 from shelfcast.plans import dataset
 from shelfcast.plans.ingestion import Ingestion
 from tests import shop
+from tests.background import query
 
 SKUS, DAYS, TASK_ROWS = 400, 30, 300
 
@@ -24,3 +25,8 @@ def skus_by_task(rows):
 def test_the_wide_table_is_sorted_in_bounded_tasks(spark, shop_dir):
     skus = skus_by_task(Ingestion(dataset.Dataset.load(spark, shop_dir)).outputs()["analysis_ready"]().frame)
     assert skus.sum() == SKUS and skus.max() * DAYS <= 3 * TASK_ROWS
+
+
+def test_the_training_frame_is_sorted_in_bounded_tasks(spark, shop_dir):
+    skus = skus_by_task(query("training_frame")(spark, shop_dir))
+    assert skus.sum() == SKUS and skus.max() * DAYS <= 3 * TASK_ROWS
