@@ -122,3 +122,17 @@ def test_features_with_few_bins_share_one_addition_and_keep_their_own_histograms
         for node, cells in zip(nodes, of_feature):
             np.testing.assert_array_equal(cells.imag, np.bincount(own, leaves == node, 255))
             np.testing.assert_allclose(cells.real, np.bincount(own, residuals * (leaves == node), 255), rtol=1e-12)
+
+
+def test_fits_that_run_side_by_side_divide_the_cores_and_keep_their_trees(spark, monkeypatch):
+    monkeypatch.setattr(model, "_LEAST_ROWS_FOR_BLOCKS", 400)
+    monkeypatch.setattr(model, "_SMALL_TASK_ROWS", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(boosting, "_Residuals", residuals := Mock(wraps=boosting._Residuals))
+    options = RunOptions(model=ModelSettings(trees=2, max_depth=2))
+    data, origins = shop.dataset(spark, sales_daily=shop.seasonal_sales(6, 130)), [shop.day(120), shop.day(130)]
+    alone = ModelForecaster(data, options).fit_at(origins[0])
+    together = ModelForecaster(data, options).fit_all(origins)[origins[0]]
+    assert [call.args[1].getNumPartitions() for call in residuals.call_args_list] == [8, 4, 4]
+    for own, expected in zip(model.tree_ensemble(together.trees), model.tree_ensemble(alone.trees)):
+        np.testing.assert_allclose(own, expected, rtol=1e-10)
