@@ -1,5 +1,7 @@
 """Boosting over column blocks gives Spark ML's model, without its shuffle at every tree level."""
 
+import gc
+from contextlib import closing
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -136,3 +138,9 @@ def test_fits_that_run_side_by_side_divide_the_cores_and_keep_their_trees(spark,
     assert [call.args[1].getNumPartitions() for call in residuals.call_args_list] == [8, 4, 4]
     for own, expected in zip(model.tree_ensemble(together.trees), model.tree_ensemble(alone.trees)):
         np.testing.assert_allclose(own, expected, rtol=1e-10)
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage(spark):
+    blocks = spark.sparkContext.parallelize([(0, np.zeros((1, 1), np.uint8), np.zeros(1))], 1)
+    with closing(boosting._Residuals(spark, blocks)) as residuals:
+        assert residuals.summed(lambda own: [len(list(own)) * len(gc.get_objects())]) in range(1, 25_000)
