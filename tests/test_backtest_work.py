@@ -1,5 +1,9 @@
 """What a backtest writes down for the steps that read it."""
 
+import pytest
+
+from shelfcast.functions.literals import day
+from shelfcast.operators import evaluation
 from shelfcast.plans.backtest import Backtest
 from shelfcast.plans.forecasters import NaiveForecaster
 from tests import shop
@@ -12,3 +16,17 @@ def test_the_working_table_has_a_row_per_sku_and_fold(spark):
     with measured(spark) as work:
         assert sorted(backtest.predictions.collect()) == expected
     assert (work.rows_written, len(expected)) == (4 * 3, 4 * 3 * 56)
+
+
+@pytest.mark.parametrize(("days", "collected"), [(56, False), (120, True)])
+def test_actuals_come_in_order_and_are_collected_only_for_long_folds(spark, capsys, days, collected):
+    start = day(shop.day(0))
+    sales = spark.range(2 * days - 1, -3, -1).selectExpr(
+        "'A' AS sku", f"date_add({start}, int(id)) AS sale_date", "double(id % 5) AS units_sold"
+    )
+    paths = spark.range(2).selectExpr("'A' AS sku", f"date_add({start}, int(id) * {days}) AS origin")
+    found = evaluation.with_actual_paths(paths, sales, shop.day(0), days)
+    found.explain()
+    assert ("collect_list" in capsys.readouterr().out) == collected
+    expected = {shop.day(first): [number % 5 for number in range(first, first + days)] for first in (0, days)}
+    assert {row.origin: row.actual_path for row in found.collect()} == expected
