@@ -23,7 +23,8 @@ def sku_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen leakage-free features and the demand label, for every panel day with four weeks behind it."""
     data = dataset(spark, data_dir, MASTER)
-    return features.training_frame(data.panel, features.sku_codes(data.series, data.master), data.sorting_tasks)
+    panel = data.panel_by_sku(tasks) if (tasks := data.sorting_tasks) else data.panel
+    return features.training_frame(panel, features.sku_codes(data.series, data.master))
 
 
 def origin_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from shelfcast.operators import model
 from shelfcast.plans import dataset
 from shelfcast.plans.feature_table import FeatureTable
 from tests import shop
+from tests.background import query
 from tests.metrics import measured
 
 SKUS, DAYS = 20, 40
@@ -27,3 +28,11 @@ def test_the_feature_table_shuffles_the_sales_once(spread_spark, shop_dir, monke
     assert work.rows_shuffled <= (SKUS + 1) * DAYS
     assert dict(rows.groupBy("sku").count().collect()) == {f"S{number}": DAYS - 28 for number in range(SKUS)}
     assert rows.rdd.getNumPartitions() == len(rows.inputFiles()) == 4
+
+
+def test_the_training_frame_shuffles_the_sales_once(spread_spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(dataset, "_SORTED_TASK_ROWS", 100)
+    frame = query("training_frame")(spread_spark, shop_dir)
+    with measured(spread_spark) as work:
+        assert len(frame.collect()) == SKUS * (DAYS - 28)
+    assert work.rows_shuffled < 1.5 * SKUS * DAYS
